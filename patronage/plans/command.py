@@ -1,0 +1,115 @@
+"""The ``segment`` command: run the job with parameters from the command line."""
+
+from __future__ import annotations
+
+import argparse
+import logging
+from collections.abc import Callable, Sequence
+from dataclasses import fields
+
+from pyspark.sql import SparkSession
+
+from patronage.errors import InvalidParameters, JobFailed
+from patronage.operators.mapping import REQUIRED_COLUMNS, TRANSACTION_COLUMNS, ColumnMap
+from patronage.operators.windows import parse_window
+from patronage.plans.job import SAVE_MODES, Job, new_run_id
+from patronage.plans.outputs import load_environments, outputs_of
+from patronage.plans.segmentation import Options, Segmentation
+from patronage.sources.readers import Source
+
+log = logging.getLogger(__name__)
+
+EXIT_OK, EXIT_FAILED, EXIT_REJECTED = 0, 1, 2
+
+_SWITCHES = {
+    "--whole-last-day": "take in all of the end date, not only 00:00",
+    "--exact-money": "add amounts as decimals, not as 32-bit floats",
+    "--drop-anonymous": "leave out transactions without an id",
+    "--missing-amount-lowest": "give customers without any amount the monetary score 1, not 5",
+    "--per-organization": "give each organization its own cut points",
+    "--lenient-times": "accept every time that Spark can cast, including seconds since 1970",
+}
+
+
+def key_and_value(text: str) -> tuple[str, str]:
+    key, separator, value = text.partition("=")
+    if not separator:
+        raise argparse.ArgumentTypeError(f"expected KEY=VALUE, not {text!r}")
+    return key, value
+
+
+def add_source_arguments(parser: argparse.ArgumentParser, default_format: str) -> None:
+    group = parser.add_argument_group("source")
+    group.add_argument("--source", required=True, metavar="PATH", help="file or folder of transactions")
+    group.add_argument("--format", default=default_format, help="any format that Spark reads (default: %(default)s)")
+    group.add_argument("--read-option", action="append", default=[], type=key_and_value, metavar="KEY=VALUE")
+    group.add_argument(
+        "--columns",
+        required=True,
+        metavar="JSON",
+        help=f"object from source column to one of {', '.join(TRANSACTION_COLUMNS)}; "
+        f"{', '.join(REQUIRED_COLUMNS)} are required",
+    )
+
+
+def source_from(arguments: argparse.Namespace) -> Source:
+    return Source(arguments.source, arguments.format, dict(arguments.read_option))
+
+
+def add_arguments(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("env", help="section of the settings file that names the two output folders")
+    parser.add_argument("--settings", default="environments.ini", metavar="PATH", help="default: %(default)s")
+    add_source_arguments(parser, default_format="avro")
+
+    window = parser.add_argument_group("window", "a number of days, which wins, or two dates")
+    window.add_argument("--days", help="days before the date of the newest transaction")
+    window.add_argument("--start-date", metavar="YYYY-MM-DD")
+    window.add_argument("--end-date", metavar="YYYY-MM-DD")
+
+    output = parser.add_argument_group("output")
+    output.add_argument("--mode", choices=SAVE_MODES, default="append", help="default: %(default)s")
+    output.add_argument("--run-id", help="the id of an earlier run, to restart it (default: a new run)")
+    output.add_argument("--customer-files", type=int, metavar="N", help="default: as many as the data needs")
+
+    options = parser.add_argument_group("departures from the standard rules")
+    for switch, description in _SWITCHES.items():
+        options.add_argument(switch, action="store_true", help=description)
+    options.add_argument(
+        "--latest-lines", nargs=2, metavar=("LINE", "VERSION"), help="count only the latest version of each line"
+    )
+    options.add_argument("--rank-error", type=float, metavar="SHARE", help="allow approximate cut points")
+
+
+def run(arguments: argparse.Namespace, spark: SparkSession) -> None:
+    segmentation = Segmentation(
+        ColumnMap.from_json(arguments.columns),
+        parse_window(arguments.days, arguments.start_date, arguments.end_date),
+        Options(**{option.name: getattr(arguments, option.name) for option in fields(Options)}),
+    )
+    outputs = outputs_of(load_environments(spark, arguments.settings), arguments.env)
+    run_id = arguments.run_id or new_run_id()
+    Job(source_from(arguments), segmentation, outputs, arguments.mode, arguments.customer_files, run_id).run(spark)
+
+
+def exit_status(work: Callable[[], object]) -> int:
+    """Do the work, log what goes wrong, and tell a scheduler whether a retry can help."""
+    try:
+        work()
+    except InvalidParameters as error:
+        log.error("rejected: %s", error)
+        return EXIT_REJECTED
+    except JobFailed as error:
+        log.error("failed: %s", error)
+        return EXIT_FAILED
+    except Exception:
+        log.exception("failed")
+        return EXIT_FAILED
+    return EXIT_OK
+
+
+def main(argv: Sequence[str], spark: SparkSession) -> int:
+    """Run the command in an existing session and return its exit status."""
+    parser = argparse.ArgumentParser(prog="patronage segment", description=__doc__)
+    add_arguments(parser)
+    arguments = parser.parse_args(argv)
+    return exit_status(lambda: run(arguments, spark))

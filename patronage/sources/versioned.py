@@ -1,0 +1,249 @@
+"""Parquet tables that change by publishing numbered versions, on nothing but a file system.
+
+A version is one folder, published in a single rename, with a manifest of the folders that then make up the
+table and a note of the writer's progress. Data and note change together, so a job that stops at any point
+leaves the previous table readable and knows where to resume. A table has one writer at a time; the second
+of two racing writers fails instead of overwriting the first.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from dataclasses import asdict, dataclass, field
+from datetime import date
+from typing import Any
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from patronage.operators.joins import join_null_safe
+from patronage.sources.folders import Folder, OwnFolder
+from patronage.sources.readers import local_table
+from patronage.sources.scratch import materialize, scratch_scope
+
+VERSION = "table_version"
+# A reader may still be busy with one of this many latest versions.
+RETAINED_VERSIONS = 10
+
+_MANIFEST = "_manifest.json"
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+
+@dataclass
+class Manifest:
+    """One state of a table. Number 0 is the table before its first version."""
+
+    number: int = 0
+    folders: list[str] = field(default_factory=list)
+    schema: dict[str, Any] | None = None
+    note: dict[str, Any] = field(default_factory=dict)
+
+    @property
+    def name(self) -> str:
+        return f"{VERSION}={self.number}"
+
+
+class Versions:
+    """A folder of numbered versions with any content, of which the highest is current."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.folder = Folder(spark, path)
+        self._written: dict[str, OwnFolder] = {}
+        self._last_needed_by: dict[str, int] = {}
+
+    def _numbers(self) -> list[int]:
+        return sorted(int(name.partition("=")[2]) for name in self.folder.names(f"{VERSION}="))
+
+    def _manifest(self, number: int) -> Manifest:
+        return Manifest(**(self.folder / Manifest(number).name / _MANIFEST).read_json())
+
+    def current(self) -> Manifest:
+        numbers = self._numbers()
+        return self._manifest(numbers[-1]) if numbers else Manifest()
+
+    def published(self) -> Manifest:
+        """The current version, which must exist."""
+        if not (manifest := self.current()).number:
+            raise FileNotFoundError(f"nothing has been stored in {self.folder.path}")
+        return manifest
+
+    def exists(self) -> bool:
+        return bool(self._numbers())
+
+    def note(self) -> dict[str, Any]:
+        return self.current().note
+
+    @contextmanager
+    def publishing(self, base: Manifest, note: Mapping[str, Any] | None = None) -> Iterator[tuple[Folder, Manifest]]:
+        """Yield the folder and the manifest of the version after ``base``, and publish them as left."""
+        manifest = Manifest(base.number + 1, schema=base.schema, note={**base.note, **(note or {})})
+        manifest.folders = [manifest.name]
+        with self.folder.publishing(manifest.name) as staging:
+            yield staging, manifest
+            (staging / _MANIFEST).write_json(asdict(manifest))
+        self._written[manifest.name] = staging
+        self._prune(manifest)
+
+    def save_note(self, note: Mapping[str, Any]) -> None:
+        """Publish a version that is only a note, such as the parameters of a model."""
+        with self.publishing(Manifest(self.current().number), note):
+            pass
+
+    def _prune(self, latest: Manifest) -> None:
+        """Delete the versions that this very object wrote and that no recent version draws on."""
+        self._last_needed_by.update(dict.fromkeys(_needed_by(latest), latest.number))
+        for name in list(self._written):
+            if self._last_needed_by[name] <= latest.number - RETAINED_VERSIONS:
+                self._written.pop(name).delete()
+                del self._last_needed_by[name]
+
+    def expired_paths(self) -> list[str]:
+        """Versions left by earlier runs that no recent version draws on, for a retention job to remove."""
+        numbers = self._numbers()
+        needed = {name for number in numbers[-RETAINED_VERSIONS:] for name in _needed_by(self._manifest(number))}
+        names = (Manifest(number).name for number in numbers)
+        return [(self.folder / name).path for name in names if name not in needed]
+
+
+def _needed_by(manifest: Manifest) -> set[str]:
+    return {manifest.name, *(folder.partition("/")[0] for folder in manifest.folders)}
+
+
+class TableSet(Versions):
+    """Named tables that belong together and are replaced together."""
+
+    def replace(self, tables: Mapping[str, DataFrame], note: Mapping[str, Any] | None = None) -> None:
+        with self.publishing(self.current(), note) as (staging, manifest):
+            for name, rows in tables.items():
+                rows.write.parquet((staging / name).path)
+            manifest.schema = {name: rows.schema.jsonValue() for name, rows in tables.items()}
+
+    def read(self, name: str) -> DataFrame:
+        manifest = self.published()
+        reader = self.spark.read.schema(StructType.fromJson(manifest.schema[name]))
+        return reader.parquet((self.folder / manifest.name / name).path)
+
+
+class VersionedTable(Versions):
+    """A table that is replaced as a whole."""
+
+    def read(self) -> DataFrame:
+        manifest = self.published()
+        return self._scan(manifest, manifest.folders).drop(VERSION)
+
+    def replace(self, rows: DataFrame, note: Mapping[str, Any] | None = None) -> None:
+        """Make ``rows``, which may be computed from the table itself, the new content."""
+        with self.publishing(self.current(), note) as (staging, manifest):
+            rows.write.mode("append").parquet(staging.path)
+            manifest.schema = rows.schema.jsonValue()
+
+    def _scan(self, manifest: Manifest, folders: Sequence[str]) -> DataFrame:
+        schema = StructType.fromJson(manifest.schema).add(VERSION, "long")
+        if not folders:
+            return local_table(self.spark, [], schema)
+        reader = self.spark.read.schema(schema).option("basePath", self.folder.path)
+        return reader.parquet(*((self.folder / name).path for name in folders)).select(*schema.names)
+
+
+class PartitionedTable(VersionedTable):
+    """A table partitioned by a date, of which each version rewrites only some partitions."""
+
+    def __init__(self, spark: SparkSession, path: str, partition_by: str):
+        super().__init__(spark, path)
+        self.partition_by = partition_by
+
+    def partitions(self) -> list[date | None]:
+        values = (folder.rpartition("=")[2] for folder in self.current().folders)
+        return [None if value == _NULL_PARTITION else date.fromisoformat(value) for value in values]
+
+    def replace(self, rows: DataFrame, note: Mapping[str, Any] | None = None) -> None:
+        self._write(self.current(), rows, [], note)
+
+    def replace_partitions(self, rows: DataFrame, dates: Iterable[date | None]) -> None:
+        """Make ``rows`` the content of the partitions for ``dates``, all at once. One without rows is emptied."""
+        base = self.current()
+        replaced = {f"{self.partition_by}={day or _NULL_PARTITION}" for day in dates}
+        self._write(base, rows, [folder for folder in base.folders if folder.partition("/")[2] not in replaced])
+
+    def _write(self, base: Manifest, rows: DataFrame, kept: list[str], note: Mapping[str, Any] | None = None) -> None:
+        with self.publishing(base, note) as (staging, manifest):
+            rows.write.mode("append").partitionBy(self.partition_by).parquet(staging.path)
+            written = staging.names(f"{self.partition_by}=")
+            if doubled := set(written) & {folder.partition("/")[2] for folder in kept}:
+                raise ValueError(f"rows for partitions that are not being replaced: {sorted(doubled)}")
+            manifest.folders = [*kept, *(f"{manifest.name}/{name}" for name in written)]
+            manifest.schema = rows.schema.jsonValue()
+
+
+class KeyedTable(VersionedTable):
+    """A table in which an upsert replaces the rows of the keys it brings. Null is a key like any other.
+
+    An upsert writes only its own rows, and readers let newer rows hide older ones. Once ``MAX_FOLDERS`` have
+    piled up the newest are folded together, so a small batch does not pay for rewriting a large table.
+    """
+
+    MAX_FOLDERS = 8
+
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]):
+        super().__init__(spark, path)
+        self.keys = list(keys)
+
+    def read(self) -> DataFrame:
+        manifest = self.published()
+        oldest = self._scan(manifest, manifest.folders[:1]).drop(VERSION)
+        if len(manifest.folders) == 1:
+            return oldest
+        changes = self._scan(manifest, manifest.folders[1:])
+        unchanged = join_null_safe(oldest, changes.select(*self.keys), self.keys, "left_anti")
+        return unchanged.unionByName(self._newest(changes))
+
+    def rows_for(self, wanted: DataFrame, where: Column | None = None) -> DataFrame:
+        """The stored rows of the keys in ``wanted``. ``where``, a condition on keys, narrows the scan."""
+        manifest = self.published()
+        stored = self._scan(manifest, manifest.folders)
+        stored = stored if where is None else stored.where(where)
+        return self._newest(join_null_safe(stored, wanted.select(*self.keys), self.keys, "left_semi"))
+
+    def upsert(self, rows: DataFrame, note: Mapping[str, Any] | None = None) -> None:
+        self._upsert(self.current(), rows, note)
+
+    def merge(
+        self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], note: Mapping[str, Any] | None = None
+    ) -> None:
+        """Upsert what ``combine`` makes of ``rows`` together with the stored rows of the same keys.
+
+        ``rows`` must already be in combined form, since an empty table takes them as they are.
+        """
+        base = self.current()
+        with scratch_scope():
+            if base.number:
+                rows = materialize(rows)
+                rows = combine(self.rows_for(rows).unionByName(rows))
+            self._upsert(base, rows, note)
+
+    def _upsert(self, base: Manifest, rows: DataFrame, note: Mapping[str, Any] | None) -> None:
+        if base.schema:
+            rows = rows.select(*(F.col(old.name).cast(old.dataType) for old in StructType.fromJson(base.schema)))
+        kept = self._folders_to_keep(base.folders)
+        with self.publishing(base, note) as (staging, manifest):
+            if folded := base.folders[len(kept) :]:
+                numbered = rows.withColumn(VERSION, F.lit(manifest.number))
+                rows = self._newest(self._scan(base, folded).unionByName(numbered))
+            rows.write.mode("append").parquet(staging.path)
+            manifest.folders = [*kept, manifest.name]
+            manifest.schema = rows.schema.jsonValue()
+
+    def _folders_to_keep(self, folders: list[str]) -> list[str]:
+        """All, while there is room; else the older ones that outweigh everything written after them."""
+        if len(folders) < self.MAX_FOLDERS:
+            return folders
+        sizes = [(self.folder / name).size() for name in folders]
+        outweighed = (index for index, size in enumerate(sizes) if size <= sum(sizes[index + 1 :]))
+        return folders[: next(outweighed, len(folders) - 1)]
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        age = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc(VERSION)))
+        return rows.withColumn("_age", age).where(F.col("_age") == 1).drop("_age", VERSION)
