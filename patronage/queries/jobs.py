@@ -7,13 +7,14 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from patronage.cli import segment
+from patronage.cli.common import EXIT_FAILED, EXIT_OK
 from patronage.errors import JobFailed
 from patronage.operators.cutpoints import METRICS
 from patronage.operators.mapping import ColumnMap
 from patronage.operators.scoring import LABELS
 from patronage.operators.summary import reconcile
 from patronage.operators.windows import DateWindow
-from patronage.plans import command
 from patronage.plans.outputs import Outputs
 from patronage.plans.requests import run_requests
 from patronage.queries.periods import FISCAL_YEAR, REPORTING_YEAR
@@ -49,7 +50,7 @@ class Sandbox:
             f"segments_dir = {self.outputs.segments_dir}\n"
         )
 
-    def run(self, window: DateWindow, *arguments: str, expect: int = command.EXIT_OK) -> Sandbox:
+    def run(self, window: DateWindow, *arguments: str, expect: int = EXIT_OK) -> Sandbox:
         named = {
             "--settings": self.settings.path,
             "--source": self.source.path,
@@ -58,8 +59,8 @@ class Sandbox:
             "--start-date": window.start,
             "--end-date": window.end,
         }
-        argv = [self.ENVIRONMENT, *(f"{name}={value}" for name, value in named.items()), *arguments]
-        if (status := command.main(argv, self.spark)) != expect:
+        argv = ["segment", self.ENVIRONMENT, *(f"{name}={value}" for name, value in named.items()), *arguments]
+        if (status := segment.main(argv, self.spark)) != expect:
             raise JobFailed(f"the job ended with status {status} instead of {expect}; the log has the cause")
         return self
 
@@ -121,7 +122,7 @@ def segmentation_job_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     sandbox = _on_purchases(spark, data_dir)
     same_run = "--run-id=drill"
     with sandbox.folder.occupying("customers"):
-        sandbox.run(FISCAL_YEAR, same_run, expect=command.EXIT_FAILED)
+        sandbox.run(FISCAL_YEAR, same_run, expect=EXIT_FAILED)
     sandbox.run(FISCAL_YEAR, same_run).run(FISCAL_YEAR, same_run)
     return reconcile(sandbox.customers(), sandbox.segments())
 

@@ -50,13 +50,14 @@ class PurchaseStore:
         log.info("the delivery changed %d months of %s", len(months), self.table.folder.path)
         return months
 
-    def read(self) -> DataFrame:
-        return self.table.read()
+    def lines(self) -> DataFrame:
+        """The current lines, with the columns they were delivered with."""
+        return self.table.read().drop("revised", "tranx_month")
 
     def monthly_summary(self) -> DataFrame:
         """Lines, revised lines, customers and revenue per month; undated lines have the null month."""
         return (
-            self.read()
+            self.table.read()
             .groupBy("tranx_month")
             .agg(
                 F.count("*").alias("line_count"),

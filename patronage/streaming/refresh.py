@@ -25,9 +25,11 @@ class RollingSegmentation(StreamingJob):
     row for all earlier history, which is enough because the window only moves forward.
     """
 
-    def __init__(self, spark: SparkSession, path: str, days: int):
+    def __init__(self, spark: SparkSession, path: str, days: int, *, by_product: bool = False):
         super().__init__(spark, path)
         self.days = LastDays(days).days
+        self.dimensions = ["product"] if by_product else []
+        self.keys = ["track_id", *self.dimensions]
         self.state = VersionedTable(spark, (self.folder / "state").path)
         self.editions = Versions(spark, (self.folder / "editions").path)
 
@@ -51,14 +53,14 @@ class RollingSegmentation(StreamingJob):
         time, day = F.col("last_at"), F.to_date("last_at")
         part_of_day = F.unix_date(day) * 2 + (time > day).cast("int")
         time_slice = F.when(time >= DateWindow.ending(end, self.days).opens_at, part_of_day).alias("slice")
-        merged = merge_totals(totals, ["track_id", time_slice]).drop("slice")
+        merged = merge_totals(totals, [*self.keys, time_slice]).drop("slice")
         self.state.replace(merged, {"batch_id": batch_id, "end_date": end and end.isoformat()})
 
     def _publish(self, batch_id: int) -> None:
         window = self._window()
         totals = clip_totals(self.state.read(), window.opens_at, window.closes_at, latency=True)
-        customers = with_uid(score(materialize(totals_to_metrics(merge_totals(totals, ["track_id"]), window))))
-        segments = summarize_segments(customers)
+        customers = with_uid(score(materialize(totals_to_metrics(merge_totals(totals, self.keys), window))))
+        segments = summarize_segments(customers, self.dimensions)
         with self.editions.publishing(self.editions.current(), {"batch_id": batch_id}) as (staging, manifest):
             write_csv(customers, (staging / "customers").path)
             write_csv(segments, (staging / "segments").path, files=1)

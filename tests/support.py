@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import os
+import uuid
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
@@ -66,6 +67,13 @@ def rows_of(rows: DataFrame) -> list[dict]:
     return table.cast(pa.schema(fields)).to_pylist()
 
 
+def without_uids(rows: list[dict]) -> list[dict]:
+    """Check that any uids are random UUIDs that differ on every row, and drop them."""
+    uids = [row["uid"] for row in rows if "uid" in row]
+    assert len(set(uids)) == len(uids) and all(uuid.UUID(uid).version == 4 for uid in uids)
+    return [{name: value for name, value in row.items() if name != "uid"} for row in rows]
+
+
 def by_key(rows: DataFrame, *keys: str) -> dict:
     """Rows by the values of ``keys``, which must be unique."""
     found = rows_of(rows)
