@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patronage.functions.text import lower_ascii, trim_ascii
-from patronage.operators.latest import latest_per_key
+from patronage.operators.latest import first_per_key
 from patronage.operators.ranking import with_running_totals
 from patronage.sources.csv_tables import write_csv
 from patronage.sources.folders import Folder
@@ -27,13 +27,12 @@ def reachable(customers: DataFrame, members: DataFrame, sub_segments: Sequence[s
         F.col("customer_id").cast("string").alias("track_id"),
         lower_ascii(trim_ascii(F.col("email"))).alias("email"),
     )
-    columns = ["customer_id", "email", "sub_segments", "monetary_value"]
     candidates = (
         customers.where(F.col("sub_segments").isin(*sub_segments))
         .join(consenting.where(F.col("email").rlike(ADDRESS_SYNTAX)), "track_id")
-        .select(*columns, F.bitwise_not("customer_id").alias("reversed_id"))
+        .select("customer_id", "email", "sub_segments", "monetary_value")
     )
-    return latest_per_key(candidates, ["email"], ["monetary_value", "reversed_id"]).select(*columns)
+    return first_per_key(candidates, "email", [F.desc_nulls_last("monetary_value"), F.asc("customer_id")])
 
 
 def with_holdout(audience: DataFrame, campaign: str, one_in: int = 10) -> DataFrame:

@@ -8,11 +8,11 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from patronage.functions.constants import constant_array
 from patronage.functions.money import exact_total, money_total
-from patronage.functions.scores import ABSENT, label_or_stand_in
-from patronage.operators.cutpoints import METRICS
+from patronage.functions.scores import ABSENT, LABELS, METRICS, label_or_stand_in
 from patronage.operators.ids import identified, with_text_id
-from patronage.operators.scoring import LABELS, score_windows
+from patronage.operators.panel import Panel
 from patronage.operators.windows import DateWindow, newest_day
 
 
@@ -21,13 +21,13 @@ def snapshots(transactions: DataFrame, end_dates: Sequence[date], days: int = 36
 
     Every snapshot equals a separate run for its window, but the transactions are read only once.
     """
-    scored = score_windows(transactions, [DateWindow.ending(end, days) for end in end_dates])
-    return identified(scored).select("end_date", "track_id", *METRICS, *LABELS)
+    panel = Panel(transactions, [DateWindow.ending(end, days) for end in end_dates])
+    return identified(panel.scored_rows(panel.windows)).select("end_date", "track_id", *METRICS, *LABELS)
 
 
 def snapshot_number(end_dates: Sequence[date]) -> Column:
     """The position, from 1, of a row's end_date among the snapshots."""
-    return F.array_position(F.lit(sorted(end_dates)), F.col("end_date")).cast("int")
+    return F.array_position(constant_array(sorted(end_dates), "date"), F.col("end_date")).cast("int")
 
 
 def spells(history: DataFrame, end_dates: Sequence[date]) -> DataFrame:
@@ -35,23 +35,30 @@ def spells(history: DataFrame, end_dates: Sequence[date]) -> DataFrame:
 
     A snapshot that lacks the customer ends the run. ``valid_to`` is the next snapshot's date, if there is one.
     """
-    in_order = Window.partitionBy("track_id").orderBy("number")
-    continues = (F.lag("number").over(in_order) == F.col("number") - 1) & (
-        F.lag("sub_segments").over(in_order) == F.col("sub_segments")
+    # The hash only speeds up the sort, which compares rows on the first bytes of their first key where it can.
+    in_order = Window.partitionBy("id_hash", "track_id").orderBy("number")
+    number, position = F.col("number"), F.col("position")
+    numbered = history.withColumns({"number": snapshot_number(end_dates), "id_hash": F.xxhash64("track_id")})
+    starts = numbered.withColumns(
+        {
+            "position": F.row_number().over(in_order),
+            "positions": F.count("*").over(in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
+            "previous_sub_segments": F.lag("sub_segments").over(in_order),
+            "previous_number": F.lag("number").over(in_order),
+        }
+    ).where("position = 1 OR previous_number < number - 1 OR previous_sub_segments <> sub_segments")
+
+    # A spell holds the customer's rows up to the start of their next one.
+    length = F.coalesce(F.lead(position).over(in_order), F.col("positions") + 1) - position
+    following_date = F.try_element_at(constant_array(sorted(end_dates), "date"), number + F.col("snapshot_count"))
+    return starts.withColumn("snapshot_count", length.cast("int")).select(
+        "track_id",
+        F.col("end_date").alias("valid_from"),
+        following_date.alias("valid_to"),
+        "sub_segments",
+        "previous_sub_segments",
+        "snapshot_count",
     )
-    runs = (
-        history.withColumn("number", snapshot_number(end_dates))
-        .withColumns({"starts": F.when(continues, 0).otherwise(1), "before": F.lag("sub_segments").over(in_order)})
-        .withColumn("spell", F.sum("starts").over(in_order))
-        .groupBy("track_id", "spell", "sub_segments")
-        .agg(
-            F.min("end_date").alias("valid_from"),
-            F.try_element_at(F.lit(sorted(end_dates)), F.max("number") + 1).alias("valid_to"),
-            F.min_by("before", "number").alias("previous_sub_segments"),
-            F.count("*").cast("int").alias("snapshot_count"),
-        )
-    )
-    return runs.select("track_id", "valid_from", "valid_to", "sub_segments", "previous_sub_segments", "snapshot_count")
 
 
 def migration(transactions: DataFrame, earlier: DateWindow, later: DateWindow) -> DataFrame:
@@ -59,21 +66,18 @@ def migration(transactions: DataFrame, earlier: DateWindow, later: DateWindow) -
 
     Each window has its own cut points. A customer whom a window does not score is ``Absent`` there.
     """
-    scored = identified(score_windows(transactions, [earlier, later]))
-    origin, destination = (
-        scored.where(window.labels_row()).select(
-            "track_id", F.col("sub_segments").alias(f"{side}_label"), F.col("monetary_value").alias(f"{side}_value")
-        )
-        for side, window in (("from", earlier), ("to", later))
-    )
+    panel = Panel(transactions, [earlier, later])
+
+    def label(window: DateWindow) -> Column:
+        return F.coalesce(panel.if_present(window, panel.scores(window).sub_segment()), F.lit(ABSENT))
+
+    def value(window: DateWindow) -> Column:
+        return F.zeroifnull(panel.metrics(window)["monetary_value"])
+
     moves = (
-        origin.join(destination, "track_id", "full")
-        .fillna({"from_label": ABSENT, "to_label": ABSENT, "from_value": 0, "to_value": 0})
-        .groupBy("from_label", "to_label")
-        .agg(
-            F.count("*").alias("customers"),
-            exact_total(F.col("to_value") - F.col("from_value")).alias("monetary_change"),
-        )
+        identified(panel.table)
+        .groupBy(label(earlier).alias("from_label"), label(later).alias("to_label"))
+        .agg(F.count("*").alias("customers"), exact_total(value(later) - value(earlier)).alias("monetary_change"))
     )
     share = F.col("customers") / F.sum("customers").over(Window.partitionBy("from_label"))
     return moves.select("from_label", "to_label", "customers", share.alias("share"), "monetary_change")
@@ -83,20 +87,18 @@ def horizons(transactions: DataFrame, lengths: Sequence[int] = (30, 90, 365)) ->
     """Each customer's frequency, monetary value and score code over the last N days, for several N side by side."""
     end = newest_day(transactions)
     windows = {days: DateWindow.ending(end, days) for days in lengths}
-    columns = []
+    panel = Panel(transactions, list(windows.values()))
+
+    # The windows share their end, so a customer has the same recency in all that hold them.
+    longest = windows[max(lengths)]
+    columns = [longest.end_date.alias("end_date"), panel.metrics(longest)["recency"].alias("recency")]
     for days, window in windows.items():
-        frequency, value, code = (
-            F.max(F.when(window.labels_row(), column))
-            for column in (F.col("frequency"), F.col("monetary_value"), F.col("rfm_score").cast("int"))
-        )
         columns += [
-            F.coalesce(frequency, F.lit(0)).alias(f"frequency_{days}"),
-            value.alias(f"monetary_value_{days}"),
-            code.cast("string").alias(f"rfm_score_{days}"),
+            F.zeroifnull(panel.metrics(window)["frequency"]).alias(f"frequency_{days}"),
+            panel.metrics(window)["monetary_value"].alias(f"monetary_value_{days}"),
+            panel.if_present(window, panel.scores(window).code()).alias(f"rfm_score_{days}"),
         ]
-    scored = identified(score_windows(transactions, list(windows.values())))
-    # The windows share their end, so a customer has the same recency in all that hold them.
-    return scored.groupBy("track_id", "end_date", "recency").agg(*columns)
+    return identified(panel.table).select("track_id", *columns)
 
 
 def revenue_by_prior_label(sales: DataFrame, history: DataFrame, end_dates: Sequence[date]) -> DataFrame:

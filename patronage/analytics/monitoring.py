@@ -8,12 +8,11 @@ from itertools import product
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from patronage.functions.scores import TOP_SCORE
-from patronage.operators.cutpoints import METRICS, collect_cutpoints, quintiles
+from patronage.functions.scores import METRICS, SCORES, TOP_SCORE
 from patronage.operators.ids import identified
-from patronage.operators.metrics import measure_windows
+from patronage.operators.panel import Panel
 from patronage.operators.quantiles import exact_quantiles
-from patronage.operators.scoring import SCORES, score_against
+from patronage.operators.scoring import score_against
 from patronage.operators.windows import DateWindow
 from patronage.sources.readers import local_table
 from patronage.sources.scratch import materialize
@@ -28,18 +27,20 @@ def drift(transactions: DataFrame, baseline: DateWindow, current: DateWindow) ->
     Both windows are scored against the baseline's cut points. As a rule of thumb, an index below 0.1 is
     stable, and one above 0.25 calls for new cut points.
     """
-    metrics = materialize(measure_windows(transactions, [baseline, current]).select("start_date", "end_date", *METRICS))
-    scored = score_against(metrics, collect_cutpoints(quintiles(metrics.where(baseline.labels_row()))))
-    scores = F.create_map(*(part for pair in zip(map(F.lit, METRICS), SCORES, strict=True) for part in pair))
+    panel = Panel(transactions, [baseline, current])
+    both = panel.rows([baseline]).withColumn("is_baseline", F.lit(True))
+    both = both.union(panel.rows([current]).withColumn("is_baseline", F.lit(False)))
     counts = (
-        scored.select("start_date", "end_date", F.explode(scores).alias("metric", "score"))
+        score_against(both, panel.cutpoints[baseline])
+        .select("is_baseline", *(F.col(score).alias(metric) for metric, score in zip(METRICS, SCORES, strict=True)))
+        .unpivot("is_baseline", list(METRICS), "metric", "score")
         .groupBy("metric", "score")
         .agg(
-            F.count_if(baseline.labels_row()).alias("baseline_customers"),
-            F.count_if(current.labels_row()).alias("current_customers"),
+            F.count_if(F.col("is_baseline")).alias("baseline_customers"),
+            F.count_if(~F.col("is_baseline")).alias("current_customers"),
         )
     )
-    grid = local_table(metrics.sparkSession, product(METRICS, range(1, TOP_SCORE + 1)), "metric string, score int")
+    grid = local_table(transactions.sparkSession, product(METRICS, range(1, TOP_SCORE + 1)), "metric string, score int")
 
     metric = Window.partitionBy("metric")
     smoothed = {side: F.col(f"{side}_customers") + _SMOOTHING for side in ("baseline", "current")}
@@ -60,8 +61,8 @@ def outliers(metrics: DataFrame, *, level: Fraction = Fraction(95, 100), factor:
     ``row_share`` is the account's part of all identified transactions.
     """
     customers = materialize(identified(metrics).withColumn("cents", F.rint(F.abs("monetary_value") * 100)))
-    usual = exact_quantiles(customers, ["frequency", "cents"], {"usual": level}).collect()
-    limits = {row.metric: row.usual * factor for row in usual}
+    usual = exact_quantiles(customers, ["frequency", "cents"], [level])
+    limits = {name: found.values[0] * factor for name, found in usual.items() if found.value_count}
     all_rows = customers.agg(F.sum("frequency")).scalar()
     flagged = customers.withColumns(
         {

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from argparse import ArgumentParser, Namespace
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -40,7 +41,8 @@ def _stream_arguments(parser: ArgumentParser) -> None:
 
 
 def _files(arguments: Namespace, spark: SparkSession) -> DataFrame:
-    return common.source_from(arguments).stream(spark, arguments.schema, files_per_batch=arguments.files_per_batch)
+    source = replace(common.source_from(arguments), schema=arguments.schema)
+    return source.stream(spark, files_per_batch=arguments.files_per_batch)
 
 
 def _follow(job: StreamingJob, arguments: Namespace, **mapping) -> None:
@@ -62,7 +64,7 @@ def metrics(arguments: Namespace, spark: SparkSession) -> None:
 def refresh(arguments: Namespace, spark: SparkSession) -> None:
     """Republish the customer table and the segment table for the last days after each batch."""
     dimensions = common.columns_from(arguments).dimensions
-    _follow(RollingSegmentation(spark, arguments.folder, arguments.days, by_product="product" in dimensions), arguments)
+    _follow(RollingSegmentation(spark, arguments.folder, arguments.days, dimensions), arguments)
 
 
 def segments(arguments: Namespace, spark: SparkSession) -> None:

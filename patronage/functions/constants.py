@@ -8,9 +8,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def for_each(records: Sequence[Mapping[str, Any]], fields: str) -> Column:
-    """A generator that repeats a row once per record, with the record's ``fields`` (a DDL list) as columns.
+def constant_array(values: Sequence[Any], element_type: str) -> Column:
+    """An array literal of any nesting, sent to the JVM in one piece.
 
-    The values stay out of the generated code, so the passes of an iterative fit all reuse one compiled plan.
+    Its values stay out of the generated code, so the passes of an iterative job all reuse one compiled plan.
     """
-    return F.inline(F.from_json(F.lit(json.dumps(list(records))), f"array<struct<{fields}>>"))
+    return F.from_json(F.lit(json.dumps(list(values), default=str)), f"array<{element_type}>")
+
+
+def for_each(records: Sequence[Mapping[str, Any]], fields: str) -> Column:
+    """A generator that repeats a row once per record, with the record's ``fields`` (a DDL list) as columns."""
+    return F.inline(constant_array(records, f"struct<{fields}>"))

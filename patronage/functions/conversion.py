@@ -1,23 +1,27 @@
 """Turn source values of any type into numbers and times. A malformed value gives null, never an error."""
 
+import math
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from patronage.functions.text import trim_ascii
-
-LARGEST_FLOAT = 3.4028234663852886e38
-
+# Spark's casts accept more than these, such as "1f" or "2024-1", and skip the padding by themselves.
 # Possessive quantifiers keep matching linear in the length of the text.
-NUMBER_SYNTAX = r"\A[+-]?+(?:\d++(?:\.\d*+)?+|\.\d++)(?:[eE][+-]?+\d++)?+\z"
+NUMBER_SYNTAX = r"\A\s*+[+-]?+(?:\d++(?:\.\d*+)?+|\.\d++)(?:[eE][+-]?+\d++)?+\s*+\z"
 _HOUR_MINUTE = r"(?:[01]\d|2[0-3]):[0-5]\d"
-TIME_SYNTAX = rf"\A(?!0000)\d{{4}}-\d\d-\d\d(?:[ T]{_HOUR_MINUTE}:[0-5]\d(?:\.\d++)?+(?:Z|[+-]{_HOUR_MINUTE})?+)?+\z"
+_TIME_OF_DAY = rf"[ T]{_HOUR_MINUTE}:[0-5]\d(?:\.\d++)?+(?:Z|[+-]{_HOUR_MINUTE})?+"
+TIME_SYNTAX = rf"\A\s*+(?!0000)\d{{4}}-\d\d-\d\d(?:{_TIME_OF_DAY})?+\s*+\z"
+_OFFSET = r"[+-]\d\d:\d\d"
+
+TIME_TYPES = (T.TimestampType, T.TimestampNTZType, T.DateType)
 
 
 def _numeric(value: Column, source_type: T.DataType) -> Column:
     if isinstance(source_type, T.NumericType):
         return value
-    text = trim_ascii(value.cast("string"))
+    text = value.cast("string")
     return F.when(text.rlike(NUMBER_SYNTAX), text)
 
 
@@ -26,7 +30,8 @@ def to_float(value: Column, source_type: T.DataType) -> Column:
     number = _numeric(value, source_type).try_cast("float")
     if isinstance(source_type, (T.IntegralType, T.DecimalType)):
         return number
-    return F.when(F.abs(number) <= LARGEST_FLOAT, number)
+    # The remainder by infinity is the number itself if it is finite, else NaN. A condition would parse it twice.
+    return F.nanvl(number % F.lit(math.inf).cast("float"), F.lit(None).cast("float"))
 
 
 def to_decimal(value: Column, source_type: T.DataType) -> Column:
@@ -43,10 +48,18 @@ def to_time(value: Column, source_type: T.DataType, *, lenient: bool = False) ->
     fraction and an optional ``Z`` or offset. With ``lenient``, whatever Spark can cast is accepted too,
     such as ``2024-1-5 10:15`` or a number of seconds since 1970.
     """
-    if lenient or isinstance(source_type, (T.TimestampType, T.TimestampNTZType, T.DateType)):
+    if lenient or isinstance(source_type, TIME_TYPES):
         return value.try_cast("timestamp")
-    text = trim_ascii(value.cast("string"))
+    text = value.cast("string")
     # Spark reads offsets of up to 18 hours itself; a wider one is taken off as an interval.
-    offset = F.regexp_extract(text, r"[+-]\d\d:\d\d\z", 0).try_cast("interval hour to minute")
-    shifted = F.left(text, F.length(text) - len("+00:00")).try_cast("timestamp") - offset
+    offset = F.regexp_extract(text, _OFFSET, 0).try_cast("interval hour to minute")
+    shifted = F.regexp_replace(text, _OFFSET, "").try_cast("timestamp") - offset
     return F.when(text.rlike(TIME_SYNTAX), F.coalesce(text.try_cast("timestamp"), shifted))
+
+
+def converted_once(values: Mapping[str, Column]) -> Column:
+    """Select named values through a one-row generator, past which Spark cannot push a filter on them.
+
+    Otherwise every such filter gets its own copy of the conversion, and the text is parsed once for each.
+    """
+    return F.inline(F.array(F.struct(*(value.alias(name) for name, value in values.items()))))

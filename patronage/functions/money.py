@@ -10,6 +10,15 @@ from pyspark.sql import functions as F
 MONEY = "decimal(22,2)"
 
 
+def round_to_cents(value: Column) -> Column:
+    """A double to two places. Spark's ``round`` takes a detour through text, which costs more than the sum."""
+    hundredths = value * 100
+    nearest_even = F.rint(hundredths)
+    is_half = F.abs(hundredths - nearest_even) == 0.5
+    # Adding zero takes the sign off a negative zero.
+    return F.when(is_half, hundredths + F.signum(hundredths) / 2).otherwise(nearest_even) / 100 + 0
+
+
 def cents(value: Column) -> Column:
     """A two-place figure in whole cents, or null if it is too large for a double to hold cents at all."""
     return F.rint(value * 100).try_cast("bigint").cast("decimal(20,0)")
@@ -37,9 +46,9 @@ def exact_mean(value: Column) -> Column:
     return F.when(F.count(whole) == count, rounded_quotient(F.sum(whole), count)).otherwise(F.sum(value) / count)
 
 
-def integer_mean(value: Column) -> Column:
-    """Aggregate: the mean of whole numbers, rounded to two places; null if all are null."""
-    return rounded_quotient(F.sum(value) * 100, F.count(value))
+def integer_mean(name: str) -> Column:
+    """Aggregate: the mean of a column of whole numbers from 0 up, rounded to two places; null if all are null."""
+    return F.expr(f"((200 * sum({name}) + count({name})) div (2 * count({name}))) / 100")
 
 
 def money_total(amount: Column | str) -> Column:
@@ -48,5 +57,5 @@ def money_total(amount: Column | str) -> Column:
 
 
 def money_text(value: Column) -> Column:
-    """Two decimals, with no exponent and no sign on zero."""
-    return F.when(value.isNotNull(), F.format_string("%.2f", value + 0))
+    """Two decimals, with no exponent."""
+    return F.when(value.isNotNull(), F.format_string("%.2f", value))

@@ -3,12 +3,19 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from itertools import product
+from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from patronage.functions.constants import constant_array
+
+METRICS = ("recency", "frequency", "monetary_value")
+SCORES = ("r_score", "f_score", "m_score")
+LABELS = ("rfm_score", "segments", "sub_segments")
+
 TOP_SCORE = 5
 SCORE_CODES = tuple("".join(digits) for digits in product("12345", repeat=3))
 
@@ -41,6 +48,9 @@ SUB_SEGMENT_OF_CODE = {
     for code in SCORE_CODES
 }
 
+# The four cut points of each metric, as numbers or as columns; null where the metric had no value.
+type Cutpoints = Mapping[str, Sequence[Column | float | None]]
+
 
 def level(value: Column, cutpoints: Sequence[Column | float | None]) -> Column:
     """The position of the first cut point that the value is at or below, else 5 (also for nulls)."""
@@ -50,19 +60,44 @@ def level(value: Column, cutpoints: Sequence[Column | float | None]) -> Column:
     return result.otherwise(TOP_SCORE)
 
 
-def text_array(texts: Sequence[str]) -> Column:
-    """A constant array of single-line texts, sent to the JVM in one piece."""
-    return F.split(F.lit("\n".join(texts)), "\n")
+class Scores(NamedTuple):
+    """A customer's three scores, as expressions."""
+
+    r_score: Column
+    f_score: Column
+    m_score: Column
+
+    @classmethod
+    def of(
+        cls, metrics: Column | Mapping[str, Column], cutpoints: Cutpoints, *, missing_amount_lowest: bool = False
+    ) -> Scores:
+        """Score the three metrics, given by name or as a struct. Small recency, large frequency and value are good.
+
+        A null monetary value is at or below no cut point and so scores 5, or 1 with ``missing_amount_lowest``.
+        """
+        recency, frequency, monetary = (level(metrics[name], cutpoints[name]) for name in METRICS)
+        if missing_amount_lowest:
+            monetary = F.when(metrics["monetary_value"].isNull(), 1).otherwise(monetary)
+        return cls(TOP_SCORE + 1 - recency, frequency, monetary)
+
+    def total(self) -> Column:
+        return self.r_score + self.f_score + self.m_score
 
+    def code(self) -> Column:
+        """The three digits as text, such as "543"."""
+        return self._pick(SCORE_CODES)
 
-def value_segment(score_sum: Column) -> Column:
-    return F.coalesce(*(F.when(score_sum <= highest, name) for name, highest in VALUE_SEGMENTS.items()))
+    def value_segment(self) -> Column:
+        total = self.total()
+        return F.coalesce(*(F.when(total <= highest, name) for name, highest in VALUE_SEGMENTS.items()))
 
+    def sub_segment(self) -> Column:
+        return self._pick(list(SUB_SEGMENT_OF_CODE.values()))
 
-def sub_segment(r_score: Column, f_score: Column, m_score: Column) -> Column:
-    """The standard label of a score code: one array lookup per row, whatever the number of patterns."""
-    position = (r_score - 1) * TOP_SCORE**2 + (f_score - 1) * TOP_SCORE + m_score
-    return F.element_at(text_array(list(SUB_SEGMENT_OF_CODE.values())), position)
+    def _pick(self, text_per_code: Sequence[str]) -> Column:
+        """One array lookup per row, whatever the number of patterns behind the texts."""
+        position = (self.r_score - 1) * TOP_SCORE**2 + (self.f_score - 1) * TOP_SCORE + self.m_score
+        return F.element_at(constant_array(text_per_code, "string"), position)
 
 
 def label_or_stand_in(track_id: Column, label: Column) -> Column:

@@ -13,7 +13,7 @@ def trim_ascii(text: Column) -> Column:
 
 def is_blank(text: Column) -> Column:
     """True for null, empty and all-white-space text; never null."""
-    return text.isNull() | (trim_ascii(text) == "")
+    return text.isNull() | ~text.rlike(r"\S")
 
 
 def upper_ascii(text: Column) -> Column:
@@ -22,3 +22,8 @@ def upper_ascii(text: Column) -> Column:
 
 def lower_ascii(text: Column) -> Column:
     return F.translate(text, ascii_uppercase, ascii_lowercase)
+
+
+def column_named(name: str) -> Column:
+    """A top-level column by its exact name, even one with dots or backticks."""
+    return F.col("`{}`".format(name.replace("`", "``")))

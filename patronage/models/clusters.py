@@ -8,10 +8,10 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from patronage.functions.scores import METRICS
 from patronage.models import kmeans
-from patronage.operators.cutpoints import METRICS
 from patronage.sources.readers import local_table
-from patronage.sources.versioned import Versions
+from patronage.sources.versions import Versions
 
 COORDINATES = ("z_recency", "z_frequency", "z_monetary")
 

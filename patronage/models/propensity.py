@@ -17,17 +17,20 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from patronage.functions.money import MONEY
+from patronage.functions.scores import METRICS
 from patronage.models.clusters import on_log_scale
-from patronage.operators.cutpoints import METRICS, collect_cutpoints, quintiles
+from patronage.operators.cutpoints import find_cutpoints
 from patronage.operators.followup import with_follow_up
-from patronage.operators.metrics import measure_windows
+from patronage.operators.panel import Panel
 from patronage.operators.scoring import score_against
 from patronage.operators.windows import DateWindow
 from patronage.sources.scratch import materialize
-from patronage.sources.versioned import Versions
+from patronage.sources.versions import Versions
 
 log = logging.getLogger(__name__)
 
+FIGURES = (*METRICS, "min_tranx_date", "max_tranx_date", "total_latency")
+
 # The ridge penalty weighs as much as this many customers: it steadies a small sample and fades in a large one.
 RIDGE_ROWS = 2.0
 # Coefficients are kept to this many places, which hides the order in which tasks happened to finish.
@@ -118,10 +121,10 @@ class Backtest:
         """Move the window back by ``days`` at a time, so that the last training period ends where it does."""
         shifts = (timedelta(days * step) for step in range(1, periods + 1))
         earlier = [replace(window, start=window.start - shift, end=window.end - shift) for shift in shifts]
-        metrics = materialize(measure_windows(transactions, [window, *earlier], latency=True))
-        current = metrics.where(window.labels_row())
+        panel = Panel(transactions, [window, *earlier], FIGURES)
+        current = panel.rows([window])
         return cls(
-            earlier=with_follow_up(metrics.where(~window.labels_row()), sales, earlier, days),
+            earlier=with_follow_up(panel.rows(earlier), sales, earlier, days),
             current=with_follow_up(current, sales, [window], days),
             current_metrics=current,
         )
@@ -137,7 +140,7 @@ def predict_churn(backtest: Backtest, path: str) -> DataFrame:
     LinearModel.fit(backtest.earlier, churned, "binomial").save(spark, f"{path}/model")
     probability = churn_probability(LinearModel.load(spark, f"{path}/model"))
 
-    scored = score_against(backtest.current, collect_cutpoints(quintiles(backtest.current_metrics)))
+    scored = score_against(backtest.current, find_cutpoints(backtest.current_metrics))
     predictions = materialize(
         scored.select(
             "track_id", *METRICS, churned.alias("churned"), probability.alias("churn_probability"), "final_rfm_score"

@@ -21,7 +21,7 @@ from patronage.functions.constants import for_each
 from patronage.operators.ids import identified
 from patronage.operators.windows import DateWindow
 from patronage.sources.scratch import materialize, scratch_scope
-from patronage.sources.versioned import Versions
+from patronage.sources.versions import Versions
 
 log = logging.getLogger(__name__)
 

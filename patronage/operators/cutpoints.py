@@ -2,37 +2,34 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
 from fractions import Fraction
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from patronage.operators.quantiles import approximate_quantiles, exact_quantiles
+from patronage.functions.scores import METRICS, Cutpoints
+from patronage.operators.quantiles import Quantiles, approximate_quantiles, exact_quantiles
 from patronage.sources.readers import local_table
 
-METRICS = ("recency", "frequency", "monetary_value")
-QUINTILES = {"q20": Fraction(1, 5), "q40": Fraction(2, 5), "q60": Fraction(3, 5), "q80": Fraction(4, 5)}
+QUINTILES = (Fraction(1, 5), Fraction(2, 5), Fraction(3, 5), Fraction(4, 5))
 
-# The four cut points of each metric; all None if the metric had no value.
-Cutpoints = Mapping[str, Sequence[float | None]]
+_TABLE_SCHEMA = "metric string, value_count bigint, q20 double, q40 double, q60 double, q80 double"
 
 
-def quintiles(metrics: DataFrame, groups: Sequence[str] = (), *, rank_error: float | None = None) -> DataFrame:
-    """One row of cut points per group and metric that has a value: exact, unless ``rank_error`` allows less."""
+def _quintiles(metrics: DataFrame, rank_error: float | None) -> dict[str, Quantiles]:
     if rank_error is None:
-        return exact_quantiles(metrics, METRICS, QUINTILES, groups)
-    return approximate_quantiles(metrics, METRICS, QUINTILES, groups, rank_error=rank_error)
+        return exact_quantiles(metrics, METRICS, QUINTILES)
+    return approximate_quantiles(metrics, METRICS, QUINTILES, rank_error)
 
 
-def cutpoint_table(metrics: DataFrame, *, rank_error: float | None = None) -> DataFrame:
-    """Always three rows: a metric without values has a count of 0 and null cut points."""
-    names = local_table(metrics.sparkSession, [(name,) for name in METRICS], "metric string")
-    found = F.broadcast(quintiles(metrics, rank_error=rank_error))
-    return names.join(found, "metric", "left").fillna({"value_count": 0})
+def find_cutpoints(metrics: DataFrame, *, rank_error: float | None = None) -> Cutpoints:
+    """The twelve cut points. Exact ones take several passes, so pass the metrics materialized.
+
+    With ``rank_error`` each may be off by that share of the rows, and one pass is enough.
+    """
+    return {name: found.values for name, found in _quintiles(metrics, rank_error).items()}
 
 
-def collect_cutpoints(table: DataFrame) -> Cutpoints:
-    """The twelve numbers of an ungrouped table of cut points."""
-    found = {row["metric"]: tuple(row[name] for name in QUINTILES) for row in table.collect()}
-    return {metric: found.get(metric, (None,) * len(QUINTILES)) for metric in METRICS}
+def cutpoint_table(metrics: DataFrame, *, rank_error: float | None = None) -> DataFrame:
+    """``find_cutpoints`` as one row per metric. A metric without values has a count of 0 and null cut points."""
+    rows = [(name, count, *values) for name, (count, values) in _quintiles(metrics, rank_error).items()]
+    return local_table(metrics.sparkSession, rows, _TABLE_SCHEMA)

@@ -4,30 +4,40 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from patronage.session import shuffle_width
+from patronage.operators.hot_keys import find_hot_keys, lane
+
+
+def _days_since_previous(in_order: WindowSpec, time: str = "tranx_date") -> Column:
+    return F.datediff(time, F.lag(time).over(in_order))
 
 
 def with_gaps(transactions: DataFrame, keys: Sequence[str] = ("track_id",), tie_break: Sequence[str] = ()) -> DataFrame:
     """Add ``lag_diff``: days since the key's previous dated row; null for its first row and for undated rows.
 
-    One window per key would sort a hot customer in a single task. Instead each key's day is dealt over
-    several lanes. A row that does not lead its lane follows another of the same day, so its gap is 0. Only
-    the leaders, at most one per day and lane, meet to find the real gaps; the rest stay spread out.
+    Ordinary keys take one window. That would sort a hot key in a single task, so hot keys go their own way.
     """
     order = ["tranx_date", *tie_break]
-    # The input partition is part of the lane so that even exact copies of one row are spread.
-    lane = F.pmod(F.xxhash64(*order, F.spark_partition_id()), F.lit(shuffle_width(transactions.sparkSession)))
-    dealt = transactions.withColumns({"_day": F.to_date("tranx_date"), "_lane": lane})
+    is_hot = find_hot_keys(transactions, keys)
+    gap = _days_since_previous(Window.partitionBy(*keys).orderBy(*order))
+    ordinary = transactions.where(~is_hot).withColumn("lag_diff", gap)
+    return ordinary.unionByName(_with_gaps_in_lanes(transactions.where(is_hot), keys, order))
 
+
+def _with_gaps_in_lanes(transactions: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Each key's day is dealt over several lanes. A row that does not lead its lane follows another of the same
+    day, so its gap is 0. Only the leaders, at most one per day and lane, meet to find the real gaps.
+    """
+    dealt = transactions.withColumns({"_day": F.to_date("tranx_date"), "_lane": lane(transactions, *order)})
     day, leads = F.col("_day"), F.col("_leads")
-    within_lane = Window.partitionBy(*keys, "_day", "_lane").orderBy(*order)
+    within_lane = Window.partitionBy("_day", "_lane", *keys).orderBy(*order)
     dealt = dealt.withColumn("_leads", (F.row_number().over(within_lane) == 1) & day.isNotNull())
 
-    among_leaders = Window.partitionBy(*keys, F.when(~leads, F.col("_lane"))).orderBy(*order)
-    gap = F.when(leads, F.datediff(day, F.lag(day).over(among_leaders))).when(day.isNotNull(), 0)
+    stays_apart = F.when(~leads, F.hash(day, "_lane"))
+    among_leaders = Window.partitionBy(stays_apart, *keys).orderBy(*order)
+    gap = F.when(leads, _days_since_previous(among_leaders)).when(day.isNotNull(), 0)
     return dealt.withColumn("lag_diff", gap).drop("_day", "_lane", "_leads")
 
 
@@ -37,11 +47,7 @@ def purchase_days(transactions: DataFrame, keys: Sequence[str] = ("track_id",))
     Rows that lack a key or a date are left out. Days are made distinct before they are sorted, so no key
     has more rows than the calendar has days.
     """
-    complete = transactions.where(F.col("tranx_date").isNotNull())
-    for key in keys:
-        complete = complete.where(F.col(key).isNotNull())
+    complete = transactions.where(" AND ".join(f"{name} IS NOT NULL" for name in (*keys, "tranx_date")))
     in_order = Window.partitionBy(*keys).orderBy("day")
     days = complete.select(*keys, F.to_date("tranx_date").alias("day")).distinct()
-    return days.withColumns(
-        {"visit": F.row_number().over(in_order), "gap": F.datediff("day", F.lag("day").over(in_order))}
-    )
+    return days.withColumns({"visit": F.row_number().over(in_order), "gap": _days_since_previous(in_order, "day")})

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patronage.functions.text import trim_ascii, upper_ascii
-from patronage.operators.joins import look_up
+from patronage.operators.joins import fits_broadcast, look_up
 from patronage.operators.totals import merge_totals, totals_to_metrics, window_totals
 from patronage.operators.windows import DateWindow
 from patronage.sources.scratch import materialize
@@ -20,47 +20,46 @@ def account_groups(members: DataFrame) -> DataFrame:
     ``members`` has one row per ``customer_id``, which ``merged_into`` may link to another id. Chains, loops,
     self-links and links to unregistered ids are all followed.
     """
-    links = members.where(F.col("merged_into").isNotNull()).select(
-        F.col("customer_id").alias("account"), F.col("merged_into").alias("ahead")
-    )
+    linked = members.where(F.isnotnull("merged_into"))
+    no_anchor = F.lit(None).cast(members.schema["merged_into"].dataType)
+    first_steps = linked.selectExpr("customer_id AS account", "merged_into AS ahead", "merged_into AS smallest")
+    walks = materialize(first_steps.withColumn("anchor", no_anchor))
+    # No table that is looked up from here on is larger than this one.
+    small = fits_broadcast(walks)
     # The end of a chain has no link of its own, and so is known only as an anchor.
-    anchored = _find_anchors(links).select(F.explode(F.array("account", "anchor")).alias("account"), "anchor")
-    anchored = materialize(anchored.distinct())
+    both_ends = F.explode(F.array("account", "anchor")).alias("account")
+    anchored = materialize(_find_anchors(walks, small).select(both_ends, "anchor").distinct())
     groups = anchored.groupBy("anchor").agg(F.min("account").alias("buyer"), F.count("*").alias("accounts"))
-    return look_up(anchored, materialize(groups), ["anchor"]).drop("anchor")
+    return look_up(anchored, groups, ["anchor"], small=small).drop("anchor")
 
 
-def _find_anchors(links: DataFrame) -> DataFrame:
+def _find_anchors(walks: DataFrame, small: bool) -> DataFrame:
     """Give each linked account its group's ``anchor``: the end of its chain, or the smallest id on its loop.
 
     An account has at most one link, so following links is a walk. Each account knows the id some steps
     ``ahead`` and the ``smallest`` id on the way, and every pass doubles those steps: a chain of n accounts
     takes about log2(n) passes. Two consecutive stretches with the same smallest id must have gone round a loop.
     """
-    no_anchor = F.lit(None).cast(links.schema["ahead"].dataType)
-    walks = links.withColumns({"smallest": F.col("ahead"), "anchor": no_anchor})
-    finished = []
-    while True:
-        walks = materialize(walks)
-        finished.append(walks.where(F.col("anchor").isNotNull()))
-        walking = walks.where(F.col("anchor").isNull())
-        if walking.isEmpty():
-            return reduce(DataFrame.union, finished).select("account", "anchor")
-
-        onward = reduce(DataFrame.union, finished[:-1], walks).select(
-            F.col("account").alias("ahead"), *(F.col(name).alias(f"next_{name}") for name in walks.columns[1:])
+    finished = walks.limit(0)
+    while not (walking := walks.where(F.isnull("anchor"))).isEmpty():
+        onward = walks.union(finished).selectExpr(
+            "account AS ahead", "ahead AS next_ahead", "smallest AS next_smallest", "anchor AS next_anchor"
         )
+        finished = finished.union(walks.where(F.isnotnull("anchor")))
         anchor = F.coalesce(
             "next_anchor",
-            F.when(F.col("next_ahead").isNull(), F.col("ahead")),
+            F.when(F.isnull("next_ahead"), F.col("ahead")),
             F.when(F.col("next_smallest") == F.col("smallest"), F.col("smallest")),
         )
-        walks = look_up(walking, onward, ["ahead"]).select(
-            "account",
-            F.col("next_ahead").alias("ahead"),
-            F.least("smallest", "next_smallest").alias("smallest"),
-            anchor.alias("anchor"),
+        walks = materialize(
+            look_up(walking, onward, ["ahead"], small=small).select(
+                "account",
+                F.col("next_ahead").alias("ahead"),
+                F.least("smallest", "next_smallest").alias("smallest"),
+                anchor.alias("anchor"),
+            )
         )
+    return finished.union(walks).select("account", "anchor")
 
 
 def measure_buyers(transactions: DataFrame, members: DataFrame, window: DateWindow) -> DataFrame:

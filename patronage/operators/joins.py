@@ -8,54 +8,65 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StringType
 
+from patronage.operators.hot_keys import find_hot_keys, lane
 from patronage.session import shuffle_width
-from patronage.sources.scratch import materialize
 
 BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
 _FIELD_BYTES = 16
 
 
-def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """An inner, left, semi or anti join on same-named columns in which null equals null."""
+def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, *, null_safe: bool = False) -> DataFrame:
+    """An inner, left, semi or anti join on same-named columns. With ``null_safe``, null equals null."""
     aliases = {key: f"_right_{key}" for key in keys}
-    condition = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
+    equals = "<=>" if null_safe else "="
+    condition = F.expr(" AND ".join(f"{key} {equals} {alias}" for key, alias in aliases.items()))
     return left.join(right.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
 
 
-def size_in_bytes(rows: DataFrame) -> int:
-    """The measured, uncompressed size of a table of flat columns."""
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Measure the uncompressed size of a table of flat columns, which the size of its files says little about."""
     lengths = [
         F.coalesce(F.octet_length(field.name), F.lit(0))
         for field in rows.schema
         if isinstance(field.dataType, (StringType, BinaryType))
     ]
-    return rows.agg(F.sum(sum(lengths, F.lit(_FIELD_BYTES * len(rows.columns))))).first()[0] or 0
+    (size,) = rows.agg(F.sum(sum(lengths, F.lit(_FIELD_BYTES * len(rows.columns))))).first()
+    return (size or 0) <= BROADCAST_LIMIT_BYTES
 
 
 def look_up(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left", *, key_source: DataFrame | None = None
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    *,
+    null_safe: bool = False,
+    small: bool | None = None,
+    key_source: DataFrame | None = None,
 ) -> DataFrame:
-    """Join ``rows``, whose keys may be skewed, to a ``lookup`` with few rows per key. Null equals null.
+    """Join ``rows``, whose keys may be skewed, to a ``lookup`` with few rows per key.
 
-    The lookup is measured, and broadcast if it is small. Otherwise each hot key of ``rows`` is salted over all
-    tasks, and its lookup rows are repeated to match. Both inputs can be read more than once: materialize one
-    that is costly to compute, or name a cheaper ``key_source`` with the same keys to find the hot ones in.
+    A small lookup is broadcast. Otherwise each hot key of ``rows`` is salted over all tasks, and its lookup
+    rows are repeated to match. Both inputs are read more than once, so materialize one that is costly to compute.
+
+    Args:
+        small: what ``fits_broadcast`` said about the lookup, if it has been asked already.
+        key_source: a cheaper frame with the same keys as ``rows``, to find the hot ones in.
     """
-    if size_in_bytes(lookup) <= BROADCAST_LIMIT_BYTES:
-        return join_null_safe(rows, F.broadcast(lookup), keys, how)
-
-    hot_keys = F.broadcast(_hot_keys(rows if key_source is None else key_source, keys))
-    salts = F.coalesce("_salts", F.lit(1))
-    # The salt depends only on the row and its input partition, so a retried task deals rows the same way.
-    salt = F.pmod(F.hash(*rows.columns, F.spark_partition_id()), salts)
-    salted = join_null_safe(rows, hot_keys, keys, "left").withColumn("_salt", salt).drop("_salts")
-    repeated = join_null_safe(lookup, hot_keys, keys, "left")
-    repeated = repeated.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))).drop("_salts")
-    return join_null_safe(salted, repeated, [*keys, "_salt"], how).drop("_salt")
-
-
-def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The keys with over half a task's share of the rows. There are fewer than two per task, whatever the data."""
-    tasks = shuffle_width(rows.sparkSession)
-    crowded = rows.groupBy(*keys).count().where(F.col("count") > rows.count() / tasks / 2)
-    return materialize(crowded.select(*keys, F.lit(tasks).alias("_salts")))
+    if fits_broadcast(lookup) if small is None else small:
+        return join_on(rows, F.broadcast(lookup), keys, how, null_safe=null_safe)
+
+    is_hot = find_hot_keys(rows if key_source is None else key_source, keys)
+    salted = rows.withColumn("_salt", F.when(is_hot, lane(rows, *rows.columns)).otherwise(0))
+    last_salt = F.when(is_hot, shuffle_width(rows.sparkSession) - 1).otherwise(0)
+    repeated = _with_key_types_of(rows, lookup, keys).withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
+    return join_on(salted, repeated, [*keys, "_salt"], how, null_safe=null_safe).drop("_salt")
+
+
+def _with_key_types_of(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Equal keys hash alike only if their types agree. A key that does not fit the other type has no match."""
+    for key in keys:
+        if (wanted := rows.schema[key].dataType) != lookup.schema[key].dataType:
+            converted = F.col(key).try_cast(wanted)
+            lookup = lookup.where(converted.eqNullSafe(F.col(key))).withColumn(key, converted)
+    return lookup

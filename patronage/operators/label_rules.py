@@ -11,7 +11,8 @@ import logging
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from patronage.functions.scores import SCORE_CODES, text_array
+from patronage.functions.constants import constant_array
+from patronage.functions.scores import SCORE_CODES
 from patronage.operators.joins import look_up
 from patronage.sources.scratch import materialize
 
@@ -45,7 +46,7 @@ def report_unusable_rules(rules: DataFrame) -> None:
 def matching_codes() -> Column:
     """The score codes that a rule matches; none if it is unusable."""
     # A usable pattern is a harmless regular expression. No other pattern is ever evaluated.
-    matched = F.filter(text_array(SCORE_CODES), lambda code: F.rlike(code, F.col("code_pattern")))
+    matched = F.filter(constant_array(SCORE_CODES, "string"), lambda code: F.rlike(code, F.col("code_pattern")))
     return F.when(rule_problem().isNull(), matched).otherwise(F.array())
 
 
@@ -56,7 +57,7 @@ def resolve_rules(rules: DataFrame) -> DataFrame:
     """
     claims = rules.select("*", F.explode(matching_codes()).alias("rfm_score"))
     schemes = rules.select("scheme").where(F.col("scheme").isNotNull()).distinct()
-    fallbacks = schemes.withColumn("rfm_score", F.explode(text_array(SCORE_CODES)))
+    fallbacks = schemes.withColumn("rfm_score", F.explode(constant_array(SCORE_CODES, "string")))
     fallbacks = fallbacks.withColumn("label_text", F.col("rfm_score"))
 
     precedence = F.struct(F.col("rule_id").isNull(), F.col("priority").isNull(), "priority", "rule_id")

@@ -4,23 +4,26 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from patronage.operators.mapping import source_column
+from patronage.functions.text import column_named
 
 
-def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *extra: Column) -> DataFrame:
-    """The row of each key that sorts last by ``order``, with any ``extra`` aggregates over all of the key's rows.
+def first_per_key(rows: DataFrame, key: str, order: Sequence[Column]) -> DataFrame:
+    """The row of each key that sorts first by ``order``.
 
-    As an aggregation it is combined before the shuffle, so any number of copies costs one row per task.
+    Spark keeps only each task's own first row of a key before the shuffle, so any number of copies is cheap.
     """
-    others = [source_column(name) for name in rows.columns if name not in keys]
-    latest = F.max_by(F.struct(*others), F.struct(*map(source_column, order))).alias("_latest")
-    reduced = rows.groupBy(*map(source_column, keys)).agg(latest, *extra)
-    return reduced.select(*map(source_column, keys), "_latest.*", *reduced.columns[len(keys) + 1 :])
+    position = F.row_number().over(Window.partitionBy(column_named(key)).orderBy(*order))
+    return rows.withColumn("_position", position).where(F.col("_position") == 1).drop("_position")
 
 
-def count_copies(rows: DataFrame, key: str) -> DataFrame:
-    """One row per ``key``, with its number of ``copies``, for tables in which rows that share a key are equal."""
-    return latest_per_key(rows, [key], [key], F.count("*").alias("copies"))
+def latest_per_key(rows: DataFrame, key: str, *versions: str) -> DataFrame:
+    """The row of each key with the highest value in the first of ``versions``; the others break ties."""
+    return first_per_key(rows, key, [column_named(name).desc() for name in versions])
+
+
+def count_copies(rows: DataFrame) -> DataFrame:
+    """Each different row once, with its number of ``copies``."""
+    return rows.groupBy(*map(column_named, rows.columns)).agg(F.count("*").alias("copies"))

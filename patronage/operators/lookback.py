@@ -6,46 +6,65 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from patronage.functions.money import MONEY, money_total
+from patronage.operators.hot_keys import find_hot_keys
 from patronage.operators.ids import identified_and_dated
+from patronage.operators.joins import look_up
+from patronage.sources.scratch import materialize
 
 _MICROS_PER_HOUR = 3_600_000_000
 
 
-def _sum_before(name: str, ordered: WindowSpec, reach: int) -> Column:
-    """The sum over the ``reach`` units before the current row.
-
-    Spark adds up a sliding frame afresh for every row; the difference of two growing frames is linear.
-    """
-    up_to_now, too_old = (
-        F.coalesce(F.sum(name).over(ordered.rangeBetween(Window.unboundedPreceding, end)), F.lit(0))
-        for end in (-1, -reach - 1)
-    )
-    return up_to_now - too_old
-
-
 def prior_metrics(sales: DataFrame, days: int = 365) -> DataFrame:
     """For each ``track_id`` and instant with a purchase: the count and amount of the ``days`` x 24 hours before
     it, and the calendar days since the previous purchase. Rows at one instant do not see each other.
 
-    A look-back is a run of whole hours, the start of the current hour and the end of the hour ``days`` ago.
-    Whole hours are summed from one row per hour. The two broken hours fall at the same point of a cycle of
-    ``days``, so single purchases are sorted only with the customer's others at that point. No task sorts
-    all purchases of a customer.
+    An ordinary customer takes one window. For a hot one, a look-back is a run of whole hours, summed from one
+    row per hour, plus the start of the current hour and the end of the hour ``days`` ago. Those two fall at the
+    same point of a cycle of ``days``, so purchases are sorted only with the customer's others at that point.
     """
     cycle = days * 24
-    micros = F.unix_micros("tranx_date")
-    hour = F.call_function("div", micros - F.pmod(micros, F.lit(_MICROS_PER_HOUR)), F.lit(_MICROS_PER_HOUR))
+    purchases = identified_and_dated(sales)
+    is_hot = find_hot_keys(purchases, ["track_id"])
+    whole_hours = materialize(_whole_hours(purchases.where(is_hot), cycle))
+
     instants = (
-        identified_and_dated(sales)
-        .groupBy("track_id", "tranx_date")
+        purchases.groupBy("track_id", "tranx_date")
         .agg(F.count("*").alias("rows"), money_total("amount").alias("amount"))
-        .withColumns({"micros": micros, "hour": hour})
+        .withColumns({"micros": F.unix_micros("tranx_date"), "hour": _hour()})
+        .withColumn("point", F.when(is_hot, F.pmod("hour", F.lit(cycle))))
+        .withColumn("series_hash", F.xxhash64("track_id", "point"))
+    )
+    # The hash only speeds up the sort, which compares rows on their first key alone where it can.
+    by_instant = Window.partitionBy("series_hash", "track_id", "point").orderBy("micros")
+    windowed = instants.select(
+        "track_id",
+        "tranx_date",
+        "hour",
+        _sum_before("rows", by_instant, cycle * _MICROS_PER_HOUR).alias("rows"),
+        _sum_before("amount", by_instant, cycle * _MICROS_PER_HOUR).alias("amount"),
+        F.lag("tranx_date").over(by_instant).alias("previous_at"),
+    )
+    return look_up(windowed, whole_hours, ["track_id", "hour"], key_source=instants).select(
+        "track_id",
+        "tranx_date",
+        F.datediff("tranx_date", F.greatest("previous_at", "earlier_hour_at")).alias("prior_recency"),
+        (F.col("rows") + F.zeroifnull("hourly_rows")).alias("prior_frequency"),
+        (F.col("amount") + F.zeroifnull("hourly_amount")).cast(MONEY).alias("prior_amount"),
     )
 
+
+def _hour() -> Column:
+    """The number of a purchase's hour, counted from 1970 and rounded down on both sides of it."""
+    micros = "unix_micros(tranx_date)"
+    return F.expr(f"({micros} - pmod({micros}, {_MICROS_PER_HOUR})) div {_MICROS_PER_HOUR}")
+
+
+def _whole_hours(purchases: DataFrame, cycle: int) -> DataFrame:
+    """For each hour with a purchase: the totals of the hours that every look-back from within it covers."""
     by_hour = Window.partitionBy("track_id").orderBy("hour")
-    whole_hours = (
-        instants.groupBy("track_id", "hour")
-        .agg(F.sum("rows").alias("rows"), money_total("amount").alias("amount"), F.max("tranx_date").alias("last_at"))
+    return (
+        purchases.groupBy("track_id", _hour().alias("hour"))
+        .agg(F.count("*").alias("rows"), money_total("amount").alias("amount"), F.max("tranx_date").alias("last_at"))
         .select(
             "track_id",
             "hour",
@@ -55,21 +74,12 @@ def prior_metrics(sales: DataFrame, days: int = 365) -> DataFrame:
         )
     )
 
-    by_instant = Window.partitionBy("track_id", F.pmod("hour", F.lit(cycle))).orderBy("micros")
-    broken_hours = instants.select(
-        "track_id",
-        "tranx_date",
-        "hour",
-        _sum_before("rows", by_instant, cycle * _MICROS_PER_HOUR).alias("edge_rows"),
-        _sum_before("amount", by_instant, cycle * _MICROS_PER_HOUR).alias("edge_amount"),
-        (F.lag("hour").over(by_instant) == F.col("hour")).alias("follows_in_hour"),
-    )
 
-    recency = F.when(F.col("follows_in_hour"), 0).otherwise(F.datediff("tranx_date", "earlier_hour_at"))
-    return broken_hours.join(whole_hours, ["track_id", "hour"]).select(
-        "track_id",
-        "tranx_date",
-        recency.alias("prior_recency"),
-        (F.col("hourly_rows") + F.col("edge_rows")).alias("prior_frequency"),
-        (F.col("hourly_amount") + F.col("edge_amount")).cast(MONEY).alias("prior_amount"),
-    )
+def _sum_before(name: str, ordered: WindowSpec, reach: int) -> Column:
+    """The sum over the ``reach`` units before the current row.
+
+    Spark adds up a sliding frame afresh for every row; the difference of two growing frames is linear.
+    """
+    up_to_now = F.sum(name).over(ordered.rangeBetween(Window.unboundedPreceding, -1))
+    too_old = F.sum(name).over(ordered.rangeBetween(Window.unboundedPreceding, -reach - 1))
+    return F.coalesce(up_to_now, F.lit(0)) - F.coalesce(too_old, F.lit(0))

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from patronage.errors import InvalidParameters
-from patronage.functions.conversion import to_decimal, to_float, to_time
+from patronage.functions.conversion import TIME_TYPES, converted_once, to_decimal, to_float, to_time
+from patronage.functions.text import column_named
 from patronage.session import use_utc
 
 # The columns of a typed transaction.
@@ -31,11 +32,6 @@ REQUIRED_COLUMNS = ("track_id", "tranx_date", "amount")
 DIMENSIONS = ("product", "country", "customer_type")
 
 
-def source_column(name: str) -> Column:
-    """A top-level column by its exact name, even one with dots or backticks."""
-    return F.col("`{}`".format(name.replace("`", "``")))
-
-
 def _reject(problem: str, names: Iterable[object]) -> None:
     if listed := ", ".join(map(repr, names)):
         raise InvalidParameters(f"column map: {problem}: {listed}")
@@ -102,7 +98,7 @@ class ColumnMap:
         use_utc(source.sparkSession)
         typed = {}
         for target, name in self.sources.items():
-            value, source_type = source_column(name), source.schema[name].dataType
+            value, source_type = column_named(name), source.schema[name].dataType
             if target == "tranx_date":
                 typed[target] = to_time(value, source_type, lenient=lenient_times)
             elif target == "amount" and exact_money:
@@ -118,4 +114,7 @@ class ColumnMap:
     def apply(self, source: DataFrame, *, keep: Sequence[str] = (), **conversions: bool) -> DataFrame:
         """One typed transaction per source row, after the source columns in ``keep``; see ``expressions``."""
         typed = self.expressions(source, **conversions)
-        return source.select(*map(source_column, keep), *(value.alias(name) for name, value in typed.items()))
+        if not isinstance(source.schema[self.sources["tranx_date"]].dataType, TIME_TYPES):
+            source = source.select("*", converted_once({"_parsed_time": typed["tranx_date"]}))
+            typed["tranx_date"] = F.col("_parsed_time")
+        return source.select(*map(column_named, keep), *(value.alias(name) for name, value in typed.items()))

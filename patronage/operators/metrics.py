@@ -7,9 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from patronage.operators.totals import clip_totals, merge_totals, row_totals, totals_to_metrics, window_totals
+from patronage.operators.totals import merge_totals, totals_to_metrics, window_totals
 from patronage.operators.windows import DateWindow
 
+# The times of a customer's first and last transaction, which neither scores nor summaries use.
+TIMES = ("min_tranx_date", "max_tranx_date")
 # Gaps between purchases run across these dimensions, and within all others.
 MARKET_DIMENSIONS = ("country", "customer_type")
 
@@ -28,15 +30,22 @@ def measure(
     Latency reaches back before the window; leave it out and only the window itself is read.
     ``extra`` aggregates see every row that is read.
     """
+    return measure_totals(window_totals(transactions, window, latency=latency), window, dimensions, extra=extra)
+
+
+def measure_totals(
+    totals: DataFrame, window: DateWindow, dimensions: Sequence[str] = (), *, extra: Sequence[Column] = ()
+) -> DataFrame:
+    """Like ``measure``, from totals rows clipped to the window. None inside it may span more than one day."""
     keys = ["track_id", *dimensions]
-    if latency and any(name in MARKET_DIMENSIONS for name in dimensions):
+    if "previous_at" in totals.columns and any(name in MARKET_DIMENSIONS for name in dimensions):
         if extra:
             raise ValueError("extra aggregates cannot be combined with latency across markets")
-        return totals_to_metrics(_totals_across_markets(transactions, window, keys), window)
-    return totals_to_metrics(merge_totals(window_totals(transactions, window, latency=latency), keys, *extra), window)
+        return totals_to_metrics(_merge_across_markets(totals, keys), window, dimensions)
+    return totals_to_metrics(merge_totals(totals, keys, *extra), window, dimensions)
 
 
-def _totals_across_markets(transactions: DataFrame, window: DateWindow, keys: Sequence[str]) -> DataFrame:
+def _merge_across_markets(totals: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Totals with a latency that credits each gap to the market of the purchase that ended it.
 
     Only a day's first purchase can end a gap, so rows are reduced to one per market and day, and one for all
@@ -44,44 +53,8 @@ def _totals_across_markets(transactions: DataFrame, window: DateWindow, keys: Se
     """
     markets = [name for name in MARKET_DIMENSIONS if name in keys]
     buyer = [name for name in keys if name not in markets]
-    daily = merge_totals(window_totals(transactions, window, latency=True), [*keys, F.to_date("last_at").alias("day")])
+    daily = merge_totals(totals, [*keys, F.to_date("last_at").alias("day")])
     began_at = F.coalesce("first_at", "previous_at")
     gap = F.datediff("day", F.lag(began_at).over(Window.partitionBy(*buyer).orderBy(began_at, *markets)))
     daily = daily.withColumn("gap", F.coalesce(gap, F.when(F.col("row_count") > 1, 0))).drop("previous_at")
     return merge_totals(daily, keys, F.sum("gap").alias("total_latency"))
-
-
-def measure_windows(transactions: DataFrame, windows: Sequence[DateWindow], *, latency: bool = False) -> DataFrame:
-    """The metrics of each ``track_id`` in each of several windows, told apart by start_date and end_date.
-
-    The source is read once. The windows' bounds cut time into slices; transactions are added up per slice,
-    and only those totals are repeated for the windows that overlap.
-    """
-    windows = list(dict.fromkeys(windows))
-    bounds = F.array(
-        *(
-            F.struct(
-                window.start_date.alias("start_date"),
-                window.end_date.alias("end_date"),
-                window.opens_at.alias("opens_at"),
-                window.closes_at.alias("closes_at"),
-            )
-            for window in windows
-        )
-    )
-    time = F.col("last_at")
-    totals = row_totals(transactions).where(time <= F.array_max(bounds["closes_at"]))
-    if not latency:
-        totals = totals.where(time >= F.array_min(bounds["opens_at"]))
-    slices = merge_totals(totals, ["track_id", _slice_of(time, windows).alias("slice")])
-    repeated = slices.select("*", F.inline(bounds))
-    clipped = clip_totals(repeated, F.col("opens_at"), F.col("closes_at"), latency=latency)
-    return totals_to_metrics(merge_totals(clipped, ["track_id", "start_date", "end_date"]))
-
-
-def _slice_of(time: Column, windows: Sequence[DateWindow]) -> Column:
-    """A number that two times share only if no window opens or closes between them."""
-    dated = [window for window in windows if window.end]
-    bounds = {(window.start, 0): time < window.opens_at for window in dated}
-    bounds |= {(window.end, 1 + window.whole_last_day): time <= window.closes_at for window in dated}
-    return F.coalesce(*(F.when(bounds[key], number) for number, key in enumerate(sorted(bounds))), F.lit(-1))

@@ -1,76 +1,121 @@
-"""Quantiles of several columns at once, exact or with a bounded rank error.
+"""Quantiles of whole columns, exact or with a bounded rank error.
 
 The quantile ``p`` of ``n`` values is the value at ascending rank ``ceil(p * n)``. Nothing is interpolated,
-and nulls and NaN do not count. Both functions give one row per group and ``metric`` (a column's name) that
-has a value, with its ``value_count`` and one column per level.
+and nulls and NaN do not count. Any number of columns share the same passes over the rows.
 """
 
 from __future__ import annotations
 
 import math
-import operator
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
-from functools import reduce
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patronage.errors import InvalidParameters
-from patronage.operators.joins import join_null_safe
+from patronage.functions.constants import constant_array
 
-# A band spans 0.2% of its values' magnitude: 12,000 bands reach ten billion, and 364,000 the largest double.
-_BANDS_PER_E_FOLD = 512
+# A later pass splits each range that is still in question into this many parts.
+PARTS_PER_PASS = 2048
 
 
-def _values(rows: DataFrame, metrics: Sequence[str], groups: Sequence[str]) -> DataFrame:
-    doubles = rows.select(*groups, *(F.col(name).cast("double") for name in metrics))
-    values = doubles.unpivot(list(groups), list(metrics), "metric", "value")
-    return values.where(F.col("value").isNotNull() & ~F.isnan("value"))
+class Quantiles(NamedTuple):
+    """A column's number of values, and its value at each level; all None if it has no values."""
 
+    value_count: int
+    values: tuple[float | None, ...]
 
-def _reaches(rank: Column, level: Fraction) -> Column:
-    """Whether a rank is at or past that of the level, in whole numbers."""
-    return rank * level.denominator >= F.col("value_count") * level.numerator
 
+class _Bin(NamedTuple):
+    low: float
+    high: float
+    size: int
 
-def exact_quantiles(
-    rows: DataFrame, metrics: Sequence[str], levels: Mapping[str, Fraction], groups: Sequence[str] = ()
-) -> DataFrame:
-    """Exact quantiles without a global sort, and without gathering a group's values in one task.
 
-    Equal values are counted first, so ties cost nothing. A histogram over narrow bands of values then tells
-    which band holds each wanted rank, and only the distinct values of those few bands are sorted.
+class _Search(NamedTuple):
+    """The wanted value is the ``rank``-th smallest of a column's values from ``low`` to ``high``."""
+
+    low: float
+    high: float
+    rank: int
+
+
+def stack_values(rows: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+    """One row per ``value`` that counts, with the position of its column as ``series``."""
+    doubles = ", ".join(f"double({name})" for name in columns)
+    stacked = rows.selectExpr(*keep, f"posexplode(array({doubles})) AS (series, value)")
+    return stacked.where("value IS NOT NULL AND NOT isnan(value)")
+
+
+def value_band() -> Column:
+    """A whole number that never falls as ``value`` rises, and needs no knowledge of the values' range.
+
+    Bands widen with the value, which suits long-tailed data: 320 of them reach 10,000, about 1,000 reach a
+    million, and everything beyond a trillion shares the last.
+    """
+    return F.expr("int(sign(value) * 32 * sqrt(sqrt(least(abs(value), 1e12))))")
+
+
+def exact_quantiles(rows: DataFrame, columns: Sequence[str], levels: Sequence[Fraction]) -> dict[str, Quantiles]:
+    """Exact quantiles, found without sorting or shuffling the values.
+
+    A histogram tells which bin holds each wanted rank. Further passes split only those bins, until each holds
+    a single value. Ties therefore cost nothing, and amounts take two or three passes; pass the rows materialized.
     """
-    series = [*groups, "metric"]
-    value, before = F.col("value"), F.col("values_before")
-    band = (F.signum(value) * F.floor(F.log1p(F.abs(value)) * _BANDS_PER_E_FOLD)).try_cast("int")
-    counts = _values(rows, metrics, groups).groupBy(*series, "value").agg(F.count("*").alias("copies"))
-    counts = counts.withColumn("band", F.coalesce(band, value))
-
-    whole_series = Window.partitionBy(*series).orderBy("band")
-    bands = counts.groupBy(*series, "band").agg(F.sum("copies").alias("band_size"))
-    bands = bands.withColumns(
-        {
-            "values_before": F.sum("band_size").over(whole_series) - F.col("band_size"),
-            "value_count": F.sum("band_size").over(
-                whole_series.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-            ),
-        }
+    histograms = _histograms(stack_values(rows, columns), "series", value_band())
+    counts, searches = {}, {}
+    for series, name in enumerate(columns):
+        bins = histograms[series]
+        counts[name] = sum(found.size for found in bins)
+        for level in levels if bins else ():
+            searches[name, level] = _narrow(bins, max(1, math.ceil(level * counts[name])))
+
+    while unsettled := {key: search for key, search in searches.items() if search.low < search.high}:
+        searches |= _split(rows, unsettled)
+    return {
+        name: Quantiles(count, tuple(searches[name, level].low if count else None for level in levels))
+        for name, count in counts.items()
+    }
+
+
+def _split(rows: DataFrame, searches: Mapping[tuple[str, Fraction], _Search]) -> dict[tuple[str, Fraction], _Search]:
+    """One pass that narrows every search to one part of its range. Only the columns in question are read."""
+    ranges = defaultdict(list)
+    for number, ((name, _), search) in enumerate(searches.items()):
+        ranges[name].append({"search": number, "low": search.low, "high": search.high})
+    ranges_of_series = constant_array(list(ranges.values()), "array<struct<search int, low double, high double>>")
+    candidates = (
+        stack_values(rows, list(ranges))
+        .select("value", F.inline(F.get(ranges_of_series, "series")))
+        .where("value >= low AND value <= high")
     )
-    holds_rank = (~_reaches(before, level) & _reaches(before + F.col("band_size"), level) for level in levels.values())
-    wanted = bands.where(reduce(operator.or_, holds_rank))
-    if not groups:
-        # At most one row per metric and level.
-        wanted = F.broadcast(wanted)
-
-    candidates = join_null_safe(counts, wanted, [*series, "band"]).repartition(*series)
-    within_band = Window.partitionBy(*series, "band").orderBy("value")
-    ranked = candidates.withColumn("rank", before + F.sum("copies").over(within_band))
-    return ranked.groupBy(*series).agg(
-        F.max("value_count").alias("value_count"),
-        *(F.min(F.when(_reaches(F.col("rank"), level), value)).alias(name) for name, level in levels.items()),
+    # The two ends are parts of their own, so that even a range of infinite width gets narrower.
+    part = F.expr(
+        f"""CASE value WHEN low THEN -1 WHEN high THEN -2
+        ELSE try_cast((value - low) / (high - low) * {PARTS_PER_PASS} AS int) END"""
     )
+    histograms = _histograms(candidates, "search", part)
+    return {key: _narrow(histograms[number], search.rank) for number, (key, search) in enumerate(searches.items())}
+
+
+def _histograms(values: DataFrame, per: str, bin_number: Column) -> dict[int, list[_Bin]]:
+    """The occupied bins. Their number is bounded by the binning, however many values there are."""
+    bins = values.groupBy(per, bin_number).agg(F.min("value"), F.max("value"), F.count("*"))
+    histograms = defaultdict(list)
+    for number, _, low, high, size in bins.collect():
+        histograms[number].append(_Bin(low, high, size))
+    return histograms
+
+
+def _narrow(bins: Sequence[_Bin], rank: int) -> _Search:
+    for found in sorted(bins):
+        if rank <= found.size:
+            return _Search(found.low, found.high, rank)
+        rank -= found.size
+    raise RuntimeError("the rows changed between two passes; materialize them before taking quantiles")
 
 
 def check_rank_error(rank_error: float) -> None:
@@ -78,21 +123,21 @@ def check_rank_error(rank_error: float) -> None:
         raise InvalidParameters(f"the rank error must be at least 0.000001 and below 1, not {rank_error}")
 
 
-def approximate_quantiles(
-    rows: DataFrame,
-    metrics: Sequence[str],
-    levels: Mapping[str, Fraction],
-    groups: Sequence[str] = (),
-    *,
-    rank_error: float,
-) -> DataFrame:
-    """Quantiles in one pass: values that occur, each at most ``rank_error * n`` ranks from the exact one."""
+def sketched_quantiles(name: str, levels: Sequence[Fraction], rank_error: float) -> Column:
+    """Aggregate: a column's ``value_count``, and ``values`` that each lie within ``rank_error * n`` ranks."""
     check_rank_error(rank_error)
+    value = F.expr(f"nanvl(double({name}), NULL)")
     # The sketch rounds ranks when it merges and when it answers; half the allowance is kept for that.
-    accuracy = math.ceil(2 / rank_error)
-    sketched = F.percentile_approx("value", [float(level) for level in levels.values()], accuracy)
-    return (
-        _values(rows, metrics, groups)
-        .groupBy(*groups, "metric")
-        .agg(F.count("*").alias("value_count"), *(sketched[index].alias(name) for index, name in enumerate(levels)))
-    )
+    sketched = F.percentile_approx(value, [float(level) for level in levels], math.ceil(2 / rank_error))
+    return F.struct(F.count(value).alias("value_count"), sketched.alias("values"))
+
+
+def approximate_quantiles(
+    rows: DataFrame, columns: Sequence[str], levels: Sequence[Fraction], rank_error: float
+) -> dict[str, Quantiles]:
+    """Quantiles in a single pass: values that occur, each at most ``rank_error * n`` ranks from the exact one."""
+    found = rows.agg(*(sketched_quantiles(name, levels, rank_error) for name in columns)).first()
+    return {
+        name: Quantiles(count, tuple(values or [None] * len(levels)))
+        for name, (count, values) in zip(columns, found, strict=True)
+    }

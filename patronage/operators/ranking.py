@@ -39,7 +39,7 @@ def with_running_totals(
 
     so_far = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     running = {f"running_{name}": F.col(f"running_{name}") + F.sum(value).over(so_far) for name, value in sums.items()}
-    return look_up(ranged, materialize(offsets), keys).withColumns(running).drop("_range")
+    return look_up(ranged, materialize(offsets), keys, null_safe=True).withColumns(running).drop("_range")
 
 
 def top_per_group(rows: DataFrame, groups: Sequence[str], order: Sequence[Column], count: int) -> DataFrame:

@@ -2,93 +2,67 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patronage.functions.scores import TOP_SCORE, level, sub_segment, value_segment
-from patronage.operators.cutpoints import METRICS, QUINTILES, Cutpoints, collect_cutpoints, quintiles
+from patronage.functions.scores import METRICS, SCORES, Cutpoints, Scores
+from patronage.operators.cutpoints import QUINTILES, find_cutpoints
+from patronage.operators.group_quantiles import quantiles_by_group
 from patronage.operators.joins import look_up
-from patronage.operators.metrics import measure, measure_windows
+from patronage.operators.metrics import measure
 from patronage.operators.windows import DateWindow
 from patronage.sources.scratch import materialize
 
-SCORES = ("r_score", "f_score", "m_score")
-LABELS = ("rfm_score", "segments", "sub_segments")
 
-_CUTPOINT_COLUMNS = {metric: [f"_{metric}_{quintile}" for quintile in QUINTILES] for metric in METRICS}
-
-
-def score_against(
-    metrics: DataFrame, cutpoints: Cutpoints | Mapping[str, Sequence[Column]], *, missing_amount_lowest: bool = False
-) -> DataFrame:
+def score_against(metrics: DataFrame, cutpoints: Cutpoints, *, missing_amount_lowest: bool = False) -> DataFrame:
     """Add the three scores, their code, mean and sum, the value segment and the sub-segment.
 
-    A small recency and a large frequency or monetary value score high. A null monetary value is at or below
-    no cut point and so scores 5, or 1 with ``missing_amount_lowest``. Each row is scored on its own.
+    Each row is scored on its own, so this works on a stream as well.
     """
-    recency, frequency, monetary = (level(F.col(name), cutpoints[name]) for name in METRICS)
-    if missing_amount_lowest:
-        monetary = F.when(F.col("monetary_value").isNull(), 1).otherwise(monetary)
-    scored = metrics.withColumns({"r_score": TOP_SCORE + 1 - recency, "f_score": frequency, "m_score": monetary})
+    values = {name: F.col(name) for name in METRICS}
+    scored = metrics.withColumns(Scores.of(values, cutpoints, missing_amount_lowest=missing_amount_lowest)._asdict())
 
-    r_score, f_score, m_score = map(F.col, SCORES)
-    total = r_score + f_score + m_score
+    scores = Scores(*map(F.col, SCORES))
+    total = scores.total()
     return scored.withColumns(
         {
-            "rfm_score": (r_score * 100 + f_score * 10 + m_score).cast("string"),
+            "rfm_score": scores.code(),
             "rfm_score_avg": F.rint(total * 100 / 3) / 100,
             "final_rfm_score": total,
-            "segments": value_segment(total),
-            "sub_segments": sub_segment(r_score, f_score, m_score),
+            "segments": scores.value_segment(),
+            "sub_segments": scores.sub_segment(),
         }
     )
 
 
 def score(metrics: DataFrame, *, rank_error: float | None = None, missing_amount_lowest: bool = False) -> DataFrame:
-    """Score rows against their own quintiles. The metrics are read twice, so pass them materialized."""
-    cutpoints = collect_cutpoints(quintiles(metrics, rank_error=rank_error))
+    """Score rows against their own quintiles.
+
+    The metrics and the cut points are computed now, once; the frame returned only reads and scores them.
+    """
+    metrics = materialize(metrics)
+    cutpoints = find_cutpoints(metrics, rank_error=rank_error)
     return score_against(metrics, cutpoints, missing_amount_lowest=missing_amount_lowest)
 
 
 def score_within(
     metrics: DataFrame, groups: Sequence[str], *, rank_error: float | None = None, missing_amount_lowest: bool = False
 ) -> DataFrame:
-    """Like ``score``, against the quintiles of each row's own group, whose size is added as ``peers``.
-
-    Any number of groups, of any size, is handled in the same passes.
-    """
-    cutpoints = materialize(_one_row_per_group(quintiles(metrics, groups, rank_error=rank_error), groups))
-    return _score_against_columns(look_up(metrics, cutpoints, groups), missing_amount_lowest)
-
-
-def score_customers(transactions: DataFrame, window: DateWindow, dimensions: Sequence[str] = ()) -> DataFrame:
-    """Measure and score one window with exact cut points. Latency is left out, so only the window is read."""
-    return score(materialize(measure(transactions, window, dimensions, latency=False)))
-
-
-def score_windows(transactions: DataFrame, windows: Sequence[DateWindow]) -> DataFrame:
-    """Measure and score several windows, each against its own cut points, reading the transactions once."""
-    keys = ["start_date", "end_date"]
-    metrics = materialize(measure_windows(transactions, windows).select("track_id", *keys, *METRICS))
-    # One row per window.
-    cutpoints = F.broadcast(_one_row_per_group(quintiles(metrics, keys), keys))
-    return _score_against_columns(metrics.join(cutpoints, keys, "left"))
-
-
-def _one_row_per_group(table: DataFrame, groups: Sequence[str]) -> DataFrame:
-    return table.groupBy(*groups).agg(
-        F.max("value_count").alias("peers"),
-        *(
-            F.max(F.when(F.col("metric") == metric, F.col(quintile))).alias(name)
-            for metric, names in _CUTPOINT_COLUMNS.items()
-            for quintile, name in zip(QUINTILES, names, strict=True)
-        ),
-    )
-
-
-def _score_against_columns(metrics: DataFrame, missing_amount_lowest: bool = False) -> DataFrame:
-    cutpoints = {metric: [F.col(name) for name in names] for metric, names in _CUTPOINT_COLUMNS.items()}
-    scored = score_against(metrics, cutpoints, missing_amount_lowest=missing_amount_lowest)
-    return scored.drop(*(name for names in _CUTPOINT_COLUMNS.values() for name in names))
+    """Score materialized metrics against the quintiles of each row's own group, whose size is added as ``peers``."""
+    per_group = quantiles_by_group(metrics, groups, METRICS, QUINTILES, rank_error)
+    names = {metric: [f"_{metric}_{index}" for index in range(len(QUINTILES))] for metric in METRICS}
+    flat = [f"{metric}.values[{index}] AS {name}" for metric in METRICS for index, name in enumerate(names[metric])]
+    table = materialize(per_group.selectExpr(*groups, "recency.value_count AS peers", *flat))
+
+    cutpoints = {metric: [F.col(name) for name in names[metric]] for metric in METRICS}
+    joined = look_up(metrics, table, groups, null_safe=True)
+    scored = score_against(joined, cutpoints, missing_amount_lowest=missing_amount_lowest)
+    return scored.drop(*(name for metric in METRICS for name in names[metric]))
+
+
+def score_customers(transactions: DataFrame, window: DateWindow) -> DataFrame:
+    """Each customer's three metrics, scores and labels for a window, with exact cut points."""
+    metrics = measure(transactions, window, latency=False).select("track_id", *METRICS)
+    return score(metrics).withColumns({"start_date": window.start_date, "end_date": window.end_date})

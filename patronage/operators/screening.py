@@ -2,21 +2,25 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patronage.functions.text import is_blank
-from patronage.operators.mapping import ColumnMap, source_column
+from patronage.functions.conversion import converted_once
+from patronage.functions.text import column_named, is_blank
+from patronage.operators.mapping import ColumnMap
 
+_TYPED = "_typed_"
 
-def faults(raw: DataFrame, columns: ColumnMap) -> Column:
-    """An entry's faults, joined by commas; the empty text if it has none.
+
+def screen(raw: DataFrame, columns: ColumnMap) -> DataFrame:
+    """Add each entry's ``faults``, joined by commas; the empty text if it has none.
 
     A value is missing if it is null or blank, and bad if it is there but cannot be read. Units may be missing.
+    Split the result with ``accepted`` and ``quarantined``.
     """
-    typed = columns.expressions(raw)
-    missing = {target: is_blank(source_column(name).cast("string")) for target, name in columns.sources.items()}
-    bad = {target: ~missing[target] & value.isNull() for target, value in typed.items()}
+    typed = {f"{_TYPED}{target}": value for target, value in columns.expressions(raw).items()}
+    missing = {target: is_blank(column_named(name).cast("string")) for target, name in columns.sources.items()}
+    bad = {target: F.isnull(f"{_TYPED}{target}") & ~missing[target] for target in columns.sources}
     checks = {
         "missing_id": missing["track_id"],
         "missing_date": missing["tranx_date"],
@@ -25,17 +29,26 @@ def faults(raw: DataFrame, columns: ColumnMap) -> Column:
         "bad_amount": bad["amount"],
         "bad_orders": bad.get("orders", F.lit(False)),
     }
-    return F.concat_ws(",", *(F.when(applies, name) for name, applies in checks.items()))
+    faults = F.concat_ws(",", *(F.when(applies, name) for name, applies in checks.items()))
+    return raw.select("*", converted_once(typed)).withColumn("faults", faults)
+
+
+def _typed_columns(screened: DataFrame) -> list[str]:
+    return [name for name in screened.columns if name.startswith(_TYPED)]
+
+
+def accepted(screened: DataFrame, key: str) -> DataFrame:
+    """The faultless entries, as their ``key`` and the typed columns."""
+    typed = (F.col(name).alias(name.removeprefix(_TYPED)) for name in _typed_columns(screened))
+    return screened.where(F.col("faults") == "").select(column_named(key), *typed)
 
 
-def screen(raw: DataFrame, columns: ColumnMap, key: str) -> tuple[DataFrame, DataFrame]:
-    """The faultless entries as ``key`` and typed columns, and the others as they came, with their ``faults``."""
-    found = faults(raw, columns)
-    accepted = columns.apply(raw.where(found == ""), keep=[key])
-    return accepted, raw.withColumn("faults", found).where(F.col("faults") != "")
+def quarantined(screened: DataFrame) -> DataFrame:
+    """The other entries as they came, with their ``faults``."""
+    return screened.where(F.col("faults") != "").drop(*_typed_columns(screened))
 
 
-def fault_counts(quarantined: DataFrame) -> DataFrame:
-    """The number of ``entries`` with each ``fault``."""
-    listed = quarantined.select(F.explode(F.split("faults", ",")).alias("fault"))
+def fault_counts(entries: DataFrame) -> DataFrame:
+    """The number of quarantined ``entries`` with each ``fault``."""
+    listed = entries.select(F.explode(F.split("faults", ",")).alias("fault"))
     return listed.groupBy("fault").agg(F.count("*").alias("entries"))

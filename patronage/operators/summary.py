@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from patronage.functions.money import MONEY, exact_mean, exact_total, integer_mean, money_text
-from patronage.operators.cutpoints import METRICS
-from patronage.operators.scoring import SCORES
+from patronage.functions.scores import METRICS, SCORES
 
 
 def _span(low: Column, high: Column, unit: str = "") -> Column:
@@ -46,16 +45,16 @@ def summarize_segments(customers: DataFrame, dimensions: Sequence[str] = ()) ->
             for extreme in (low[name].alias(f"min_{name}"), high[name].alias(f"max_{name}"))
         ),
         exact_mean(F.col("monetary_value")).alias("avg_monetary_value"),
-        *(integer_mean(F.col(name)).alias(name) for name in SCORES),
+        *(integer_mean(name).alias(name) for name in SCORES),
         _span(F.min("final_rfm_score"), F.max("final_rfm_score")).alias("range_of_rfm_score"),
-        integer_mean(F.col("final_rfm_score")).alias("final_rfm_score"),
+        integer_mean("final_rfm_score").alias("final_rfm_score"),
         exact_mean(F.col("rfm_score_avg")).alias("rfm_score_avg"),
         _span(F.max("start_date"), F.max("end_date")).alias("date_range"),
         F.sum("recency").alias("total_recency"),
         F.sum("frequency").alias("total_frequency"),
         _total_monetary_value(customers),
         F.sum("total_latency").alias("total_latency"),
-        integer_mean(F.col("total_latency")).alias("avg_latency"),
+        integer_mean("total_latency").alias("avg_latency"),
         *_total_orders(customers),
     )
 

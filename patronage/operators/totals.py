@@ -9,85 +9,93 @@ the last transaction before the window (or else the first inside it) to the last
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from patronage.functions.money import MONEY
+from patronage.functions.money import MONEY, round_to_cents
 from patronage.operators.windows import DateWindow
 
-# How each column of a totals row is merged. "orders" is there only if the source has it.
-_MEASURES = {"row_count": F.sum, "first_at": F.min, "last_at": F.max, "amount": F.sum, "orders": F.sum}
-# The last transaction before the window; there only if latency was asked for.
-_PREVIOUS = "previous_at"
+# The columns of a totals row, and how each is merged. "orders" is there only if the source has it, and
+# "previous_at", the last time before the window, only if latency was asked for.
+MERGERS = {
+    "row_count": F.sum,
+    "first_at": F.min,
+    "last_at": F.max,
+    "amount": F.sum,
+    "orders": F.sum,
+    "previous_at": F.max,
+}
 
 
 def row_totals(transactions: DataFrame) -> DataFrame:
     """Each dated transaction as a totals row of its own."""
-    time = F.col("tranx_date")
-    dated = transactions.where(time.isNotNull())
-    return dated.withColumns({"row_count": F.lit(1).cast("bigint"), "first_at": time, "last_at": time}).drop(
-        "tranx_date"
-    )
+    dated = transactions.where("tranx_date IS NOT NULL")
+    totals = dated.selectExpr("*", "1L AS row_count", "tranx_date AS first_at", "tranx_date AS last_at")
+    return totals.drop("tranx_date")
 
 
 def merge_totals(totals: DataFrame, keys: Sequence[str | Column], *extra: Column) -> DataFrame:
     """One totals row per key, with any ``extra`` aggregates beside it."""
-    mergers = {**_MEASURES, _PREVIOUS: F.max}
-    merged = (merge(name).alias(name) for name, merge in mergers.items() if name in totals.columns)
+    merged = (merge(name).alias(name) for name, merge in MERGERS.items() if name in totals.columns)
     return totals.groupBy(*keys).agg(*merged, *extra)
 
 
-def clip_totals(totals: DataFrame, opens_at: Column, closes_at: Column, *, latency: bool) -> DataFrame:
+def clip_totals(totals: DataFrame, window: DateWindow, *, latency: bool) -> DataFrame:
     """Keep what a window needs of totals rows, none of which may straddle one of its bounds.
 
     For ``latency``, rows before the window stay, reduced to their last time. Without it both bounds become
     plain filters, which Spark pushes into the scan.
     """
-    last_at = F.col("last_at")
     if not latency:
-        return totals.where(last_at.between(opens_at, closes_at))
-    inside = last_at >= opens_at
-    measures = {name: F.when(inside, F.col(name)) for name in _MEASURES if name in totals.columns}
-    return totals.where(last_at <= closes_at).withColumns({**measures, _PREVIOUS: F.when(~inside, last_at)})
+        return totals.where(window.contains("last_at"))
+    last_at = F.col("last_at")
+    inside = last_at >= window.opens_at
+    measures = {name: F.when(inside, F.col(name)) for name in MERGERS if name in totals.columns}
+    return totals.where(last_at <= window.closes_at).withColumns({**measures, "previous_at": F.when(~inside, last_at)})
 
 
 def window_totals(transactions: DataFrame, window: DateWindow, *, latency: bool) -> DataFrame:
     """One totals row for each transaction that bears on the window."""
-    return clip_totals(row_totals(transactions), window.opens_at, window.closes_at, latency=latency)
+    return clip_totals(row_totals(transactions), window, latency=latency)
 
 
-def days_spanned() -> Column:
-    """The latency of totals with nothing before them: null for a single transaction."""
-    return F.when(F.col("row_count") > 1, F.datediff("last_at", "first_at"))
+def has_exact_money(rows: DataFrame) -> bool:
+    return isinstance(rows.schema["amount"].dataType, DecimalType)
 
 
-def totals_to_metrics(totals: DataFrame, window: DateWindow | None = None) -> DataFrame:
-    """Turn merged totals into metrics, leaving out keys with no transaction in the window.
+def metrics_of(totals: Mapping[str, Column], window: DateWindow, *, exact_money: bool) -> dict[str, Column]:
+    """The metrics that follow from a customer's merged totals.
 
-    Other columns pass through. Without ``window``, each row must bring its own start_date and end_date.
     Transactions without a ``track_id`` have a row like any customer's, but their frequency is 0.
     """
-    columns = totals.columns
-    start, end = (window.start_date, window.end_date) if window else (F.col("start_date"), F.col("end_date"))
-    exact = isinstance(totals.schema["amount"].dataType, DecimalType)
+    row_count, first_at, last_at = totals["row_count"], totals["first_at"], totals["last_at"]
     metrics = {
-        "frequency": F.when(F.col("track_id").isNull(), 0).otherwise(F.col("row_count")),
-        "min_tranx_date": F.col("first_at"),
-        "max_tranx_date": F.col("last_at"),
-        "recency": F.datediff(end, "last_at"),
-        "monetary_value": F.col("amount").cast(MONEY) if exact else F.round("amount", 2),
-        **({"total_orders": F.col("orders")} if "orders" in columns else {}),
-        "start_date": start,
-        "end_date": end,
+        "frequency": F.when(F.isnull("track_id"), 0).otherwise(row_count),
+        "min_tranx_date": first_at,
+        "max_tranx_date": last_at,
+        "recency": F.datediff(window.end_date, last_at),
+        "monetary_value": totals["amount"].cast(MONEY) if exact_money else round_to_cents(totals["amount"]),
     }
-    if _PREVIOUS in columns:
-        metrics["total_latency"] = F.coalesce(F.datediff("last_at", _PREVIOUS), days_spanned()).cast("bigint")
-    elif "total_latency" in columns:
-        metrics["total_latency"] = F.col("total_latency")
-    others = [name for name in columns if name not in {"track_id", _PREVIOUS, *_MEASURES, *metrics}]
-    return totals.where(F.col("last_at").isNotNull()).select(
-        F.col("track_id").cast("string"), *others, *(value.alias(name) for name, value in metrics.items())
+    if "orders" in totals:
+        metrics["total_orders"] = totals["orders"]
+    metrics |= {"start_date": window.start_date, "end_date": window.end_date}
+    if "previous_at" in totals:
+        counted_from = F.coalesce(totals["previous_at"], F.when(row_count > 1, first_at))
+        metrics["total_latency"] = F.datediff(last_at, counted_from).cast("bigint")
+    return metrics
+
+
+def totals_to_metrics(totals: DataFrame, window: DateWindow, dimensions: Sequence[str] = ()) -> DataFrame:
+    """Turn totals merged per ``track_id`` and ``dimensions`` into metrics. Any other columns follow them.
+
+    Keys with no transaction inside the window are left out.
+    """
+    merged = {name: F.col(name) for name in MERGERS if name in totals.columns}
+    metrics = metrics_of(merged, window, exact_money=has_exact_money(totals))
+    others = [name for name in totals.columns if name not in {"track_id", *dimensions, *merged}]
+    return totals.where("last_at IS NOT NULL").select(
+        F.col("track_id").cast("string"), *dimensions, *(value.alias(name) for name, value in metrics.items()), *others
     )

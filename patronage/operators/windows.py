@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import re
-from dataclasses import dataclass
+from collections.abc import Iterable, Mapping
+from dataclasses import dataclass, replace
 from datetime import date, timedelta
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +15,11 @@ from patronage.errors import InvalidParameters
 
 
 def _literal(day: date | None, data_type: str, time_of_day: str = "") -> Column:
-    return F.lit(day and f"{day.isoformat()}{time_of_day}").cast(data_type)
+    return F.expr(f"{data_type} '{day.isoformat()}{time_of_day}'" if day else f"CAST(NULL AS {data_type})")
+
+
+def _year_earlier(day: date) -> date:
+    return date(day.year - 1, day.month, min(day.day, 28) if day.month == 2 else day.day)
 
 
 @dataclass(frozen=True)
@@ -37,11 +43,38 @@ class DateWindow:
     def __str__(self) -> str:
         return f"{self.start} 00:00 to {self.end} {'24:00' if self.whole_last_day else '00:00'}"
 
+    def to_json(self) -> dict[str, Any]:
+        start, end = (day and day.isoformat() for day in (self.start, self.end))
+        return {"start": start, "end": end, "whole_last_day": self.whole_last_day}
+
+    @classmethod
+    def from_json(cls, stored: Mapping[str, Any]) -> DateWindow:
+        start, end = (stored[bound] and date.fromisoformat(stored[bound]) for bound in ("start", "end"))
+        return cls(start, end, stored["whole_last_day"])
+
     @classmethod
     def ending(cls, end: date | None, days: int) -> DateWindow:
         """The window that starts ``days`` before ``end``."""
         return cls(end and end - min(timedelta(days), end - date.min), end)
 
+    @classmethod
+    def spanning(cls, windows: Iterable[DateWindow]) -> DateWindow:
+        """The shortest window that covers all of ``windows``."""
+        dated = [window for window in windows if window.end]
+        if not dated:
+            return cls(None, None)
+        end, whole_last_day = max((window.end, window.whole_last_day) for window in dated)
+        return cls(min(window.start for window in dated), end, whole_last_day)
+
+    def year_earlier(self) -> DateWindow:
+        """The same dates of the year before, with 28 February standing in for the 29th."""
+        return replace(self, start=_year_earlier(self.start), end=_year_earlier(self.end))
+
+    def month_starts(self) -> list[date]:
+        """The first days of months that lie inside the window."""
+        days = (self.start + timedelta(offset) for offset in range((self.end - self.start).days + 1))
+        return [day for day in days if day.day == 1]
+
     @property
     def start_date(self) -> Column:
         return _literal(self.start, "date")
@@ -67,10 +100,6 @@ class DateWindow:
         """True for times after the window, by at most ``days``."""
         return (F.col(time) > self.closes_at) & (F.col(time) <= self.closes_at + timedelta(days))
 
-    def labels_row(self) -> Column:
-        """True for the rows of this window in a table of metrics over several windows."""
-        return (F.col("start_date") == self.start_date) & (F.col("end_date") == self.end_date)
-
     def resolve(self, transactions: DataFrame) -> DateWindow:
         return self
 

@@ -9,11 +9,12 @@ import time
 import uuid
 from collections.abc import Iterable
 from dataclasses import asdict, dataclass, field, replace
-from datetime import UTC, date, datetime
+from datetime import UTC, datetime
 from typing import Any
 
 from pyspark.sql import SparkSession
 
+from patronage.concurrency import map_concurrently
 from patronage.errors import InvalidParameters, JobFailed
 from patronage.operators.windows import DateWindow
 from patronage.plans.outputs import Outputs
@@ -86,21 +87,23 @@ class Job:
         source = self.source.read(spark)
         window = earlier_window or self.segmentation.resolve_window(source)
         customers = replace(self.segmentation, window=window).customers(source)
-        record = {"parameters": self._parameters(), "window": _plain(window)}
+        record = {"parameters": self._parameters(), "window": window.to_json()}
 
-        failed = []
-        for name in missing:
+        def publish(name: str) -> bool:
             try:
                 if name == "customers":
                     rows, files = customers, self.customer_files
                 else:
                     rows, files = self.segmentation.segments(customers), 1
                 tables[name].publish(rows, self.run_id, record, files=files, overwrite=self.mode == "overwrite")
-                log.info("run %s published its %s table in %s", self.run_id, name, tables[name].folder.path)
             except Exception:
                 log.exception("run %s could not publish its %s table", self.run_id, name)
-                failed.append(name)
-        if failed:
+                return False
+            log.info("run %s published its %s table in %s", self.run_id, name, tables[name].folder.path)
+            return True
+
+        delivered = map_concurrently(spark, publish, missing)
+        if failed := [name for name, succeeded in zip(missing, delivered, strict=True) if not succeeded]:
             raise JobFailed(f"not published: {', '.join(failed)}; restart with run id {self.run_id}")
         return missing
 
@@ -118,9 +121,7 @@ class Job:
         for record in records:
             if record["parameters"] != self._parameters():
                 raise InvalidParameters(f"run {self.run_id} was published with other parameters")
-            stored = record["window"]
-            start, end = (stored[bound] and date.fromisoformat(stored[bound]) for bound in ("start", "end"))
-            window = DateWindow(start, end, stored["whole_last_day"])
+            window = DateWindow.from_json(record["window"])
         return window
 
     def _parameters(self) -> dict[str, Any]:

@@ -4,13 +4,13 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Mapping
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from patronage.concurrency import map_concurrently
 from patronage.errors import InvalidParameters
 from patronage.functions.money import exact_total
 from patronage.operators.mapping import ColumnMap
@@ -65,8 +65,7 @@ def run_requests(
     """
     spark = requests.sparkSession
     attempt = partial(_attempt, spark, sources, environments)
-    with ThreadPoolExecutor(concurrency) as pool:
-        outcomes = list(pool.map(attempt, requests.select(*REQUEST_COLUMNS).toLocalIterator()))
+    outcomes = map_concurrently(spark, attempt, requests.select(*REQUEST_COLUMNS).toLocalIterator(), at_once=concurrency)
 
     statuses = local_table(
         spark,

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from patronage.errors import InvalidParameters
 from patronage.operators.latest import latest_per_key
 from patronage.operators.mapping import ColumnMap
-from patronage.operators.metrics import measure
+from patronage.operators.metrics import TIMES, measure
 from patronage.operators.quantiles import check_rank_error
 from patronage.operators.scoring import score, score_within
 from patronage.operators.summary import summarize_segments, with_uid
@@ -80,9 +81,7 @@ class Segmentation:
         self.check(source)
         options = self.options
         if options.latest_lines:
-            line, version = options.latest_lines
-            unused = set(source.columns) - {line, version, *self.columns.targets}
-            source = latest_per_key(source.drop(*unused), [line], [version])
+            source = latest_per_key(source, *options.latest_lines)
         typed = self.columns.apply(
             source, exact_money=options.exact_money, lenient_times=options.lenient_times, integer_ids=True
         )
@@ -99,12 +98,17 @@ class Segmentation:
     def customers(self, source: DataFrame) -> DataFrame:
         """The customer table. The metrics are computed now, once; the frame returned only scores them."""
         transactions = self.transactions(source)
-        metrics = materialize(measure(transactions, self._dates(transactions), self.dimensions))
+        metrics = measure(transactions, self._dates(transactions), self.dimensions)
         rules = {"rank_error": self.options.rank_error, "missing_amount_lowest": self.options.missing_amount_lowest}
         if peer_group := self.options.peer_group:
-            return with_uid(score_within(metrics, peer_group, **rules).drop("peers"))
+            return with_uid(score_within(materialize(metrics), peer_group, **rules).drop("peers"))
         return with_uid(score(metrics, **rules))
 
     def segments(self, customers: DataFrame) -> DataFrame:
         """The segment table of a customer table."""
         return summarize_segments(customers, self.dimensions)
+
+
+def segment_table(transactions: DataFrame, window: DateWindow, dimensions: Sequence[str] = ()) -> DataFrame:
+    """The segment table of typed transactions under the standard rules, when no customer table is wanted."""
+    return summarize_segments(score(measure(transactions, window, dimensions).drop(*TIMES)), dimensions)

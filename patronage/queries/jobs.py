@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 from patronage.cli import segment
 from patronage.cli.common import EXIT_FAILED, EXIT_OK
 from patronage.errors import JobFailed
-from patronage.operators.cutpoints import METRICS
+from patronage.functions.scores import LABELS, METRICS
 from patronage.operators.mapping import ColumnMap
-from patronage.operators.scoring import LABELS
 from patronage.operators.summary import reconcile
 from patronage.operators.windows import DateWindow
 from patronage.plans.outputs import Outputs

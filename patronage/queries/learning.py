@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronage.analytics.history import snapshots
+from patronage.functions.scores import METRICS
 from patronage.models.clusters import ClusterModel, compare_cluster_counts
 from patronage.models.lifetime_value import lifetime_values, value_by_sub_segment
 from patronage.models.propensity import Backtest, predict_churn, predict_spend
@@ -15,56 +16,56 @@ from patronage.models.repeat_buying import (
     purchase_histories,
 )
 from patronage.models.segment_mix import forecast_mix
-from patronage.operators.cutpoints import METRICS
 from patronage.operators.ids import identified
 from patronage.operators.metrics import measure
-from patronage.queries.periods import BOTH_YEARS, REPORTING_YEAR, SNAPSHOT_DATES, scored_year
+from patronage.operators.windows import DateWindow
+from patronage.queries.periods import BOTH_YEARS, REPORTING_YEAR, scored_customers
 from patronage.sources.retail import read_sales, read_transactions
 from patronage.sources.scratch import materialize, scratch_folder
 
 HORIZON_DAYS = 90
 
 
-def _metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    metrics = measure(identified(read_transactions(spark, data_dir)), REPORTING_YEAR, latency=False)
+def _metrics(spark: SparkSession, data_dir: str, window: DateWindow) -> DataFrame:
+    metrics = measure(identified(read_transactions(spark, data_dir)), window, latency=False)
     return materialize(metrics.select("track_id", *METRICS))
 
 
-def _backtest(spark: SparkSession, data_dir: str) -> Backtest:
+def _backtest(spark: SparkSession, data_dir: str, window: DateWindow) -> Backtest:
     transactions, sales = read_transactions(spark, data_dir), read_sales(spark, data_dir)
-    return Backtest.build(transactions, sales, REPORTING_YEAR, days=HORIZON_DAYS)
+    return Backtest.build(transactions, sales, window, days=HORIZON_DAYS)
 
 
-def segment_mix_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def segment_mix_forecast(spark: SparkSession, data_dir: str, window: DateWindow = REPORTING_YEAR) -> DataFrame:
     """The size of each sub-segment twelve months ahead, from the moves between the monthly snapshots."""
-    return forecast_mix(snapshots(read_transactions(spark, data_dir), SNAPSHOT_DATES), SNAPSHOT_DATES)
+    return forecast_mix(snapshots(read_transactions(spark, data_dir), window.month_starts()), window.month_starts())
 
 
-def rfm_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def rfm_clusters(spark: SparkSession, data_dir: str, window: DateWindow = REPORTING_YEAR) -> DataFrame:
     """Learn and store five clusters, and place every customer with the stored model."""
-    metrics, path = _metrics(spark, data_dir), scratch_folder(spark, "clusters").path
+    metrics, path = _metrics(spark, data_dir, window), scratch_folder(spark, "clusters").path
     ClusterModel.fit(metrics, k=5).save(spark, path)
     return ClusterModel.load(spark, path).assign(metrics)
 
 
-def cluster_count_selection(spark: SparkSession, data_dir: str) -> DataFrame:
+def cluster_count_selection(spark: SparkSession, data_dir: str, window: DateWindow = REPORTING_YEAR) -> DataFrame:
     """The profiles of two to eight clusters, with the number that separates customers best marked."""
-    return compare_cluster_counts(_metrics(spark, data_dir))
+    return compare_cluster_counts(_metrics(spark, data_dir, window))
 
 
-def churn_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
+def churn_prediction(spark: SparkSession, data_dir: str, window: DateWindow = REPORTING_YEAR) -> DataFrame:
     """Each customer's probability of buying nothing in the next 90 days, beside what happened."""
-    return predict_churn(_backtest(spark, data_dir), scratch_folder(spark, "churn").path)
+    return predict_churn(_backtest(spark, data_dir, window), scratch_folder(spark, "churn").path)
 
 
-def future_spend_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
+def future_spend_prediction(spark: SparkSession, data_dir: str, window: DateWindow = REPORTING_YEAR) -> DataFrame:
     """Each customer's predicted spend in the next 90 days, beside what they spent."""
-    return predict_spend(_backtest(spark, data_dir), scratch_folder(spark, "spend").path)
+    return predict_spend(_backtest(spark, data_dir, window), scratch_folder(spark, "spend").path)
 
 
-def repeat_purchase_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def repeat_purchase_model(spark: SparkSession, data_dir: str, window: DateWindow = BOTH_YEARS) -> DataFrame:
     """Fit and store the BG/NBD model; returns who is likely still active, and their purchase days to come."""
-    histories = materialize(purchase_histories(daily_spend(read_sales(spark, data_dir), BOTH_YEARS), BOTH_YEARS))
+    histories = materialize(purchase_histories(daily_spend(read_sales(spark, data_dir), window), window))
     path = scratch_folder(spark, "repeat-buying").path
     RepeatBuyingModel.fit(histories).save(spark, path)
     model = RepeatBuyingModel.load(spark, path)
@@ -77,11 +78,12 @@ def repeat_purchase_model(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def customer_value_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_value_estimates(spark: SparkSession, data_dir: str, window: DateWindow = BOTH_YEARS) -> DataFrame:
     """Each customer's expected revenue over three years, discounted at 10% a year, with its ingredients."""
-    return lifetime_values(read_sales(spark, data_dir), BOTH_YEARS)
+    return lifetime_values(read_sales(spark, data_dir), window)
 
 
-def customer_lifetime_value(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_lifetime_value(spark: SparkSession, data_dir: str, window: DateWindow = REPORTING_YEAR) -> DataFrame:
     """The customers' discounted lifetime values totalled per sub-segment, to set retention budgets by."""
-    return value_by_sub_segment(customer_value_estimates(spark, data_dir), scored_year(spark, data_dir))
+    values = customer_value_estimates(spark, data_dir, DateWindow.spanning([window.year_earlier(), window]))
+    return value_by_sub_segment(values, scored_customers(spark, data_dir, window))

@@ -1,4 +1,4 @@
-"""The reporting periods, and the scored customers that most reports start from."""
+"""The default reporting periods, and the scored customers that most reports start from."""
 
 from datetime import date
 
@@ -8,13 +8,12 @@ from patronage.operators.scoring import score_customers
 from patronage.operators.windows import DateWindow
 from patronage.sources.retail import read_transactions
 
-BASELINE_YEAR = DateWindow(date(2023, 1, 1), date(2023, 12, 31))
 REPORTING_YEAR = DateWindow(date(2024, 1, 1), date(2024, 12, 31))
-BOTH_YEARS = DateWindow(BASELINE_YEAR.start, REPORTING_YEAR.end)
+BASELINE_YEAR = REPORTING_YEAR.year_earlier()
+BOTH_YEARS = DateWindow.spanning([BASELINE_YEAR, REPORTING_YEAR])
 FISCAL_YEAR = DateWindow(date(2024, 4, 1), date(2025, 3, 31))
-SNAPSHOT_DATES = tuple(date(2024, month, 1) for month in range(1, 13))
 
 
-def scored_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every customer of the reporting year, scored and labelled. Only that year's purchases are read."""
-    return score_customers(read_transactions(spark, data_dir), REPORTING_YEAR)
+def scored_customers(spark: SparkSession, data_dir: str, window: DateWindow) -> DataFrame:
+    """Every customer of the window, scored and labelled."""
+    return score_customers(read_transactions(spark, data_dir), window)

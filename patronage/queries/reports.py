@@ -6,25 +6,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronage.analytics import audience, cadence, coverage, history, monitoring, reach, revenue
-from patronage.operators.cutpoints import METRICS
+from patronage.functions.scores import METRICS
 from patronage.operators.ids import with_text_id
 from patronage.operators.lookback import prior_metrics
 from patronage.operators.metrics import measure
-from patronage.queries.periods import BASELINE_YEAR, REPORTING_YEAR, SNAPSHOT_DATES, scored_year
+from patronage.operators.windows import DateWindow
+from patronage.queries.periods import REPORTING_YEAR, scored_customers
 from patronage.sources.retail import BASIC_PURCHASE_COLUMNS, read_sales, read_table, read_transactions
 from patronage.sources.scratch import materialize, scratch_folder
 
-CAMPAIGN = "winback-2024"
 
-
-def segment_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+def segment_spells(spark: SparkSession, data_dir: str, window: DateWindow = REPORTING_YEAR) -> DataFrame:
     """Each customer's sub-segment over the monthly snapshots, as spells with valid-from and valid-to dates."""
-    return history.spells(history.snapshots(read_transactions(spark, data_dir), SNAPSHOT_DATES), SNAPSHOT_DATES)
+    dates = window.month_starts()
+    return history.spells(history.snapshots(read_transactions(spark, data_dir), dates), dates)
 
 
-def segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How customers moved between sub-segments since the baseline year, entries and exits included."""
-    return history.migration(read_transactions(spark, data_dir), BASELINE_YEAR, REPORTING_YEAR)
+def segment_migration(spark: SparkSession, data_dir: str, window: DateWindow = REPORTING_YEAR) -> DataFrame:
+    """How customers moved between sub-segments since a year earlier, entries and exits included."""
+    return history.migration(read_transactions(spark, data_dir), window.year_earlier(), window)
 
 
 def multi_horizon_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,24 +32,24 @@ def multi_horizon_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.horizons(read_transactions(spark, data_dir))
 
 
-def revenue_by_prior_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_by_prior_segment(spark: SparkSession, data_dir: str, window: DateWindow = REPORTING_YEAR) -> DataFrame:
     """Monthly revenue by the sub-segment that each buyer had just before buying."""
-    snapshots = history.snapshots(read_transactions(spark, data_dir), SNAPSHOT_DATES)
-    sales = read_sales(spark, data_dir).where(replace(REPORTING_YEAR, whole_last_day=True).contains())
-    return history.revenue_by_prior_label(sales, snapshots, SNAPSHOT_DATES)
+    snapshots = history.snapshots(read_transactions(spark, data_dir), window.month_starts())
+    sales = read_sales(spark, data_dir).where(replace(window, whole_last_day=True).contains())
+    return history.revenue_by_prior_label(sales, snapshots, window.month_starts())
 
 
-def score_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far each metric has moved since the baseline year, which tells when to renew frozen cut points."""
-    return monitoring.drift(read_transactions(spark, data_dir), BASELINE_YEAR, REPORTING_YEAR)
+def score_drift(spark: SparkSession, data_dir: str, window: DateWindow = REPORTING_YEAR) -> DataFrame:
+    """How far each metric has moved since a year earlier, which tells when to renew frozen cut points."""
+    return monitoring.drift(read_transactions(spark, data_dir), window.year_earlier(), window)
 
 
-def outlier_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+def outlier_accounts(spark: SparkSession, data_dir: str, window: DateWindow = REPORTING_YEAR) -> DataFrame:
     """Shared walk-in accounts and mistyped amounts, with each account's largest single amount."""
     purchases = read_table(spark, data_dir, "purchases")
     transactions = BASIC_PURCHASE_COLUMNS.apply(purchases, keep=["gross_amount"], integer_ids=True)
     largest = F.max(F.abs("gross_amount")).alias("largest_amount")
-    return monitoring.outliers(measure(transactions, REPORTING_YEAR, latency=False, extra=[largest])).select(
+    return monitoring.outliers(measure(transactions, window, latency=False, extra=[largest])).select(
         "track_id", "frequency", "monetary_value", "high_frequency", "high_value", "row_share", "largest_amount"
     )
 
@@ -64,11 +64,11 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return cadence.cohorts(read_sales(spark, data_dir))
 
 
-def overdue_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+def overdue_customers(spark: SparkSession, data_dir: str, window: DateWindow = REPORTING_YEAR) -> DataFrame:
     """Customers silent for more than twice their own usual gap, with their sub-segment if they have one."""
-    late = cadence.overdue(read_transactions(spark, data_dir), REPORTING_YEAR)
+    late = cadence.overdue(read_transactions(spark, data_dir), window)
     late = with_text_id(late.select(F.col("track_id").alias("customer_id"), "*"))
-    labels = scored_year(spark, data_dir).select("track_id", "sub_segments")
+    labels = scored_customers(spark, data_dir, window).select("track_id", "sub_segments")
     return late.join(labels, "track_id", "left").drop("track_id")
 
 
@@ -77,48 +77,49 @@ def product_repurchase_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
     return cadence.repurchase_cycles(read_sales(spark, data_dir))
 
 
-def revenue_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_concentration(spark: SparkSession, data_dir: str, window: DateWindow = REPORTING_YEAR) -> DataFrame:
     """All paying customers ranked by monetary value, with their cumulative share and A, B or C class."""
-    return revenue.concentration(measure(read_transactions(spark, data_dir), REPORTING_YEAR, latency=False))
+    return revenue.concentration(measure(read_transactions(spark, data_dir), window, latency=False))
 
 
-def top_customers_per_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_customers_per_segment(spark: SparkSession, data_dir: str, window: DateWindow = REPORTING_YEAR) -> DataFrame:
     """The hundred most valuable customers of each sub-segment."""
-    top = revenue.top_customers(scored_year(spark, data_dir))
+    top = revenue.top_customers(scored_customers(spark, data_dir, window))
     return top.select("sub_segments", "value_rank", "track_id", *METRICS, "rfm_score", "segments")
 
 
-def segment_market_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def segment_market_rollup(spark: SparkSession, data_dir: str, window: DateWindow = REPORTING_YEAR) -> DataFrame:
     """Customers and revenue by value segment, organization and country, with every subtotal."""
-    return revenue.rollup(read_sales(spark, data_dir).where(REPORTING_YEAR.contains()), scored_year(spark, data_dir))
+    return revenue.rollup(read_sales(spark, data_dir).where(window.contains()), scored_customers(spark, data_dir, window))
 
 
-def segment_category_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
+def segment_category_affinity(spark: SparkSession, data_dir: str, window: DateWindow = REPORTING_YEAR) -> DataFrame:
     """Which product categories each sub-segment buys more or less often than customers overall."""
     categories = read_table(spark, data_dir, "assortment").select(F.col("sku").alias("product"), "category")
-    sales = read_sales(spark, data_dir).where(REPORTING_YEAR.contains())
-    return revenue.category_affinity(sales, scored_year(spark, data_dir), categories)
+    sales = read_sales(spark, data_dir).where(window.contains())
+    return revenue.category_affinity(sales, scored_customers(spark, data_dir, window), categories)
 
 
-def segment_forward_value(spark: SparkSession, data_dir: str) -> DataFrame:
+def segment_forward_value(spark: SparkSession, data_dir: str, window: DateWindow = REPORTING_YEAR) -> DataFrame:
     """How many customers of each sub-segment bought again in the next 90 days, and for how much."""
-    return revenue.forward_value(scored_year(spark, data_dir), read_sales(spark, data_dir), REPORTING_YEAR)
+    return revenue.forward_value(scored_customers(spark, data_dir, window), read_sales(spark, data_dir), window)
 
 
-def unscored_members(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The registered customers whom the reporting year leaves without a segment, and why."""
+def unscored_members(spark: SparkSession, data_dir: str, window: DateWindow = REPORTING_YEAR) -> DataFrame:
+    """The registered customers whom the window leaves without a segment, and why."""
     members = read_table(spark, data_dir, "loyalty_members")
-    return coverage.unscored(members, read_sales(spark, data_dir), REPORTING_YEAR)
+    return coverage.unscored(members, read_sales(spark, data_dir), window)
 
 
-def approx_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_active_customers(spark: SparkSession, data_dir: str, window: DateWindow = REPORTING_YEAR) -> DataFrame:
     """For each organization and day, an estimate of its customers over the last 30, 90 and 365 days."""
-    return reach.active_customers(read_sales(spark, data_dir), REPORTING_YEAR.start, REPORTING_YEAR.end)
+    return reach.active_customers(read_sales(spark, data_dir), window.start, window.end)
 
 
-def winback_audience_export(spark: SparkSession, data_dir: str) -> DataFrame:
+def winback_audience_export(spark: SparkSession, data_dir: str, window: DateWindow = REPORTING_YEAR) -> DataFrame:
     """Export the consenting customers of fading sub-segments, with a tenth of each kept back as a control."""
-    candidates = audience.reachable(scored_year(spark, data_dir), read_table(spark, data_dir, "loyalty_members"))
-    drawn = materialize(audience.with_holdout(candidates, CAMPAIGN))
-    audience.export(drawn, scratch_folder(spark, "audience").path, CAMPAIGN)
+    candidates = audience.reachable(scored_customers(spark, data_dir, window), read_table(spark, data_dir, "loyalty_members"))
+    campaign = f"winback-{window.end}"
+    drawn = materialize(audience.with_holdout(candidates, campaign))
+    audience.export(drawn, scratch_folder(spark, "audience").path, campaign)
     return drawn

@@ -1,19 +1,20 @@
-"""The steps of the segmentation, one at a time, for the reporting year."""
+"""The steps of the segmentation, one at a time."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from patronage.analytics.baskets import measure_baskets
 from patronage.analytics.coverage import coverage
-from patronage.operators.cutpoints import METRICS, cutpoint_table
+from patronage.functions.scores import LABELS, METRICS, SCORES
+from patronage.operators.cutpoints import cutpoint_table
 from patronage.operators.gaps import with_gaps
 from patronage.operators.ids import identified, with_text_id
 from patronage.operators.mapping import ColumnMap
-from patronage.operators.metrics import measure
-from patronage.operators.scoring import LABELS, SCORES, score, score_customers
+from patronage.operators.metrics import TIMES, measure
+from patronage.operators.scoring import score
 from patronage.operators.summary import summarize_cells
-from patronage.operators.windows import LastDays
-from patronage.plans.segmentation import Segmentation
-from patronage.queries.periods import REPORTING_YEAR, scored_year
+from patronage.operators.windows import DateWindow, LastDays
+from patronage.plans.segmentation import segment_table
+from patronage.queries.periods import REPORTING_YEAR, scored_customers
 from patronage.sources.retail import (
     ALL_TILL_COLUMNS,
     MARKET_PURCHASE_COLUMNS,
@@ -30,10 +31,10 @@ def typed_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     return ALL_TILL_COLUMNS.apply(read_table(spark, data_dir, "till_export"))
 
 
-def window_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows and customers that the reporting year, and the last 90 days, take in and leave out."""
+def window_coverage(spark: SparkSession, data_dir: str, window: DateWindow = REPORTING_YEAR) -> DataFrame:
+    """The rows and customers that the window, and the last 90 days, take in and leave out."""
     transactions = read_transactions(spark, data_dir)
-    return coverage(transactions, {"dates": REPORTING_YEAR, "days": LastDays(90).resolve(transactions)})
+    return coverage(transactions, {"dates": window, "days": LastDays(90).resolve(transactions)})
 
 
 def purchase_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,67 +52,67 @@ def product_purchase_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_text_id(with_gaps(transactions.select("line_id", *keys, "tranx_date"), keys, tie_break=["line_id"]))
 
 
-def customer_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_metrics(spark: SparkSession, data_dir: str, window: DateWindow = REPORTING_YEAR) -> DataFrame:
     """Each customer's recency, frequency, monetary value, units and latency."""
-    return measure(read_transactions(spark, data_dir, PURCHASE_COLUMNS), REPORTING_YEAR)
+    return measure(read_transactions(spark, data_dir, PURCHASE_COLUMNS), window)
 
 
-def metric_cutpoints(spark: SparkSession, data_dir: str) -> DataFrame:
+def metric_cutpoints(spark: SparkSession, data_dir: str, window: DateWindow = REPORTING_YEAR) -> DataFrame:
     """The exact quintile cut points of the three metrics."""
-    return cutpoint_table(measure(read_transactions(spark, data_dir), REPORTING_YEAR, latency=False))
+    metrics = measure(read_transactions(spark, data_dir), window, latency=False)
+    return cutpoint_table(materialize(metrics.select(*METRICS)))
 
 
-def rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def rfm_scores(spark: SparkSession, data_dir: str, window: DateWindow = REPORTING_YEAR) -> DataFrame:
     """Each customer's three scores, their combinations, and the value segment."""
     combined = ("rfm_score", "rfm_score_avg", "final_rfm_score", "segments")
-    return scored_year(spark, data_dir).select("track_id", *METRICS, *SCORES, *combined)
+    return scored_customers(spark, data_dir, window).select("track_id", *METRICS, *SCORES, *combined)
 
 
-def sub_segment_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+def sub_segment_labels(spark: SparkSession, data_dir: str, window: DateWindow = REPORTING_YEAR) -> DataFrame:
     """Each customer's score code, value segment and named sub-segment."""
-    return scored_year(spark, data_dir).select("track_id", *LABELS)
+    return scored_customers(spark, data_dir, window).select("track_id", *LABELS)
 
 
-def _segment_table(spark: SparkSession, data_dir: str, columns: ColumnMap) -> DataFrame:
-    segmentation = Segmentation(columns, REPORTING_YEAR)
-    return segmentation.segments(segmentation.customers(read_table(spark, data_dir, "purchases")))
+def _segment_table(spark: SparkSession, data_dir: str, window: DateWindow, columns: ColumnMap) -> DataFrame:
+    return segment_table(read_transactions(spark, data_dir, columns), window, columns.dimensions)
 
 
-def segment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def segment_summary(spark: SparkSession, data_dir: str, window: DateWindow = REPORTING_YEAR) -> DataFrame:
     """The size, ranges, means and totals of each value segment and sub-segment."""
-    return _segment_table(spark, data_dir, PURCHASE_COLUMNS)
+    return _segment_table(spark, data_dir, window, PURCHASE_COLUMNS)
 
 
-def segment_summary_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
+def segment_summary_by_product(spark: SparkSession, data_dir: str, window: DateWindow = REPORTING_YEAR) -> DataFrame:
     """The segment table per product, from customer and product pairs scored against shared cut points."""
-    return _segment_table(spark, data_dir, PRODUCT_PURCHASE_COLUMNS)
+    return _segment_table(spark, data_dir, window, PRODUCT_PURCHASE_COLUMNS)
 
 
-def segment_summary_by_market(spark: SparkSession, data_dir: str) -> DataFrame:
+def segment_summary_by_market(spark: SparkSession, data_dir: str, window: DateWindow = REPORTING_YEAR) -> DataFrame:
     """The segment table per country and customer type."""
-    return _segment_table(spark, data_dir, MARKET_PURCHASE_COLUMNS)
+    return _segment_table(spark, data_dir, window, MARKET_PURCHASE_COLUMNS)
 
 
-def _cell_table(spark: SparkSession, data_dir: str, columns: ColumnMap) -> DataFrame:
-    transactions = read_transactions(spark, data_dir, columns)
-    return summarize_cells(score_customers(transactions, REPORTING_YEAR, columns.dimensions), columns.dimensions)
+def _cell_table(spark: SparkSession, data_dir: str, window: DateWindow, columns: ColumnMap) -> DataFrame:
+    metrics = measure(read_transactions(spark, data_dir, columns), window, columns.dimensions, latency=False)
+    return summarize_cells(score(metrics.drop(*TIMES)), columns.dimensions)
 
 
-def score_cell_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_cell_summary(spark: SparkSession, data_dir: str, window: DateWindow = REPORTING_YEAR) -> DataFrame:
     """Customers and totals in each occupied cell of the 5 x 5 x 5 score grid."""
-    return _cell_table(spark, data_dir, PURCHASE_COLUMNS)
+    return _cell_table(spark, data_dir, window, PURCHASE_COLUMNS)
 
 
-def score_cell_summary_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_cell_summary_by_product(spark: SparkSession, data_dir: str, window: DateWindow = REPORTING_YEAR) -> DataFrame:
     """The score grid per product, from customer and product pairs scored against shared cut points."""
-    return _cell_table(spark, data_dir, PRODUCT_PURCHASE_COLUMNS)
+    return _cell_table(spark, data_dir, window, PRODUCT_PURCHASE_COLUMNS)
 
 
-def average_basket_size(spark: SparkSession, data_dir: str) -> DataFrame:
+def average_basket_size(spark: SparkSession, data_dir: str, window: DateWindow = REPORTING_YEAR) -> DataFrame:
     """Each customer's mean value per row and per receipt, and mean units per receipt, beside the sub-segment."""
     purchases = read_table(spark, data_dir, "purchases")
-    baskets = measure_baskets(PURCHASE_COLUMNS.apply(purchases, keep=["receipt_id"], integer_ids=True), REPORTING_YEAR)
-    return identified(score(materialize(baskets))).select(
+    baskets = measure_baskets(PURCHASE_COLUMNS.apply(purchases, keep=["receipt_id"], integer_ids=True), window)
+    return identified(score(baskets.drop(*TIMES))).select(
         "track_id",
         "sub_segments",
         "frequency",

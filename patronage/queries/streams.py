@@ -9,13 +9,11 @@ from patronage.sources.retail import (
     ALL_TILL_COLUMNS,
     BASIC_PURCHASE_COLUMNS,
     PURCHASE_COLUMNS,
-    PURCHASE_SCHEMA,
-    TILL_SCHEMA,
     read_transactions,
     stream_table,
 )
 from patronage.sources.scratch import scratch_folder
-from patronage.sources.versioned import VersionedTable
+from patronage.sources.tables import Table
 from patronage.stores.segments import Baseline
 from patronage.streaming.customers import LiveMetrics, LiveSegments
 from patronage.streaming.ingest import TypedIngest
@@ -25,13 +23,13 @@ from patronage.streaming.revenue import DailyRevenue
 
 
 def _purchase_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stream_table(spark, data_dir, "purchases", PURCHASE_SCHEMA)
+    return stream_table(spark, data_dir, "purchases")
 
 
 def stream_typed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the till export once per entry, quarantining unusable entries; returns the typed table."""
     job = TypedIngest(spark, scratch_folder(spark, "ingest").path, ALL_TILL_COLUMNS, key="entry_no")
-    job.catch_up(stream_table(spark, data_dir, "till_export", TILL_SCHEMA))
+    job.catch_up(stream_table(spark, data_dir, "till_export"))
     return job.typed()
 
 
@@ -63,7 +61,7 @@ def stream_segment_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_segment_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily revenue and buyers per stored baseline segment, with late rows totalled apart."""
     folder = scratch_folder(spark, "daily-revenue")
-    scores = VersionedTable(spark, (folder / "scores").path)
+    scores = Table(spark, (folder / "scores").path)
     scores.replace(score_customers(read_transactions(spark, data_dir), BASELINE_YEAR))
     purchases = _purchase_stream(spark, data_dir).where(F.col("tranx_date") >= REPORTING_YEAR.opens_at)
     job = DailyRevenue(spark, folder.path, scores.read())

@@ -6,11 +6,13 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patronage.operators.cutpoints import METRICS
+from patronage.concurrency import map_concurrently
+from patronage.functions.scores import LABELS, METRICS, SCORES
 from patronage.operators.metrics import measure
-from patronage.operators.scoring import LABELS, SCORES, score_against, score_customers, score_windows
+from patronage.operators.panel import Panel
+from patronage.operators.scoring import score_against, score_customers
 from patronage.operators.windows import DateWindow
-from patronage.queries.periods import BASELINE_YEAR, REPORTING_YEAR, SNAPSHOT_DATES
+from patronage.queries.periods import REPORTING_YEAR
 from patronage.sources.retail import (
     ALL_TILL_COLUMNS,
     BASIC_PURCHASE_COLUMNS,
@@ -18,7 +20,7 @@ from patronage.sources.retail import (
     read_table,
     read_transactions,
 )
-from patronage.sources.scratch import materialize, scratch_folder
+from patronage.sources.scratch import scratch_folder
 from patronage.stores.amendments import CorrectedLines, compare_segments
 from patronage.stores.purchases import PurchaseStore, current_lines
 from patronage.stores.quarantine import ScreenedSource
@@ -62,39 +64,40 @@ def incremental_metrics_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.metrics()
 
 
-def amendment_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+def amendment_restatement(spark: SparkSession, data_dir: str, window: DateWindow = REPORTING_YEAR) -> DataFrame:
     """Store the lines with corrections and voids applied; returns each customer's segment before and after."""
-    old_lines = materialize(current_lines(read_table(spark, data_dir, "purchases")))
+    lines = current_lines(read_table(spark, data_dir, "purchases"))
     corrected = CorrectedLines(spark, scratch_folder(spark, "corrected").path)
-    corrected.restate(old_lines, read_table(spark, data_dir, "purchase_amendments"))
-    old, new = (
-        score_customers(BASIC_PURCHASE_COLUMNS.apply(lines, integer_ids=True), REPORTING_YEAR)
-        for lines in (old_lines, corrected.lines())
-    )
+    corrected.restate(lines, read_table(spark, data_dir, "purchase_amendments"))
+
+    def scored(version: DataFrame) -> DataFrame:
+        return score_customers(BASIC_PURCHASE_COLUMNS.apply(version, integer_ids=True), window)
+
+    old, new = map_concurrently(spark, scored, [corrected.lines_before(), corrected.lines()])
     return compare_segments(old, new)
 
 
 def current_segment_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert three 180-day runs, out of order and one twice; returns each customer's current segment."""
     windows = [DateWindow.ending(end, 180) for end in RUN_END_DATES]
-    runs = materialize(score_windows(read_transactions(spark, data_dir), windows))
+    runs = Panel(read_transactions(spark, data_dir), windows)
     current = CurrentSegments(spark, scratch_folder(spark, "current").path)
     for window in windows:
-        current.upsert(runs.where(window.labels_row()))
+        current.upsert(runs.scored_rows([window]))
     return current.read()
 
 
-def monthly_segment_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Backfill every customer's metrics and labels as of the first of each month of the reporting year."""
+def monthly_segment_snapshots(spark: SparkSession, data_dir: str, window: DateWindow = REPORTING_YEAR) -> DataFrame:
+    """Backfill every customer's metrics and labels as of the first of each month in the window."""
     history = SnapshotHistory(spark, scratch_folder(spark, "snapshots").path)
-    history.take(read_transactions(spark, data_dir), SNAPSHOT_DATES)
+    history.take(read_transactions(spark, data_dir), window.month_starts())
     return history.read()
 
 
-def frozen_cutpoint_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the baseline year's cut points, and score the reporting year against them."""
+def frozen_cutpoint_scores(spark: SparkSession, data_dir: str, window: DateWindow = REPORTING_YEAR) -> DataFrame:
+    """Store the cut points of a year earlier, and score the window's customers against them."""
     transactions = read_transactions(spark, data_dir)
     baseline = Baseline(spark, scratch_folder(spark, "baseline").path)
-    baseline.freeze(transactions, BASELINE_YEAR)
-    scored = score_against(measure(transactions, REPORTING_YEAR, latency=False), baseline.cutpoints())
+    baseline.freeze(transactions, window.year_earlier())
+    scored = score_against(measure(transactions, window, latency=False), baseline.cutpoints())
     return scored.select("track_id", *METRICS, *SCORES, *LABELS)

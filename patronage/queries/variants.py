@@ -5,16 +5,16 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patronage.operators.cutpoints import METRICS, cutpoint_table
+from patronage.functions.scores import LABELS, METRICS, SCORES
+from patronage.operators.cutpoints import cutpoint_table, find_cutpoints
 from patronage.operators.identity import measure_buyers, measure_with_cards
 from patronage.operators.ids import identified
 from patronage.operators.label_rules import audit_rules, label_by_rules
 from patronage.operators.metrics import measure
-from patronage.operators.scoring import LABELS, SCORES, score, score_within
-from patronage.operators.summary import summarize_segments
+from patronage.operators.scoring import score, score_against, score_within
 from patronage.operators.windows import DateWindow, LastDays
-from patronage.plans.segmentation import Options, Segmentation
-from patronage.queries.periods import REPORTING_YEAR, scored_year
+from patronage.plans.segmentation import Options, Segmentation, segment_table
+from patronage.queries.periods import REPORTING_YEAR, scored_customers
 from patronage.sources import retail
 from patronage.sources.retail import BASIC_PURCHASE_COLUMNS, read_table, read_transactions
 from patronage.sources.scratch import materialize
@@ -30,94 +30,101 @@ STRICT = Options(
 )
 
 
-def segments_strict_options(spark: SparkSession, data_dir: str) -> DataFrame:
+def segments_strict_options(spark: SparkSession, data_dir: str, window: DateWindow = REPORTING_YEAR) -> DataFrame:
     """Scores with all corrections on: whole last day, exact money, current lines, known buyers, no free top score."""
-    segmentation = Segmentation(BASIC_PURCHASE_COLUMNS, REPORTING_YEAR, STRICT)
+    segmentation = Segmentation(BASIC_PURCHASE_COLUMNS, window, STRICT)
     customers = segmentation.customers(read_table(spark, data_dir, "purchases"))
     return customers.select("track_id", *METRICS, *SCORES, *LABELS)
 
 
-def segments_per_organization(spark: SparkSession, data_dir: str) -> DataFrame:
+def segments_per_organization(spark: SparkSession, data_dir: str, window: DateWindow = REPORTING_YEAR) -> DataFrame:
     """Each organization's customers scored against that organization's own cut points, all in one run."""
     columns = BASIC_PURCHASE_COLUMNS.plus(org_code="organization")
-    segmentation = Segmentation(columns, REPORTING_YEAR, Options(per_organization=True))
+    segmentation = Segmentation(columns, window, Options(per_organization=True))
     customers = segmentation.customers(read_table(spark, data_dir, "purchases"))
     return customers.select("organization", "track_id", *METRICS, "total_latency", *SCORES, *LABELS)
 
 
-def _pair_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def _pair_metrics(spark: SparkSession, data_dir: str, window: DateWindow) -> DataFrame:
     transactions = read_transactions(spark, data_dir, BASIC_PURCHASE_COLUMNS.plus(sku="product"))
-    metrics = measure(transactions, REPORTING_YEAR, ["product"], latency=False)
-    return materialize(metrics.select("track_id", "product", *METRICS))
+    metrics = measure(transactions, window, ["product"], latency=False)
+    return metrics.select("track_id", "product", *METRICS)
 
 
-def scores_within_product(spark: SparkSession, data_dir: str) -> DataFrame:
+def scores_within_product(spark: SparkSession, data_dir: str, window: DateWindow = REPORTING_YEAR) -> DataFrame:
     """Each product's buyers scored among themselves, beside the code that the shared cut points give them."""
-    pairs = _pair_metrics(spark, data_dir)
-    shared = score(pairs).select(*pairs.columns, F.col("rfm_score").alias("shared_rfm_score"))
+    pairs = materialize(_pair_metrics(spark, data_dir, window))
+    shared = score_against(pairs, find_cutpoints(pairs)).selectExpr(*pairs.columns, "rfm_score AS shared_rfm_score")
     return score_within(shared, ["product"]).select(
         "product", "track_id", F.col("peers").alias("product_pairs"), *METRICS, "shared_rfm_score", *LABELS
     )
 
 
-def approx_cutpoints(spark: SparkSession, data_dir: str, rank_error: float = RANK_ERROR) -> DataFrame:
+def approx_cutpoints(
+    spark: SparkSession, data_dir: str, window: DateWindow = REPORTING_YEAR, rank_error: float = RANK_ERROR
+) -> DataFrame:
     """Cut points from a one-pass sketch, each within ``rank_error`` times the customers of its exact rank."""
-    metrics = measure(read_transactions(spark, data_dir), REPORTING_YEAR, latency=False)
+    metrics = measure(read_transactions(spark, data_dir), window, latency=False)
     return cutpoint_table(metrics, rank_error=rank_error)
 
 
-def approx_rfm_scores(spark: SparkSession, data_dir: str, rank_error: float = RANK_ERROR) -> DataFrame:
+def approx_rfm_scores(
+    spark: SparkSession, data_dir: str, window: DateWindow = REPORTING_YEAR, rank_error: float = RANK_ERROR
+) -> DataFrame:
     """Every customer and product pair scored against one set of approximate cut points."""
-    scored = score(_pair_metrics(spark, data_dir), rank_error=rank_error)
+    scored = score(_pair_metrics(spark, data_dir, window), rank_error=rank_error)
     return scored.select("track_id", "product", *METRICS, *SCORES, *LABELS)
 
 
-def custom_label_schemes(spark: SparkSession, data_dir: str) -> DataFrame:
+def custom_label_schemes(spark: SparkSession, data_dir: str, window: DateWindow = REPORTING_YEAR) -> DataFrame:
     """Each customer's label under each rule set in label_rules. Unusable rules are logged and ignored."""
-    customers = identified(scored_year(spark, data_dir)).select("track_id", "rfm_score")
+    customers = identified(scored_customers(spark, data_dir, window)).select("track_id", "rfm_score")
     labelled = label_by_rules(customers, read_table(spark, data_dir, "label_rules"))
     return labelled.select("scheme", "track_id", "rfm_score", "rule_id", "label_text")
 
 
-def label_rule_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def label_rule_audit(spark: SparkSession, data_dir: str, window: DateWindow = REPORTING_YEAR) -> DataFrame:
     """For each hand-kept rule: what is wrong with it, whether it can ever win, and how many customers it labels."""
-    return audit_rules(scored_year(spark, data_dir), read_table(spark, data_dir, "label_rules"))
+    return audit_rules(scored_customers(spark, data_dir, window), read_table(spark, data_dir, "label_rules"))
 
 
-def combined_source_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+def _with_labels(metrics: DataFrame) -> DataFrame:
+    return score(metrics).select(*metrics.columns, *LABELS)
+
+
+def combined_source_segments(spark: SparkSession, data_dir: str, window: DateWindow = REPORTING_YEAR) -> DataFrame:
     """Segments over purchases and till sales together, with store cards resolved to accounts."""
     metrics = measure_with_cards(
         read_transactions(spark, data_dir),
         retail.TILL_COLUMNS.apply(read_table(spark, data_dir, "till_export")).drop("orders"),
         read_table(spark, data_dir, "loyalty_members"),
-        REPORTING_YEAR,
+        window,
     )
-    return score(materialize(metrics)).select("track_id", "till_rows", *METRICS, *LABELS)
+    return _with_labels(metrics.select("track_id", "till_rows", *METRICS))
 
 
-def merged_account_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+def merged_account_segments(spark: SparkSession, data_dir: str, window: DateWindow = REPORTING_YEAR) -> DataFrame:
     """Segments with merged accounts followed to the end, so that a buyer with several is scored once."""
     members = read_table(spark, data_dir, "loyalty_members")
-    metrics = measure_buyers(read_transactions(spark, data_dir), members, REPORTING_YEAR)
-    return score(materialize(metrics)).select("track_id", "accounts", *METRICS, *LABELS)
+    metrics = measure_buyers(read_transactions(spark, data_dir), members, window)
+    return _with_labels(metrics.select("track_id", "accounts", *METRICS))
 
 
-def order_market_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_market_segments(spark: SparkSession, data_dir: str, window: DateWindow = WAREHOUSE_YEARS) -> DataFrame:
     """The order warehouse's customers scored, with the country and customer type of their records."""
     orders = retail.ORDER_COLUMNS.apply(read_table(spark, data_dir, "orders"), integer_ids=True)
-    scored = score(materialize(measure(orders, WAREHOUSE_YEARS)))
+    scored = score(measure(orders, window))
     # A customer has one market, so it is joined to the scored customers rather than to every order.
     markets = retail.read_customer_markets(spark, data_dir)
     return scored.join(markets, "track_id", "left").select(*markets.columns, *scored.columns[1:])
 
 
-def order_line_brand_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_line_brand_segments(spark: SparkSession, data_dir: str, window: DateWindow = WAREHOUSE_YEARS) -> DataFrame:
     """The segment table per brand, with units, from the warehouse's order lines."""
-    metrics = measure(retail.read_order_lines(spark, data_dir), WAREHOUSE_YEARS, ["product"])
-    return summarize_segments(score(materialize(metrics)), ["product"])
+    return segment_table(retail.read_order_lines(spark, data_dir), window, ["product"])
 
 
 def event_purchase_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The event log's users scored on their purchases in the 14 days before the newest one."""
     purchases = retail.read_purchase_events(spark, data_dir)
-    return score(materialize(measure(purchases, LastDays(14).resolve(purchases))))
+    return score(measure(purchases, LastDays(14).resolve(purchases)))

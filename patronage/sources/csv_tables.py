@@ -20,8 +20,9 @@ CSV_DIALECT = {
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
 }
+# ISO 8601 to the microsecond. Readers need no pattern for it, and parse it faster without one.
+TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 # A file whose fields may hold line breaks cannot be split between tasks, so no file may grow large.
 ROWS_PER_FILE = 2_000_000
@@ -36,15 +37,15 @@ def write_csv(rows: DataFrame, path: str, *, files: int | None = None, partition
     writer = rows.repartition(files).write if files else rows.write.option("maxRecordsPerFile", ROWS_PER_FILE)
     if partition_by:
         writer = writer.partitionBy(partition_by)
-    writer.mode("append").options(**CSV_DIALECT).csv(path)
+    writer.mode("append").options(**CSV_DIALECT).csv(path, timestampFormat=TIME_FORMAT)
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: StructType | str, **options: str) -> DataFrame:
     """Read what ``write_csv`` wrote. A header or value that does not fit the schema is an error."""
     use_utc(spark)
     # With the default null marker Spark also reads the quoted empty text as null. No field equals this one.
     null_marker = uuid.uuid4().hex
-    reader = spark.read.schema(schema).options(**CSV_DIALECT)
+    reader = spark.read.schema(schema).options(**CSV_DIALECT, **options)
     return reader.csv(path, multiLine=True, nullValue=null_marker, enforceSchema=False, mode="FAILFAST")
 
 
@@ -87,4 +88,5 @@ class CsvHistory:
         schema = f"{schema}, run_id string"
         if not self.folder.names(_RUN_PREFIX):
             return local_table(self.folder.spark, [], schema)
-        return read_csv(self.folder.spark, self.folder.path, schema)
+        # Only the runs are read, so the folder may also hold other things, such as the job's second table.
+        return read_csv(self.folder.spark, (self.folder / f"{_RUN_PREFIX}*").path, schema, basePath=self.folder.path)

@@ -6,10 +6,12 @@ from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.streaming import DataStreamReader
 
+from patronage.errors import InvalidParameters
 from patronage.session import use_utc
 
 # Spark 4.1 ships this class in its core; only the short name "avro" needs the spark-avro package.
@@ -18,36 +20,52 @@ AVRO_FORMAT = "org.apache.spark.sql.avro.AvroFileFormat"
 _DEFAULT_OPTIONS = {
     # Uploads get their extension when they are complete, so files without it are skipped.
     "avro": {"pathGlobFilter": "*.avro"},
-    "csv": {"header": "true"},
+    "csv": {"header": "true", "escape": '"'},
 }
 
 
 @dataclass(frozen=True)
 class Source:
-    """A file or a folder of files, read with the schema that the files carry."""
+    """A file or a folder of files. Without a declared ``schema`` (a DDL list), the files' own is used."""
 
     path: str
     format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
+    schema: str | None = None
 
-    def _configure(self, reader):
+    def _configure[Reader: (DataFrameReader, DataStreamReader)](self, reader: Reader) -> Reader:
         provider = AVRO_FORMAT if self.format == "avro" else self.format
         return reader.format(provider).options(**{**_DEFAULT_OPTIONS.get(self.format, {}), **self.options})
 
     def read(self, spark: SparkSession) -> DataFrame:
         use_utc(spark)
-        return self._configure(spark.read).load(self.path)
+        rows = self._configure(spark.read).load(self.path, schema=self.schema)
+        if self.format == "parquet" and not self.schema and (zoned := _with_zoned_times(rows.schema)) != rows.schema:
+            # Both kinds of time are the same microseconds on disk. A cast would add a third to the cost of a run.
+            return self._configure(spark.read).load(self.path, schema=zoned)
+        return rows
 
-    def stream(self, spark: SparkSession, schema: StructType | str, *, files_per_batch: int = 1000) -> DataFrame:
+    def stream(self, spark: SparkSession, *, files_per_batch: int = 1000) -> DataFrame:
         """The files as a stream. A backlog is worked off in batches of ``files_per_batch`` files."""
+        if not self.schema:
+            raise InvalidParameters("a stream of files needs a declared schema")
         use_utc(spark)
-        reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
         # By default Spark ignores a file that is a week older than the newest, such as a restored backup.
-        return self._configure(reader.option("maxFileAge", "36500d")).load(self.path)
+        reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+        return self._configure(reader).load(self.path, schema=self.schema)
 
 
-def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
+def _with_zoned_times(schema: T.StructType) -> T.StructType:
+    return T.StructType(
+        [
+            T.StructField(column.name, T.TimestampType()) if isinstance(column.dataType, T.TimestampNTZType) else column
+            for column in schema
+        ]
+    )
+
+
+def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: T.StructType | str) -> DataFrame:
     """A handful of rows as a constant in the plan, which needs no job and no Python worker to read."""
-    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    schema = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, schema=to_arrow_schema(schema)), schema)

@@ -2,23 +2,35 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import TimestampNTZType
 
 from patronage.operators.joins import look_up
 from patronage.operators.mapping import ColumnMap
 from patronage.sources.readers import Source
 
-PURCHASE_SCHEMA = """
-    line_id bigint, receipt_id bigint, customer_id bigint, tranx_date timestamp, gross_amount decimal(12,2),
-    quantity int, sku string, ship_country string, buyer_type string, org_code string, loaded_at timestamp,
-    memo string
-"""
-TILL_SCHEMA = """
-    entry_no bigint, card_no string, sold_at string, paid string, units string, article string, market string,
-    tier string, store_chain string, remark string
-"""
+# The group's own tables. Times are UTC. The order warehouse and the event log are read with their files' schemas.
+SCHEMAS = {
+    "purchases": """
+        line_id bigint, receipt_id bigint, customer_id bigint, tranx_date timestamp, gross_amount decimal(12,2),
+        quantity int, sku string, ship_country string, buyer_type string, org_code string, loaded_at timestamp,
+        memo string""",
+    "till_export": """
+        entry_no bigint, card_no string, sold_at string, paid string, units string, article string, market string,
+        tier string, store_chain string, remark string""",
+    "purchase_amendments": """
+        amendment_id bigint, line_id bigint, change_kind string, amended_at timestamp,
+        customer_id bigint, tranx_date timestamp, gross_amount decimal(12,2), quantity int""",
+    "loyalty_members": """
+        customer_id bigint, card_no string, email string, opt_in boolean, joined_on date, merged_into bigint""",
+    "assortment": "sku string, category string, title string, list_price decimal(12,2)",
+    "label_rules": "rule_id bigint, scheme string, priority int, code_pattern string, label_text string",
+    "run_requests": """
+        request_id bigint, env string, source_name string, last_days string, start_date string, end_date string,
+        dict_columns string""",
+}
 
 BASIC_PURCHASE_COLUMNS = ColumnMap({"customer_id": "track_id", "tranx_date": "tranx_date", "gross_amount": "amount"})
 PURCHASE_COLUMNS = BASIC_PURCHASE_COLUMNS.plus(quantity="orders")
@@ -49,15 +61,12 @@ def table_source(data_dir: str, name: str) -> Source:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table as stored, with its zoneless times read as UTC."""
-    table = table_source(data_dir, name).read(spark)
-    zoneless = [column.name for column in table.schema if isinstance(column.dataType, TimestampNTZType)]
-    return table.withColumns({column: F.col(column).cast("timestamp") for column in zoneless})
+    return replace(table_source(data_dir, name), schema=SCHEMAS.get(name)).read(spark)
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, schema: str) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table as a stream of files. Its path is given as a pattern, which fits both a file and a folder."""
-    return Source(f"{data_dir}/{{{name}.parquet}}").stream(spark, schema)
+    return Source(f"{data_dir}/{{{name}.parquet}}", schema=SCHEMAS[name]).stream(spark)
 
 
 def read_transactions(spark: SparkSession, data_dir: str, columns: ColumnMap = BASIC_PURCHASE_COLUMNS) -> DataFrame:

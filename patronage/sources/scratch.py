@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from patronage.errors import InvalidParameters
 from patronage.sources.folders import Folder, OwnFolder
+from patronage.sources.parquet import write_parquet
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
@@ -63,5 +64,5 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = scratch_folder(spark, "table").path
-    rows.write.mode("append").parquet(path)
+    write_parquet(rows, path, dictionaries=False)
     return spark.read.schema(rows.schema).parquet(path)

@@ -6,8 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronage.operators.ids import identified
+from patronage.operators.joins import fits_broadcast
 from patronage.operators.latest import latest_per_key
-from patronage.sources.versioned import TableSet
+from patronage.sources.scratch import materialize, scratch_scope
+from patronage.sources.tables import TableSet
 
 UPSERT, VOID = "upsert", "void"
 AMENDED_COLUMNS = ("customer_id", "tranx_date", "gross_amount", "quantity")
@@ -17,50 +19,71 @@ def _is_known_kind() -> Column:
     return F.coalesce(F.col("change_kind").isin(UPSERT, VOID), F.lit(False))
 
 
-def amend(lines: DataFrame, amendments: DataFrame) -> DataFrame:
-    """Apply to ``lines``, which has one row per line_id, the latest amendment of each line.
+def latest_changes(amendments: DataFrame) -> DataFrame:
+    """The ``change`` that counts for each line: its latest upsert or void, and of equally late ones the last id."""
+    latest = latest_per_key(amendments.where(_is_known_kind()), "line_id", "amended_at", "amendment_id")
+    return latest.select("line_id", F.struct("change_kind", *AMENDED_COLUMNS).alias("change"))
+
+
+def amend(lines: DataFrame, changes: DataFrame) -> DataFrame:
+    """Apply ``latest_changes`` to ``lines``, which has one row per line_id, and mark the lines ``amended``.
 
     A void removes the line. An upsert sets the amended columns, nulls included, and adds the line if it is
-    missing. Amendments of any other kind are ignored. Applying the same amendments again changes nothing.
+    missing. Applying the same changes again changes nothing.
     """
-    latest = latest_per_key(amendments.where(_is_known_kind()), ["line_id"], ["amended_at", "amendment_id"])
-    changes = latest.select("line_id", F.struct("change_kind", *AMENDED_COLUMNS).alias("change"))
-    unchanged = F.col("change").isNull()
-    values = {name: F.when(unchanged, F.col(name)).otherwise(F.col("change")[name]) for name in AMENDED_COLUMNS}
+    amended = F.isnotnull("change")
+    values = {name: F.when(amended, F.col("change")[name]).otherwise(F.col(name)) for name in AMENDED_COLUMNS}
     return (
         lines.join(changes, "line_id", "full")
-        .where(unchanged | (F.col("change.change_kind") == UPSERT))
-        .withColumns(values)
+        .where(~amended | (F.col("change.change_kind") == UPSERT))
+        .withColumns({**values, "amended": amended})
         .drop("change")
     )
 
 
+def _superseded(lines: DataFrame, changes: DataFrame) -> DataFrame:
+    """The values that the changes replace or remove."""
+    amendable, changed = lines.select("line_id", *AMENDED_COLUMNS), changes.select("line_id")
+    if fits_broadcast(changed):
+        # Spark moves a semi join ahead of any de-duplication of the lines, which then has few rows to do.
+        return amendable.join(F.broadcast(changed), "line_id", "left_semi")
+    return amendable.join(changed, "line_id")
+
+
 class CorrectedLines:
-    """The amended lines, stored together with the amendments of unknown kind that someone has to look at."""
+    """The amended lines, with the values that were superseded and the amendments that someone has to look at."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.tables = TableSet(spark, path)
 
     def restate(self, lines: DataFrame, amendments: DataFrame) -> None:
-        set_aside = amendments.where(~_is_known_kind()).dropDuplicates(["amendment_id"])
-        self.tables.replace({"lines": amend(lines, amendments), "set_aside": set_aside})
+        """Replace the three tables together. ``lines`` has one row per line_id."""
+        set_aside = amendments.where(~_is_known_kind()).distinct()
+        with scratch_scope():
+            changes = materialize(latest_changes(amendments))
+            tables = {"lines": amend(lines, changes), "superseded": _superseded(lines, changes), "set_aside": set_aside}
+            self.tables.replace(tables)
 
     def lines(self) -> DataFrame:
         return self.tables.read("lines")
 
+    def lines_before(self) -> DataFrame:
+        """The id and the amendable columns of every line as it was before the amendments."""
+        untouched = self.lines().where(~F.col("amended")).select("line_id", *AMENDED_COLUMNS)
+        return untouched.unionByName(self.tables.read("superseded"))
+
     def set_aside(self) -> DataFrame:
+        """The amendments of unknown kind, each once."""
         return self.tables.read("set_aside")
 
 
 def compare_segments(old: DataFrame, new: DataFrame) -> DataFrame:
     """Each identified customer's frequency, value and sub-segment in two scorings, and whether they ``moved``."""
     figures = ("frequency", "monetary_value", "sub_segments")
-    before, after = (
-        identified(customers).select("track_id", *(F.col(name).alias(f"{side}_{name}") for name in figures))
-        for side, customers in (("old", old), ("new", new))
-    )
-    return before.join(after, "track_id", "full").select(
-        "track_id",
-        *(f"{side}_{name}" for name in figures for side in ("old", "new")),
-        (~F.col("old_sub_segments").eqNullSafe(F.col("new_sub_segments"))).alias("moved"),
-    )
+
+    def side(customers: DataFrame, prefix: str) -> DataFrame:
+        return identified(customers).select("track_id", *(F.col(name).alias(f"{prefix}_{name}") for name in figures))
+
+    moved = ~F.col("old_sub_segments").eqNullSafe(F.col("new_sub_segments"))
+    paired = (f"{prefix}_{name}" for name in figures for prefix in ("old", "new"))
+    return side(old, "old").join(side(new, "new"), "track_id", "full").select("track_id", *paired, moved.alias("moved"))

@@ -5,20 +5,21 @@ from __future__ import annotations
 import logging
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronage.functions.money import MONEY
+from patronage.operators.joins import fits_broadcast
 from patronage.operators.latest import latest_per_key
 from patronage.sources.scratch import materialize, scratch_scope
-from patronage.sources.versioned import PartitionedTable
+from patronage.sources.tables import PartitionedTable
 
 log = logging.getLogger(__name__)
 
 
 def current_lines(purchases: DataFrame) -> DataFrame:
     """The latest loaded version of each line."""
-    return latest_per_key(purchases, ["line_id"], ["loaded_at"])
+    return latest_per_key(purchases, "line_id", "loaded_at")
 
 
 class PurchaseStore:
@@ -32,21 +33,17 @@ class PurchaseStore:
 
     def upsert(self, delivery: DataFrame) -> list[date | None]:
         """Apply a delivery in one step, and return the months that it changed. No other month is rewritten."""
-        revised = (F.min("loaded_at") < F.max("loaded_at")).alias("revised")
-        offered = latest_per_key(delivery, ["line_id"], ["loaded_at"], revised)
-        offered = offered.withColumn("tranx_month", F.trunc("tranx_date", "month"))
         if not self.table.exists():
-            self.table.replace(_sized_for_writing(offered))
+            self.table.replace(_gathered_by_month(_offered_lines(delivery)))
             return self.table.partitions()
 
         with scratch_scope():
             stored = self.table.read()
-            changes = materialize(_changes(stored, offered))
-            months = [row[0] for row in changes.select(F.explode("months")).distinct().collect()]
+            changes = materialize(_changes(stored, delivery))
+            months = [month for (month,) in changes.select(F.explode("months")).distinct().collect()]
             if months:
-                month = F.col("tranx_month")
-                touched = stored.where(month.isin(*filter(None, months)) | (month.isNull() & F.lit(None in months)))
-                self.table.replace_partitions(_sized_for_writing(_apply(touched, changes)), months)
+                rewritten = _staying(stored.where(_month_in(months)), changes).unionByName(_arriving(delivery, changes))
+                self.table.replace_partitions(rewritten.select(*stored.columns), months)
         log.info("the delivery changed %d months of %s", len(months), self.table.folder.path)
         return months
 
@@ -69,37 +66,76 @@ class PurchaseStore:
         )
 
 
-def _changes(stored: DataFrame, offered: DataFrame) -> DataFrame:
-    """The offered lines that matter, with whether each ``wins`` and the ``months`` it touches.
+def _month_of_sale() -> Column:
+    return F.trunc("tranx_date", "month").alias("tranx_month")
 
-    An older version does not win, but it matters if it is the first sign that the line was revised.
-    Only four narrow columns of the store are read.
+
+def _month_in(months: list[date | None]) -> Column:
+    month = F.col("tranx_month")
+    return month.isin(*filter(None, months)) | (month.isNull() & F.lit(None in months))
+
+
+def _has_several_versions() -> Column:
+    return (F.min("loaded_at") < F.max("loaded_at")).alias("revised")
+
+
+def _offered_lines(delivery: DataFrame) -> DataFrame:
+    """A delivery's own latest version of each line. Copies are combined before the shuffle."""
+    latest = F.max_by(F.struct(*delivery.drop("line_id").columns), "loaded_at").alias("latest")
+    lines = delivery.groupBy("line_id").agg(latest, _has_several_versions())
+    return lines.select("line_id", "latest.*", "revised").select("*", _month_of_sale())
+
+
+def _changes(stored: DataFrame, delivery: DataFrame) -> DataFrame:
+    """The ids of the delivered lines that matter, with whether each ``wins`` and the ``months`` it touches.
+
+    An older version does not win, but it matters if it is the first sign that the line was revised. Only a few
+    narrow columns are compared, and the store's files are skipped where their ids lie outside the delivery's.
     """
-    held = stored.select("line_id", F.struct("loaded_at", "revised", "tranx_month").alias("held"))
-    is_new, loaded_at = F.col("held").isNull(), F.col("loaded_at")
-    is_newer = loaded_at > F.col("held.loaded_at")
-    revised = F.col("revised") | (~is_new & (F.col("held.revised") | (loaded_at != F.col("held.loaded_at"))))
+    lowest, highest = delivery.agg(F.min("line_id"), F.max("line_id")).first()
+    held = stored.where(F.col("line_id").between(lowest, highest)).selectExpr(
+        "line_id", "loaded_at AS held_at", "revised AS held_revised", "tranx_month AS held_month"
+    )
+    offered = delivery.groupBy("line_id").agg(
+        F.max("loaded_at").alias("loaded_at"),
+        F.max_by("tranx_date", "loaded_at").alias("tranx_date"),
+        _has_several_versions(),
+    )
+
+    is_held, loaded_at, held_at = F.isnotnull("held_at"), F.col("loaded_at"), F.col("held_at")
+    revised = F.col("revised") | (is_held & (F.col("held_revised") | (loaded_at != held_at)))
     months = (
-        F.when(is_new, F.array("tranx_month"))
-        .when(is_newer, F.array("tranx_month", "held.tranx_month"))
-        .when(revised != F.col("held.revised"), F.array("held.tranx_month"))
+        F.when(~is_held, F.array(_month_of_sale()))
+        .when(loaded_at > held_at, F.array(_month_of_sale(), "held_month"))
+        .when(revised != F.col("held_revised"), F.array("held_month"))
     )
-    compared = offered.join(held, "line_id", "left").withColumns(
-        {"wins": is_new | is_newer, "revised": revised, "months": months}
+    compared = offered.join(held, "line_id", "left").select(
+        "line_id",
+        is_held.alias("is_held"),
+        (~is_held | (loaded_at > held_at)).alias("wins"),
+        revised.alias("revised"),
+        months.alias("months"),
     )
-    return compared.where(F.col("months").isNotNull()).drop("held")
+    return compared.where(F.isnotnull("months"))
 
 
-def _apply(stored: DataFrame, changes: DataFrame) -> DataFrame:
+def _staying(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    """The stored lines that no delivered version replaces. Unless very many change, they are not shuffled."""
+    contested = changes.where("is_held").select("line_id", "wins")
     wins = F.col("wins")
-    staying = (
-        stored.join(changes.select("line_id", "wins"), "line_id", "left")
+    return (
+        stored.join(F.broadcast(contested) if fits_broadcast(contested) else contested, "line_id", "left")
         .where(wins.isNull() | ~wins)
         .withColumn("revised", F.col("revised") | wins.isNotNull())
+        .drop("wins")
     )
-    return staying.select(*stored.columns).union(changes.where(wins).select(*stored.columns))
 
 
-def _sized_for_writing(lines: DataFrame) -> DataFrame:
+def _arriving(delivery: DataFrame, changes: DataFrame) -> DataFrame:
+    winners = changes.where("wins").select("line_id", "revised")
+    return _gathered_by_month(_offered_lines(delivery).drop("revised").join(winners, "line_id"))
+
+
+def _gathered_by_month(lines: DataFrame) -> DataFrame:
     """Gather each month into few files, while Spark splits a large month over as many tasks as it needs."""
     return lines.hint("rebalance", "tranx_month")

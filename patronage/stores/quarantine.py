@@ -7,10 +7,10 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from patronage.operators import screening
 from patronage.operators.latest import count_copies
 from patronage.operators.mapping import ColumnMap
-from patronage.operators.screening import fault_counts, screen
-from patronage.sources.versioned import TableSet
+from patronage.sources.tables import TableSet
 
 log = logging.getLogger(__name__)
 
@@ -24,9 +24,10 @@ class ScreenedSource:
 
     def load(self, raw: DataFrame, columns: ColumnMap) -> dict[str, int]:
         """Replace both tables, and report the number of entries with each fault."""
-        accepted, quarantined = (count_copies(part, self.key) for part in screen(raw, columns, self.key))
-        self.tables.replace({"accepted": accepted, "quarantined": quarantined})
-        counts = dict(sorted(fault_counts(self.quarantined()).collect()))
+        screened = screening.screen(raw, columns)
+        accepted, quarantined = screening.accepted(screened, self.key), screening.quarantined(screened)
+        self.tables.replace({"accepted": count_copies(accepted), "quarantined": count_copies(quarantined)})
+        counts = dict(sorted(screening.fault_counts(self.quarantined()).collect()))
         log.info("quarantined entries per fault: %s", counts)
         return counts
 

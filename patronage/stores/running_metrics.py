@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from patronage.errors import InvalidParameters
 from patronage.operators.totals import merge_totals, totals_to_metrics, window_totals
 from patronage.operators.windows import DateWindow
-from patronage.sources.versioned import KeyedTable
+from patronage.sources.tables import Table
 
 log = logging.getLogger(__name__)
 
@@ -21,7 +21,7 @@ class RunningMetrics:
     """
 
     def __init__(self, spark: SparkSession, path: str, window: DateWindow):
-        self.table = KeyedTable(spark, path, ["track_id"])
+        self.table = Table(spark, path)
         self.window = window
         if (stored := self.table.note().get("window", str(window))) != str(window):
             raise InvalidParameters(f"{path} holds metrics for {stored}, not for {window}")
@@ -37,13 +37,12 @@ class RunningMetrics:
             return False
         totals = window_totals(transactions, self.window, latency=True)
         totals = totals.withColumn("last_delivery", F.when(F.col("row_count").isNotNull(), delivery))
-        self.table.merge(_combine(totals), _combine, {"deliveries": [*applied, delivery], "window": str(self.window)})
+        self.table.merge(totals, _combine, {"deliveries": [*applied, delivery], "window": str(self.window)})
         return True
 
     def metrics(self) -> DataFrame:
         """The metrics of one run over all deliveries, with the last that brought each customer an in-window row."""
-        metrics = totals_to_metrics(self.table.read(), self.window)
-        return metrics.select(*metrics.drop("last_delivery").columns, "last_delivery")
+        return totals_to_metrics(self.table.read(), self.window)
 
 
 def _combine(totals: DataFrame) -> DataFrame:

@@ -4,18 +4,20 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
+from itertools import batched
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from patronage.analytics.history import snapshots
-from patronage.operators.cutpoints import METRICS, Cutpoints, collect_cutpoints, cutpoint_table
+from patronage.functions.scores import LABELS, METRICS, Cutpoints
+from patronage.operators.cutpoints import find_cutpoints
 from patronage.operators.ids import identified
-from patronage.operators.latest import latest_per_key
 from patronage.operators.metrics import measure
-from patronage.operators.scoring import LABELS
 from patronage.operators.windows import DateWindow
-from patronage.sources.versioned import KeyedTable, PartitionedTable, VersionedTable
+from patronage.sources.scratch import materialize, scratch_scope
+from patronage.sources.tables import PartitionedTable, Table
+from patronage.sources.versions import Versions
 
 _RUN_COLUMNS = ("end_date", *METRICS, *LABELS)
 
@@ -24,24 +26,31 @@ class Baseline:
     """The cut points of one window, kept so that scores mean the same from one period to the next."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = VersionedTable(spark, path)
+        self.versions = Versions(spark, path)
 
     def freeze(self, transactions: DataFrame, window: DateWindow) -> None:
-        cutpoints = cutpoint_table(measure(transactions, window, latency=False))
-        self.table.replace(cutpoints.withColumns({"start_date": window.start_date, "end_date": window.end_date}))
+        with scratch_scope():
+            cutpoints = find_cutpoints(materialize(measure(transactions, window, latency=False).select(*METRICS)))
+        self.versions.save_note({"window": window.to_json(), "cutpoints": cutpoints})
+
+    def window(self) -> DateWindow:
+        return DateWindow.from_json(self.versions.published().note["window"])
 
     def cutpoints(self) -> Cutpoints:
-        return collect_cutpoints(self.table.read())
+        return self.versions.published().note["cutpoints"]
 
 
 class CurrentSegments:
     """One row per customer, from the run with the latest end date that scored them."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = KeyedTable(spark, path, ["track_id"])
+        self.table = Table(spark, path)
 
     def upsert(self, run: DataFrame) -> None:
-        """Take in one run's scored customers. Runs may come in any order, and more than once."""
+        """Take in one run's scored customers. Runs may come in any order, and more than once.
+
+        A run rescores most customers, so the table is rewritten; that also leaves plain Parquet for other systems.
+        """
         rows = identified(run).select("track_id", F.col("end_date").alias("first_end_date"), *_RUN_COLUMNS)
         self.table.merge(rows, _latest_run)
 
@@ -50,21 +59,28 @@ class CurrentSegments:
 
 
 def _latest_run(rows: DataFrame) -> DataFrame:
-    # Ordering by every column, not by the date alone, settles ties the same way in any order of runs.
-    latest = latest_per_key(rows, ["track_id"], _RUN_COLUMNS, F.min("first_end_date").alias("earliest"))
-    return latest.select("track_id", F.col("earliest").alias("first_end_date"), *_RUN_COLUMNS)
+    """Of a customer's two rows at most, the later. Ordering by every column settles ties in any order of runs."""
+    newest_first = Window.partitionBy("track_id").orderBy(*map(F.desc, _RUN_COLUMNS))
+    earliest = F.least("first_end_date", F.lead("first_end_date").over(newest_first))
+    ranked = rows.withColumns({"first_end_date": earliest, "age": F.row_number().over(newest_first)})
+    return ranked.where(F.col("age") == 1).drop("age")
 
 
 class SnapshotHistory:
     """Every identified customer's metrics and labels at a series of dates, partitioned by ``end_date``."""
 
+    # A longer backfill is done in several steps, each of which reads the transactions once.
+    SNAPSHOTS_PER_STEP = 24
+
     def __init__(self, spark: SparkSession, path: str, days: int = 365):
         self.table = PartitionedTable(spark, path, "end_date")
         self.days = days
 
     def take(self, transactions: DataFrame, end_dates: Sequence[date]) -> None:
         """Compute the snapshots for ``end_dates``. Each replaces its earlier self, and no other."""
-        self.table.replace_partitions(snapshots(transactions, end_dates, self.days), end_dates)
+        for dates in batched(sorted(set(end_dates)), self.SNAPSHOTS_PER_STEP):
+            with scratch_scope():
+                self.table.replace_partitions(snapshots(transactions, dates, self.days), dates)
 
     def read(self) -> DataFrame:
         return self.table.read()

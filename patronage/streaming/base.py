@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from patronage.sources.folders import Folder
 from patronage.sources.scratch import scratch_scope
-from patronage.sources.versioned import Versions
+from patronage.sources.versions import Versions
 
 # No row is ever too late to count, so state is never evicted. It belongs on disk, not on the heap.
 STATE_STORE_DEFAULTS = {

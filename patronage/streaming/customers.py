@@ -11,12 +11,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patronage.operators.cutpoints import METRICS, Cutpoints
+from patronage.functions.scores import LABELS, METRICS, SCORES, Cutpoints
 from patronage.operators.ids import identified
-from patronage.operators.scoring import LABELS, SCORES, score_against
+from patronage.operators.scoring import score_against
 from patronage.operators.totals import merge_totals, row_totals, totals_to_metrics, window_totals
 from patronage.operators.windows import DateWindow, newest_day
-from patronage.sources.versioned import KeyedTable
+from patronage.sources.tables import KeyedTable
 from patronage.streaming.base import StreamingJob
 
 

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from patronage.operators import screening
 from patronage.operators.mapping import ColumnMap
-from patronage.operators.screening import screen
-from patronage.sources.scratch import materialize
+from patronage.sources.parquet import write_parquet
+from patronage.sources.readers import Source
 from patronage.streaming.base import StreamingJob
 
 
@@ -27,13 +28,21 @@ class TypedIngest(StreamingJob):
         return stream.dropDuplicates([self.key])
 
     def handle_batch(self, batch: DataFrame, batch_id: int) -> None:
-        # Running the batch is what records its keys in the state, so it is run even if both parts are published.
-        entries = materialize(batch)
+        screened = screening.screen(batch, self.columns).persist()
+        try:
+            self._append("typed", screening.accepted(screened, self.key), batch_id)
+            self._append("quarantine", screening.quarantined(screened), batch_id)
+        finally:
+            screened.unpersist()
+
+    def _append(self, table: str, rows: DataFrame, batch_id: int) -> None:
         name = f"batch_id={batch_id}"
-        for table, rows in zip(("typed", "quarantine"), screen(entries, self.columns, self.key), strict=True):
-            if not (self.folder / table / name).exists():
-                with (self.folder / table).publishing(name) as staging:
-                    rows.write.mode("append").parquet(staging.path)
+        if (self.folder / table / name).exists():
+            # Running a repeated batch is what records its keys in the state.
+            rows.write.format("noop").mode("append").save()
+            return
+        with (self.folder / table).publishing(name) as staging:
+            write_parquet(rows, staging.path)
 
     def typed(self) -> DataFrame:
         return self._read("typed")
@@ -42,4 +51,4 @@ class TypedIngest(StreamingJob):
         return self._read("quarantine")
 
     def _read(self, table: str) -> DataFrame:
-        return self.spark.read.parquet((self.folder / table).path).drop("batch_id")
+        return Source((self.folder / table).path).read(self.spark).drop("batch_id")

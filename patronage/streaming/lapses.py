@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from patronage.functions.money import money_total
 from patronage.operators.ids import identified_and_dated
 from patronage.sources.scratch import materialize
-from patronage.sources.versioned import KeyedTable
+from patronage.sources.tables import KeyedTable
 from patronage.streaming.base import StreamingJob, has_batch
 
 

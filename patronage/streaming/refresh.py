@@ -2,19 +2,22 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from patronage.concurrency import map_concurrently
+from patronage.operators.metrics import measure_totals
 from patronage.operators.scoring import score
 from patronage.operators.summary import summarize_segments, with_uid
-from patronage.operators.totals import clip_totals, merge_totals, row_totals, totals_to_metrics
+from patronage.operators.totals import clip_totals, merge_totals, row_totals
 from patronage.operators.windows import DateWindow, LastDays, newest_day
 from patronage.sources.csv_tables import read_csv, write_csv
-from patronage.sources.scratch import materialize
-from patronage.sources.versioned import VersionedTable, Versions
+from patronage.sources.tables import Table
+from patronage.sources.versions import Versions
 from patronage.streaming.base import StreamingJob, has_batch
 
 
@@ -25,12 +28,12 @@ class RollingSegmentation(StreamingJob):
     row for all earlier history, which is enough because the window only moves forward.
     """
 
-    def __init__(self, spark: SparkSession, path: str, days: int, *, by_product: bool = False):
+    def __init__(self, spark: SparkSession, path: str, days: int, dimensions: Sequence[str] = ()):
         super().__init__(spark, path)
         self.days = LastDays(days).days
-        self.dimensions = ["product"] if by_product else []
+        self.dimensions = list(dimensions)
         self.keys = ["track_id", *self.dimensions]
-        self.state = VersionedTable(spark, (self.folder / "state").path)
+        self.state = Table(spark, (self.folder / "state").path)
         self.editions = Versions(spark, (self.folder / "editions").path)
 
     def handle_batch(self, batch: DataFrame, batch_id: int) -> None:
@@ -58,13 +61,12 @@ class RollingSegmentation(StreamingJob):
 
     def _publish(self, batch_id: int) -> None:
         window = self._window()
-        totals = clip_totals(self.state.read(), window.opens_at, window.closes_at, latency=True)
-        customers = with_uid(score(materialize(totals_to_metrics(merge_totals(totals, self.keys), window))))
-        segments = summarize_segments(customers, self.dimensions)
+        totals = clip_totals(self.state.read(), window, latency=True)
+        customers = with_uid(score(measure_totals(totals, window, self.dimensions)))
+        tables = {"customers": customers, "segments": summarize_segments(customers, self.dimensions).repartition(1)}
         with self.editions.publishing(self.editions.current(), {"batch_id": batch_id}) as (staging, manifest):
-            write_csv(customers, (staging / "customers").path)
-            write_csv(segments, (staging / "segments").path, files=1)
-            manifest.schema = {"customers": customers.schema.jsonValue(), "segments": segments.schema.jsonValue()}
+            map_concurrently(self.spark, lambda name: write_csv(tables[name], (staging / name).path), tables)
+            manifest.schema = {name: rows.schema.jsonValue() for name, rows in tables.items()}
 
     def read(self) -> tuple[DataFrame, DataFrame]:
         """The customer table and the segment table of the latest edition."""

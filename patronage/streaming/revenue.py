@@ -11,7 +11,7 @@ from patronage.functions.money import money_total
 from patronage.functions.scores import label_or_stand_in
 from patronage.operators.ids import with_text_id
 from patronage.sources.scratch import materialize
-from patronage.sources.versioned import KeyedTable, VersionedTable
+from patronage.sources.tables import KeyedTable, Table
 from patronage.streaming.base import StreamingJob, has_batch
 
 _VISIT = ["tranx_day", "track_id"]
@@ -28,7 +28,7 @@ class DailyRevenue(StreamingJob):
         super().__init__(spark, path)
         self.segments = customers.select("track_id", "segments")
         self.grace = grace
-        self.totals = VersionedTable(spark, (self.folder / "totals").path)
+        self.totals = Table(spark, (self.folder / "totals").path)
         self.ledger = KeyedTable(spark, (self.folder / "buyers").path, _VISIT)
 
     def transform(self, stream: DataFrame) -> DataFrame:

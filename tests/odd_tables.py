@@ -8,12 +8,12 @@ from decimal import Decimal
 from pathlib import Path
 from random import Random
 
-from patronage.sources.retail import PURCHASE_SCHEMA, TILL_SCHEMA
+from patronage.sources import retail
 from tests.support import at, write_parquet
 
 SCHEMAS = {
-    "purchases": PURCHASE_SCHEMA,
-    "till_export": TILL_SCHEMA,
+    "purchases": retail.SCHEMAS["purchases"],
+    "till_export": retail.SCHEMAS["till_export"],
     "purchase_amendments": "amendment_id bigint, line_id bigint, change_kind string, amended_at timestamp, "
     "customer_id bigint, tranx_date timestamp, gross_amount decimal(12,2), quantity int",
     "loyalty_members": "customer_id bigint, card_no string, email string, opt_in boolean, merged_into bigint",
