@@ -41,7 +41,7 @@ def repurchase_cycles(transactions: DataFrame) -> DataFrame:
     """
     gap = F.col("gap")
     histogram = (
-        purchase_days(transactions, ["product", "track_id"])
+        purchase_days(transactions, ["track_id", "product"])
         .groupBy("product", "gap")
         .agg(
             F.count_if(F.col("visit") == 1).alias("buyers"),

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import combinations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -59,17 +60,20 @@ def rollup(
 
     ``rolled_up`` has one bit per column, set where the row is a total over it, which tells totals from nulls.
     """
-    columns = ["segments", *dimensions]
-    return (
+    subsets = [["segments", *kept] for size in range(len(dimensions) + 1) for kept in combinations(dimensions, size)]
+    sums = [F.sum("row_count").alias("row_count"), money_total("amount").alias("amount")]
+    per_segment = (
         _labelled_spending(sales, customers, "segments", dimensions)
-        .cube(*columns)
-        .agg(
-            F.grouping_id().cast("int").alias("rolled_up"),
-            F.count_distinct("track_id").alias("customers"),
-            F.sum("row_count").alias("row_count"),
-            money_total("amount").alias("amount"),
-        )
-        .select("rolled_up", *columns, "customers", "row_count", "amount")
+        .groupingSets(subsets, "segments", *dimensions)
+        .agg(F.grouping_id().alias("left_out"), F.count_distinct("track_id").alias("customers"), *sums)
+    )
+    # A customer has one segment, so distinct customers add up across segments. That halves the costly step.
+    market = ["left_out", *dimensions]
+    rolled_up = F.grouping("segments").cast("int") * 2 ** len(dimensions) + F.col("left_out")
+    return (
+        per_segment.groupingSets([["segments", *market], market], "segments", *market)
+        .agg(rolled_up.cast("int").alias("rolled_up"), F.sum("customers").alias("customers"), *sums)
+        .select("rolled_up", "segments", *dimensions, "customers", "row_count", "amount")
     )
 
 

@@ -6,8 +6,9 @@ import argparse
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable
+from typing import Protocol
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from patronage.errors import InvalidParameters, JobFailed
 from patronage.operators.mapping import REQUIRED_COLUMNS, TRANSACTION_COLUMNS, ColumnMap
@@ -18,10 +19,17 @@ log = logging.getLogger(__name__)
 
 EXIT_OK, EXIT_FAILED, EXIT_REJECTED = 0, 1, 2
 
-Handler = Callable[[Namespace, SparkSession], None]
+type Handler = Callable[[Namespace, SparkSession], None]
+type ArgumentGroup = Callable[[ArgumentParser], None]
 
 
-def add_command(commands, name: str, handler: Handler, *groups: Callable[[ArgumentParser], None]) -> ArgumentParser:
+class Commands(Protocol):
+    """What ``ArgumentParser.add_subparsers`` returns."""
+
+    def add_parser(self, name: str, **settings: str) -> ArgumentParser: ...
+
+
+def add_command(commands: Commands, name: str, handler: Handler, *groups: ArgumentGroup) -> ArgumentParser:
     """Add a command that its handler's docstring describes, with some shared groups of arguments."""
     parser = commands.add_parser(name, help=handler.__doc__, description=handler.__doc__)
     parser.set_defaults(handler=handler)
@@ -44,7 +52,7 @@ def settings_argument(parser: ArgumentParser) -> None:
 
 
 def folder_argument(parser: ArgumentParser) -> None:
-    parser.add_argument("--folder", required=True, metavar="PATH", help="where the maintained tables lie")
+    parser.add_argument("--folder", required=True, metavar="PATH", help="where the maintained tables or the model lie")
 
 
 def source_arguments(parser: ArgumentParser) -> None:
@@ -86,6 +94,17 @@ def window_from(arguments: Namespace) -> DateWindow | LastDays:
     return parse_window(arguments.days, arguments.start_date, arguments.end_date)
 
 
+def transactions_from(arguments: Namespace, spark: SparkSession, *, exact_money: bool = False) -> DataFrame:
+    return columns_from(arguments).apply(source_from(arguments).read(spark), exact_money=exact_money)
+
+
+def windowed_transactions(arguments: Namespace, spark: SparkSession) -> tuple[DataFrame, DateWindow]:
+    """The typed transactions, and the window as two dates. A bad window is rejected before the source is opened."""
+    window = window_from(arguments)
+    transactions = transactions_from(arguments, spark)
+    return transactions, window.resolve(transactions)
+
+
 def execute(arguments: Namespace, spark: SparkSession) -> int:
     """Run a parsed command, log what goes wrong, and tell a scheduler whether a retry can help."""
     try:

@@ -11,14 +11,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
-from patronage.cli import common, report, segment, store, stream
+from patronage.cli import common, model, report, segment, store, stream
 from patronage.session import build_session
 
 
 def build_parser() -> ArgumentParser:
     parser = ArgumentParser(prog="patronage", description=__doc__)
     commands = parser.add_subparsers(required=True)
-    for module in (segment, store, stream, report):
+    for module in (segment, store, stream, model, report):
         module.add_commands(commands)
     return parser
 

@@ -13,8 +13,10 @@ from patronage.errors import InvalidParameters
 from patronage.queries import jobs, learning, reports, steps, streams, upkeep, variants
 from patronage.sources.csv_tables import write_csv
 from patronage.sources.folders import Folder
+from patronage.sources.parquet import write_parquet
 
-QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
+# Every public function of these modules is a query, known by its own name.
+QUERIES: dict[str, Callable[..., DataFrame]] = {
     name: function
     for module in (jobs, steps, variants, upkeep, reports, streams, learning)
     for name, function in vars(module).items()
@@ -22,8 +24,8 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
 }
 
 
-def add_commands(commands) -> None:
-    parser = common.add_command(commands, "report", report)
+def add_commands(commands: common.Commands) -> None:
+    parser = common.add_command(commands, "report", report, common.date_arguments)
     parser.formatter_class = RawDescriptionHelpFormatter
     parser.epilog = "\n".join(f"{name}\n    {inspect.getdoc(query)}" for name, query in QUERIES.items())
     parser.add_argument("name", choices=QUERIES, metavar="NAME", help="one of the queries below")
@@ -33,16 +35,20 @@ def add_commands(commands) -> None:
 
 
 def report(arguments: Namespace, spark: SparkSession) -> None:
-    """Run a ready-made query over a folder of the retail tables."""
+    """Run a ready-made query over a folder of the retail tables, for its usual period or for given dates."""
+    query, parameters = QUERIES[arguments.name], {}
+    if arguments.start_date or arguments.end_date:
+        if "window" not in inspect.signature(query).parameters:
+            raise InvalidParameters(f"{arguments.name} takes no dates")
+        parameters["window"] = common.window_from(arguments)
     out = arguments.out and Folder(spark, arguments.out)
     if out and (out / arguments.name).exists():
         raise InvalidParameters(f"{(out / arguments.name).path} already exists")
-    result = QUERIES[arguments.name](spark, arguments.data)
+
+    result = query(spark, arguments.data, **parameters)
     if not out:
         result.show(truncate=40)
         return
     with out.publishing(arguments.name) as staging:
-        if arguments.csv:
-            write_csv(result, staging.path)
-        else:
-            result.write.mode("append").parquet(staging.path)
+        write = write_csv if arguments.csv else write_parquet
+        write(result, staging.path)

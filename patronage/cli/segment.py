@@ -29,7 +29,7 @@ _SWITCHES = {
 }
 
 
-def add_commands(commands) -> None:
+def add_commands(commands: common.Commands) -> None:
     shared = (common.settings_argument, common.source_arguments, common.columns_argument, common.window_arguments)
     parser = common.add_command(commands, "segment", segment, *shared)
     parser.add_argument("env", help="section of the settings file that names the two output folders")

@@ -17,12 +17,14 @@ from patronage.stores.running_metrics import RunningMetrics
 from patronage.stores.segments import Baseline, CurrentSegments, SnapshotHistory
 
 
-def add_commands(commands) -> None:
+def add_commands(commands: common.Commands) -> None:
     tables = commands.add_parser("store", help="Bring a maintained table up to date.").add_subparsers(required=True)
     raw = (common.folder_argument, common.source_arguments)
     mapped = (*raw, columns_argument)
 
-    add_command(tables, "screened", screened, *mapped).add_argument("--key", required=True, help="the entry's id column")
+    add_command(tables, "screened", screened, *mapped).add_argument(
+        "--key", required=True, help="the entry's id column"
+    )
     add_command(tables, "purchases", purchases, *raw)
     add_command(tables, "corrected", corrected, *raw).add_argument(
         "--purchases", required=True, metavar="PATH", help="folder of the purchase store"
@@ -37,10 +39,6 @@ def add_commands(commands) -> None:
     )
 
 
-def _transactions(arguments: Namespace, spark: SparkSession) -> DataFrame:
-    return common.columns_from(arguments).apply(common.source_from(arguments).read(spark))
-
-
 def screened(arguments: Namespace, spark: SparkSession) -> None:
     """Store a raw source's usable entries typed, and quarantine the others with their faults."""
     columns = common.columns_from(arguments)
@@ -61,22 +59,20 @@ def corrected(arguments: Namespace, spark: SparkSession) -> None:
 def metrics(arguments: Namespace, spark: SparkSession) -> None:
     """Merge a numbered delivery into stored customer metrics, unless it was merged before."""
     store = RunningMetrics(spark, arguments.folder, common.window_from(arguments))
-    store.merge(arguments.delivery, _transactions(arguments, spark))
+    store.merge(arguments.delivery, common.transactions_from(arguments, spark))
 
 
 def baseline(arguments: Namespace, spark: SparkSession) -> None:
     """Freeze a window's cut points, to score later periods against."""
-    window, transactions = common.window_from(arguments), _transactions(arguments, spark)
-    Baseline(spark, arguments.folder).freeze(transactions, window.resolve(transactions))
+    Baseline(spark, arguments.folder).freeze(*common.windowed_transactions(arguments, spark))
 
 
 def segments(arguments: Namespace, spark: SparkSession) -> None:
     """Score a window and upsert it into the table of each customer's current segment."""
-    window, transactions = common.window_from(arguments), _transactions(arguments, spark)
-    CurrentSegments(spark, arguments.folder).upsert(score_customers(transactions, window.resolve(transactions)))
+    CurrentSegments(spark, arguments.folder).upsert(score_customers(*common.windowed_transactions(arguments, spark)))
 
 
 def snapshots(arguments: Namespace, spark: SparkSession) -> None:
     """Take, or take again, snapshots of every customer's scores over the 365 days before given dates."""
     end_dates = [parse_date(text, "end date") for text in arguments.as_of]
-    SnapshotHistory(spark, arguments.folder).take(_transactions(arguments, spark), end_dates)
+    SnapshotHistory(spark, arguments.folder).take(common.transactions_from(arguments, spark), end_dates)

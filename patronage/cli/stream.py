@@ -18,7 +18,7 @@ from patronage.streaming.refresh import RollingSegmentation
 from patronage.streaming.revenue import DailyRevenue
 
 
-def add_commands(commands) -> None:
+def add_commands(commands: common.Commands) -> None:
     jobs = commands.add_parser("stream", help="Follow a folder of arriving files.").add_subparsers(required=True)
     shared = (common.folder_argument, common.source_arguments, common.columns_argument, _stream_arguments)
 

@@ -30,6 +30,8 @@ def to_float(value: Column, source_type: T.DataType) -> Column:
     number = _numeric(value, source_type).try_cast("float")
     if isinstance(source_type, (T.IntegralType, T.DecimalType)):
         return number
+    if isinstance(source_type, T.NumericType):
+        return F.when(F.abs(number) < math.inf, number)
     # The remainder by infinity is the number itself if it is finite, else NaN. A condition would parse it twice.
     return F.nanvl(number % F.lit(math.inf).cast("float"), F.lit(None).cast("float"))
 

@@ -10,7 +10,11 @@ from pyspark.sql import functions as F
 
 from patronage.functions.scores import METRICS
 from patronage.models import kmeans
+from patronage.operators.ids import identified
+from patronage.operators.metrics import measure
+from patronage.operators.windows import DateWindow
 from patronage.sources.readers import local_table
+from patronage.sources.scratch import materialize
 from patronage.sources.versions import Versions
 
 COORDINATES = ("z_recency", "z_frequency", "z_monetary")
@@ -21,6 +25,11 @@ _COMPARISON_SCHEMA = """
 """
 
 
+def clustering_metrics(transactions: DataFrame, window: DateWindow) -> DataFrame:
+    """The three metrics of every identified customer, materialized for the passes of a fit."""
+    return materialize(measure(identified(transactions), window, latency=False).select("track_id", *METRICS))
+
+
 def on_log_scale(name: str) -> Column:
     """The logarithm of 1 plus a metric, with null and negative values as 0, which tames its long tail."""
     return F.log1p(F.greatest(F.col(name).cast("double"), F.lit(0.0)))

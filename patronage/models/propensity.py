@@ -11,7 +11,7 @@ import math
 from dataclasses import asdict, dataclass, replace
 from datetime import timedelta
 
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -81,7 +81,7 @@ class LinearModel:
 
         names = varying[:-1]
         regression = GeneralizedLinearRegression(family=family, regParam=RIDGE_ROWS / count)
-        fitted = regression.fit(VectorAssembler(inputCols=names, outputCol="features").transform(examples))
+        fitted = regression.fit(examples.select("label", array_to_vector(F.array(*names)).alias("features")))
         coefficients = fitted.coefficients.toArray().round(COEFFICIENT_PLACES).tolist()
         return cls(round(fitted.intercept, COEFFICIENT_PLACES), dict(zip(names, coefficients, strict=True)))
 
@@ -90,20 +90,20 @@ class LinearModel:
         return sum((inputs[name] * weight for name, weight in self.coefficients.items()), F.lit(self.intercept))
 
     def save(self, spark: SparkSession, path: str) -> None:
-        Versions(spark, path).save_note(asdict(self))
+        Versions(spark, f"{path}/model").save_note(asdict(self))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> LinearModel:
-        return cls(**Versions(spark, path).published().note)
+        return cls(**Versions(spark, f"{path}/model").published().note)
 
 
 def churn_probability(model: LinearModel) -> Column:
-    return 1 / (1 + F.exp(-model.linear_predictor()))
+    return (1 / (1 + F.exp(-model.linear_predictor()))).alias("churn_probability")
 
 
 def predicted_spend(model: LinearModel) -> Column:
     """The model predicts the logarithm of 1 plus the spend, so this is a typical spend rather than a mean."""
-    return F.expm1(F.greatest(model.linear_predictor(), F.lit(0.0)))
+    return F.expm1(F.greatest(model.linear_predictor(), F.lit(0.0))).alias("predicted_spend")
 
 
 @dataclass(frozen=True)
@@ -137,14 +137,12 @@ def predict_churn(backtest: Backtest, path: str) -> DataFrame:
     summed scores, go to ``<path>/quality``.
     """
     spark, churned = backtest.current.sparkSession, ~F.col("returned")
-    LinearModel.fit(backtest.earlier, churned, "binomial").save(spark, f"{path}/model")
-    probability = churn_probability(LinearModel.load(spark, f"{path}/model"))
+    LinearModel.fit(backtest.earlier, churned, "binomial").save(spark, path)
+    probability = churn_probability(LinearModel.load(spark, path))
 
     scored = score_against(backtest.current, find_cutpoints(backtest.current_metrics))
     predictions = materialize(
-        scored.select(
-            "track_id", *METRICS, churned.alias("churned"), probability.alias("churn_probability"), "final_rfm_score"
-        )
+        scored.select("track_id", *METRICS, churned.alias("churned"), probability, "final_rfm_score")
     )
     rankings = {"model_auc": F.col("churn_probability"), "score_ranking_auc": -F.col("final_rfm_score")}
     _report(spark, path, areas_under_roc(predictions, F.col("churned"), rankings))
@@ -158,13 +156,13 @@ def predict_spend(backtest: Backtest, path: str) -> DataFrame:
     go to ``<path>/quality``.
     """
     spark = backtest.current.sparkSession
-    LinearModel.fit(backtest.earlier, on_log_scale("future_amount"), "gaussian").save(spark, f"{path}/model")
+    LinearModel.fit(backtest.earlier, on_log_scale("future_amount"), "gaussian").save(spark, path)
     predictions = materialize(
         backtest.current.select(
             "track_id",
             "monetary_value",
             F.greatest("future_amount", F.lit(0)).cast(MONEY).alias("actual_spend"),
-            predicted_spend(LinearModel.load(spark, f"{path}/model")).alias("predicted_spend"),
+            predicted_spend(LinearModel.load(spark, path)),
         )
     )
     actual = on_log_scale("actual_spend")

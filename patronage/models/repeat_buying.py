@@ -121,6 +121,11 @@ class RepeatBuyingModel:
 
         return self.p_alive() * expected("repeat_days", "observed_age")
 
+    def predict(self, histories: DataFrame, days: int = 90) -> DataFrame:
+        """Add ``p_alive``, and the ``expected_days`` with a purchase among the next ``days``."""
+        expected = self.expected_purchase_days({days: 1.0})
+        return histories.withColumns({"p_alive": self.p_alive(), "expected_days": expected})
+
     def save(self, spark: SparkSession, path: str) -> None:
         Versions(spark, path).save_note(asdict(self))
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
@@ -32,30 +32,37 @@ class Panel:
         span = DateWindow.spanning(self.windows)
         needed = F.col("tranx_date") <= span.closes_at if "total_latency" in figures else span.contains()
         totals = row_totals(transactions.where(needed))
-        measured = totals.groupBy("track_id").agg(*(self._measure(totals, window) for window in self.windows))
-        self.table = materialize(with_text_id(measured).dropna(how="all", subset=measured.columns[1:]))
+        aggregates = {window: self._aggregates(totals, window) for window in self.windows}
+        named = (total.alias(self._name(window, name)) for window, own in aggregates.items() for name, total in own.items())
+        merged = totals.groupBy("track_id").agg(*named)
+        present = merged.dropna(how="all", subset=[self._name(window, "last_at") for window in self.windows])
+        structs = (self._struct(window, aggregates[window], has_exact_money(totals)) for window in self.windows)
+        self.table = materialize(with_text_id(present).select("track_id", *structs))
 
-    def _column_name(self, window: DateWindow) -> str:
-        return f"window_{self.windows.index(window)}"
+    def _name(self, window: DateWindow, part: str = "figures") -> str:
+        return f"{part}_{self.windows.index(window)}"
 
-    def _measure(self, totals: DataFrame, window: DateWindow) -> Column:
-        """Aggregate: the figures of one window as a struct, or null without a transaction in it."""
+    def _aggregates(self, totals: DataFrame, window: DateWindow) -> dict[str, Column]:
         inside, time = window.contains("last_at"), F.col("last_at")
         merged = {name: MERGERS[name](F.when(inside, totals[name])) for name in MERGERS if name in totals.columns}
         if "total_latency" in self._figures:
             merged["previous_at"] = F.max(F.when(time < window.opens_at, time))
-        metrics = metrics_of(merged, window, exact_money=has_exact_money(totals))
+        return merged
+
+    def _struct(self, window: DateWindow, totals: Iterable[str], exact_money: bool) -> Column:
+        merged = {name: F.col(self._name(window, name)) for name in totals}
+        metrics = metrics_of(merged, window, exact_money=exact_money)
         figures = F.struct(*(metrics[name].alias(name) for name in self._figures))
-        return F.when(F.isnotnull(merged["last_at"]), figures).alias(self._column_name(window))
+        return F.when(F.isnotnull(merged["last_at"]), figures).alias(self._name(window))
 
     def metrics(self, window: DateWindow) -> Column:
         """The struct of ``table`` that holds a window's figures; null for a customer who did not buy in it."""
-        return F.col(self._column_name(window))
+        return F.col(self._name(window))
 
     @cached_property
     def cutpoints(self) -> dict[DateWindow, Cutpoints]:
         """Every window's own exact cut points, all found in the same passes."""
-        paths = {(window, name): f"{self._column_name(window)}.{name}" for window in self.windows for name in METRICS}
+        paths = {(window, name): f"{self._name(window)}.{name}" for window in self.windows for name in METRICS}
         found = exact_quantiles(self.table, list(paths.values()), QUINTILES)
         return {window: {name: found[paths[window, name]].values for name in METRICS} for window in self.windows}
 
@@ -84,7 +91,7 @@ class Panel:
     def _numbered_rows(self, windows: Sequence[DateWindow]) -> DataFrame:
         dates = [{"start_date": window.start, "end_date": window.end} for window in windows]
         own_dates = F.get(constant_array(dates, "struct<start_date date, end_date date>"), "window_number")
-        each_window = F.posexplode(F.array(*map(self._column_name, windows))).alias("window_number", "figures")
+        each_window = F.posexplode(F.array(*map(self._name, windows))).alias("window_number", "figures")
         return (
             self.table.select("track_id", each_window)
             .where("figures IS NOT NULL")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patronage.errors import InvalidParameters
-from patronage.operators.latest import latest_per_key
+from patronage.operators.latest import latest_versions
 from patronage.operators.mapping import ColumnMap
 from patronage.operators.metrics import TIMES, measure
 from patronage.operators.quantiles import check_rank_error
@@ -81,7 +81,7 @@ class Segmentation:
         self.check(source)
         options = self.options
         if options.latest_lines:
-            source = latest_per_key(source, *options.latest_lines)
+            source = latest_versions(source, *options.latest_lines)
         typed = self.columns.apply(
             source, exact_money=options.exact_money, lenient_times=options.lenient_times, integer_ids=True
         )

@@ -1,11 +1,10 @@
-"""Models fitted on the purchases up to the end of the reporting year."""
+"""Models fitted on the purchases up to the end of a window."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronage.analytics.history import snapshots
-from patronage.functions.scores import METRICS
-from patronage.models.clusters import ClusterModel, compare_cluster_counts
+from patronage.models.clusters import ClusterModel, clustering_metrics, compare_cluster_counts
 from patronage.models.lifetime_value import lifetime_values, value_by_sub_segment
 from patronage.models.propensity import Backtest, predict_churn, predict_spend
 from patronage.models.repeat_buying import (
@@ -16,24 +15,15 @@ from patronage.models.repeat_buying import (
     purchase_histories,
 )
 from patronage.models.segment_mix import forecast_mix
-from patronage.operators.ids import identified
-from patronage.operators.metrics import measure
 from patronage.operators.windows import DateWindow
 from patronage.queries.periods import BOTH_YEARS, REPORTING_YEAR, scored_customers
 from patronage.sources.retail import read_sales, read_transactions
 from patronage.sources.scratch import materialize, scratch_folder
 
-HORIZON_DAYS = 90
-
-
-def _metrics(spark: SparkSession, data_dir: str, window: DateWindow) -> DataFrame:
-    metrics = measure(identified(read_transactions(spark, data_dir)), window, latency=False)
-    return materialize(metrics.select("track_id", *METRICS))
-
 
 def _backtest(spark: SparkSession, data_dir: str, window: DateWindow) -> Backtest:
     transactions, sales = read_transactions(spark, data_dir), read_sales(spark, data_dir)
-    return Backtest.build(transactions, sales, window, days=HORIZON_DAYS)
+    return Backtest.build(transactions, sales, window)
 
 
 def segment_mix_forecast(spark: SparkSession, data_dir: str, window: DateWindow = REPORTING_YEAR) -> DataFrame:
@@ -43,14 +33,15 @@ def segment_mix_forecast(spark: SparkSession, data_dir: str, window: DateWindow
 
 def rfm_clusters(spark: SparkSession, data_dir: str, window: DateWindow = REPORTING_YEAR) -> DataFrame:
     """Learn and store five clusters, and place every customer with the stored model."""
-    metrics, path = _metrics(spark, data_dir, window), scratch_folder(spark, "clusters").path
+    metrics = clustering_metrics(read_transactions(spark, data_dir), window)
+    path = scratch_folder(spark, "clusters").path
     ClusterModel.fit(metrics, k=5).save(spark, path)
     return ClusterModel.load(spark, path).assign(metrics)
 
 
 def cluster_count_selection(spark: SparkSession, data_dir: str, window: DateWindow = REPORTING_YEAR) -> DataFrame:
     """The profiles of two to eight clusters, with the number that separates customers best marked."""
-    return compare_cluster_counts(_metrics(spark, data_dir, window))
+    return compare_cluster_counts(clustering_metrics(read_transactions(spark, data_dir), window))
 
 
 def churn_prediction(spark: SparkSession, data_dir: str, window: DateWindow = REPORTING_YEAR) -> DataFrame:
@@ -69,13 +60,8 @@ def repeat_purchase_model(spark: SparkSession, data_dir: str, window: DateWindow
     path = scratch_folder(spark, "repeat-buying").path
     RepeatBuyingModel.fit(histories).save(spark, path)
     model = RepeatBuyingModel.load(spark, path)
-    return histories.select(
-        F.col("track_id").alias("customer_id"),
-        *HISTORY_COLUMNS,
-        *(F.lit(getattr(model, name)).alias(f"param_{name}") for name in PARAMETERS),
-        model.p_alive().alias("p_alive"),
-        model.expected_purchase_days({HORIZON_DAYS: 1.0}).alias("expected_days"),
-    )
+    parameters = (F.lit(getattr(model, name)).alias(f"param_{name}") for name in PARAMETERS)
+    return model.predict(histories.select(F.col("track_id").alias("customer_id"), *HISTORY_COLUMNS, *parameters))
 
 
 def customer_value_estimates(spark: SparkSession, data_dir: str, window: DateWindow = BOTH_YEARS) -> DataFrame:

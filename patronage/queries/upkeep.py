@@ -22,7 +22,7 @@ from patronage.sources.retail import (
 )
 from patronage.sources.scratch import scratch_folder
 from patronage.stores.amendments import CorrectedLines, compare_segments
-from patronage.stores.purchases import PurchaseStore, current_lines
+from patronage.stores.purchases import PurchaseStore
 from patronage.stores.quarantine import ScreenedSource
 from patronage.stores.running_metrics import RunningMetrics
 from patronage.stores.segments import Baseline, CurrentSegments, SnapshotHistory
@@ -66,9 +66,8 @@ def incremental_metrics_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def amendment_restatement(spark: SparkSession, data_dir: str, window: DateWindow = REPORTING_YEAR) -> DataFrame:
     """Store the lines with corrections and voids applied; returns each customer's segment before and after."""
-    lines = current_lines(read_table(spark, data_dir, "purchases"))
     corrected = CorrectedLines(spark, scratch_folder(spark, "corrected").path)
-    corrected.restate(lines, read_table(spark, data_dir, "purchase_amendments"))
+    corrected.restate(read_table(spark, data_dir, "purchases"), read_table(spark, data_dir, "purchase_amendments"))
 
     def scored(version: DataFrame) -> DataFrame:
         return score_customers(BASIC_PURCHASE_COLUMNS.apply(version, integer_ids=True), window)

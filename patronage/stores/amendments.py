@@ -6,8 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronage.operators.ids import identified
-from patronage.operators.joins import fits_broadcast
-from patronage.operators.latest import latest_per_key
+from patronage.operators.latest import latest_per_key, repeated_keys, set_apart
 from patronage.sources.scratch import materialize, scratch_scope
 from patronage.sources.tables import TableSet
 
@@ -41,28 +40,26 @@ def amend(lines: DataFrame, changes: DataFrame) -> DataFrame:
     )
 
 
-def _superseded(lines: DataFrame, changes: DataFrame) -> DataFrame:
-    """The values that the changes replace or remove."""
-    amendable, changed = lines.select("line_id", *AMENDED_COLUMNS), changes.select("line_id")
-    if fits_broadcast(changed):
-        # Spark moves a semi join ahead of any de-duplication of the lines, which then has few rows to do.
-        return amendable.join(F.broadcast(changed), "line_id", "left_semi")
-    return amendable.join(changed, "line_id")
-
-
 class CorrectedLines:
     """The amended lines, with the values that were superseded and the amendments that someone has to look at."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.tables = TableSet(spark, path)
 
-    def restate(self, lines: DataFrame, amendments: DataFrame) -> None:
-        """Replace the three tables together. ``lines`` has one row per line_id."""
-        set_aside = amendments.where(~_is_known_kind()).distinct()
+    def restate(self, purchases: DataFrame, amendments: DataFrame) -> None:
+        """Amend the latest loaded version of each line, and replace the three tables together."""
         with scratch_scope():
             changes = materialize(latest_changes(amendments))
-            tables = {"lines": amend(lines, changes), "superseded": _superseded(lines, changes), "set_aside": set_aside}
-            self.tables.replace(tables)
+            changed = changes.select("line_id")
+            untouched, contested = set_apart(purchases, "line_id", repeated_keys(purchases, "line_id").union(changed))
+            current = latest_per_key(contested, "line_id", "loaded_at")
+            self.tables.replace(
+                {
+                    "lines": untouched.withColumn("amended", F.lit(False)).unionByName(amend(current, changes)),
+                    "superseded": current.select("line_id", *AMENDED_COLUMNS).join(changed, "line_id"),
+                    "set_aside": amendments.where(~_is_known_kind()).distinct(),
+                }
+            )
 
     def lines(self) -> DataFrame:
         return self.tables.read("lines")

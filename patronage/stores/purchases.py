@@ -10,18 +10,13 @@ from pyspark.sql import functions as F
 
 from patronage.functions.money import MONEY
 from patronage.operators.joins import fits_broadcast
-from patronage.operators.latest import latest_per_key
+from patronage.operators.latest import repeated_keys, set_apart
 from patronage.sources.scratch import materialize, scratch_scope
 from patronage.sources.tables import PartitionedTable
 
 log = logging.getLogger(__name__)
 
 
-def current_lines(purchases: DataFrame) -> DataFrame:
-    """The latest loaded version of each line."""
-    return latest_per_key(purchases, "line_id", "loaded_at")
-
-
 class PurchaseStore:
     """One row per ``line_id``: the version with the latest ``loaded_at``, and whether it was ever ``revised``.
 
@@ -33,16 +28,17 @@ class PurchaseStore:
 
     def upsert(self, delivery: DataFrame) -> list[date | None]:
         """Apply a delivery in one step, and return the months that it changed. No other month is rewritten."""
-        if not self.table.exists():
-            self.table.replace(_gathered_by_month(_offered_lines(delivery)))
-            return self.table.partitions()
-
         with scratch_scope():
+            offered = _offered_lines(delivery)
+            if not self.table.exists():
+                self.table.replace(_gathered_by_month(offered))
+                return self.table.partitions()
+
             stored = self.table.read()
-            changes = materialize(_changes(stored, delivery))
+            changes = materialize(_changes(_within_ids_of(stored, delivery), offered))
             months = [month for (month,) in changes.select(F.explode("months")).distinct().collect()]
             if months:
-                rewritten = _staying(stored.where(_month_in(months)), changes).unionByName(_arriving(delivery, changes))
+                rewritten = _staying(stored.where(_month_in(months)), changes).unionByName(_arriving(offered, changes))
                 self.table.replace_partitions(rewritten.select(*stored.columns), months)
         log.info("the delivery changed %d months of %s", len(months), self.table.folder.path)
         return months
@@ -66,47 +62,39 @@ class PurchaseStore:
         )
 
 
-def _month_of_sale() -> Column:
-    return F.trunc("tranx_date", "month").alias("tranx_month")
-
-
 def _month_in(months: list[date | None]) -> Column:
     month = F.col("tranx_month")
     return month.isin(*filter(None, months)) | (month.isNull() & F.lit(None in months))
 
 
-def _has_several_versions() -> Column:
-    return (F.min("loaded_at") < F.max("loaded_at")).alias("revised")
-
-
 def _offered_lines(delivery: DataFrame) -> DataFrame:
-    """A delivery's own latest version of each line. Copies are combined before the shuffle."""
+    """A delivery's own latest version of each line. Copies are combined before any shuffle."""
+    single, repeated = set_apart(delivery, "line_id", repeated_keys(delivery, "line_id"))
     latest = F.max_by(F.struct(*delivery.drop("line_id").columns), "loaded_at").alias("latest")
-    lines = delivery.groupBy("line_id").agg(latest, _has_several_versions())
-    return lines.select("line_id", "latest.*", "revised").select("*", _month_of_sale())
+    revised = (F.min("loaded_at") < F.max("loaded_at")).alias("revised")
+    resolved = repeated.groupBy("line_id").agg(latest, revised).select("line_id", "latest.*", "revised")
+    lines = single.withColumn("revised", F.lit(False)).unionByName(resolved)
+    return lines.withColumn("tranx_month", F.trunc("tranx_date", "month"))
 
 
-def _changes(stored: DataFrame, delivery: DataFrame) -> DataFrame:
-    """The ids of the delivered lines that matter, with whether each ``wins`` and the ``months`` it touches.
-
-    An older version does not win, but it matters if it is the first sign that the line was revised. Only a few
-    narrow columns are compared, and the store's files are skipped where their ids lie outside the delivery's.
-    """
+def _within_ids_of(stored: DataFrame, delivery: DataFrame) -> DataFrame:
+    """Lets the scan skip the store's files whose line ids all lie outside the delivery's."""
     lowest, highest = delivery.agg(F.min("line_id"), F.max("line_id")).first()
-    held = stored.where(F.col("line_id").between(lowest, highest)).selectExpr(
-        "line_id", "loaded_at AS held_at", "revised AS held_revised", "tranx_month AS held_month"
-    )
-    offered = delivery.groupBy("line_id").agg(
-        F.max("loaded_at").alias("loaded_at"),
-        F.max_by("tranx_date", "loaded_at").alias("tranx_date"),
-        _has_several_versions(),
-    )
+    return stored.where(F.col("line_id").between(lowest, highest))
 
+
+def _changes(stored: DataFrame, offered: DataFrame) -> DataFrame:
+    """The ids of the offered lines that matter, with whether each ``wins`` and the ``months`` it touches.
+
+    An older version does not win, but it matters if it is the first sign that the line was revised.
+    Only four narrow columns of either side are compared.
+    """
+    held = stored.selectExpr("line_id", "loaded_at AS held_at", "revised AS held_revised", "tranx_month AS held_month")
     is_held, loaded_at, held_at = F.isnotnull("held_at"), F.col("loaded_at"), F.col("held_at")
     revised = F.col("revised") | (is_held & (F.col("held_revised") | (loaded_at != held_at)))
     months = (
-        F.when(~is_held, F.array(_month_of_sale()))
-        .when(loaded_at > held_at, F.array(_month_of_sale(), "held_month"))
+        F.when(~is_held, F.array("tranx_month"))
+        .when(loaded_at > held_at, F.array("tranx_month", "held_month"))
         .when(revised != F.col("held_revised"), F.array("held_month"))
     )
     compared = offered.join(held, "line_id", "left").select(
@@ -131,9 +119,9 @@ def _staying(stored: DataFrame, changes: DataFrame) -> DataFrame:
     )
 
 
-def _arriving(delivery: DataFrame, changes: DataFrame) -> DataFrame:
+def _arriving(offered: DataFrame, changes: DataFrame) -> DataFrame:
     winners = changes.where("wins").select("line_id", "revised")
-    return _gathered_by_month(_offered_lines(delivery).drop("revised").join(winners, "line_id"))
+    return _gathered_by_month(offered.drop("revised").join(winners, "line_id"))
 
 
 def _gathered_by_month(lines: DataFrame) -> DataFrame:

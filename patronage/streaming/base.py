@@ -9,6 +9,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from patronage.errors import InvalidParameters
 from patronage.sources.folders import Folder
 from patronage.sources.scratch import scratch_scope
 from patronage.sources.versions import Versions
@@ -35,6 +36,10 @@ class StreamingJob(ABC):
         self.spark = spark
         self.folder = Folder(spark, path)
 
+    def settings(self) -> dict:
+        """The parameters that the stored tables depend on, as JSON values. A folder is tied to its first ones."""
+        return {}
+
     def transform(self, stream: DataFrame) -> DataFrame:
         """The part of the work that is declared on the stream itself."""
         return stream
@@ -48,6 +53,7 @@ class StreamingJob(ABC):
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.transform(stream).writeStream.outputMode(self.output_mode).trigger(**trigger)
         writer = writer.option("checkpointLocation", (self.folder / "checkpoint").path).foreachBatch(self._handle)
+        self._claim_folder()
         with _defaults(stream.sparkSession, STATE_STORE_DEFAULTS):
             return writer.start()
 
@@ -55,6 +61,15 @@ class StreamingJob(ABC):
         """Process whatever has arrived since the last run, then stop."""
         self.start(stream).awaitTermination()
 
+    def _claim_folder(self) -> None:
+        """Resuming with other parameters would mix two kinds of rows in one table, so it is refused."""
+        stored = Versions(self.spark, (self.folder / "settings").path)
+        own = {"job": type(self).__name__, **self.settings()}
+        if not stored.exists():
+            stored.save_note(own)
+        elif stored.note() != own:
+            raise InvalidParameters(f"{self.folder.path} was started with {stored.note()}, not with {own}")
+
     def _handle(self, batch: DataFrame, batch_id: int) -> None:
         with scratch_scope():
             self.handle_batch(batch, batch_id)

@@ -57,6 +57,9 @@ class LiveSegments(StreamingJob):
         self.cutpoints = cutpoints
         self.segments = KeyedTable(spark, (self.folder / "segments").path, ["track_id"])
 
+    def settings(self) -> dict:
+        return {"window": self.window.to_json(), "cutpoints": {name: list(self.cutpoints[name]) for name in METRICS}}
+
     def transform(self, stream: DataFrame) -> DataFrame:
         return merge_totals(window_totals(identified(stream), self.window, latency=False), ["track_id"])
 

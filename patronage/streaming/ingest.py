@@ -3,19 +3,24 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from patronage.concurrency import map_concurrently
 from patronage.operators import screening
+from patronage.operators.joins import look_up
 from patronage.operators.mapping import ColumnMap
 from patronage.sources.parquet import write_parquet
 from patronage.sources.readers import Source
+from patronage.sources.scratch import materialize
 from patronage.streaming.base import StreamingJob
 
 
 class TypedIngest(StreamingJob):
     """Append each entry once: typed if it is usable, else to a quarantine with its raw values and faults.
 
-    The state holds only the keys seen so far, with no watermark, so a copy is caught however late it comes.
-    Both tables are plain Parquet with one folder per batch.
+    Entries that share a ``key`` must be copies. Both tables are plain Parquet with one folder per batch, and are
+    themselves the record of what has been seen, so a copy is caught however late it comes. Spark's streaming
+    de-duplication would keep every key in its state for ever, and send all copies of an entry to one task.
     """
 
     def __init__(self, spark: SparkSession, path: str, columns: ColumnMap, key: str):
@@ -23,32 +28,38 @@ class TypedIngest(StreamingJob):
         self.columns = columns
         self.key = key
 
+    def settings(self) -> dict:
+        return {"columns": dict(self.columns.targets), "key": self.key}
+
     def transform(self, stream: DataFrame) -> DataFrame:
         self.columns.check(stream)
-        return stream.dropDuplicates([self.key])
+        return stream
 
     def handle_batch(self, batch: DataFrame, batch_id: int) -> None:
-        screened = screening.screen(batch, self.columns).persist()
-        try:
-            self._append("typed", screening.accepted(screened, self.key), batch_id)
-            self._append("quarantine", screening.quarantined(screened), batch_id)
-        finally:
-            screened.unpersist()
-
-    def _append(self, table: str, rows: DataFrame, batch_id: int) -> None:
+        screened = screening.screen(self._unseen(batch, batch_id) if batch_id else batch, self.columns)
+        parts = {"typed": screening.accepted(screened, self.key), "quarantine": screening.quarantined(screened)}
         name = f"batch_id={batch_id}"
-        if (self.folder / table / name).exists():
-            # Running a repeated batch is what records its keys in the state.
-            rows.write.format("noop").mode("append").save()
-            return
-        with (self.folder / table).publishing(name) as staging:
-            write_parquet(rows, staging.path)
+
+        def append(table: str) -> None:
+            with (self.folder / table).publishing(name) as staging:
+                write_parquet(parts[table].distinct(), staging.path)
+
+        map_concurrently(self.spark, append, [table for table in parts if not (self.folder / table / name).exists()])
+
+    def _unseen(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """The entries that no earlier batch brought. Only stored keys within the batch's range of keys are read."""
+        keys = materialize(batch.select(self.key).distinct())
+        lowest, highest = keys.agg(F.min(self.key), F.max(self.key)).first()
+        earlier = (F.col("batch_id") < batch_id) & F.col(self.key).between(lowest, highest)
+        typed, quarantined = (self._read(table).where(earlier).select(self.key) for table in ("typed", "quarantine"))
+        seen = materialize(look_up(typed.union(quarantined), keys, [self.key], "left_semi"))
+        return look_up(batch, seen, [self.key], "left_anti")
 
     def typed(self) -> DataFrame:
-        return self._read("typed")
+        return self._read("typed").drop("batch_id")
 
     def quarantine(self) -> DataFrame:
-        return self._read("quarantine")
+        return self._read("quarantine").drop("batch_id")
 
     def _read(self, table: str) -> DataFrame:
-        return Source((self.folder / table).path).read(self.spark).drop("batch_id")
+        return Source((self.folder / table).path).read(self.spark)

@@ -27,6 +27,9 @@ class LapseAlerts(StreamingJob):
         self.silence = silence
         self.spells = KeyedTable(spark, (self.folder / "spells").path, ["track_id"])
 
+    def settings(self) -> dict:
+        return {"silence": str(self.silence)}
+
     def transform(self, stream: DataFrame) -> DataFrame:
         time = F.col("tranx_date")
         return identified_and_dated(stream).select(

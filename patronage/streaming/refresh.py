@@ -36,6 +36,9 @@ class RollingSegmentation(StreamingJob):
         self.state = Table(spark, (self.folder / "state").path)
         self.editions = Versions(spark, (self.folder / "editions").path)
 
+    def settings(self) -> dict:
+        return {"days": self.days, "dimensions": self.dimensions}
+
     def handle_batch(self, batch: DataFrame, batch_id: int) -> None:
         if not has_batch(self.state, batch_id):
             self._absorb(batch, batch_id)

@@ -31,6 +31,9 @@ class DailyRevenue(StreamingJob):
         self.totals = Table(spark, (self.folder / "totals").path)
         self.ledger = KeyedTable(spark, (self.folder / "buyers").path, _VISIT)
 
+    def settings(self) -> dict:
+        return {"grace": str(self.grace)}
+
     def transform(self, stream: DataFrame) -> DataFrame:
         late = F.coalesce(F.col("loaded_at") > F.col("tranx_date") + self.grace, F.lit(False))
         return stream.where(F.col("tranx_date").isNotNull()).select(
