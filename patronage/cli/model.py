@@ -21,7 +21,7 @@ KINDS = ("clusters", "churn", "spend", "repeat-buying")
 
 
 def add_commands(commands: common.Commands) -> None:
-    actions = commands.add_parser("model", help="Fit a model, or score with a stored one.").add_subparsers(required=True)
+    actions = commands.add_parser("model", help="Fit a model, or score with one.").add_subparsers(required=True)
     shared = (common.folder_argument, common.source_arguments, common.columns_argument, common.window_arguments)
     fitting = common.add_command(actions, "fit", fit, *shared)
     scoring = common.add_command(actions, "score", score, *shared)

@@ -57,5 +57,6 @@ def money_total(amount: Column | str) -> Column:
 
 
 def money_text(value: Column) -> Column:
-    """Two decimals, with no exponent."""
-    return F.when(value.isNotNull(), F.format_string("%.2f", value))
+    """A double or a decimal with two places and no exponent."""
+    beyond_decimals = F.when(value.isNotNull(), F.format_string("%.2f", value.cast("double")))
+    return F.coalesce(value.try_cast("decimal(38,2)").cast("string"), beyond_decimals)

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from patronage.operators.hot_keys import find_hot_keys, lane
+from patronage.operators.hot_keys import HotKeys
 
 
 def _days_since_previous(in_order: WindowSpec, time: str = "tranx_date") -> Column:
@@ -20,23 +20,28 @@ def with_gaps(transactions: DataFrame, keys: Sequence[str] = ("track_id",), tie_
     Ordinary keys take one window. That would sort a hot key in a single task, so hot keys go their own way.
     """
     order = ["tranx_date", *tie_break]
-    is_hot = find_hot_keys(transactions, keys)
+    hot = HotKeys.find(transactions, keys)
     gap = _days_since_previous(Window.partitionBy(*keys).orderBy(*order))
-    ordinary = transactions.where(~is_hot).withColumn("lag_diff", gap)
-    return ordinary.unionByName(_with_gaps_in_lanes(transactions.where(is_hot), keys, order))
+    ordinary = transactions.where(~hot.is_hot()).withColumn("lag_diff", gap)
+    return ordinary.unionByName(_hot_gaps(transactions, hot, order)) if hot else ordinary
 
 
-def _with_gaps_in_lanes(transactions: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Each key's day is dealt over several lanes. A row that does not lead its lane follows another of the same
-    day, so its gap is 0. Only the leaders, at most one per day and lane, meet to find the real gaps.
+def _hot_gaps(transactions: DataFrame, hot: HotKeys, order: Sequence[str]) -> DataFrame:
+    """Each day of a hot key is a lane, or several if that day is hot by itself. A row that does not lead its lane
+    follows another of the same day, so its gap is 0. Only the leaders meet to find the real gaps.
     """
-    dealt = transactions.withColumns({"_day": F.to_date("tranx_date"), "_lane": lane(transactions, *order)})
     day, leads = F.col("_day"), F.col("_leads")
-    within_lane = Window.partitionBy("_day", "_lane", *keys).orderBy(*order)
-    dealt = dealt.withColumn("_leads", (F.row_number().over(within_lane) == 1) & day.isNotNull())
+    with_day = transactions.withColumn("_day", F.to_date("tranx_date"))
+    lane = HotKeys.find(with_day, ["_day", *hot.keys]).lane(*order)
+    within_lane = Window.partitionBy("_day", "_lane", *hot.keys).orderBy(*order)
+    dealt = (
+        with_day.where(hot.is_hot())
+        .withColumn("_lane", lane)
+        .withColumn("_leads", (F.row_number().over(within_lane) == 1) & day.isNotNull())
+    )
 
     stays_apart = F.when(~leads, F.hash(day, "_lane"))
-    among_leaders = Window.partitionBy(stays_apart, *keys).orderBy(*order)
+    among_leaders = Window.partitionBy(stays_apart, *hot.keys).orderBy(*order)
     gap = F.when(leads, _days_since_previous(among_leaders)).when(day.isNotNull(), 0)
     return dealt.withColumn("lag_diff", gap).drop("_day", "_lane", "_leads")
 

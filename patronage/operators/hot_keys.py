@@ -2,34 +2,63 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patronage.session import shuffle_width
 
-# A key is hot from half a task's share of the rows on, within these limits.
-_SMALLEST_SHARE, _LARGEST_SHARE = 0.0001, 0.01
+# Keys are sized from this share of the rows. That decides only where rows go, never what comes out.
+SAMPLED_SHARE = 0.01
+# Lanes are hashed to tasks, and it takes several per task to keep the tasks level.
+LANES_PER_TASK = 4
+# A key with no more sampled rows than this is too small to be worth spreading, whatever its share.
+SMALLEST_LANE = 25
 
 
-def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column:
-    """A condition that holds for every hot key of ``rows``, null included, and for a few harmless others.
+@dataclass(frozen=True)
+class HotKeys:
+    """The hashes of the hot values of ``keys``, null included, by the number of lanes each is dealt over.
 
-    It takes one pass over the key columns. Tasks exchange only frequent-item sketches, of 10,000 hashes at most.
-    The condition applies to any frame whose key columns have the same names and types.
+    It is false if no key is hot. Its expressions fit any frame whose key columns have the same names and types.
     """
-    share = min(max(1 / (2 * shuffle_width(rows.sparkSession)), _SMALLEST_SHARE), _LARGEST_SHARE)
-    key_hash = f"xxhash64({', '.join(keys)})"
-    (frequent,) = rows.selectExpr(f"{key_hash} AS key_hash").freqItems(["key_hash"], share).first()
-    if not frequent:
-        return F.lit(False)
-    return F.expr(f"{key_hash} IN ({', '.join(f'{value}L' for value in frequent)})")
 
+    keys: Sequence[str]
+    hashes: Mapping[int, Sequence[int]]
 
-def lane(rows: DataFrame, *columns: str) -> Column:
-    """Deal rows evenly over as many lanes as a shuffle has tasks. A retried task deals them the same way.
+    @classmethod
+    def find(cls, rows: DataFrame, keys: Sequence[str]) -> HotKeys:
+        """One pass over the key columns. A hot key fills more than a lane, so there are fewer of them than lanes."""
+        counts = rows.select(*keys).sample(SAMPLED_SHARE, seed=0).groupBy(F.xxhash64(*keys).alias("hash")).count()
+        all_lanes = LANES_PER_TASK * shuffle_width(rows.sparkSession)
+        lane_size = F.greatest(counts.agg(F.sum("count")).scalar() / all_lanes, F.lit(SMALLEST_LANE))
+        sized = counts.select("hash", F.ceil(F.log2(F.col("count") / lane_size)).alias("doublings"))
+        hashes = defaultdict(list)
+        for key_hash, doublings in sized.where(F.col("doublings") > 0).collect():
+            hashes[2**doublings].append(key_hash)
+        return cls(keys, dict(hashes))
 
-    The input partition is part of the hash so that even exact copies of one row are spread.
-    """
-    return F.pmod(F.hash(*columns, F.spark_partition_id()), F.lit(shuffle_width(rows.sparkSession)))
+    def __bool__(self) -> bool:
+        return bool(self.hashes)
+
+    def is_hot(self) -> Column:
+        return self._among(chain(*self.hashes.values())) if self else F.lit(False)
+
+    def lanes(self) -> Column:
+        """The number of lanes of a row's key; 1 for an ordinary key."""
+        return F.coalesce(*(F.when(self._among(hashes), lanes) for lanes, hashes in self.hashes.items()), F.lit(1))
+
+    def lane(self, *columns: str) -> Column:
+        """Deal each key's rows evenly over its lanes, from 0. A retried task deals them the same way.
+
+        The input partition is part of the hash so that even exact copies of one row are spread.
+        """
+        return F.pmod(F.xxhash64(*columns, F.spark_partition_id()), self.lanes()).cast("int")
+
+    def _among(self, hashes: Iterable[int]) -> Column:
+        """As SQL, since ``isin`` hands its values to the JVM one call at a time."""
+        return F.expr(f"xxhash64({', '.join(self.keys)}) IN ({', '.join(f'{value}L' for value in hashes)})")

@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StringType
 
-from patronage.operators.hot_keys import find_hot_keys, lane
-from patronage.session import shuffle_width
+from patronage.operators.hot_keys import HotKeys
 
 BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
 _FIELD_BYTES = 16
@@ -46,8 +45,8 @@ def look_up(
 ) -> DataFrame:
     """Join ``rows``, whose keys may be skewed, to a ``lookup`` with few rows per key.
 
-    A small lookup is broadcast. Otherwise each hot key of ``rows`` is salted over all tasks, and its lookup
-    rows are repeated to match. Both inputs are read more than once, so materialize one that is costly to compute.
+    A small lookup is broadcast. Otherwise each hot key of ``rows`` is salted in proportion to its size, and its
+    lookup rows are repeated to match. Both inputs are read more than once, so materialize a costly one.
 
     Args:
         small: what ``fits_broadcast`` said about the lookup, if it has been asked already.
@@ -56,10 +55,12 @@ def look_up(
     if fits_broadcast(lookup) if small is None else small:
         return join_on(rows, F.broadcast(lookup), keys, how, null_safe=null_safe)
 
-    is_hot = find_hot_keys(rows if key_source is None else key_source, keys)
-    salted = rows.withColumn("_salt", F.when(is_hot, lane(rows, *rows.columns)).otherwise(0))
-    last_salt = F.when(is_hot, shuffle_width(rows.sparkSession) - 1).otherwise(0)
-    repeated = _with_key_types_of(rows, lookup, keys).withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
+    hot = HotKeys.find(rows if key_source is None else key_source, keys)
+    if not hot:
+        return join_on(rows, lookup, keys, how, null_safe=null_safe)
+    salted = rows.withColumn("_salt", hot.lane(*rows.columns))
+    every_salt = F.explode(F.sequence(F.lit(0), hot.lanes() - 1))
+    repeated = _with_key_types_of(rows, lookup, keys).withColumn("_salt", every_salt)
     return join_on(salted, repeated, [*keys, "_salt"], how, null_safe=null_safe).drop("_salt")
 
 

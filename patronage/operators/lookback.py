@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from patronage.functions.money import MONEY, money_total
-from patronage.operators.hot_keys import find_hot_keys
+from patronage.operators.hot_keys import HotKeys
 from patronage.operators.ids import identified_and_dated
 from patronage.operators.joins import look_up
 from patronage.sources.scratch import materialize
@@ -24,7 +24,7 @@ def prior_metrics(sales: DataFrame, days: int = 365) -> DataFrame:
     """
     cycle = days * 24
     purchases = identified_and_dated(sales)
-    is_hot = find_hot_keys(purchases, ["track_id"])
+    is_hot = HotKeys.find(purchases, ["track_id"]).is_hot()
     whole_hours = materialize(_whole_hours(purchases.where(is_hot), cycle))
 
     instants = (

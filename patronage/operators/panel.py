@@ -33,8 +33,9 @@ class Panel:
         needed = F.col("tranx_date") <= span.closes_at if "total_latency" in figures else span.contains()
         totals = row_totals(transactions.where(needed))
         aggregates = {window: self._aggregates(totals, window) for window in self.windows}
-        named = (total.alias(self._name(window, name)) for window, own in aggregates.items() for name, total in own.items())
-        merged = totals.groupBy("track_id").agg(*named)
+        merged = totals.groupBy("track_id").agg(
+            *(own[name].alias(self._name(window, name)) for window, own in aggregates.items() for name in own)
+        )
         present = merged.dropna(how="all", subset=[self._name(window, "last_at") for window in self.windows])
         structs = (self._struct(window, aggregates[window], has_exact_money(totals)) for window in self.windows)
         self.table = materialize(with_text_id(present).select("track_id", *structs))

@@ -65,7 +65,8 @@ def run_requests(
     """
     spark = requests.sparkSession
     attempt = partial(_attempt, spark, sources, environments)
-    outcomes = map_concurrently(spark, attempt, requests.select(*REQUEST_COLUMNS).toLocalIterator(), at_once=concurrency)
+    typed_in = requests.select(*REQUEST_COLUMNS).toLocalIterator()
+    outcomes = map_concurrently(spark, attempt, typed_in, at_once=concurrency)
 
     statuses = local_table(
         spark,

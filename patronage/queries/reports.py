@@ -90,7 +90,8 @@ def top_customers_per_segment(spark: SparkSession, data_dir: str, window: DateWi
 
 def segment_market_rollup(spark: SparkSession, data_dir: str, window: DateWindow = REPORTING_YEAR) -> DataFrame:
     """Customers and revenue by value segment, organization and country, with every subtotal."""
-    return revenue.rollup(read_sales(spark, data_dir).where(window.contains()), scored_customers(spark, data_dir, window))
+    sales = read_sales(spark, data_dir).where(window.contains())
+    return revenue.rollup(sales, scored_customers(spark, data_dir, window))
 
 
 def segment_category_affinity(spark: SparkSession, data_dir: str, window: DateWindow = REPORTING_YEAR) -> DataFrame:
@@ -118,7 +119,8 @@ def approx_active_customers(spark: SparkSession, data_dir: str, window: DateWind
 
 def winback_audience_export(spark: SparkSession, data_dir: str, window: DateWindow = REPORTING_YEAR) -> DataFrame:
     """Export the consenting customers of fading sub-segments, with a tenth of each kept back as a control."""
-    candidates = audience.reachable(scored_customers(spark, data_dir, window), read_table(spark, data_dir, "loyalty_members"))
+    members = read_table(spark, data_dir, "loyalty_members")
+    candidates = audience.reachable(scored_customers(spark, data_dir, window), members)
     campaign = f"winback-{window.end}"
     drawn = materialize(audience.with_holdout(candidates, campaign))
     audience.export(drawn, scratch_folder(spark, "audience").path, campaign)

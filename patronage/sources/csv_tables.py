@@ -11,12 +11,11 @@ from pyspark.sql.types import StructType
 
 from patronage.session import use_utc
 from patronage.sources.folders import Folder
-from patronage.sources.readers import local_table
+from patronage.sources.readers import CSV_QUOTING, local_table
 
-# RFC 4180 quoting. Null is an empty field, and the empty text is a quoted one.
+# Null is an empty field, and the empty text is a quoted one.
 CSV_DIALECT = {
-    "header": "true",
-    "escape": '"',
+    **CSV_QUOTING,
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",

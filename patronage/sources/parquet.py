@@ -26,5 +26,5 @@ def write_parquet(rows: DataFrame, path: str, *, partition_by: str | None = None
 
 def _zoneless(data_type: T.DataType) -> T.DataType:
     if isinstance(data_type, T.StructType):
-        return T.StructType([T.StructField(field.name, _zoneless(field.dataType), field.nullable) for field in data_type])
+        return T.StructType([T.StructField(part.name, _zoneless(part.dataType), part.nullable) for part in data_type])
     return T.TimestampNTZType() if isinstance(data_type, T.TimestampType) else data_type

@@ -17,10 +17,13 @@ from patronage.session import use_utc
 # Spark 4.1 ships this class in its core; only the short name "avro" needs the spark-avro package.
 AVRO_FORMAT = "org.apache.spark.sql.avro.AvroFileFormat"
 
+# A header and RFC 4180 quoting. Without the last option, NUL characters vanish from quoted fields.
+CSV_QUOTING = {"header": "true", "escape": '"', "charToEscapeQuoteEscaping": '"'}
+
 _DEFAULT_OPTIONS = {
     # Uploads get their extension when they are complete, so files without it are skipped.
     "avro": {"pathGlobFilter": "*.avro"},
-    "csv": {"header": "true", "escape": '"'},
+    "csv": CSV_QUOTING,
 }
 
 

@@ -1,5 +1,6 @@
 import pytest
 
+from patronage.operators import hot_keys, joins
 from patronage.session import build_session
 from tests import odd_tables
 
@@ -8,11 +9,16 @@ from tests import odd_tables
 def spark():
     settings = {
         "spark.sql.shuffle.partitions": "8",
+        "spark.sql.codegen.cache.maxEntries": "1000",
+        "spark.sql.ui.retainedExecutions": "10",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }
-    session = build_session("local[*]", settings)
-    session.sparkContext.setLogLevel("ERROR")
+    with pytest.MonkeyPatch.context() as patch:
+        # The tests run thousands of tiny jobs, on which the JVM's optimizing compiler only takes up cores.
+        patch.setenv("_JAVA_OPTIONS", "-Xmx4g -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
+        session = build_session("local[*]", settings)
+    session.sparkContext.setLogLevel("OFF")
     return session
 
 
@@ -26,3 +32,21 @@ def odd_dir(spark, tmp_path_factory):
 def empty_dir(spark, tmp_path_factory):
     """A data folder in which every table is empty."""
     return odd_tables.write(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture
+def as_if_large(spark, monkeypatch):
+    """Make small tables take the paths of large ones: nothing may be broadcast, and hot keys are spread."""
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", -1)
+    monkeypatch.setattr(hot_keys, "SAMPLED_SHARE", 1.0)
+    monkeypatch.setattr(hot_keys, "SMALLEST_LANE", 1)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+@pytest.fixture(params=["small", "large"])
+def either_size(request):
+    """Run a test twice: as it is, and ``as_if_large``."""
+    if request.param == "large":
+        request.getfixturevalue("as_if_large")

@@ -12,15 +12,9 @@ from patronage.sources import retail
 from tests.support import at, write_parquet
 
 SCHEMAS = {
-    "purchases": retail.SCHEMAS["purchases"],
-    "till_export": retail.SCHEMAS["till_export"],
-    "purchase_amendments": "amendment_id bigint, line_id bigint, change_kind string, amended_at timestamp, "
-    "customer_id bigint, tranx_date timestamp, gross_amount decimal(12,2), quantity int",
+    **retail.SCHEMAS,
     "loyalty_members": "customer_id bigint, card_no string, email string, opt_in boolean, merged_into bigint",
     "assortment": "sku string, category string",
-    "label_rules": "rule_id bigint, scheme string, priority int, code_pattern string, label_text string",
-    "run_requests": "request_id bigint, env string, source_name string, last_days string, start_date string, "
-    "end_date string, dict_columns string",
     "orders": "o_orderkey bigint, o_custkey bigint, o_totalprice double, o_orderdate timestamp",
     "lineitem": "l_orderkey bigint, l_partkey bigint, l_quantity double, l_extendedprice double",
     "part": "p_partkey bigint, p_brand string",
@@ -131,8 +125,8 @@ def _members(random: Random) -> list[tuple]:
     links = {**chain, 40: 41, 41: 42, 42: 40, 3: 41, 50: 50, 60: -2, 61: -2, 62: 999, 70: WALK_IN, 71: 70}
     rows = []
     for account in [*range(120), 202, 203]:
-        own = f"Member{account}@example.invalid"
-        email = random.choice([own, own, own, f" {own}\t", "shared@example.invalid", random.choice(["a@", "a@b@c", None])])
+        own, unusable = f"Member{account}@example.invalid", random.choice(["a@", "a@b@c", None])
+        email = random.choice([own, own, own, f" {own}\t", "shared@example.invalid", unusable])
         rows.append((account, _card(random), email, random.choice([True] * 5 + [False, None]), links.get(account)))
     return rows
 
@@ -159,11 +153,12 @@ def _requests() -> list[tuple]:
 
 def _warehouse(random: Random) -> dict[str, list]:
     def number() -> float | None:
-        return random.choices([random.randrange(10**6) / 100, None, float("nan"), float("-inf"), 1e300], [16, 1, 1, 1, 1])[0]
+        usual = random.randrange(10**6) / 100
+        return random.choice([usual] * 16 + [None, float("nan"), float("-inf"), 1e300])
 
     def order_time() -> datetime | None:
         anywhere = at("1997-01-01") + timedelta(hours=random.randrange(40000))
-        return random.choices([anywhere, at("1998-01-01"), at("2000-12-31"), at("2000-12-31") + TICK, None], [16, 1, 1, 1, 1])[0]
+        return random.choice([anywhere] * 16 + [at("1998-01-01"), at("2000-12-31"), at("2000-12-31") + TICK, None])
 
     def event_time() -> datetime | None:
         return random.choice([None, *(at("2024-01-01") + timedelta(hours=6 * random.randrange(99)) for _ in range(9))])

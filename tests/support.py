@@ -5,14 +5,17 @@ from __future__ import annotations
 import math
 import os
 import uuid
+from collections.abc import Iterable
 from datetime import date, datetime
 from decimal import Decimal
+from fractions import Fraction
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -23,7 +26,12 @@ YEAR = DateWindow(date(2024, 1, 1), date(2024, 12, 31))
 TRANSACTION_SCHEMA = "track_id string, tranx_date timestamp, amount float"
 SALE_SCHEMA = "track_id bigint, tranx_date timestamp, amount decimal(12,2)"
 
-_FROM_TEXT = {"timestamp": datetime.fromisoformat, "date": date.fromisoformat, "decimal": Decimal}
+_FROM_TEXT = {
+    "timestamp": datetime.fromisoformat,
+    "timestamp_ntz": datetime.fromisoformat,
+    "date": date.fromisoformat,
+    "decimal": Decimal,
+}
 
 
 def data_dir(name: str) -> str:
@@ -117,6 +125,22 @@ def assert_same_rows(actual: DataFrame | list[dict], expected: DataFrame | list[
         assert not differences, f"{differences} in {left}"
 
 
+def quantile(values: Iterable[float | None], level: Fraction) -> float | None:
+    """By sorting: the value at rank ``level * n``, rounded up, among the n that are neither null nor NaN."""
+    in_order = sorted(value for value in values if value is not None and not math.isnan(value))
+    return in_order[math.ceil(level * len(in_order)) - 1] if in_order else None
+
+
+def files_under(folder: Path | str, pattern: str = "*") -> dict[Path, int]:
+    """The matching files at any depth, each with the time it was last written."""
+    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob(pattern) if path.is_file()}
+
+
+def failing(rows: DataFrame) -> DataFrame:
+    """A frame with the same columns whose tasks all fail."""
+    return rows.where(F.when(F.rand() >= 0, F.raise_error(F.lit("planned failure"))).isNull())
+
+
 def plan_of(rows: DataFrame) -> str:
     """The physical plan as text; the final one if the frame has been collected."""
     return rows._jdf.queryExecution().executedPlan().toString()

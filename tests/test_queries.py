@@ -1,6 +1,7 @@
 """Every ready-made query against its SQL, on the sample data, on odd rows and on no rows."""
 
 import importlib
+from collections import Counter
 
 import pytest
 
@@ -11,26 +12,55 @@ SQL = {
     name: getattr(importlib.import_module(f"{query.__module__}_sql"), name.upper(), None)
     for name, query in QUERIES.items()
 }
-STATED = [name for name, sql in SQL.items() if sql]
+# The queries whose plan changes when a lookup is too large to broadcast or a key is hot.
+SIZE_DEPENDENT = (
+    "purchase_gaps",
+    "product_purchase_gaps",
+    "segments_strict_options",
+    "segments_per_organization",
+    "scores_within_product",
+    "custom_label_schemes",
+    "merged_account_segments",
+    "order_market_segments",
+    "order_line_brand_segments",
+    "purchase_store_load",
+    "amendment_restatement",
+    "point_in_time_metrics",
+    "revenue_concentration",
+    "segment_category_affinity",
+)
 
 
-def check(spark, name, folder, sql):
+def check(spark, name, folder):
     result = QUERIES[name](spark, folder)
-    assert_same_rows(without_uids(rows_of(result)), sql_rows(folder, sql) if sql else [])
-    return result
+    assert_same_rows(without_uids(rows_of(result)), sql_rows(folder, SQL[name]))
+    plan = plan_of(result)
+    assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan and "BatchEvalPython" not in plan
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_sample_data(spark, name):
-    plan = plan_of(check(spark, name, data_dir("sf0.001"), SQL[name]))
-    assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
+@pytest.mark.parametrize("rows", ["sample", "odd", "none"])
+@pytest.mark.parametrize("name", [name for name in QUERIES if SQL[name]])
+def test_query_equals_its_sql(spark, odd_dir, empty_dir, name, rows):
+    check(spark, name, {"sample": data_dir("sf0.001"), "odd": odd_dir, "none": empty_dir}[rows])
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_odd_rows(spark, odd_dir, name):
-    check(spark, name, odd_dir, SQL[name])
+@pytest.mark.parametrize("name", SIZE_DEPENDENT)
+def test_plan_for_large_tables_gives_the_same_rows(spark, odd_dir, as_if_large, name):
+    check(spark, name, odd_dir)
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_empty_tables(spark, empty_dir, name):
-    check(spark, name, empty_dir, SQL["metric_cutpoints" if name == "approx_cutpoints" else name])
+@pytest.mark.parametrize("name", [name for name in QUERIES if not SQL[name]])
+def test_query_without_sql_copes_with_no_rows(spark, empty_dir, name):
+    expected = sql_rows(empty_dir, SQL["metric_cutpoints"]) if name == "approx_cutpoints" else []
+    assert_same_rows(QUERIES[name](spark, empty_dir), expected)
+
+
+@pytest.mark.parametrize(
+    ("name", "high", "mid", "low"),
+    [("order_market_segments", 504, 507, 468), ("order_line_brand_segments", 5104, 6173, 7133)],
+)
+def test_known_segment_sizes_of_the_order_warehouse(spark, name, high, mid, low):
+    sizes = Counter()
+    for row in rows_of(QUERIES[name](spark, data_dir("sf0.01"))):
+        sizes[row["segments"]] += row.get("total_customers", 1)
+    assert sizes == {"High Value Segment": high, "Mid Value Segment": mid, "Low Value Segment": low}
