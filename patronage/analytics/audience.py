@@ -1,4 +1,4 @@
-"""A win-back mailing list with a random control group."""
+"""A win-back mailing list with a random control group, and what the mailing achieved."""
 
 from __future__ import annotations
 
@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patronage.functions.text import lower_ascii, trim_ascii
+from patronage.operators.followup import with_follow_up
 from patronage.operators.latest import first_per_key
 from patronage.operators.ranking import with_running_totals
+from patronage.operators.windows import DateWindow
 from patronage.sources.csv_tables import write_csv
 from patronage.sources.folders import Folder
 
@@ -54,3 +56,24 @@ def export(audience: DataFrame, path: str, campaign: str) -> None:
         held_out = F.col("holdout")
         write_csv(audience.where(~held_out).drop("holdout"), (staging / "mail").path, partition_by="sub_segments")
         write_csv(audience.where(held_out).drop("holdout", "email"), (staging / "control").path)
+
+
+def uplift(audience: DataFrame, sales: DataFrame, window: DateWindow, days: int = 90) -> DataFrame:
+    """Per sub-segment: the share of the mailed and of the control group who bought within ``days`` of the window.
+
+    Their difference is the ``uplift``; one of less than twice its ``standard_error`` may well be chance. Both are
+    null without a control group.
+    """
+    keys = {"track_id": F.col("customer_id").cast("string"), "end_date": window.end_date}
+    figures = []
+    for name, belongs in {"mailed": ~F.col("holdout"), "control": F.col("holdout")}.items():
+        returned = F.when(belongs, F.col("returned").cast("int"))
+        figures += [F.count(returned).alias(name), F.avg(returned).alias(f"{name}_rate")]
+    groups = with_follow_up(audience.withColumns(keys), sales, [window], days).groupBy("sub_segments").agg(*figures)
+
+    mailed_rate, control_rate = F.col("mailed_rate"), F.col("control_rate")
+    variances = (
+        F.try_divide(mailed_rate * (1 - mailed_rate), "mailed"),
+        F.try_divide(control_rate * (1 - control_rate), "control"),
+    )
+    return groups.withColumns({"uplift": mailed_rate - control_rate, "standard_error": F.sqrt(sum(variances))})

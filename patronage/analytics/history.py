@@ -4,60 +4,66 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from patronage.errors import InvalidParameters
 from patronage.functions.constants import constant_array
 from patronage.functions.money import exact_total, money_total
-from patronage.functions.scores import ABSENT, LABELS, METRICS, label_or_stand_in
+from patronage.functions.scores import ABSENT, LABELS, METRICS, Scores, label_or_stand_in
 from patronage.operators.ids import identified, with_text_id
 from patronage.operators.panel import Panel
 from patronage.operators.windows import DateWindow, newest_day
 
 
+def _snapshot_windows(end_dates: Sequence[date], days: int) -> list[DateWindow]:
+    if not end_dates:
+        raise InvalidParameters("snapshots need at least one end date")
+    return [DateWindow.ending(end, days) for end in sorted(end_dates)]
+
+
 def snapshots(transactions: DataFrame, end_dates: Sequence[date], days: int = 365) -> DataFrame:
     """Each identified customer's metrics and labels over the ``days`` before each end date.
 
     Every snapshot equals a separate run for its window, but the transactions are read only once.
     """
-    panel = Panel(transactions, [DateWindow.ending(end, days) for end in end_dates])
-    return identified(panel.scored_rows(panel.windows)).select("end_date", "track_id", *METRICS, *LABELS)
+    windows = _snapshot_windows(end_dates, days)
+    scored = Panel(transactions, windows).scored_rows(windows)
+    return identified(scored).select("end_date", "track_id", *METRICS, *LABELS)
 
 
-def snapshot_number(end_dates: Sequence[date]) -> Column:
-    """The position, from 1, of a row's end_date among the snapshots."""
-    return F.array_position(constant_array(sorted(end_dates), "date"), F.col("end_date")).cast("int")
+def label_paths(transactions: DataFrame, end_dates: Sequence[date], days: int = 365) -> DataFrame:
+    """The sub-segments of ``snapshots`` as one array of ``labels`` per customer, null where a snapshot lacks them."""
+    windows = _snapshot_windows(end_dates, days)
+    return identified(Panel(transactions, windows).side_by_side(windows)).select("track_id", "labels")
 
 
-def spells(history: DataFrame, end_dates: Sequence[date]) -> DataFrame:
-    """One row per run of consecutive snapshots in which a customer keeps a sub-segment.
+def spells(paths: DataFrame, end_dates: Sequence[date]) -> DataFrame:
+    """One row per run of consecutive snapshots in which a customer of ``label_paths`` keeps a sub-segment.
 
     A snapshot that lacks the customer ends the run. ``valid_to`` is the next snapshot's date, if there is one.
     """
-    # The hash only speeds up the sort, which compares rows on the first bytes of their first key where it can.
-    in_order = Window.partitionBy("id_hash", "track_id").orderBy("number")
-    number, position = F.col("number"), F.col("position")
-    numbered = history.withColumns({"number": snapshot_number(end_dates), "id_hash": F.xxhash64("track_id")})
-    starts = numbered.withColumns(
-        {
-            "position": F.row_number().over(in_order),
-            "positions": F.count("*").over(in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
-            "previous_sub_segments": F.lag("sub_segments").over(in_order),
-            "previous_number": F.lag("number").over(in_order),
-        }
-    ).where("position = 1 OR previous_number < number - 1 OR previous_sub_segments <> sub_segments")
-
-    # A spell holds the customer's rows up to the start of their next one.
-    length = F.coalesce(F.lead(position).over(in_order), F.col("positions") + 1) - position
-    following_date = F.try_element_at(constant_array(sorted(end_dates), "date"), number + F.col("snapshot_count"))
-    return starts.withColumn("snapshot_count", length.cast("int")).select(
-        "track_id",
-        F.col("end_date").alias("valid_from"),
-        following_date.alias("valid_to"),
-        "sub_segments",
-        "previous_sub_segments",
-        "snapshot_count",
+    label_at, date_of = partial(F.get, "labels"), partial(F.get, constant_array(sorted(end_dates), "date"))
+
+    def is_change(number: Column) -> Column:
+        return ~label_at(number).eqNullSafe(label_at(number - 1))
+
+    def spell(start: Column, position: Column) -> Column:
+        stop = F.element_at("changes", F.array_position("changes", start).cast("int") + 1)
+        return F.struct(
+            date_of(start).alias("valid_from"),
+            date_of(stop).alias("valid_to"),
+            label_at(start).alias("sub_segments"),
+            label_at(F.get("starts", position - 1)).alias("previous_sub_segments"),
+            (stop - start).alias("snapshot_count"),
+        )
+
+    return (
+        paths.withColumn("changes", F.filter(F.sequence(F.lit(0), F.size("labels")), is_change))
+        .withColumn("starts", F.filter("changes", lambda number: label_at(number).isNotNull()))
+        .select("track_id", F.inline(F.transform("starts", spell)))
     )
 
 
@@ -66,18 +72,12 @@ def migration(transactions: DataFrame, earlier: DateWindow, later: DateWindow) -
 
     Each window has its own cut points. A customer whom a window does not score is ``Absent`` there.
     """
-    panel = Panel(transactions, [earlier, later])
-
-    def label(window: DateWindow) -> Column:
-        return F.coalesce(panel.if_present(window, panel.scores(window).sub_segment()), F.lit(ABSENT))
-
-    def value(window: DateWindow) -> Column:
-        return F.zeroifnull(panel.metrics(window)["monetary_value"])
-
+    from_label, to_label = (F.coalesce(F.col("labels")[side], F.lit(ABSENT)) for side in (0, 1))
+    from_value, to_value = (F.zeroifnull(F.col("metrics")[side]["monetary_value"]) for side in (0, 1))
     moves = (
-        identified(panel.table)
-        .groupBy(label(earlier).alias("from_label"), label(later).alias("to_label"))
-        .agg(F.count("*").alias("customers"), exact_total(value(later) - value(earlier)).alias("monetary_change"))
+        identified(Panel(transactions, [earlier, later]).side_by_side([earlier, later]))
+        .groupBy(from_label.alias("from_label"), to_label.alias("to_label"))
+        .agg(F.count("*").alias("customers"), exact_total(to_value - from_value).alias("monetary_change"))
     )
     share = F.col("customers") / F.sum("customers").over(Window.partitionBy("from_label"))
     return moves.select("from_label", "to_label", "customers", share.alias("share"), "monetary_change")
@@ -86,35 +86,35 @@ def migration(transactions: DataFrame, earlier: DateWindow, later: DateWindow) -
 def horizons(transactions: DataFrame, lengths: Sequence[int] = (30, 90, 365)) -> DataFrame:
     """Each customer's frequency, monetary value and score code over the last N days, for several N side by side."""
     end = newest_day(transactions)
-    windows = {days: DateWindow.ending(end, days) for days in lengths}
-    panel = Panel(transactions, list(windows.values()))
+    windows = [DateWindow.ending(end, days) for days in lengths]
 
     # The windows share their end, so a customer has the same recency in all that hold them.
-    longest = windows[max(lengths)]
-    columns = [longest.end_date.alias("end_date"), panel.metrics(longest)["recency"].alias("recency")]
-    for days, window in windows.items():
+    columns = [windows[0].end_date.alias("end_date"), F.array_min("metrics.recency").alias("recency")]
+    for number, days in enumerate(lengths):
+        metrics = F.col("metrics")[number]
         columns += [
-            F.zeroifnull(panel.metrics(window)["frequency"]).alias(f"frequency_{days}"),
-            panel.metrics(window)["monetary_value"].alias(f"monetary_value_{days}"),
-            panel.if_present(window, panel.scores(window).code()).alias(f"rfm_score_{days}"),
+            F.zeroifnull(metrics["frequency"]).alias(f"frequency_{days}"),
+            metrics["monetary_value"].alias(f"monetary_value_{days}"),
+            F.col("labels")[number].alias(f"rfm_score_{days}"),
         ]
-    return identified(panel.table).select("track_id", *columns)
+    return identified(Panel(transactions, windows).side_by_side(windows, Scores.code)).select("track_id", *columns)
 
 
-def revenue_by_prior_label(sales: DataFrame, history: DataFrame, end_dates: Sequence[date]) -> DataFrame:
-    """Monthly revenue by the sub-segment that each buyer had in the last snapshot strictly before the purchase.
+def revenue_by_prior_label(sales: DataFrame, paths: DataFrame, end_dates: Sequence[date]) -> DataFrame:
+    """Monthly revenue by each buyer's label in the last snapshot of ``label_paths`` strictly before the purchase.
 
     Purchases are added up per customer and month before the join, so a hot customer joins as a few rows.
     """
     time = F.col("tranx_date")
-    prior_snapshot = F.coalesce(*(F.when(time > F.lit(end), F.lit(end)) for end in sorted(end_dates, reverse=True)))
-    spending = sales.groupBy(
-        "track_id", prior_snapshot.alias("end_date"), F.trunc(time, "month").alias("tranx_month")
-    ).agg(F.count("*").alias("row_count"), F.sum("amount").alias("amount"))
-    label = label_or_stand_in(F.col("track_id"), F.col("sub_segments"))
+    newest_first = reversed(list(enumerate(sorted(end_dates))))
+    snapshot = F.coalesce(*(F.when(time > F.lit(end), number) for number, end in newest_first)).alias("snapshot")
+    spending = sales.groupBy("track_id", snapshot, F.trunc(time, "month").alias("tranx_month")).agg(
+        F.count("*").alias("row_count"), F.sum("amount").alias("amount")
+    )
+    label = label_or_stand_in(F.col("track_id"), F.get("labels", "snapshot"))
     return (
         with_text_id(spending)
-        .join(history, ["track_id", "end_date"], "left")
+        .join(paths, "track_id", "left")
         .groupBy("tranx_month", label.alias("prior_label"))
         .agg(
             F.sum("row_count").alias("row_count"),

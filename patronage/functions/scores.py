@@ -48,15 +48,20 @@ SUB_SEGMENT_OF_CODE = {
     for code in SCORE_CODES
 }
 
-# The four cut points of each metric, as numbers or as columns; null where the metric had no value.
-type Cutpoints = Mapping[str, Sequence[Column | float | None]]
+# The four cut points of each metric; None where the metric had no value.
+type Cutpoints = Mapping[str, Sequence[float | None]]
 
 
-def level(value: Column, cutpoints: Sequence[Column | float | None]) -> Column:
-    """The position of the first cut point that the value is at or below, else 5 (also for nulls)."""
+def cutpoint_array(cutpoints: Sequence[Cutpoints]) -> Column:
+    """Sets of cut points as a constant array of structs."""
+    return constant_array(cutpoints, f"struct<{', '.join(f'{name} array<double>' for name in METRICS)}>")
+
+
+def level(value: Column, cutpoints: Column) -> Column:
+    """The position in an array of the first cut point that the value is at or below, else 5 (also for nulls)."""
     result = F.when(value <= cutpoints[0], 1)
-    for position, cutpoint in enumerate(cutpoints[1:], start=2):
-        result = result.when(value <= cutpoint, position)
+    for index in range(1, TOP_SCORE - 1):
+        result = result.when(value <= cutpoints[index], index + 1)
     return result.otherwise(TOP_SCORE)
 
 
@@ -69,7 +74,7 @@ class Scores(NamedTuple):
 
     @classmethod
     def of(
-        cls, metrics: Column | Mapping[str, Column], cutpoints: Cutpoints, *, missing_amount_lowest: bool = False
+        cls, metrics: Column | Mapping[str, Column], cutpoints: Column, *, missing_amount_lowest: bool = False
     ) -> Scores:
         """Score the three metrics, given by name or as a struct. Small recency, large frequency and value are good.
 

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from patronage.functions.money import exact_mean, exact_total
+from patronage.functions.money import exact_mean, exact_total, round_to_cents
 from patronage.functions.scores import UNSCORED
 from patronage.models.repeat_buying import RepeatBuyingModel, daily_spend, purchase_histories
 from patronage.operators.ids import with_text_id
@@ -41,8 +41,9 @@ class Outlook:
 def lifetime_values(sales: DataFrame, window: DateWindow, outlook: Outlook = Outlook()) -> DataFrame:
     """For each customer who bought in the window, what they are expected to bring after it.
 
-    The repeat-buying model gives ``p_alive`` and the ``discounted_days`` with a purchase. ``spend_per_day``
-    is the customer's own mean, drawn towards everyone's the fewer purchase days it rests on.
+    The repeat-buying model gives ``p_alive``, and the ``discounted_days`` with a purchase if they are active.
+    ``spend_per_day`` is the customer's own mean, drawn towards everyone's the fewer purchase days it rests on.
+    What an active customer would bring is split by ``p_alive`` into ``lifetime_value`` and ``value_at_risk``.
     """
     amount = F.col("amount").cast("double")
     histories = materialize(
@@ -60,11 +61,12 @@ def lifetime_values(sales: DataFrame, window: DateWindow, outlook: Outlook = Out
     estimates = with_text_id(histories).select(
         "track_id",
         model.p_alive().alias("p_alive"),
-        model.expected_purchase_days(outlook.horizon_weights()).alias("discounted_days"),
+        model.days_if_active(outlook.horizon_weights()).alias("discounted_days"),
         _credible_spend(histories).alias("spend_per_day"),
     )
-    value = F.col("discounted_days") * F.col("spend_per_day") * outlook.margin
-    return estimates.withColumn("lifetime_value", F.round(value, 2))
+    if_active, p_alive = F.col("discounted_days") * F.col("spend_per_day") * outlook.margin, F.col("p_alive")
+    parts = {"lifetime_value": p_alive, "value_at_risk": 1 - p_alive}
+    return estimates.withColumns({name: round_to_cents(if_active * part) for name, part in parts.items()})
 
 
 def _credible_spend(histories: DataFrame) -> Column:
@@ -81,10 +83,11 @@ def _credible_spend(histories: DataFrame) -> Column:
     return F.greatest((own_total + prior_days * (typical or 0.0)) / (F.col("priced_days") + prior_days), F.lit(0.0))
 
 
-def value_by_sub_segment(values: DataFrame, customers: DataFrame) -> DataFrame:
+def value_by_sub_segment(values: DataFrame, customers: DataFrame, win_back_rate: float = 0.05) -> DataFrame:
     """Total the lifetime values per sub-segment of ``customers``, with ``Unscored`` for everyone else.
 
-    ``value_share`` is each sub-segment's part of the whole, a first guide to dividing a retention budget.
+    ``retention_budget`` is the spend at which a campaign that recovers ``win_back_rate`` of the value at risk
+    breaks even.
     """
     value = F.col("lifetime_value")
     totals = (
@@ -96,8 +99,14 @@ def value_by_sub_segment(values: DataFrame, customers: DataFrame) -> DataFrame:
             F.round(F.sum("p_alive"), 2).alias("expected_active_customers"),
             exact_mean(value).alias("avg_lifetime_value"),
             exact_total(value).alias("total_lifetime_value"),
+            exact_total(F.col("value_at_risk")).alias("value_at_risk"),
         )
     )
     # This window sees one row per sub-segment.
     whole = F.sum("total_lifetime_value").over(Window.partitionBy(F.lit(0)))
-    return totals.withColumn("value_share", F.try_divide("total_lifetime_value", whole))
+    return totals.withColumns(
+        {
+            "value_share": F.try_divide("total_lifetime_value", whole),
+            "retention_budget": round_to_cents(F.col("value_at_risk") * win_back_rate),
+        }
+    )

@@ -29,8 +29,6 @@ from patronage.sources.versions import Versions
 
 log = logging.getLogger(__name__)
 
-FIGURES = (*METRICS, "min_tranx_date", "max_tranx_date", "total_latency")
-
 # The ridge penalty weighs as much as this many customers: it steadies a small sample and fades in a large one.
 RIDGE_ROWS = 2.0
 # Coefficients are kept to this many places, which hides the order in which tasks happened to finish.
@@ -121,7 +119,7 @@ class Backtest:
         """Move the window back by ``days`` at a time, so that the last training period ends where it does."""
         shifts = (timedelta(days * step) for step in range(1, periods + 1))
         earlier = [replace(window, start=window.start - shift, end=window.end - shift) for shift in shifts]
-        panel = Panel(transactions, [window, *earlier], FIGURES)
+        panel = Panel(transactions, [window, *earlier], latency=True)
         current = panel.rows([window])
         return cls(
             earlier=with_follow_up(panel.rows(earlier), sales, earlier, days),

@@ -88,8 +88,8 @@ class RepeatBuyingModel:
         log_odds = _log_odds_gone(*(F.lit(getattr(self, name)) for name in PARAMETERS))
         return F.coalesce(1 / (1 + F.exp(log_odds)), F.lit(1.0))
 
-    def expected_purchase_days(self, horizons: Mapping[float, float]) -> Column:
-        """The expected purchase days within each horizon (in days from now), summed with the horizons' weights.
+    def days_if_active(self, horizons: Mapping[float, float]) -> Column:
+        """An active customer's expected purchase days within each horizon (in days), summed with their weights.
 
         The closed form is undefined at a = 1 and cancels badly near it. This sums positive terms instead: the
         chance of n purchases if the customer stayed, times the number of those made before leaving.
@@ -119,11 +119,11 @@ class RepeatBuyingModel:
             distinct, position = np.unique(np.column_stack([repeats, age]), axis=0, return_inverse=True)
             return pd.Series(sum(weight * if_active(*distinct.T, days) for days, weight in weighted)[position])
 
-        return self.p_alive() * expected("repeat_days", "observed_age")
+        return expected("repeat_days", "observed_age")
 
     def predict(self, histories: DataFrame, days: int = 90) -> DataFrame:
         """Add ``p_alive``, and the ``expected_days`` with a purchase among the next ``days``."""
-        expected = self.expected_purchase_days({days: 1.0})
+        expected = self.p_alive() * self.days_if_active({days: 1.0})
         return histories.withColumns({"p_alive": self.p_alive(), "expected_days": expected})
 
     def save(self, spark: SparkSession, path: str) -> None:

@@ -2,55 +2,38 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from datetime import date
-
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patronage.analytics.history import snapshot_number
 from patronage.functions.scores import ABSENT, SUB_SEGMENTS
 from patronage.sources.readers import local_table
 
 STATES = (*SUB_SEGMENTS, ABSENT)
 
 
-def count_moves(history: DataFrame, end_dates: Sequence[date]) -> DataFrame:
-    """The ``moves`` from each ``origin`` to each ``destination`` between consecutive snapshots.
+def count_moves(paths: DataFrame) -> DataFrame:
+    """The ``moves`` from each ``origin`` to each ``destination`` between consecutive snapshots of ``label_paths``.
 
-    From their first snapshot on, a customer is ``Absent`` wherever a snapshot lacks them; those stretches are
-    counted from their length, without making rows for them. A null destination counts the last snapshot.
+    From their first snapshot on, a customer is ``Absent`` wherever a snapshot lacks them. A null destination
+    counts the last snapshot.
     """
-    in_order = Window.partitionBy("track_id").orderBy("number")
-    steps = history.select("track_id", "sub_segments", snapshot_number(end_dates).alias("number")).select(
-        "sub_segments",
-        F.lead("sub_segments").over(in_order).alias("next_label"),
-        (F.lead("number", default=len(end_dates) + 1).over(in_order) - F.col("number") - 1).alias("missed"),
-    )
-    label, next_label, missed, absent = F.col("sub_segments"), F.col("next_label"), F.col("missed"), F.lit(ABSENT)
-
-    def move(origin: Column, destination: Column, count: Column) -> Column:
-        return F.struct(origin.alias("origin"), destination.alias("destination"), count.cast("bigint").alias("moves"))
-
-    moves = F.array(
-        move(label, next_label, missed == 0),
-        move(label, absent, missed > 0),
-        move(absent, absent, missed - 1),
-        move(absent, next_label, missed > 0),
-    )
-    made = steps.select(F.inline(moves)).where(F.col("moves") > 0)
-    return made.groupBy("origin", "destination").agg(F.sum("moves").alias("moves"))
+    labels = F.col("labels")
+    first = F.array_position(labels, F.array_compact(labels)[0]).cast("int")
+    states = F.transform(F.slice(labels, first, F.size(labels)), lambda label: F.coalesce(label, F.lit(ABSENT)))
+    following = F.slice("origin", 2, F.size("origin")).alias("destination")
+    steps = paths.select(states.alias("origin")).select(F.inline(F.arrays_zip("origin", following)))
+    return steps.groupBy("origin", "destination").agg(F.count("*").alias("moves"))
 
 
-def forecast_mix(history: DataFrame, end_dates: Sequence[date], months: int = 12) -> DataFrame:
+def forecast_mix(paths: DataFrame, months: int = 12) -> DataFrame:
     """The expected customers in each state for up to ``months`` after the last of the monthly snapshots.
 
     Spark reduces the history to at most 13 x 14 counts, which drive a Markov chain. No customers are added,
     and a state that nobody was seen to move from keeps those it has.
     """
     moves, mix = np.zeros((len(STATES), len(STATES))), np.zeros(len(STATES))
-    for origin, destination, count in count_moves(history, end_dates).collect():
+    for origin, destination, count in count_moves(paths).collect():
         if destination is None:
             mix[STATES.index(origin)] = count
         else:
@@ -62,4 +45,4 @@ def forecast_mix(history: DataFrame, end_dates: Sequence[date], months: int = 12
     for months_ahead in range(months + 1):
         rows += [(months_ahead, state, customers) for state, customers in zip(STATES, mix.tolist(), strict=True)]
         mix = mix @ chances
-    return local_table(history.sparkSession, rows, "months_ahead int, state_label string, expected_customers double")
+    return local_table(paths.sparkSession, rows, "months_ahead int, state_label string, expected_customers double")

@@ -2,100 +2,91 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Sequence
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patronage.functions.constants import constant_array
-from patronage.functions.scores import METRICS, Cutpoints, Scores
+from patronage.functions.scores import METRICS, Cutpoints, Scores, cutpoint_array
 from patronage.operators.cutpoints import QUINTILES
 from patronage.operators.ids import with_text_id
+from patronage.operators.metrics import TIMES
 from patronage.operators.quantiles import exact_quantiles
-from patronage.operators.scoring import score_against
+from patronage.operators.scoring import score_each
 from patronage.operators.totals import MERGERS, has_exact_money, metrics_of, row_totals
 from patronage.operators.windows import DateWindow
 from patronage.sources.scratch import materialize
 
 
 class Panel:
-    """Each customer's ``figures`` in each of some dozens of windows at most, as separate runs would give them.
+    """Each customer's metrics in each of some dozens of windows at most, as separate runs would give them.
 
-    The transactions are read and shuffled once, when the panel is made. ``table`` has one row per ``track_id``
-    with the windows side by side, so comparing a customer across them takes no join.
+    The transactions are read and shuffled once, when the panel is made. It holds one row per ``track_id`` with
+    the windows side by side, so following a customer across them takes no further shuffle. With ``latency`` the
+    metrics also include that, and the first and last time.
     """
 
-    def __init__(self, transactions: DataFrame, windows: Sequence[DateWindow], figures: Sequence[str] = METRICS):
-        self.windows = list(dict.fromkeys(windows))
-        self._figures = list(figures)
-        span = DateWindow.spanning(self.windows)
-        needed = F.col("tranx_date") <= span.closes_at if "total_latency" in figures else span.contains()
-        totals = row_totals(transactions.where(needed))
-        aggregates = {window: self._aggregates(totals, window) for window in self.windows}
-        merged = totals.groupBy("track_id").agg(
-            *(own[name].alias(self._name(window, name)) for window, own in aggregates.items() for name in own)
-        )
-        present = merged.dropna(how="all", subset=[self._name(window, "last_at") for window in self.windows])
-        structs = (self._struct(window, aggregates[window], has_exact_money(totals)) for window in self.windows)
-        self.table = materialize(with_text_id(present).select("track_id", *structs))
-
-    def _name(self, window: DateWindow, part: str = "figures") -> str:
-        return f"{part}_{self.windows.index(window)}"
-
-    def _aggregates(self, totals: DataFrame, window: DateWindow) -> dict[str, Column]:
-        inside, time = window.contains("last_at"), F.col("last_at")
-        merged = {name: MERGERS[name](F.when(inside, totals[name])) for name in MERGERS if name in totals.columns}
-        if "total_latency" in self._figures:
-            merged["previous_at"] = F.max(F.when(time < window.opens_at, time))
-        return merged
-
-    def _struct(self, window: DateWindow, totals: Iterable[str], exact_money: bool) -> Column:
-        merged = {name: F.col(self._name(window, name)) for name in totals}
-        metrics = metrics_of(merged, window, exact_money=exact_money)
-        figures = F.struct(*(metrics[name].alias(name) for name in self._figures))
-        return F.when(F.isnotnull(merged["last_at"]), figures).alias(self._name(window))
-
-    def metrics(self, window: DateWindow) -> Column:
-        """The struct of ``table`` that holds a window's figures; null for a customer who did not buy in it."""
-        return F.col(self._name(window))
+    def __init__(self, transactions: DataFrame, windows: Sequence[DateWindow], *, latency: bool = False):
+        self._names = {window: f"window_{number}" for number, window in enumerate(windows)}
+        span = DateWindow.spanning(windows)
+        totals = row_totals(transactions.where(F.col("tranx_date") <= span.closes_at if latency else span.contains()))
+        structs = (_metrics_within(totals, window, latency).alias(name) for window, name in self._names.items())
+        self._table = materialize(with_text_id(totals.groupBy("track_id").agg(*structs)))
 
     @cached_property
     def cutpoints(self) -> dict[DateWindow, Cutpoints]:
         """Every window's own exact cut points, all found in the same passes."""
-        paths = {(window, name): f"{self._name(window)}.{name}" for window in self.windows for name in METRICS}
-        found = exact_quantiles(self.table, list(paths.values()), QUINTILES)
-        return {window: {name: found[paths[window, name]].values for name in METRICS} for window in self.windows}
+        paths = {(window, metric): f"{name}.{metric}" for window, name in self._names.items() for metric in METRICS}
+        found = exact_quantiles(self._table, list(paths.values()), QUINTILES)
+        return {window: {metric: found[paths[window, metric]].values for metric in METRICS} for window in self._names}
+
+    def side_by_side(
+        self, windows: Sequence[DateWindow], label: Callable[[Scores], Column] = Scores.sub_segment
+    ) -> DataFrame:
+        """One row per customer of any of ``windows``, with arrays of their ``metrics`` and ``labels`` in each.
+
+        Both are null for a window in which they did not buy.
+        """
 
-    def scores(self, window: DateWindow) -> Scores:
-        """A window's scores as expressions over ``table``. They mean nothing where ``metrics`` is null."""
-        return Scores.of(self.metrics(window), self.cutpoints[window])
+        def label_of(metrics: Column, cutpoints: Column) -> Column:
+            return F.when(metrics.isNotNull(), label(Scores.of(metrics, cutpoints)))
 
-    def if_present(self, window: DateWindow, value: Column) -> Column:
-        """The value for customers who bought in the window, and null for the others."""
-        return F.when(self.metrics(window).isNotNull(), value)
+        names = [self._names[window] for window in windows]
+        present = self._table.dropna(how="all", subset=names).select("track_id", F.array(*names).alias("metrics"))
+        return present.withColumn("labels", F.zip_with("metrics", self._cutpoints_of(windows), label_of))
 
     def rows(self, windows: Sequence[DateWindow]) -> DataFrame:
-        """One row per customer and window that they bought in, with its figures, start_date and end_date."""
+        """One row per customer and window that they bought in, with its metrics, start_date and end_date."""
         return self._numbered_rows(windows).drop("window_number")
 
     def scored_rows(self, windows: Sequence[DateWindow]) -> DataFrame:
         """``rows`` with scores and labels, each against the cut points of its own window."""
-        table = [[self.cutpoints[window][name] for name in METRICS] for window in windows]
-        own = F.get(constant_array(table, "array<array<double>>"), "window_number")
-        cutpoints = {
-            name: [F.get(F.get(own, position), index) for index in range(len(QUINTILES))]
-            for position, name in enumerate(METRICS)
-        }
-        return score_against(self._numbered_rows(windows), cutpoints).drop("window_number")
+        own = F.get(self._cutpoints_of(windows), "window_number")
+        return score_each(self._numbered_rows(windows).withColumn("cutpoints", own)).drop("window_number")
+
+    def _cutpoints_of(self, windows: Sequence[DateWindow]) -> Column:
+        return cutpoint_array([self.cutpoints[window] for window in windows])
 
     def _numbered_rows(self, windows: Sequence[DateWindow]) -> DataFrame:
         dates = [{"start_date": window.start, "end_date": window.end} for window in windows]
         own_dates = F.get(constant_array(dates, "struct<start_date date, end_date date>"), "window_number")
-        each_window = F.posexplode(F.array(*map(self._name, windows))).alias("window_number", "figures")
+        each_window = F.posexplode(F.array(*map(self._names.get, windows))).alias("window_number", "metrics")
         return (
-            self.table.select("track_id", each_window)
-            .where("figures IS NOT NULL")
+            self._table.select("track_id", each_window)
+            .where("metrics IS NOT NULL")
             .withColumn("dates", own_dates)
-            .select("track_id", "figures.*", "dates.*", "window_number")
+            .select("track_id", "metrics.*", "dates.*", "window_number")
         )
+
+
+def _metrics_within(totals: DataFrame, window: DateWindow, latency: bool) -> Column:
+    """Aggregate: a struct of a customer's metrics in the window; null if they did not buy in it."""
+    inside, time = window.contains("last_at"), F.col("last_at")
+    merged = {name: merge(F.when(inside, F.col(name))) for name, merge in MERGERS.items() if name in totals.columns}
+    if latency:
+        merged["previous_at"] = F.max(F.when(time < window.opens_at, time))
+    metrics = metrics_of(merged, window, exact_money=has_exact_money(totals))
+    kept = (*METRICS, *TIMES, "total_latency") if latency else METRICS
+    return F.when(merged["last_at"].isNotNull(), F.struct(*(metrics[name].alias(name) for name in kept)))

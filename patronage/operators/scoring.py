@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patronage.functions.scores import METRICS, SCORES, Cutpoints, Scores
+from patronage.functions.scores import METRICS, SCORES, Cutpoints, Scores, cutpoint_array
 from patronage.operators.cutpoints import QUINTILES, find_cutpoints
 from patronage.operators.group_quantiles import quantiles_by_group
 from patronage.operators.joins import look_up
@@ -16,13 +16,11 @@ from patronage.operators.windows import DateWindow
 from patronage.sources.scratch import materialize
 
 
-def score_against(metrics: DataFrame, cutpoints: Cutpoints, *, missing_amount_lowest: bool = False) -> DataFrame:
-    """Add the three scores, their code, mean and sum, the value segment and the sub-segment.
-
-    Each row is scored on its own, so this works on a stream as well.
-    """
+def score_each(metrics: DataFrame, *, missing_amount_lowest: bool = False) -> DataFrame:
+    """Replace each row's struct of ``cutpoints`` by its three scores, their code, mean and sum, and its segments."""
     values = {name: F.col(name) for name in METRICS}
-    scored = metrics.withColumns(Scores.of(values, cutpoints, missing_amount_lowest=missing_amount_lowest)._asdict())
+    levels = Scores.of(values, F.col("cutpoints"), missing_amount_lowest=missing_amount_lowest)
+    scored = metrics.withColumns(levels._asdict()).drop("cutpoints")
 
     scores = Scores(*map(F.col, SCORES))
     total = scores.total()
@@ -37,6 +35,12 @@ def score_against(metrics: DataFrame, cutpoints: Cutpoints, *, missing_amount_lo
     )
 
 
+def score_against(metrics: DataFrame, cutpoints: Cutpoints, *, missing_amount_lowest: bool = False) -> DataFrame:
+    """Score every row against the same cut points. They enter as data, so new ones reuse the compiled plan."""
+    with_cutpoints = metrics.withColumn("cutpoints", F.explode(cutpoint_array([cutpoints])))
+    return score_each(with_cutpoints, missing_amount_lowest=missing_amount_lowest)
+
+
 def score(metrics: DataFrame, *, rank_error: float | None = None, missing_amount_lowest: bool = False) -> DataFrame:
     """Score rows against their own quintiles.
 
@@ -56,10 +60,9 @@ def score_within(
     flat = [f"{metric}.values[{index}] AS {name}" for metric in METRICS for index, name in enumerate(names[metric])]
     table = materialize(per_group.selectExpr(*groups, "recency.value_count AS peers", *flat))
 
-    cutpoints = {metric: [F.col(name) for name in names[metric]] for metric in METRICS}
-    joined = look_up(metrics, table, groups, null_safe=True)
-    scored = score_against(joined, cutpoints, missing_amount_lowest=missing_amount_lowest)
-    return scored.drop(*(name for metric in METRICS for name in names[metric]))
+    cutpoints = F.struct(*(F.array(*names[metric]).alias(metric) for metric in METRICS)).alias("cutpoints")
+    joined = look_up(metrics, table, groups, null_safe=True).select(*metrics.columns, "peers", cutpoints)
+    return score_each(joined, missing_amount_lowest=missing_amount_lowest)
 
 
 def score_customers(transactions: DataFrame, window: DateWindow) -> DataFrame:

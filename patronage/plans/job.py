@@ -12,7 +12,7 @@ from dataclasses import asdict, dataclass, field, replace
 from datetime import UTC, datetime
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from patronage.concurrency import map_concurrently
 from patronage.errors import InvalidParameters, JobFailed
@@ -78,15 +78,18 @@ class Job:
             "segments": CsvHistory(spark, self.outputs.segments_dir),
         }
         records = {name: self._record_in(table) for name, table in tables.items()}
-        earlier_window = self._window_of(filter(None, records.values()))
+        window = self._window_of(filter(None, records.values()))
         missing = [name for name, record in records.items() if record is None]
         if not missing:
             log.info("run %s is already published", self.run_id)
             return []
 
-        source = self.source.read(spark)
-        window = earlier_window or self.segmentation.resolve_window(source)
-        customers = replace(self.segmentation, window=window).customers(source)
+        if "customers" in missing:
+            source = self.source.read(spark)
+            window = window or self.segmentation.resolve_window(source)
+            customers = replace(self.segmentation, window=window).customers(source)
+        else:
+            customers = self._published_customers(spark)
         record = {"parameters": self._parameters(), "window": window.to_json()}
 
         def publish(name: str) -> bool:
@@ -107,6 +110,11 @@ class Job:
             raise JobFailed(f"not published: {', '.join(failed)}; restart with run id {self.run_id}")
         return missing
 
+    def _published_customers(self, spark: SparkSession) -> DataFrame:
+        """Summarizing these spares a second scan of the source, and agrees with them even if it has changed."""
+        history = self.outputs.read_customers(spark, self.segmentation.columns, self.segmentation.options)
+        return history.where(history.run_id == self.run_id)
+
     def _record_in(self, table: CsvHistory) -> dict[str, Any] | None:
         """An unreadable folder must not hold up the other table; publishing into it will report the fault."""
         try:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patronage.analytics.history import snapshots
+from patronage.analytics.history import label_paths
 from patronage.models.clusters import ClusterModel, clustering_metrics, compare_cluster_counts
 from patronage.models.lifetime_value import lifetime_values, value_by_sub_segment
 from patronage.models.propensity import Backtest, predict_churn, predict_spend
@@ -19,6 +19,7 @@ from patronage.operators.windows import DateWindow
 from patronage.queries.periods import BOTH_YEARS, REPORTING_YEAR, scored_customers
 from patronage.sources.retail import read_sales, read_transactions
 from patronage.sources.scratch import materialize, scratch_folder
+from patronage.sources.tables import Table
 
 
 def _backtest(spark: SparkSession, data_dir: str, window: DateWindow) -> Backtest:
@@ -28,7 +29,7 @@ def _backtest(spark: SparkSession, data_dir: str, window: DateWindow) -> Backtes
 
 def segment_mix_forecast(spark: SparkSession, data_dir: str, window: DateWindow = REPORTING_YEAR) -> DataFrame:
     """The size of each sub-segment twelve months ahead, from the moves between the monthly snapshots."""
-    return forecast_mix(snapshots(read_transactions(spark, data_dir), window.month_starts()), window.month_starts())
+    return forecast_mix(label_paths(read_transactions(spark, data_dir), window.month_starts()))
 
 
 def rfm_clusters(spark: SparkSession, data_dir: str, window: DateWindow = REPORTING_YEAR) -> DataFrame:
@@ -70,6 +71,7 @@ def customer_value_estimates(spark: SparkSession, data_dir: str, window: DateWin
 
 
 def customer_lifetime_value(spark: SparkSession, data_dir: str, window: DateWindow = REPORTING_YEAR) -> DataFrame:
-    """The customers' discounted lifetime values totalled per sub-segment, to set retention budgets by."""
-    values = customer_value_estimates(spark, data_dir, DateWindow.spanning([window.year_earlier(), window]))
-    return value_by_sub_segment(values, scored_customers(spark, data_dir, window))
+    """Store each customer's discounted lifetime value; returns totals and a retention budget per sub-segment."""
+    values = Table(spark, scratch_folder(spark, "lifetime-values").path)
+    values.replace(customer_value_estimates(spark, data_dir, DateWindow.spanning([window.year_earlier(), window])))
+    return value_by_sub_segment(values.read(), scored_customers(spark, data_dir, window))

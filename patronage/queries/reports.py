@@ -5,8 +5,9 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patronage.analytics import audience, cadence, coverage, history, monitoring, reach, revenue
+from patronage.analytics import audience, cadence, coverage, history, monitoring, reach, revenue, sensitivity, targets
 from patronage.functions.scores import METRICS
+from patronage.operators.cutpoints import find_cutpoints
 from patronage.operators.ids import with_text_id
 from patronage.operators.lookback import prior_metrics
 from patronage.operators.metrics import measure
@@ -19,7 +20,7 @@ from patronage.sources.scratch import materialize, scratch_folder
 def segment_spells(spark: SparkSession, data_dir: str, window: DateWindow = REPORTING_YEAR) -> DataFrame:
     """Each customer's sub-segment over the monthly snapshots, as spells with valid-from and valid-to dates."""
     dates = window.month_starts()
-    return history.spells(history.snapshots(read_transactions(spark, data_dir), dates), dates)
+    return history.spells(history.label_paths(read_transactions(spark, data_dir), dates), dates)
 
 
 def segment_migration(spark: SparkSession, data_dir: str, window: DateWindow = REPORTING_YEAR) -> DataFrame:
@@ -34,9 +35,9 @@ def multi_horizon_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def revenue_by_prior_segment(spark: SparkSession, data_dir: str, window: DateWindow = REPORTING_YEAR) -> DataFrame:
     """Monthly revenue by the sub-segment that each buyer had just before buying."""
-    snapshots = history.snapshots(read_transactions(spark, data_dir), window.month_starts())
+    paths = history.label_paths(read_transactions(spark, data_dir), window.month_starts())
     sales = read_sales(spark, data_dir).where(replace(window, whole_last_day=True).contains())
-    return history.revenue_by_prior_label(sales, snapshots, window.month_starts())
+    return history.revenue_by_prior_label(sales, paths, window.month_starts())
 
 
 def score_drift(spark: SparkSession, data_dir: str, window: DateWindow = REPORTING_YEAR) -> DataFrame:
@@ -44,6 +45,25 @@ def score_drift(spark: SparkSession, data_dir: str, window: DateWindow = REPORTI
     return monitoring.drift(read_transactions(spark, data_dir), window.year_earlier(), window)
 
 
+def refund_sensitivity(spark: SparkSession, data_dir: str, window: DateWindow = REPORTING_YEAR) -> DataFrame:
+    """How customers would move between sub-segments if refunds did not count as transactions."""
+    return sensitivity.refund_effect(read_transactions(spark, data_dir), window)
+
+
+def late_arrival_impact(spark: SparkSession, data_dir: str, window: DateWindow = REPORTING_YEAR) -> DataFrame:
+    """The rows, customers and labels that a run gets wrong if it starts 0 to 90 days after its window."""
+    purchases = read_table(spark, data_dir, "purchases")
+    transactions = BASIC_PURCHASE_COLUMNS.apply(purchases, keep=["loaded_at"], integer_ids=True)
+    return sensitivity.lateness_effect(transactions, window)
+
+
+def next_score_targets(spark: SparkSession, data_dir: str, window: DateWindow = REPORTING_YEAR) -> DataFrame:
+    """The days until each customer's recency score drops, and the rows or spend that would raise the others."""
+    metrics = measure(read_transactions(spark, data_dir), window, latency=False)
+    metrics = materialize(metrics.select("track_id", *METRICS))
+    return targets.next_steps(metrics, find_cutpoints(metrics))
+
+
 def outlier_accounts(spark: SparkSession, data_dir: str, window: DateWindow = REPORTING_YEAR) -> DataFrame:
     """Shared walk-in accounts and mistyped amounts, with each account's largest single amount."""
     purchases = read_table(spark, data_dir, "purchases")
@@ -117,11 +137,23 @@ def approx_active_customers(spark: SparkSession, data_dir: str, window: DateWind
     return reach.active_customers(read_sales(spark, data_dir), window.start, window.end)
 
 
-def winback_audience_export(spark: SparkSession, data_dir: str, window: DateWindow = REPORTING_YEAR) -> DataFrame:
-    """Export the consenting customers of fading sub-segments, with a tenth of each kept back as a control."""
+def _campaign(window: DateWindow) -> str:
+    return f"winback-{window.end}"
+
+
+def _winback_audience(spark: SparkSession, data_dir: str, window: DateWindow) -> DataFrame:
     members = read_table(spark, data_dir, "loyalty_members")
     candidates = audience.reachable(scored_customers(spark, data_dir, window), members)
-    campaign = f"winback-{window.end}"
-    drawn = materialize(audience.with_holdout(candidates, campaign))
-    audience.export(drawn, scratch_folder(spark, "audience").path, campaign)
+    return audience.with_holdout(candidates, _campaign(window))
+
+
+def winback_audience_export(spark: SparkSession, data_dir: str, window: DateWindow = REPORTING_YEAR) -> DataFrame:
+    """Export the consenting customers of fading sub-segments, with a tenth of each kept back as a control."""
+    drawn = materialize(_winback_audience(spark, data_dir, window))
+    audience.export(drawn, scratch_folder(spark, "audience").path, _campaign(window))
     return drawn
+
+
+def winback_uplift(spark: SparkSession, data_dir: str, window: DateWindow = REPORTING_YEAR) -> DataFrame:
+    """How many of the win-back audience bought in the next 90 days: the mailed against the control group."""
+    return audience.uplift(_winback_audience(spark, data_dir, window), read_sales(spark, data_dir), window)

@@ -10,6 +10,7 @@ from patronage.queries.sql_parts import (
     SCORED_YEAR,
     SNAPSHOTS,
     cents,
+    cutpoints,
     last_days,
     metric_table,
     money,
@@ -30,13 +31,54 @@ SEGMENT_SPELLS = f"""
         FROM {SNAPSHOTS})
     GROUP BY track_id, sub_segments, island"""
 
-SEGMENT_MIGRATION = f"""
-    SELECT coalesce(was.sub_segments, 'Absent') AS from_label, coalesce(now.sub_segments, 'Absent') AS to_label,
-        count(*) AS customers, count(*) / sum(count(*)) OVER (PARTITION BY from_label) AS share,
-        sum(coalesce({cents("now.monetary_value")}, 0) - coalesce({cents("was.monetary_value")}, 0)) / 100
-            AS monetary_change
-    FROM {scored(_BASELINE)} AS was FULL JOIN {SCORED_YEAR} AS now USING (track_id)
-    WHERE track_id IS NOT NULL GROUP BY from_label, to_label"""
+
+def _moves(was: str, now: str) -> str:
+    return f"""
+        SELECT coalesce(was.sub_segments, 'Absent') AS from_label, coalesce(now.sub_segments, 'Absent') AS to_label,
+            count(*) AS customers, count(*) / sum(count(*)) OVER (PARTITION BY from_label) AS share,
+            sum(coalesce({cents("now.monetary_value")}, 0) - coalesce({cents("was.monetary_value")}, 0)) / 100
+                AS monetary_change
+        FROM {was} AS was FULL JOIN {now} AS now USING (track_id)
+        WHERE track_id IS NOT NULL GROUP BY from_label, to_label"""
+
+
+def _scored_year_of(condition: str) -> str:
+    return scored(metric_table(f"(SELECT * FROM {PURCHASES} WHERE {condition})"))
+
+
+SEGMENT_MIGRATION = _moves(scored(_BASELINE), SCORED_YEAR)
+REFUND_SENSITIVITY = _moves(SCORED_YEAR, _scored_year_of("gross_amount >= 0 OR gross_amount IS NULL"))
+
+LATE_ARRIVAL_IMPACT = " UNION ALL ".join(
+    f"""SELECT {days} AS days_waited, count(*) AS customers,
+        CAST(sum(final.frequency - coalesce(early.frequency, 0)) AS BIGINT) AS missing_rows,
+        count(*) - count(early.sub_segments) AS missing_customers,
+        count(*) FILTER (early.sub_segments <> final.sub_segments) AS mislabelled_customers,
+        (customers - missing_customers - mislabelled_customers) / customers AS settled_share
+    FROM {SCORED_YEAR} AS final
+    LEFT JOIN {_scored_year_of(f"loaded_at <= DATE '2024-12-31' + {days}")} AS early USING (track_id)
+    WHERE track_id IS NOT NULL HAVING count(*) > 0"""
+    for days in (0, 1, 7, 30, 90)
+)
+
+
+def _next_cutpoint(metric: str) -> str:
+    cuts = f"(SELECT unnest({cutpoints(metric)}) AS cut FROM customers)"
+    return f"(SELECT min(cut) FROM {cuts} WHERE cut >= own.{metric})"
+
+
+_LAPSED = "(SELECT track_id, recency + days_left + 1 AS recency, frequency, monetary_value FROM distances)"
+
+NEXT_SCORE_TARGETS = f"""
+    WITH customers AS (SELECT * FROM {SCORED_YEAR}),
+    distances AS (
+        SELECT track_id, {METRICS}, rfm_score, sub_segments, {_next_cutpoint("recency")} - recency AS days_left,
+            {_next_cutpoint("frequency")} + 1 - frequency AS rows_needed,
+            round({_next_cutpoint("monetary_value")} + 0.01 - monetary_value, 2) AS spend_needed
+        FROM customers AS own)
+    SELECT distances.* EXCLUDE (rows_needed, spend_needed),
+        if(days_left IS NULL, NULL, lapsed.sub_segments) AS lapses_to, rows_needed, spend_needed
+    FROM distances JOIN {scored(_LAPSED, baseline="customers")} AS lapsed USING (track_id)"""
 
 
 def _horizon(days: int) -> str:

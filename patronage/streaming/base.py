@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -22,6 +23,8 @@ STATE_STORE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_changing_settings = Lock()
+
 
 class StreamingJob(ABC):
     """A stream that maintains tables in one folder, which also holds its checkpoint.
@@ -83,11 +86,9 @@ def has_batch(table: Versions, batch_id: int) -> bool:
 @contextmanager
 def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply the settings that the session has not chosen itself. A query copies them when it starts."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
+    with _changing_settings, ExitStack() as restore:
+        for key, value in settings.items():
+            if spark.conf.get(key, None) is None:
+                spark.conf.set(key, value)
+                restore.callback(spark.conf.unset, key)
         yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)

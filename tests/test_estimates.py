@@ -3,8 +3,8 @@
 import csv
 import math
 from bisect import bisect_left, bisect_right
-from collections import Counter
-from datetime import date
+from collections import Counter, defaultdict
+from datetime import date, timedelta
 from random import Random
 
 import pytest
@@ -18,7 +18,7 @@ from patronage.operators.group_quantiles import quantiles_by_group
 from patronage.operators.quantiles import approximate_quantiles
 from patronage.queries import reports, reports_sql, variants
 from patronage.queries.sql_parts import metric_table
-from tests.support import assert_same_rows, by_key, frame, rows_of, sql_rows
+from tests.support import YEAR, assert_same_rows, by_key, frame, rows_of, sql_rows
 
 
 def allowed_ranks(count, level, rank_error):
@@ -125,6 +125,27 @@ def test_holdout_is_exact_even_and_repeatable(candidates):
     assert len(held_back(candidates, "autumn") & drawn) < 80
 
 
+def test_uplift_finds_a_planted_effect(spark, candidates):
+    drawn = candidates.withColumn("holdout", F.col("customer_id") < 400)
+    buyers = drawn.where("customer_id % if(holdout, 10, 4) = 0").selectExpr("customer_id AS track_id", "1.00 AS amount")
+    sales = buyers.withColumn("tranx_date", F.explode(F.array_repeat(YEAR.closes_at + timedelta(90), 2)))
+    found = by_key(audience.uplift(drawn, sales, YEAR), "sub_segments")
+    expected = (3600, 0.25, 400, 0.1, 0.15, math.sqrt(0.25 * 0.75 / 3600 + 0.1 * 0.9 / 400))
+    assert tuple(found["At Risk"].values())[1:] == pytest.approx(expected)
+    assert tuple(found["Hibernating"].values())[1:] == (9, 1 / 3, 0, None, None, None)
+
+
+def test_uplift_follows_the_exported_audience(spark, odd_dir):
+    later = "SELECT customer_id FROM purchases WHERE tranx_date > DATE '2024-12-31' AND tranx_date <= DATE '2025-03-31'"
+    buyers, returned = {row["customer_id"] for row in sql_rows(odd_dir, later)}, defaultdict(list)
+    for row in rows_of(reports.winback_audience_export(spark, odd_dir)):
+        returned[row["sub_segments"], "control" if row["holdout"] else "mailed"].append(row["customer_id"] in buyers)
+    found = by_key(reports.winback_uplift(spark, odd_dir), "sub_segments")
+    assert set(found) == {label for label, _ in returned}
+    for (label, group), outcomes in returned.items():
+        assert (found[label][group], found[label][f"{group}_rate"]) == (len(outcomes), sum(outcomes) / len(outcomes))
+
+
 def test_export_keeps_the_control_group_apart_and_without_addresses(candidates, tmp_path):
     def read(folder):
         return [row for file in folder.glob("*.csv") for row in csv.DictReader(file.read_text().splitlines())]

@@ -16,6 +16,7 @@ import patronage
 from patronage import ColumnMap, Options, Outputs, Segmentation
 from patronage.cli.common import EXIT_FAILED, EXIT_OK, EXIT_REJECTED
 from patronage.cli.main import main
+from patronage.sources.csv_tables import CsvHistory
 from patronage.sources.readers import AVRO_FORMAT
 from tests.support import YEAR, assert_same_rows, column_by_key, failing, files_under, rows_of, write_parquet
 
@@ -86,7 +87,7 @@ def test_restart_delivers_the_missing_table_once(site, monkeypatch, caplog):
     assert "could not publish its segments table" in caplog.text
     assert site.runs() == ({"a": 2}, {}) and not files_under(site.segments_dir)
 
-    site.add_sales("newer", [(9, "2025-06-01", "1.00", 1, None, None)])
+    site.add_sales("late", [(9, "2024-05-15", "1.00", 1, None, None)])
     assert site.run("--run-id=a", "--days=61") == EXIT_REJECTED
     assert site.run("--run-id=a", "--days=60") == EXIT_OK
     finished = files_under(site.customers_dir)
@@ -94,6 +95,22 @@ def test_restart_delivers_the_missing_table_once(site, monkeypatch, caplog):
     assert site.runs() == ({"a": 2}, {"a": 2}) and files_under(site.customers_dir) == finished
 
 
+def test_restart_keeps_the_window_of_the_first_attempt(site, monkeypatch):
+    publish = CsvHistory.publish
+
+    def publish_only_segments(table, rows, *arguments, **options):
+        publish(table, failing(rows) if "uid" in rows.columns else rows, *arguments, **options)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(CsvHistory, "publish", publish_only_segments)
+        assert site.run("--run-id=a", "--days=60") == EXIT_FAILED
+    assert site.runs() == ({}, {"a": 2})
+
+    site.add_sales("newer", [(9, "2025-06-01", "1.00", 1, None, None)])
+    assert site.run("--run-id=a", "--days=60") == EXIT_OK
+    assert site.runs() == ({"a": 2}, {"a": 2})
+
+
 @pytest.mark.parametrize(
     "override",
     [

@@ -7,7 +7,7 @@ import pytest
 
 from patronage import DateWindow, LastDays
 from patronage.functions.scores import METRICS
-from patronage.operators.metrics import TIMES, measure
+from patronage.operators.metrics import measure
 from patronage.operators.panel import Panel
 from patronage.sources.retail import read_transactions
 from tests.support import TRANSACTION_SCHEMA, YEAR, assert_same_rows, at, by_key, column_by_key, frame
@@ -91,9 +91,9 @@ def test_of_simultaneous_markets_the_first_takes_the_gap(spark):
 
 
 def test_panel_equals_separate_runs(spark, odd_dir):
-    transactions, figures = read_transactions(spark, odd_dir), (*METRICS, *TIMES, "total_latency")
+    transactions = read_transactions(spark, odd_dir)
     windows = [YEAR, YEAR.year_earlier(), DateWindow(date(2024, 6, 30), date(2024, 6, 30), whole_last_day=True)]
-    panel = Panel(transactions, windows, figures)
+    panel = Panel(transactions, windows, latency=True)
     for window in windows:
-        rows = panel.rows([window])
-        assert_same_rows(rows, measure(transactions, window).select(*rows.columns))
+        separate = measure(transactions, window)
+        assert_same_rows(panel.rows([window]).select(*separate.columns), separate)

@@ -161,13 +161,16 @@ def test_lifetime_values_come_close_to_what_followed(spark, clean_dir):
     assert found["customers"].sum() == 1500 and found["value_share"].sum() == pytest.approx(1)
     assert found["total_lifetime_value"].sum() == pytest.approx(actual.sum(), rel=0.15)
     assert found["total_lifetime_value"].corr(actual) > 0.95
+    assert found["retention_budget"].values == pytest.approx(found["value_at_risk"] / 20, abs=0.01)
 
 
 def test_lifetime_values_of_odd_customers_are_finite(spark, odd_dir):
     found = table(learning.customer_value_estimates(spark, odd_dir), "track_id")
     assert set(found.index) == {str(row["customer_id"]) for row in sql_rows(odd_dir, HISTORIES)}
     assert np.isfinite(found.to_numpy(float)).all() and (found >= 0).all(axis=None)
-    assert found["lifetime_value"].values == pytest.approx(found["discounted_days"] * found["spend_per_day"], abs=0.01)
+    if_active = found["discounted_days"] * found["spend_per_day"]
+    assert found["lifetime_value"].values == pytest.approx(if_active * found["p_alive"], abs=0.01)
+    assert found["value_at_risk"].values == pytest.approx(if_active * (1 - found["p_alive"]), abs=0.01)
 
 
 def test_each_quarter_is_discounted_from_its_middle():

@@ -2,10 +2,12 @@
 
 import importlib
 from collections import Counter
+from functools import partial
 
 import pytest
 
 from patronage.cli.report import QUERIES
+from patronage.concurrency import map_concurrently
 from tests.support import assert_same_rows, data_dir, plan_of, rows_of, sql_rows, without_uids
 
 SQL = {
@@ -38,10 +40,10 @@ def check(spark, name, folder):
     assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan and "BatchEvalPython" not in plan
 
 
-@pytest.mark.parametrize("rows", ["sample", "odd", "none"])
 @pytest.mark.parametrize("name", [name for name in QUERIES if SQL[name]])
-def test_query_equals_its_sql(spark, odd_dir, empty_dir, name, rows):
-    check(spark, name, {"sample": data_dir("sf0.001"), "odd": odd_dir, "none": empty_dir}[rows])
+def test_query_equals_its_sql(spark, odd_dir, empty_dir, name):
+    """The three runs overlap, which also shows that they share no view, setting or folder."""
+    map_concurrently(spark, partial(check, spark, name), [data_dir("sf0.001"), odd_dir, empty_dir])
 
 
 @pytest.mark.parametrize("name", SIZE_DEPENDENT)
