@@ -31,7 +31,10 @@ def add_commands(commands: common.Commands) -> None:
 
 
 def fit(arguments: Namespace, spark: SparkSession) -> None:
-    """Fit a model on a window and store it as the folder's next version."""
+    """Fit a model on a window and store it as the folder's next version.
+
+    Churn and spend are tested on the 90 days after the window, so their quality report needs those days in the source.
+    """
     transactions, window = common.windowed_transactions(arguments, spark)
     if arguments.kind == "clusters":
         ClusterModel.fit(clustering_metrics(transactions, window)).save(spark, arguments.folder)

@@ -16,6 +16,7 @@ from patronage.plans.outputs import load_environments, outputs_of
 from patronage.plans.requests import run_requests
 from patronage.plans.segmentation import Options, Segmentation
 from patronage.sources.readers import Source
+from patronage.stores.segments import Baseline
 
 log = logging.getLogger(__name__)
 
@@ -43,6 +44,7 @@ def add_commands(commands: common.Commands) -> None:
         "--latest-lines", nargs=2, metavar=("LINE", "VERSION"), help="count only the latest version of each line"
     )
     options.add_argument("--rank-error", type=float, metavar="SHARE", help="allow approximate cut points")
+    options.add_argument("--baseline", metavar="PATH", help="score against the cut points of 'store baseline'")
 
     parser = common.add_command(commands, "requests", requests, common.settings_argument, common.source_arguments)
     parser.add_argument(
@@ -61,6 +63,7 @@ def segment(arguments: Namespace, spark: SparkSession) -> None:
         common.columns_from(arguments),
         common.window_from(arguments),
         Options(**{option.name: getattr(arguments, option.name) for option in fields(Options)}),
+        Baseline(spark, arguments.baseline).cutpoints() if arguments.baseline else None,
     )
     job = Job(
         common.source_from(arguments),

@@ -1,13 +1,19 @@
-"""Small tables of parameters, handed to a plan as one constant."""
+"""Dates and small tables of parameters, handed to a plan as constants."""
 
 import json
 from collections.abc import Mapping, Sequence
+from datetime import date
 from typing import Any
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def constant_date(day: date | None) -> Column:
+    """A date literal. Unlike ``lit``, it takes years before 1000, such as the placeholder 0001-01-01."""
+    return F.lit(day and day.isoformat()).cast("date")
+
+
 def constant_array(values: Sequence[Any], element_type: str) -> Column:
     """An array literal of any nesting, sent to the JVM in one piece.
 

@@ -33,6 +33,11 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return (size or 0) <= BROADCAST_LIMIT_BYTES
 
 
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """For a join whose other side has no hot key, and so may simply be shuffled if this one is large."""
+    return F.broadcast(rows) if fits_broadcast(rows) else rows
+
+
 def look_up(
     rows: DataFrame,
     lookup: DataFrame,

@@ -41,14 +41,13 @@ def score_against(metrics: DataFrame, cutpoints: Cutpoints, *, missing_amount_lo
     return score_each(with_cutpoints, missing_amount_lowest=missing_amount_lowest)
 
 
-def score(metrics: DataFrame, *, rank_error: float | None = None, missing_amount_lowest: bool = False) -> DataFrame:
+def score(metrics: DataFrame, *, rank_error: float | None = None) -> DataFrame:
     """Score rows against their own quintiles.
 
     The metrics and the cut points are computed now, once; the frame returned only reads and scores them.
     """
     metrics = materialize(metrics)
-    cutpoints = find_cutpoints(metrics, rank_error=rank_error)
-    return score_against(metrics, cutpoints, missing_amount_lowest=missing_amount_lowest)
+    return score_against(metrics, find_cutpoints(metrics, rank_error=rank_error))
 
 
 def score_within(

@@ -12,10 +12,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patronage.errors import InvalidParameters
+from patronage.functions.constants import constant_date
 
 
-def _literal(day: date | None, data_type: str, time_of_day: str = "") -> Column:
-    return F.expr(f"{data_type} '{day.isoformat()}{time_of_day}'" if day else f"CAST(NULL AS {data_type})")
+def _instant(day: date | None, time_of_day: str) -> Column:
+    return F.lit(day and f"{day.isoformat()}T{time_of_day}Z").cast("timestamp")
 
 
 def _year_earlier(day: date) -> date:
@@ -77,21 +78,21 @@ class DateWindow:
 
     @property
     def start_date(self) -> Column:
-        return _literal(self.start, "date")
+        return constant_date(self.start)
 
     @property
     def end_date(self) -> Column:
-        return _literal(self.end, "date")
+        return constant_date(self.end)
 
     @property
     def opens_at(self) -> Column:
         """The first instant inside the window."""
-        return _literal(self.start, "timestamp", "T00:00:00Z")
+        return _instant(self.start, "00:00:00")
 
     @property
     def closes_at(self) -> Column:
         """The last instant inside the window."""
-        return _literal(self.end, "timestamp", "T23:59:59.999999Z" if self.whole_last_day else "T00:00:00Z")
+        return _instant(self.end, "23:59:59.999999" if self.whole_last_day else "00:00:00")
 
     def contains(self, time: str = "tranx_date") -> Column:
         return F.col(time).between(self.opens_at, self.closes_at)

@@ -9,11 +9,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patronage.errors import InvalidParameters
+from patronage.functions.scores import Cutpoints
+from patronage.operators.cutpoints import find_cutpoints
 from patronage.operators.latest import latest_versions
 from patronage.operators.mapping import ColumnMap
 from patronage.operators.metrics import TIMES, measure
 from patronage.operators.quantiles import check_rank_error
-from patronage.operators.scoring import score, score_within
+from patronage.operators.scoring import score, score_against, score_within
 from patronage.operators.summary import summarize_segments, with_uid
 from patronage.operators.windows import DateWindow, LastDays
 from patronage.sources.scratch import materialize
@@ -55,13 +57,19 @@ class Options:
 
 @dataclass(frozen=True)
 class Segmentation:
-    """What to segment by: a column map, a window and options. It can be applied to any source that fits."""
+    """What to segment by: a column map, a window and options. It can be applied to any source that fits.
+
+    Customers are scored against their own quintiles, unless the ``cutpoints`` of an earlier period are given.
+    """
 
     columns: ColumnMap
     window: DateWindow | LastDays
     options: Options = Options()
+    cutpoints: Cutpoints | None = None
 
     def __post_init__(self) -> None:
+        if self.cutpoints and (self.dimensions or self.options.rank_error):
+            raise InvalidParameters("frozen cut points score whole customers, with no dimension and no rank error")
         if self.options.per_organization and "organization" not in self.columns.sources:
             raise InvalidParameters("column map: segmenting per organization needs an organization column")
 
@@ -98,11 +106,13 @@ class Segmentation:
     def customers(self, source: DataFrame) -> DataFrame:
         """The customer table. The metrics are computed now, once; the frame returned only scores them."""
         transactions = self.transactions(source)
-        metrics = measure(transactions, self._dates(transactions), self.dimensions)
-        rules = {"rank_error": self.options.rank_error, "missing_amount_lowest": self.options.missing_amount_lowest}
+        metrics = materialize(measure(transactions, self._dates(transactions), self.dimensions))
+        rank_error, lowest = self.options.rank_error, self.options.missing_amount_lowest
         if peer_group := self.options.peer_group:
-            return with_uid(score_within(materialize(metrics), peer_group, **rules).drop("peers"))
-        return with_uid(score(metrics, **rules))
+            scored = score_within(metrics, peer_group, rank_error=rank_error, missing_amount_lowest=lowest)
+            return with_uid(scored.drop("peers"))
+        cutpoints = self.cutpoints or find_cutpoints(metrics, rank_error=rank_error)
+        return with_uid(score_against(metrics, cutpoints, missing_amount_lowest=lowest))
 
     def segments(self, customers: DataFrame) -> DataFrame:
         """The segment table of a customer table."""

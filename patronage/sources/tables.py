@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from patronage.concurrency import map_concurrently
-from patronage.operators.joins import join_on
+from patronage.operators.joins import broadcast_if_small, join_on
 from patronage.sources.parquet import write_parquet
 from patronage.sources.readers import local_table
 from patronage.sources.versions import VERSION, Manifest, Note, Versions
@@ -78,11 +78,11 @@ class PartitionedTable(Table):
         values = (folder.rpartition("=")[2] for folder in self.current().folders)
         return [None if value == _NULL_PARTITION else date.fromisoformat(value) for value in values]
 
-    def replace_partitions(self, rows: DataFrame, dates: Iterable[date | None]) -> None:
+    def replace_partitions(self, rows: DataFrame, dates: Iterable[date | None], note: Note | None = None) -> None:
         """Make ``rows`` the content of the partitions for ``dates``, all at once. One without rows is emptied."""
         base = self.current()
         replaced = {f"{self.partition_by}={day or _NULL_PARTITION}" for day in dates}
-        self._write(base, rows, None, [folder for folder in base.folders if folder.partition("/")[2] not in replaced])
+        self._write(base, rows, note, [folder for folder in base.folders if folder.partition("/")[2] not in replaced])
 
     def _write(self, base: Manifest, rows: DataFrame, note: Note | None, kept: Sequence[str] = ()) -> None:
         with self.publishing(base, note) as (staging, manifest):
@@ -114,11 +114,12 @@ class KeyedTable(Table):
         self._write(base, rows, note, kept=base.folders)
 
     def rows_for(self, wanted: DataFrame, where: Column | None = None) -> DataFrame:
-        """The stored rows of the keys in ``wanted``. ``where``, a condition on keys, narrows the scan."""
+        """The stored rows of the keys in materialized ``wanted``. A condition on keys may narrow the scan."""
         manifest = self.published()
         stored = self._scan(manifest, manifest.folders)
         stored = stored if where is None else stored.where(where)
-        return self._newest(join_on(stored, wanted.select(*self.keys), self.keys, "left_semi", null_safe=True))
+        keys = broadcast_if_small(wanted.select(*self.keys))
+        return self._newest(join_on(stored, keys, self.keys, "left_semi", null_safe=True))
 
     def _rows_of(self, manifest: Manifest) -> DataFrame:
         oldest = self._scan(manifest, manifest.folders[:1]).drop(VERSION)

@@ -8,11 +8,13 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from patronage.functions.constants import constant_date
 from patronage.functions.money import MONEY
-from patronage.operators.joins import fits_broadcast
+from patronage.operators.joins import broadcast_if_small
 from patronage.operators.latest import repeated_keys, set_apart
 from patronage.sources.scratch import materialize, scratch_scope
 from patronage.sources.tables import PartitionedTable
+from patronage.sources.versions import Note
 
 log = logging.getLogger(__name__)
 
@@ -23,26 +25,42 @@ class PurchaseStore:
     The content depends only on which rows have been delivered, not on their order or on repeats.
     """
 
+    # The checksums of this many deliveries are kept, so that a replay costs one narrow scan instead of a comparison.
+    REMEMBERED_DELIVERIES = 1000
+
     def __init__(self, spark: SparkSession, path: str):
         self.table = PartitionedTable(spark, path, "tranx_month")
 
     def upsert(self, delivery: DataFrame) -> list[date | None]:
         """Apply a delivery in one step, and return the months that it changed. No other month is rewritten."""
+        content = F.sum(F.xxhash64("line_id", "loaded_at").cast("decimal(28,0)")).cast("string")
+        checksum, lowest, highest = delivery.agg(content, F.min("line_id"), F.max("line_id")).first()
+        applied = self.table.note().get("deliveries", [])
+        if checksum in applied:
+            log.info("the delivery is already in %s", self.table.folder.path)
+            return []
+
+        note = {"deliveries": [*applied, checksum][-self.REMEMBERED_DELIVERIES :]}
         with scratch_scope():
             offered = _offered_lines(delivery)
-            if not self.table.exists():
-                self.table.replace(_gathered_by_month(offered))
-                return self.table.partitions()
-
-            stored = self.table.read()
-            changes = materialize(_changes(_within_ids_of(stored, delivery), offered))
-            months = [month for (month,) in changes.select(F.explode("months")).distinct().collect()]
-            if months:
-                rewritten = _staying(stored.where(_month_in(months)), changes).unionByName(_arriving(offered, changes))
-                self.table.replace_partitions(rewritten.select(*stored.columns), months)
+            if self.table.exists():
+                months = self._merge(offered, F.col("line_id").between(lowest, highest), note)
+            else:
+                self.table.replace(_gathered_by_month(offered), note)
+                months = self.table.partitions()
         log.info("the delivery changed %d months of %s", len(months), self.table.folder.path)
         return months
 
+    def _merge(self, offered: DataFrame, in_id_range: Column, note: Note) -> list[date | None]:
+        """The range lets the comparison skip the store's files whose line ids all lie outside the delivery's."""
+        stored = self.table.read()
+        changes = materialize(_changes(stored.where(in_id_range), offered))
+        months = [month for (month,) in changes.select(F.explode("months")).distinct().collect()]
+        if months:
+            rewritten = _staying(stored.where(_month_in(months)), changes).unionByName(_arriving(offered, changes))
+            self.table.replace_partitions(rewritten.select(*stored.columns), months, note)
+        return months
+
     def lines(self) -> DataFrame:
         """The current lines, with the columns they were delivered with."""
         return self.table.read().drop("revised", "tranx_month")
@@ -64,7 +82,7 @@ class PurchaseStore:
 
 def _month_in(months: list[date | None]) -> Column:
     month = F.col("tranx_month")
-    return month.isin(*filter(None, months)) | (month.isNull() & F.lit(None in months))
+    return month.isin(*map(constant_date, months)) | (month.isNull() & F.lit(None in months))
 
 
 def _offered_lines(delivery: DataFrame) -> DataFrame:
@@ -77,12 +95,6 @@ def _offered_lines(delivery: DataFrame) -> DataFrame:
     return lines.withColumn("tranx_month", F.trunc("tranx_date", "month"))
 
 
-def _within_ids_of(stored: DataFrame, delivery: DataFrame) -> DataFrame:
-    """Lets the scan skip the store's files whose line ids all lie outside the delivery's."""
-    lowest, highest = delivery.agg(F.min("line_id"), F.max("line_id")).first()
-    return stored.where(F.col("line_id").between(lowest, highest))
-
-
 def _changes(stored: DataFrame, offered: DataFrame) -> DataFrame:
     """The ids of the offered lines that matter, with whether each ``wins`` and the ``months`` it touches.
 
@@ -112,7 +124,7 @@ def _staying(stored: DataFrame, changes: DataFrame) -> DataFrame:
     contested = changes.where("is_held").select("line_id", "wins")
     wins = F.col("wins")
     return (
-        stored.join(F.broadcast(contested) if fits_broadcast(contested) else contested, "line_id", "left")
+        stored.join(broadcast_if_small(contested), "line_id", "left")
         .where(wins.isNull() | ~wins)
         .withColumn("revised", F.col("revised") | wins.isNotNull())
         .drop("wins")

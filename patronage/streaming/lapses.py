@@ -52,7 +52,7 @@ class LapseAlerts(StreamingJob):
 
         if self.spells.exists():
             fallen_silent = self.spells.read().where(~F.col("alerted") & has_lapsed)
-            affected = pieces.select("track_id").union(fallen_silent.select("track_id"))
+            affected = materialize(pieces.select("track_id").union(fallen_silent.select("track_id")))
             pieces = pieces.union(self.spells.rows_for(affected).select(*pieces.columns))
         spells = self._spells(pieces).withColumn("alerted", has_lapsed)
         self.spells.upsert(spells, {"batch_id": batch_id, "clock": clock})

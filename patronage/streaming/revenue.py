@@ -7,9 +7,11 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from patronage.functions.constants import constant_date
 from patronage.functions.money import money_total
 from patronage.functions.scores import label_or_stand_in
 from patronage.operators.ids import with_text_id
+from patronage.operators.joins import fits_broadcast
 from patronage.sources.scratch import materialize
 from patronage.sources.tables import KeyedTable, Table
 from patronage.streaming.base import StreamingJob, has_batch
@@ -61,13 +63,17 @@ class DailyRevenue(StreamingJob):
         if not self.ledger.exists():
             return visits.withColumn("buyers", counts.cast("bigint"))
         # Punctual rows span few days, so most of the ledger is skipped on its Parquet statistics.
-        first, last = visits.where(counts).agg(F.min("tranx_day"), F.max("tranx_day")).first()
+        first, last = map(constant_date, visits.where(counts).agg(F.min("tranx_day"), F.max("tranx_day")).first())
         seen = self.ledger.rows_for(visits.where(counts), F.col("tranx_day").between(first, last))
         marked = visits.join(seen.withColumn("seen", F.lit(True)), _VISIT, "left")
         return materialize(marked.withColumn("buyers", (counts & F.col("seen").isNull()).cast("bigint")).drop("seen"))
 
     def _totals_with(self, visits: DataFrame) -> DataFrame:
-        labelled = visits.join(self.segments, "track_id", "left")
+        segments, visitors = self.segments, visits.select("track_id")
+        if fits_broadcast(visitors):
+            # A left join would shuffle every stored customer, however few the batch has.
+            segments = segments.join(F.broadcast(visitors), "track_id", "left_semi")
+        labelled = visits.join(segments, "track_id", "left")
         parts = labelled.withColumn("segments", label_or_stand_in(F.col("track_id"), F.col("segments")))
         if self.totals.exists():
             parts = parts.drop("track_id").unionByName(self.totals.read())

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 from datetime import datetime, timedelta
 from decimal import Decimal
+from itertools import product
 from pathlib import Path
 from random import Random
 
@@ -85,7 +86,16 @@ def _purchases(random: Random) -> list[tuple]:
             again = loaded_at + timedelta(random.choice([1, 400]))
             rows.append((line_id, receipt, _customer(random), _time(random), _amount(random), 1, *labels, again, "new"))
     random.shuffle(rows)
-    return rows
+    return rows + _purchases_at_the_limits()
+
+
+def _purchases_at_the_limits() -> list[tuple]:
+    """The largest ids, amounts and quantities, and dates that older calendars lack or spell differently."""
+    sales = product((2**63 - 1, -(2**63)), map(at, ("0001-01-01", "1582-10-10", "2024-08-08")))
+    return [
+        (-number, customer, customer, time, Decimal("9999999999.99"), 2**31 - 1, *[None] * 4, at("2025-02-02"), None)
+        for number, (customer, time) in enumerate(sales, start=1)
+    ]
 
 
 def _copies(random: Random) -> int:

@@ -1,5 +1,8 @@
 """The store, stream, model and report commands, each run once from its arguments."""
 
+import re
+from pathlib import Path
+
 import pytest
 
 from patronage.cli.common import EXIT_FAILED, EXIT_OK, EXIT_REJECTED
@@ -99,6 +102,11 @@ def test_requests_fail_the_command_only_if_a_run_fails(spark, odd_dir, tmp_path)
     assert main([*command, "--allow", "purchases", f"{odd_dir}/purchases.parquet", "parquet"], spark) == EXIT_OK
 
 
+def test_guide_lists_every_query():
+    guide = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+    assert sorted(re.findall(r"^\| `(\w+)`", guide, re.MULTILINE)) == sorted(QUERIES)
+
+
 def test_help_describes_every_query(capsys):
     with pytest.raises(SystemExit):
         main(["report", "--help"])

@@ -18,6 +18,7 @@ from patronage.cli.common import EXIT_FAILED, EXIT_OK, EXIT_REJECTED
 from patronage.cli.main import main
 from patronage.sources.csv_tables import CsvHistory
 from patronage.sources.readers import AVRO_FORMAT
+from patronage.stores.segments import Baseline
 from tests.support import YEAR, assert_same_rows, column_by_key, failing, files_under, rows_of, write_parquet
 
 SCHEMA = "who bigint, time timestamp_ntz, paid decimal(12,2), units int, chain string, tier string"
@@ -168,6 +169,15 @@ def test_tables_with_options_read_back_as_computed(site, spark):
     assert_same_rows(published, segmentation.segments(customers))
 
 
+def test_frozen_cut_points_show_growth_that_own_ones_hide(site, spark):
+    site.add_sales("last-year", [(who, "2023-01-01", "0.10", 1, None, None) for who in range(6)])
+    transactions = COLUMNS.apply(spark.read.parquet(f"{site.folder}/in"))
+    Baseline(spark, site.folder / "baseline").freeze(transactions, YEAR.year_earlier())
+    assert site.run(f"--baseline={site.folder}/baseline") == EXIT_OK
+    codes = column_by_key(site.outputs.read_customers(spark, COLUMNS), "rfm_score", "track_id")
+    assert codes == {"0": "115", **dict.fromkeys("12345", "555")}
+
+
 def test_process_shows_the_outcome_in_its_exit_status(site):
     environment = {
         **os.environ,

@@ -9,8 +9,9 @@ from patronage import DateWindow, LastDays
 from patronage.functions.scores import METRICS
 from patronage.operators.metrics import measure
 from patronage.operators.panel import Panel
-from patronage.sources.retail import read_transactions
-from tests.support import TRANSACTION_SCHEMA, YEAR, assert_same_rows, at, by_key, column_by_key, frame
+from patronage.queries.sql_parts import metric_table
+from patronage.sources.retail import ALL_PURCHASE_COLUMNS, read_transactions
+from tests.support import TRANSACTION_SCHEMA, YEAR, assert_same_rows, at, by_key, column_by_key, frame, sql_rows
 
 ROWS = [
     ("once", "2024-06-01 12:00:00", 10.0),
@@ -90,6 +91,12 @@ def test_of_simultaneous_markets_the_first_takes_the_gap(spark):
     assert column_by_key(metrics, "total_latency", "country") == {None: 3, "": 0, "B": 0, "a": 0}
 
 
+@pytest.mark.parametrize("dimensions", [["country"], ["customer_type"], ["organization", "product", "country"]])
+def test_any_combination_of_dimensions(spark, odd_dir, dimensions):
+    metrics = measure(read_transactions(spark, odd_dir, ALL_PURCHASE_COLUMNS), YEAR, dimensions)
+    assert_same_rows(metrics, sql_rows(odd_dir, metric_table(dimensions=dimensions)))
+
+
 def test_panel_equals_separate_runs(spark, odd_dir):
     transactions = read_transactions(spark, odd_dir)
     windows = [YEAR, YEAR.year_earlier(), DateWindow(date(2024, 6, 30), date(2024, 6, 30), whole_last_day=True)]

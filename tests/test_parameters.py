@@ -104,5 +104,7 @@ def test_contradictory_settings_are_rejected():
         Outputs("out", "out/")
     with pytest.raises(InvalidParameters, match="organization column"):
         Segmentation(COLUMNS, YEAR, Options(per_organization=True))
+    with pytest.raises(InvalidParameters, match="frozen cut points"):
+        Segmentation(COLUMNS.plus(sku="product"), YEAR, cutpoints={"recency": [1, 2, 3, 4]})
     with pytest.raises(InvalidParameters, match="rank error"):
         Options(rank_error=0)

@@ -49,7 +49,8 @@ def test_delivery_rewrites_only_the_months_it_changes(spark, tmp_path):
     assert column_by_key(store.monthly_summary(), "revised_lines", "tranx_month") == {JANUARY: 0, MARCH: 1}
 
     before = files_under(tmp_path)
-    assert store.upsert(first) == [] and files_under(tmp_path) == before
+    for replay in (first, first.union(moved), first.limit(0)):
+        assert store.upsert(replay) == [] and files_under(tmp_path) == before
 
 
 def test_store_does_not_depend_on_how_rows_are_split(spark, odd_dir, tmp_path):
