@@ -112,9 +112,10 @@ def revenue_by_prior_label(sales: DataFrame, paths: DataFrame, end_dates: Sequen
         F.count("*").alias("row_count"), F.sum("amount").alias("amount")
     )
     label = label_or_stand_in(F.col("track_id"), F.get("labels", "snapshot"))
+    # Spark takes every array for one element long, and would broadcast many times what it reckons.
     return (
         with_text_id(spending)
-        .join(paths, "track_id", "left")
+        .join(paths.hint("merge"), "track_id", "left")
         .groupBy("tranx_month", label.alias("prior_label"))
         .agg(
             F.sum("row_count").alias("row_count"),

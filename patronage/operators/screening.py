@@ -19,16 +19,18 @@ def screen(raw: DataFrame, columns: ColumnMap) -> DataFrame:
     Split the result with ``accepted`` and ``quarantined``.
     """
     typed = {f"{_TYPED}{target}": value for target, value in columns.expressions(raw).items()}
-    missing = {target: is_blank(column_named(name).cast("string")) for target, name in columns.sources.items()}
-    bad = {target: F.isnull(f"{_TYPED}{target}") & ~missing[target] for target in columns.sources}
+    unread = {target: F.isnull(f"{_TYPED}{target}") for target in columns.sources}
+    blank = {target: is_blank(column_named(name).cast("string")) for target, name in columns.sources.items()}
+    # The cheap test comes first, so that the text of a value that was read is not searched again.
     checks = {
-        "missing_id": missing["track_id"],
-        "missing_date": missing["tranx_date"],
-        "bad_date": bad["tranx_date"],
-        "missing_amount": missing["amount"],
-        "bad_amount": bad["amount"],
-        "bad_orders": bad.get("orders", F.lit(False)),
+        "missing_id": blank["track_id"],
+        "missing_date": unread["tranx_date"] & blank["tranx_date"],
+        "bad_date": unread["tranx_date"] & ~blank["tranx_date"],
+        "missing_amount": unread["amount"] & blank["amount"],
+        "bad_amount": unread["amount"] & ~blank["amount"],
     }
+    if "orders" in columns.sources:
+        checks["bad_orders"] = unread["orders"] & ~blank["orders"]
     faults = F.concat_ws(",", *(F.when(applies, name) for name, applies in checks.items()))
     return raw.select("*", converted_once(typed)).withColumn("faults", faults)
 

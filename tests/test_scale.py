@@ -16,6 +16,7 @@ from patronage.operators.latest import latest_per_key
 from patronage.operators.lookback import prior_metrics
 from patronage.operators.metrics import measure
 from patronage.operators.ranking import top_per_group, with_running_totals
+from patronage.queries.reports import segment_spells
 from patronage.queries.steps import rfm_scores
 from patronage.sources.retail import read_transactions
 from tests.support import YEAR, assert_same_rows, by_key, frame, plan_of
@@ -68,6 +69,10 @@ def test_scoring_needs_no_shuffle_join_or_second_scan(spark, odd_dir):
     assert not re.search("Exchange|Join|gross_amount", plan)
 
 
+def test_spells_need_no_shuffle_after_the_snapshots(spark, odd_dir):
+    assert "Exchange" not in plan_of(segment_spells(spark, odd_dir))
+
+
 def test_copies_are_dropped_before_the_shuffle(spark):
     plan = plan_of(latest_per_key(skewed_sales(spark), "track_id", "tranx_date"))
     assert re.search(r"Exchange.*WindowGroupLimit[^\n]*Partial", plan, re.DOTALL)
