@@ -48,6 +48,7 @@ def spells(paths: DataFrame, end_dates: Sequence[date]) -> DataFrame:
     label_at, date_of = partial(F.get, "labels"), partial(F.get, constant_array(sorted(end_dates), "date"))
 
     def is_change(number: Column) -> Column:
+        """The label is null beyond both ends of the array, so every spell starts and stops at a change."""
         return ~label_at(number).eqNullSafe(label_at(number - 1))
 
     def spell(start: Column, position: Column) -> Column:

@@ -80,8 +80,8 @@ class Job:
         records = {name: self._record_in(table) for name, table in tables.items()}
         window = self._window_of(filter(None, records.values()))
         missing = [name for name, record in records.items() if record is None]
-        if not missing:
-            log.info("run %s is already published", self.run_id)
+        if not missing or any(record["replaced"] for record in records.values() if record):
+            log.info("run %s is already published, or has been replaced by a later one", self.run_id)
             return []
 
         if "customers" in missing:

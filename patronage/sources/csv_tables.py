@@ -55,11 +55,11 @@ class CsvHistory:
         self.folder = Folder(spark, path)
 
     def record_of(self, run_id: str) -> dict[str, Any] | None:
-        """What the run noted when it was published, even if it has been replaced since; else None."""
+        """What the run noted when it was published, and whether it has been ``replaced`` since; else None."""
         for parent in (self.folder, self.folder / _REPLACED):
             record = parent / f"{_RUN_PREFIX}{run_id}" / _RUN_RECORD
             if record.exists():
-                return record.read_json()
+                return {**record.read_json(), "replaced": parent is not self.folder}
         return None
 
     def publish(

@@ -6,6 +6,7 @@ import shutil
 import subprocess
 import sys
 from collections import Counter
+from contextlib import contextmanager
 from dataclasses import dataclass
 from pathlib import Path
 
@@ -63,6 +64,14 @@ def site(spark, tmp_path):
     return Site(spark, tmp_path)
 
 
+@contextmanager
+def failing_segment_table():
+    segments = Segmentation.segments
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(Segmentation, "segments", lambda *arguments: failing(segments(*arguments)))
+        yield
+
+
 def test_runs_append_and_leave_earlier_files_alone(site, caplog):
     caplog.set_level(logging.INFO, "patronage")
     assert site.run("--run-id=a", "--customer-files=1") == EXIT_OK
@@ -80,10 +89,15 @@ def test_overwrite_replaces_earlier_runs_for_good(site):
     assert site.runs() == ({"b": 6}, {"b": 6})
 
 
-def test_restart_delivers_the_missing_table_once(site, monkeypatch, caplog):
-    segments = Segmentation.segments
-    with monkeypatch.context() as patch:
-        patch.setattr(Segmentation, "segments", lambda *arguments: failing(segments(*arguments)))
+def test_restart_of_a_replaced_run_does_not_displace_its_successor(site):
+    with failing_segment_table():
+        assert site.run("--run-id=a", "--mode=overwrite") == EXIT_FAILED
+    assert site.run("--run-id=b", "--mode=overwrite") == site.run("--run-id=a", "--mode=overwrite") == EXIT_OK
+    assert site.runs() == ({"b": 6}, {"b": 6})
+
+
+def test_restart_delivers_the_missing_table_once(site, caplog):
+    with failing_segment_table():
         assert site.run("--run-id=a", "--days=60") == EXIT_FAILED
     assert "could not publish its segments table" in caplog.text
     assert site.runs() == ({"a": 2}, {}) and not files_under(site.segments_dir)
