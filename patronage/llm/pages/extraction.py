@@ -24,7 +24,7 @@ from patronage.llm.pages.tree_model import Forest, TreeModel
 
 FRAME, CONTENT, BOILERPLATE = range(3)
 
-LAYOUT_PAGES = 400
+LAYOUT_PAGES = 600
 SAMPLE_PAGES = 60
 
 _PENALTY = 0.3

@@ -11,9 +11,10 @@ from patronage.llm.pages.tree_model import Forest
 _TAGS = {tag: number for number, tag in enumerate([TEXT, "html", *sorted(BLOCKS)])}
 _LENGTHS = (1, 25, 80, 250)
 _LINK_SHARES = (0.01, 0.35, 0.7)
+_PAGE_SHARES = (0.5, 0.99)
 _PROSE_SHARES = (0.001, 0.1, 0.35, 0.6, 0.9)
 # The number of values of each feature, in the order of ``PageTrees._describe``.
-_SIZES = (len(_TAGS), *[2] * len(Hint), 4, 2 * 5, 2 * 4, 2 * 6, 5, 4, 2, 3)
+_SIZES = (len(_TAGS), *[2] * len(Hint), 4, 2 * 5, 2 * 4, 2 * 3, 2 * 6, 5, 4, 2, 3)
 FEATURE_COUNT = sum(_SIZES)
 
 
@@ -76,6 +77,7 @@ class PageTrees:
             2 * named_boilerplate + wraps_article,
             2 * np.digitize(chars, _LENGTHS) + self.is_text,
             2 * np.digitize(link_chars / np.maximum(chars, 1), _LINK_SHARES) + self.is_text,
+            2 * np.digitize(chars / np.maximum(chars[root], 1), _PAGE_SHARES) + self.is_text,
             2 * prose_share + self.is_text,
             to_landmark,
             to_headline,
