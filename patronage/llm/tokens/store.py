@@ -68,7 +68,7 @@ def write_token_store(encoded: DataFrame, path: str, *, block_tokens: int = BLOC
         # The payload does not compress any further, and a block is too large to wait for a hundred before a flush.
         options = {"compression": "none", "parquet.enable.dictionary": False, "parquet.page.size.row.check.min": 1}
         blocks.write.options(**options).parquet(store.path, mode="append")
-        manifest = {"format": FORMAT, "shard_starts": _shard_starts(store, shards), "frequencies": frequencies.tolist()}
+        manifest = {"format": FORMAT, "shard_starts": _shard_starts(store), "frequencies": frequencies.tolist()}
         (store / MANIFEST).write_json(manifest)
 
 
@@ -168,8 +168,8 @@ def _checksum(shard: int, offset: int, doc_ids: list[int], lengths: list[int], i
     return zlib.crc32(ids.astype("<i4", copy=False), zlib.crc32(np.array([shard, offset, *doc_ids, *lengths], "<i8")))
 
 
-def _shard_starts(store: Folder, shards: int) -> list[int]:
+def _shard_starts(store: Folder) -> list[int]:
     """The number of tokens before each shard, and in all, from the block headers as they were written."""
     block_end = F.aggregate("lengths", F.col("offset"), lambda total, length: total + length)
     sizes = dict(store.spark.read.schema(BLOCK).parquet(store.path).groupBy("shard").agg(F.max(block_end)).collect())
-    return offsets_of([sizes.get(shard, 0) for shard in range(shards)]).tolist()
+    return offsets_of([sizes.get(shard, 0) for shard in range(max(sizes, default=-1) + 1)]).tolist()
