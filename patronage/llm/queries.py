@@ -6,14 +6,9 @@ The tables are ``documents`` (doc_id, text), ``labels`` (doc_id, toxic), ``embed
 
 from __future__ import annotations
 
-import zlib
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patronage.llm.common.arrays import from_lists
-from patronage.llm.common.batches import column_function
 from patronage.llm.dedup.simhash import near_duplicate_groups
 from patronage.llm.dedup.substrings import repeat_removals
 from patronage.llm.filters.license_templates import BASE_PHRASES, NOTICES
@@ -21,6 +16,7 @@ from patronage.llm.filters.licenses import scan_licenses
 from patronage.llm.filters.toxicity import THRESHOLD, ToxicityModel
 from patronage.llm.pages.extraction import MainTextModel
 from patronage.llm.tokens.bpe import BytePairCodec
+from patronage.llm.tokens.ids import ID_BYTES
 from patronage.llm.tokens.packing import cut_pieces, place_pieces
 from patronage.llm.tokens.store import read_token_store, write_token_store
 from patronage.llm.tokens.tokenizer import tokenize, tokenizer_file
@@ -40,7 +36,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document and decode it again; gives its number of tokens and digests of the ids and the text."""
     codec = BytePairCodec(spark, tokenizer_file(BYTE_TOKENIZER))
-    return codec.decode(codec.encode(read_table(spark, data_dir, "documents"))).select(
+    return codec.round_trip(read_table(spark, data_dir, "documents")).select(
         "doc_id",
         F.array_size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
@@ -55,8 +51,8 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packing_layout(documents: DataFrame) -> DataFrame:
     """The place of each piece in a sequence of 4096 tokens, with a checksum for its ids. Id 1 ends a document."""
-    pieces = cut_pieces(tokenize(documents, tokenizer_file(WORD_TOKENIZER), end_id=1), SEQUENCE_TOKENS)
-    return place_pieces(pieces.withColumn("ids_crc32", _ids_crc32(documents.sparkSession)).drop("ids"), SEQUENCE_TOKENS)
+    pieces = cut_pieces(tokenize(documents, tokenizer_file(WORD_TOKENIZER), end_id=1, packed=True), SEQUENCE_TOKENS)
+    return place_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,9 +86,9 @@ def token_store_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents to a token store, each ending in id 0, and give what reading it finds for each."""
     path = (scratch_folder(spark, "tokens") / "store").path
     documents = read_table(spark, data_dir, "documents")
-    write_token_store(tokenize(documents, tokenizer_file(BYTE_TOKENIZER), end_id=0), path)
-    return read_token_store(spark, path).select(
-        "doc_id", "start", F.array_size("ids").cast("bigint").alias("n_tokens"), _ids_crc32(spark).alias("ids_crc32")
+    write_token_store(tokenize(documents, tokenizer_file(BYTE_TOKENIZER), end_id=0, packed=True), path)
+    return read_token_store(spark, path, packed=True).selectExpr(
+        "doc_id", "start", f"length(ids) DIV {ID_BYTES} AS n_tokens", "crc32(ids) AS ids_crc32"
     )
 
 
@@ -140,14 +136,3 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _is_held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
-
-
-def _ids_crc32(spark: SparkSession) -> Column:
-    """The CRC-32 of ``ids`` as little-endian 32-bit integers."""
-
-    def checksums(lists: pa.Array) -> pa.Array:
-        ids, offsets = from_lists(lists)
-        ids = ids.astype("<i4", copy=False)
-        return pa.array([zlib.crc32(ids[start:end]) for start, end in zip(offsets, offsets[1:])], pa.int64())
-
-    return column_function(spark, checksums, "bigint")("ids")

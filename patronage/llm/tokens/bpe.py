@@ -17,7 +17,7 @@ from tokenizers import Regex, normalizers
 
 from patronage.errors import InvalidParameters
 from patronage.llm.common.arrays import from_binaries, from_lists, offsets_of, run_offsets, to_binaries, to_lists
-from patronage.llm.common.batches import column_function, map_batches
+from patronage.llm.common.batches import Columns, column_function, map_batches
 from patronage.llm.common.frames import id_and_text
 from patronage.llm.tokens.chunks import ChunkEncoder
 from patronage.llm.tokens.pair_tree import EMPTY, Merges
@@ -53,6 +53,16 @@ class BytePairCodec:
         spell = column_function(encoded.sparkSession, lambda ids: vocabulary(*shared.value).decode(ids), "string")
         return encoded.withColumn("text", spell("ids"))
 
+    def round_trip(self, documents: DataFrame) -> DataFrame:
+        """The same as ``decode(encode(documents))``, with one Python worker per task instead of two."""
+        shared = self._shared
+
+        def both_ways(doc_ids: pa.Array, texts: pa.Array) -> Columns:
+            ids = vocabulary(*shared.value).encode(texts)
+            return doc_ids, ids, vocabulary(*shared.value).decode(ids)
+
+        return map_batches(id_and_text(documents), both_ways, f"{ENCODED}, text string")
+
 
 class Vocabulary:
     """Encodes and decodes the batches of one worker."""

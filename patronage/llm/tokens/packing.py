@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from patronage.errors import InvalidParameters
 from patronage.functions.text import column_named
 from patronage.llm.common.batches import column_function
+from patronage.llm.tokens.ids import ID_BYTES, has_packed_ids
 from patronage.llm.tokens.packing_plan import PackingPlan, plan_packing
 from patronage.operators.ranking import with_running_totals
 from patronage.sources.scratch import materialize
@@ -22,21 +23,25 @@ GROUPINGS = ((1 / 3, 512), (1 / 5, 128))
 
 
 def cut_pieces(encoded: DataFrame, capacity: int) -> DataFrame:
-    """Each document's ``ids`` in pieces of ``capacity``, of which the last may be shorter.
+    """Each document's ``ids``, in either form, in pieces of ``capacity``, of which the last may be shorter.
 
     The columns are ``doc_id``, ``piece`` (from 0), ``start`` (in the document), ``length`` and ``ids``. A null or
     empty list has no pieces. Null and repeated document ids pass through.
     """
     if capacity < 1:
         raise InvalidParameters("a sequence must hold at least one token")
-    size = F.array_size("ids")
+    if has_packed_ids(encoded):
+        size = (F.length("ids") / ID_BYTES).cast("int")
+        piece = F.substring("ids", F.col("start") * ID_BYTES + 1, capacity * ID_BYTES)
+    else:
+        size, piece = F.array_size("ids"), F.slice("ids", F.col("start") + 1, capacity)
     starts = F.when(size > 0, F.sequence(F.lit(0), size - 1, F.lit(capacity)))
     return encoded.select("doc_id", "ids", F.posexplode(starts).alias("piece", "start")).select(
         "doc_id",
         "piece",
         F.col("start").cast("bigint"),
         F.least(size - F.col("start"), F.lit(capacity)).cast("bigint").alias("length"),
-        F.when(size <= capacity, F.col("ids")).otherwise(F.slice("ids", F.col("start") + 1, capacity)).alias("ids"),
+        piece.alias("ids"),
     )
 
 
@@ -71,10 +76,11 @@ def place_pieces(pieces: DataFrame, capacity: int, groupings: Sequence[tuple[flo
 def assemble_sequences(placed: DataFrame) -> DataFrame:
     """A row per ``sequence_id``: its ``ids`` without padding, and the ``doc_ids`` and ``offsets`` of its pieces."""
     in_order = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("pieces")
+    joined = "reduce(pieces.ids, X'', (a, b) -> concat(a, b))" if has_packed_ids(placed) else "flatten(pieces.ids)"
     return (
         placed.groupBy("sequence_id")
         .agg(in_order)
-        .selectExpr("sequence_id", "flatten(pieces.ids) AS ids", "pieces.doc_id AS doc_ids", "pieces.offset AS offsets")
+        .selectExpr("sequence_id", f"{joined} AS ids", "pieces.doc_id AS doc_ids", "pieces.offset AS offsets")
     )
 
 

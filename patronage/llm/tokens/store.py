@@ -18,8 +18,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronage.errors import InvalidParameters
-from patronage.llm.common.arrays import from_lists, offsets_of, to_lists
+from patronage.llm.common.arrays import offsets_of
 from patronage.llm.common.batches import Batches, Columns, map_batches, map_partitions
+from patronage.llm.tokens.ids import from_id_column, has_packed_ids, ids_type, to_id_column
 from patronage.llm.tokens.rans import ID_LIMIT, CorruptBlock, FrequencyTable
 from patronage.session import shuffle_width
 from patronage.sources.folders import Folder
@@ -37,7 +38,7 @@ SHARD_TOKENS = 1 << 28
 
 
 def write_token_store(encoded: DataFrame, path: str, *, block_tokens: int = BLOCK_TOKENS) -> None:
-    """Store the ``ids`` of every row in ascending order of ``doc_id``, in a new folder that appears whole or not at all.
+    """Store every row's ``ids``, in ascending order of ``doc_id``, in a new folder that appears whole or not at all.
 
     A null list is stored as an empty one, and a document longer than a block gets a larger block. Rows that share a
     ``doc_id`` are all stored, next to each other. Rows without one have no place in the order and are left out. An id
@@ -47,7 +48,8 @@ def write_token_store(encoded: DataFrame, path: str, *, block_tokens: int = BLOC
     parent, _, name = (path if "/" in path.rstrip("/") else f"./{path}").rstrip("/").rpartition("/")
     if Folder(spark, path).exists():
         raise InvalidParameters(f"{path} exists already")
-    rows = encoded.where(F.isnotnull("doc_id")).select(F.col("doc_id").cast("bigint"), F.col("ids").cast("array<int>"))
+    ids = F.col("ids").cast(ids_type(has_packed_ids(encoded)))
+    rows = encoded.where(F.isnotnull("doc_id")).select(F.col("doc_id").cast("bigint"), ids)
 
     with scratch_scope(), Folder(spark, parent).publishing(name) as store:
         staged = materialize(map_batches(rows, _squeeze, "doc_id bigint, squeezed binary"))
@@ -57,9 +59,8 @@ def write_token_store(encoded: DataFrame, path: str, *, block_tokens: int = BLOC
 
         total = int(counts.sum())
         shards = max(math.ceil(total / SHARD_TOKENS), min(shuffle_width(spark), total // block_tokens + 1))
-        in_order = staged.repartitionByRange(shards, "doc_id", F.crc32("squeezed")).sortWithinPartitions(
-            "doc_id", F.crc32("squeezed")
-        )
+        order = ["doc_id", F.crc32("squeezed")]
+        in_order = staged.repartitionByRange(shards, *order).sortWithinPartitions(*order)
         blocks = map_partitions(
             in_order.withColumn("shard", F.spark_partition_id()),
             lambda batches: _encode_shard(batches, FrequencyTable(shared.value), block_tokens),
@@ -72,11 +73,13 @@ def write_token_store(encoded: DataFrame, path: str, *, block_tokens: int = BLOC
         (store / MANIFEST).write_json(manifest)
 
 
-def read_token_store(spark: SparkSession, path: str, *, doc_ids: tuple[int, int] | None = None) -> DataFrame:
+def read_token_store(
+    spark: SparkSession, path: str, *, doc_ids: tuple[int, int] | None = None, packed: bool = False
+) -> DataFrame:
     """``doc_id``, ``ids`` and ``start``, the number of tokens before it, for every stored document.
 
-    ``doc_ids`` narrows that to a first and a last id, and only their blocks are decoded. A damaged block fails the
-    job with ``CorruptBlock``.
+    ``doc_ids`` narrows that to a first and a last id, and only their blocks are decoded. ``packed`` gives the ids as
+    bytes. A damaged block fails the job with ``CorruptBlock``.
     """
     manifest = (Folder(spark, path) / MANIFEST).read_json()
     if manifest["format"] != FORMAT:
@@ -88,21 +91,21 @@ def read_token_store(spark: SparkSession, path: str, *, doc_ids: tuple[int, int]
         table = FrequencyTable(frequencies)
         for batch in batches:
             for block in batch.to_pylist():
-                yield _decode_block(block, table, shard_starts[block["shard"]])
+                yield _decode_block(block, table, shard_starts[block["shard"]], packed)
 
-    blocks, schema = spark.read.schema(BLOCK).parquet(path), "doc_id bigint, start bigint, ids array<int>"
+    blocks, schema = spark.read.schema(BLOCK).parquet(path), f"doc_id bigint, start bigint, ids {ids_type(packed)}"
     if doc_ids is None:
         return map_partitions(blocks, decode, schema)
     touched = blocks.where((F.col("last_doc_id") >= doc_ids[0]) & (F.col("first_doc_id") <= doc_ids[1]))
     return map_partitions(touched, decode, schema).where(F.col("doc_id").between(*doc_ids))
 
 
-def _squeeze(doc_ids: pa.Array, lists: pa.Array) -> Columns:
+def _squeeze(doc_ids: pa.Array, column: pa.Array) -> Columns:
     """Until the table is known, ids are kept as compressed byte planes, at a third of the size of integers."""
-    ids, offsets = from_lists(lists)
+    ids, offsets = from_id_column(column)
     if ids.min(initial=0) < 0 or ids.max(initial=0) >= ID_LIMIT:
         raise ValueError(f"token ids must lie between 0 and {ID_LIMIT - 1}")
-    planes = np.ascontiguousarray(ids.astype("<u4").view(np.uint8).reshape(-1, 4)[:, :3].T)
+    planes = np.stack([(ids >> shift).astype(np.uint8) for shift in (0, 8, 16)])
     compress = zstandard.ZstdCompressor(level=1).compress
     return doc_ids, [compress(planes[:, start:end].tobytes()) for start, end in zip(offsets, offsets[1:])]
 
@@ -156,12 +159,12 @@ def _fill_blocks(batches: Batches, block_tokens: int) -> Iterator[list[tuple]]:
         yield documents
 
 
-def _decode_block(block: dict, table: FrequencyTable, shard_start: int) -> Columns:
+def _decode_block(block: dict, table: FrequencyTable, shard_start: int, packed: bool) -> Columns:
     offsets = offsets_of(block["lengths"])
     ids = table.decode(block["checkpoint"], block["stream"], offsets[-1])
     if _checksum(block["shard"], block["offset"], block["doc_ids"], block["lengths"], ids) != block["checksum"]:
         raise CorruptBlock(f"wrong checksum in the block that starts with document {block['first_doc_id']}")
-    return block["doc_ids"], shard_start + block["offset"] + offsets[:-1], to_lists(ids, offsets)
+    return block["doc_ids"], shard_start + block["offset"] + offsets[:-1], to_id_column(ids, offsets, packed)
 
 
 def _checksum(shard: int, offset: int, doc_ids: list[int], lengths: list[int], ids: np.ndarray) -> int:

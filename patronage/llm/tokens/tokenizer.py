@@ -19,6 +19,7 @@ from patronage.llm.common.arrays import from_lists, offsets_of, to_lists
 from patronage.llm.common.batches import Columns, map_batches
 from patronage.llm.common.frames import id_and_text
 from patronage.llm.tokens.chunks import ChunkEncoder, cut_chunks
+from patronage.llm.tokens.ids import ids_type, to_id_column
 
 ENCODED = "doc_id bigint, ids array<int>"
 
@@ -34,22 +35,22 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return str(Path(folder) / name)
 
 
-def tokenize(documents: DataFrame, path: str, *, end_id: int | None = None) -> DataFrame:
+def tokenize(documents: DataFrame, path: str, *, end_id: int | None = None, packed: bool = False) -> DataFrame:
     """``doc_id`` and the ``ids`` of the whole ``text`` for every row, followed by ``end_id`` if there is one.
 
     ``path`` is a tokenizer's JSON file, which only the submitting machine needs. Nothing is truncated or padded,
-    and no special token is added. A null text is empty. Null and repeated ids pass through.
+    and no special token is added. ``packed`` gives the ids as bytes. A null text is empty, null and repeated ids pass
+    through, and other columns are ignored.
     """
     definition = documents.sparkSession.sparkContext.broadcast(Path(path).read_text("utf-8"))
 
     def encode(doc_ids: pa.Array, texts: pa.Array) -> Columns:
-        lists = library_encoder(definition.value)(texts)
-        if end_id is None:
-            return doc_ids, lists
-        ids, offsets = from_lists(lists)
-        return doc_ids, to_lists(np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets)))
+        ids, offsets = from_lists(library_encoder(definition.value)(texts))
+        if end_id is not None:
+            ids, offsets = np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
+        return doc_ids, to_id_column(ids, offsets, packed)
 
-    return map_batches(id_and_text(documents), encode, ENCODED)
+    return map_batches(id_and_text(documents), encode, f"doc_id bigint, ids {ids_type(packed)}")
 
 
 @lru_cache(maxsize=1)
@@ -84,7 +85,7 @@ def _keeps_chunks_apart(definition: dict) -> bool:
     def splits_words(step: dict) -> bool:
         if step["type"] == "ByteLevel":
             return step.get("use_regex", True) and is_local(step)
-        return [step.get(key) for key in ("pattern", "behavior", "invert")] == [{"Regex": _WORD_PATTERN}, "Removed", True]
+        return step == {"type": "Split", "pattern": {"Regex": _WORD_PATTERN}, "behavior": "Removed", "invert": True}
 
     splitters = list(_steps(definition["pre_tokenizer"]))
     return (

@@ -74,6 +74,16 @@ def test_sequences_hold_every_token_of_odd_rows(spark):
     assert all(sequences[r["sequence_id"]][r["offset"] :][: r["length"]] == r["ids"] for r in found)
 
 
+def test_packed_ids_give_the_same_sequences_as_lists(spark):
+    rows = [(n, list(range(70_000, 70_000 + size))) for n, size in enumerate([0, 3, 5, 8, 21])]
+    packed = frame(spark, "doc_id bigint, ids binary", [(n, np.array(ids, "<u4").tobytes()) for n, ids in rows])
+    as_bytes, as_lists = (
+        column_by_key(assemble_sequences(place_pieces(cut_pieces(encoded, 8), 8)), "ids", "sequence_id")
+        for encoded in (packed, frame(spark, ENCODED, rows))
+    )
+    assert {key: np.frombuffer(ids, "<u4").tolist() for key, ids in as_bytes.items()} == as_lists
+
+
 def test_no_pieces_and_unfit_pieces(spark):
     assert place_pieces(cut_pieces(frame(spark, ENCODED, []), 16), 16).collect() == []
     with pytest.raises(ValueError, match="length between 1 and 4"):
