@@ -137,7 +137,7 @@ class _TreeBuilder:
         self._pieces: list[str] = []
         self._link_chars = 0
         self._shared_hints = -1
-        self._after_break = False
+        self._after_break = self._labelled_main = False
 
     def start(self, tag: str, attributes: str) -> None:
         if tag in _VOID or tag in _IMPLIED or (tag in _NEVER_TEXT and attributes.endswith("/")):
@@ -193,13 +193,13 @@ class _TreeBuilder:
         if text and not text.isspace():
             self._link_chars += len(text) if inside.in_link else 0
             self._shared_hints &= inside.inline_hints
-            self._after_break = False
+            self._after_break, self._labelled_main = False, inside.labelled_main
 
     def end_text(self) -> None:
         if self._pieces:
             if text := " ".join("".join(self._pieces).split()):
-                inside, link_chars = self._open[-1], min(self._link_chars, len(text))
-                self._nodes.add(inside.block, TEXT, self._shared_hints, text, link_chars, inside.labelled_main)
+                block, link_chars = self._open[-1].block, min(self._link_chars, len(text))
+                self._nodes.add(block, TEXT, self._shared_hints, text, link_chars, self._labelled_main)
             self._pieces, self._link_chars, self._shared_hints, self._after_break = [], 0, -1, False
 
     def _end_innermost(self) -> str:
