@@ -20,7 +20,7 @@ type Batches = Iterator[pa.RecordBatch]
 
 BATCH_SIZE_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 # Work on text needs some thirty times the batch in temporary arrays, so Spark's default of 64 MB is too much.
-BATCH_BYTES = 4 * 1024 * 1024
+BATCH_BYTES = 3 * 1024 * 1024
 
 
 def _prepare_workers(spark: SparkSession) -> None:
@@ -33,11 +33,17 @@ def _prepare_workers(spark: SparkSession) -> None:
         context.environment["PYTHONPATH"] = os.pathsep.join(dict.fromkeys(filter(None, paths)))
 
 
+def _share_allocator() -> None:
+    """With an allocator of its own, Arrow holds on to its peak while numpy reaches another."""
+    pa.set_memory_pool(pa.system_memory_pool())
+
+
 def _as_batches(spark: SparkSession, transform: Callable[[Batches], Iterable[Columns]], schema: str):
     _prepare_workers(spark)
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _share_allocator()
         for columns in transform(batch for batch in batches if len(batch)):
             yield pa.record_batch(list(columns), schema=arrow_schema)
 
@@ -89,6 +95,7 @@ def column_function(spark: SparkSession, function: Callable[..., pa.Array], resu
     _prepare_workers(spark)
 
     def run(*columns: pa.Array) -> pa.Array:
+        _share_allocator()
         return function(*columns)
 
     return F.arrow_udf(run, result)
