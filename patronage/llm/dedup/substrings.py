@@ -40,8 +40,9 @@ TEXT_BYTES_PER_BUCKET = 4 * 1024 * 1024
 PENDING_BYTES = 16 * 1024 * 1024
 
 # A row holds the windows that one batch has for one bucket, at some 11 bytes each. A row for each window would take
-# more than twice that. Windows that the batch itself has shown to be repeats travel without hashes.
+# more than twice that. Windows that are known to be repeats travel without hashes, to their document's bucket.
 _PARCEL = "bucket int, hashes binary, id_steps binary, positions binary"
+_SCRAMBLER = 0x9E3779B97F4A7C15
 _CUT = "text string, n_words bigint, n_removed bigint, removed array<struct<start: bigint, end: bigint>>"
 
 
@@ -86,8 +87,8 @@ def _repeated_windows(texts: DataFrame, width: int) -> DataFrame:
     (size,) = texts.agg(F.sum(F.octet_length("text"))).first()
     buckets = max(math.ceil((size or 0) / TEXT_BYTES_PER_BUCKET), 4 * shuffle_width(texts.sparkSession))
     parcels = map_partitions(texts, lambda batches: _parcels(batches, width, buckets), _PARCEL)
-    repeats = map_groups(parcels, ["bucket"], _repeats_in_bucket, "doc_id bigint, positions binary")
-    return materialize_and_release(repeats.repartition("doc_id").groupBy("doc_id").agg(F.listagg("positions")))
+    repeats = map_groups(parcels, ["bucket"], lambda batches: _repeats_in_bucket(batches, buckets), _PARCEL)
+    return materialize_and_release(map_groups(repeats, ["bucket"], _by_document, "doc_id bigint, positions binary"))
 
 
 class _Windows:
@@ -109,23 +110,28 @@ def _parcels(batches: Batches, width: int, buckets: int) -> Iterator[Columns]:
         holders, codes = doc_ids.to_numpy()[windows.owners], _codes_of(windows.hashes)
         firsts = np.flatnonzero(np.diff(np.maximum.accumulate(codes), prepend=-1))
         repeats = np.flatnonzero(holders > holders[firsts][codes])
+        yield _pack(buckets, windows.routes[firsts], holders[firsts], windows.positions[firsts], windows.hashes[firsts])
+        yield _pack(buckets, holders[repeats], holders[repeats], windows.positions[repeats])
+
+
+def _pack(
+    buckets: int, routes: np.ndarray, holders: np.ndarray, positions: np.ndarray, hashes: np.ndarray | None = None
+) -> Columns:
+    """A parcel for each bucket that the windows' ``routes`` lead to. Scrambling spreads ids that follow a pattern."""
+    targets = ((routes.view(np.uint64) * _SCRAMBLER >> 32) % buckets).astype(np.min_scalar_type(buckets))
+    order = np.argsort(targets, kind="stable")
+    offsets = run_offsets(targets[order])
+    heads, steps = order[offsets[:-1]], np.diff(holders[order], prepend=0)
+    steps[offsets[:-1]] = holders[heads]
+    return (
+        targets[heads],
+        pa.nulls(len(heads)) if hashes is None else to_binaries(hashes[order], 8 * offsets),
+        to_varints(steps.view(np.uint64), offsets),
+        to_varints(positions[order].view(np.uint64), offsets),
+    )
+
 
-        for chosen, routes in ((firsts, windows.routes >> 32), (repeats, holders)):
-            targets = (routes[chosen] % buckets).astype(np.min_scalar_type(buckets))
-            order = np.argsort(targets, kind="stable")
-            chosen, targets = chosen[order], targets[order]
-            offsets = run_offsets(targets)
-            steps = np.diff(holders[chosen], prepend=0)
-            steps[offsets[:-1]] = holders[chosen[offsets[:-1]]]
-            yield (
-                targets[offsets[:-1]],
-                pa.nulls(len(offsets) - 1) if routes is holders else to_binaries(windows.hashes[chosen], 8 * offsets),
-                to_varints(steps.view(np.uint64), offsets),
-                to_varints(windows.positions[chosen].view(np.uint64), offsets),
-            )
-
-
-def _repeats_in_bucket(batches: Batches) -> Iterator[Columns]:
+def _repeats_in_bucket(batches: Batches, buckets: int) -> Iterator[Columns]:
     """The windows whose hash a smaller ``doc_id`` has too. Memory is bounded by the bucket's distinct hashes."""
     earliest = np.zeros((3, 0), np.int64)
     for parcels in _piled_up(batches):
@@ -141,9 +147,15 @@ def _repeats_in_bucket(batches: Batches) -> Iterator[Columns]:
 
         known = np.vstack(_places_of(parcels.filter(parcels["hashes"].is_null())))
         holders, positions = np.hstack([known, windows[:2].compress(repeated, axis=1)])
-        order = np.argsort(holders, kind="stable")
-        offsets = run_offsets(holders[order])
-        yield holders[order[offsets[:-1]]], to_varints(positions[order].view(np.uint64), offsets)
+        yield _pack(buckets, holders, holders, positions)
+
+
+def _by_document(batches: Batches) -> Iterator[Columns]:
+    """A bucket's documents are its even share of the text, which bounds the number of their windows."""
+    holders, positions = np.hstack([_places_of(parcels) for parcels in batches])
+    order = np.argsort(holders, kind="stable")
+    offsets = run_offsets(holders[order])
+    yield holders[order[offsets[:-1]]], to_varints(positions[order].view(np.uint64), offsets)
 
 
 def _piled_up(batches: Batches) -> Batches:

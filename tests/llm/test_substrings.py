@@ -62,7 +62,8 @@ def test_a_hot_window_is_counted_once_per_batch_and_reduced_as_it_arrives(monkey
     parcels = [pa.record_batch(list(columns), schema) for columns in substrings._parcels(iter(batches), 2, buckets=1)]
     assert sum(len(hashes or b"") for parcel in parcels for hashes in parcel["hashes"].to_pylist()) == 3 * 8
 
-    found = list(substrings._repeats_in_bucket(iter(parcels)))
+    repeats = (pa.record_batch(list(columns), schema) for columns in substrings._repeats_in_bucket(iter(parcels), 1))
+    found = list(substrings._by_document(repeats))
     assert sorted(doc_id for doc_ids, _ in found for doc_id in doc_ids) == list(range(1, 150))
     assert not any(from_varints(positions)[0].any() for _, positions in found)
 
