@@ -7,7 +7,6 @@ window is taken for a different one stays near 1e-13.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -32,7 +31,6 @@ from patronage.llm.common.arrays import (
 from patronage.llm.common.batches import Batches, Columns, column_function, map_groups, map_partitions
 from patronage.llm.common.frames import id_and_text, identified_texts, materialize_and_release, unused_name
 from patronage.llm.common.words import RollingHash, Words
-from patronage.session import shuffle_width
 
 WINDOW_WORDS = 13
 TEXT_BYTES_PER_BUCKET = 4 * 1024 * 1024
@@ -85,7 +83,7 @@ def _with_cut(documents: DataFrame, width: int) -> tuple[DataFrame, Column]:
 def _repeated_windows(texts: DataFrame, width: int) -> DataFrame:
     """For each document that has windows of an earlier one: where each of them first starts, as varints."""
     (size,) = texts.agg(F.sum(F.octet_length("text"))).first()
-    buckets = max(math.ceil((size or 0) / TEXT_BYTES_PER_BUCKET), 4 * shuffle_width(texts.sparkSession))
+    buckets = (size or 0) // TEXT_BYTES_PER_BUCKET + 1
     parcels = map_partitions(texts, lambda batches: _parcels(batches, width, buckets), _PARCEL)
     repeats = map_groups(parcels, ["bucket"], lambda batches: _repeats_in_bucket(batches, buckets), _PARCEL)
     return materialize_and_release(map_groups(repeats, ["bucket"], _by_document, "doc_id bigint, positions binary"))

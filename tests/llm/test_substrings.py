@@ -25,7 +25,8 @@ def covered_words(texts: dict[int, str | None], width: int) -> dict[int, list[tu
 
 
 @pytest.mark.parametrize(("width", "partitions"), [(13, 1), (13, 7), (4, 4), (1, 2)])
-def test_removals_equal_those_of_a_plain_search(spark, width, partitions):
+def test_removals_equal_those_of_a_plain_search(spark, monkeypatch, width, partitions):
+    monkeypatch.setattr(substrings, "TEXT_BYTES_PER_BUCKET", 100_000 // partitions**2)
     random = Random(width)
     passages = [prose(random, length) for length in (12, 13, 14, 26, 60)] + ["la " * 40]
     parts = ([prose(random, random.randrange(4), 9), random.choice(passages)] for _ in range(240))
