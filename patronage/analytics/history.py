@@ -87,7 +87,7 @@ def migration(transactions: DataFrame, earlier: DateWindow, later: DateWindow) -
 def horizons(transactions: DataFrame, lengths: Sequence[int] = (30, 90, 365)) -> DataFrame:
     """Each customer's frequency, monetary value and score code over the last N days, for several N side by side."""
     end = newest_day(transactions)
-    windows = [DateWindow.ending(end, days) for days in lengths]
+    windows = [DateWindow.ending_on_day(end, days) for days in lengths]
 
     # The windows share their end, so a customer has the same recency in all that hold them.
     columns = [windows[0].end_date.alias("end_date"), F.array_min("metrics.recency").alias("recency")]

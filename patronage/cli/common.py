@@ -6,6 +6,7 @@ import argparse
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable
+from dataclasses import replace
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -73,10 +74,15 @@ def columns_argument(parser: ArgumentParser) -> None:
         help=f"object from source column to one of {', '.join(TRANSACTION_COLUMNS)}; "
         f"{', '.join(REQUIRED_COLUMNS)} are required",
     )
+    parser.add_argument(
+        "--lenient-times", action="store_true", help="accept every time that Spark can cast, such as seconds since 1970"
+    )
+    parser.add_argument("--any-case", action="store_true", help="match source columns whatever their case")
 
 
 def columns_from(arguments: Namespace) -> ColumnMap:
-    return ColumnMap.from_json(arguments.columns)
+    columns = ColumnMap.from_json(arguments.columns)
+    return replace(columns, lenient_times=arguments.lenient_times, any_case=arguments.any_case)
 
 
 def date_arguments(parser: ArgumentParser) -> None:

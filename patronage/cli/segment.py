@@ -26,7 +26,6 @@ _SWITCHES = {
     "--drop-anonymous": "leave out transactions without an id",
     "--missing-amount-lowest": "give customers without any amount the monetary score 1, not 5",
     "--per-organization": "give each organization its own cut points",
-    "--lenient-times": "accept every time that Spark can cast, including seconds since 1970",
 }
 
 

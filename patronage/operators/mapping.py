@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -43,9 +43,15 @@ def _repeated(names: Iterable[str]) -> list[str]:
 
 @dataclass(frozen=True)
 class ColumnMap:
-    """Which transaction column each source column stands for. Names are compared exactly."""
+    """Which transaction column each source column stands for.
+
+    Source names are compared exactly, unless ``any_case`` is set. With ``lenient_times``, every time that Spark can
+    cast is accepted, and not only ISO 8601 text.
+    """
 
     targets: Mapping[str, str]
+    lenient_times: bool = False
+    any_case: bool = False
 
     def __post_init__(self) -> None:
         targets = list(self.targets.values())
@@ -69,7 +75,7 @@ class ColumnMap:
 
     def plus(self, **targets: str) -> ColumnMap:
         """This map with further source columns, as in ``columns.plus(sku="product")``."""
-        return ColumnMap({**self.targets, **targets})
+        return replace(self, targets={**self.targets, **targets})
 
     @property
     def sources(self) -> dict[str, str]:
@@ -83,7 +89,20 @@ class ColumnMap:
 
     def check(self, source: DataFrame) -> None:
         """Reject the map if the source lacks one of its columns. Only the schema is consulted."""
-        _reject("unknown source column", (name for name in self.targets if name not in source.columns))
+        self.names_in(source)
+
+    def names_in(self, source: DataFrame) -> dict[str, str]:
+        """``sources``, as the source itself writes them."""
+        columns, found, unknown = source.columns, {}, []
+        for target, name in self.sources.items():
+            near = [column for column in columns if column.casefold() == name.casefold()]
+            if name in near or (self.any_case and len(near) == 1):
+                found[target] = name if name in near else near[0]
+            else:
+                unknown.append(repr(name) + (f" (the source has {', '.join(map(repr, near))})" if near else ""))
+        if unknown:
+            raise InvalidParameters(f"column map: unknown source column: {', '.join(unknown)}")
+        return found
 
     def expressions(
         self, source: DataFrame, *, exact_money: bool = False, lenient_times: bool = False, integer_ids: bool = False
@@ -94,13 +113,12 @@ class ColumnMap:
         time that Spark can cast. ``integer_ids`` leaves whole-number ids as they are, which makes them cheaper
         to group and shuffle; metrics carry them as text either way.
         """
-        self.check(source)
         use_utc(source.sparkSession)
         typed = {}
-        for target, name in self.sources.items():
+        for target, name in self.names_in(source).items():
             value, source_type = column_named(name), source.schema[name].dataType
             if target == "tranx_date":
-                typed[target] = to_time(value, source_type, lenient=lenient_times)
+                typed[target] = to_time(value, source_type, lenient=lenient_times or self.lenient_times)
             elif target == "amount" and exact_money:
                 typed[target] = to_decimal(value, source_type)
             elif target in ("amount", "orders"):
@@ -114,7 +132,7 @@ class ColumnMap:
     def apply(self, source: DataFrame, *, keep: Sequence[str] = (), **conversions: bool) -> DataFrame:
         """One typed transaction per source row, after the source columns in ``keep``; see ``expressions``."""
         typed = self.expressions(source, **conversions)
-        if not isinstance(source.schema[self.sources["tranx_date"]].dataType, TIME_TYPES):
+        if not isinstance(source.schema[self.names_in(source)["tranx_date"]].dataType, TIME_TYPES):
             source = source.select("*", converted_once({"_parsed_time": typed["tranx_date"]}))
             typed["tranx_date"] = F.col("_parsed_time")
         return source.select(*map(column_named, keep), *(value.alias(name) for name, value in typed.items()))

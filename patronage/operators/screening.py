@@ -20,7 +20,7 @@ def screen(raw: DataFrame, columns: ColumnMap) -> DataFrame:
     """
     typed = {f"{_TYPED}{target}": value for target, value in columns.expressions(raw).items()}
     unread = {target: F.isnull(f"{_TYPED}{target}") for target in columns.sources}
-    blank = {target: is_blank(column_named(name).cast("string")) for target, name in columns.sources.items()}
+    blank = {target: is_blank(column_named(name).cast("string")) for target, name in columns.names_in(raw).items()}
     # The cheap test comes first, so that the text of a value that was read is not searched again.
     checks = {
         "missing_id": blank["track_id"],

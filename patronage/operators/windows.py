@@ -14,9 +14,7 @@ from pyspark.sql import functions as F
 from patronage.errors import InvalidParameters
 from patronage.functions.constants import constant_date
 
-
-def _instant(day: date | None, time_of_day: str) -> Column:
-    return F.lit(day and f"{day.isoformat()}T{time_of_day}Z").cast("timestamp")
+_EPOCH = date(1970, 1, 1)
 
 
 def _year_earlier(day: date) -> date:
@@ -29,11 +27,14 @@ class DateWindow:
 
     Transactions later on the last day are outside, unless ``whole_last_day`` is set. A window without
     dates holds nothing; it is what "the last N days" means when no transaction is dated.
+
+    Spark's dates reach beyond the years 1 to 9999 that Python has. Such a window lies ``days_later`` than its dates.
     """
 
     start: date | None
     end: date | None
     whole_last_day: bool = False
+    days_later: int = 0
 
     def __post_init__(self) -> None:
         if (self.start is None) != (self.end is None):
@@ -46,26 +47,36 @@ class DateWindow:
 
     def to_json(self) -> dict[str, Any]:
         start, end = (day and day.isoformat() for day in (self.start, self.end))
-        return {"start": start, "end": end, "whole_last_day": self.whole_last_day}
+        shift = {"days_later": self.days_later} if self.days_later else {}
+        return {"start": start, "end": end, "whole_last_day": self.whole_last_day, **shift}
 
     @classmethod
     def from_json(cls, stored: Mapping[str, Any]) -> DateWindow:
         start, end = (stored[bound] and date.fromisoformat(stored[bound]) for bound in ("start", "end"))
-        return cls(start, end, stored["whole_last_day"])
+        return cls(start, end, stored["whole_last_day"], stored.get("days_later", 0))
 
     @classmethod
     def ending(cls, end: date | None, days: int) -> DateWindow:
         """The window that starts ``days`` before ``end``."""
         return cls(end and end - min(timedelta(days), end - date.min), end)
 
+    @classmethod
+    def ending_on_day(cls, number: int | None, days: int) -> DateWindow:
+        """Like ``ending``, for any day that Spark knows, given as its number of days since 1970."""
+        if number is None:
+            return cls(None, None)
+        if (date.min - _EPOCH).days <= number <= (date.max - _EPOCH).days:
+            return cls.ending(_EPOCH + timedelta(number), days)
+        return replace(cls.ending(date.max, days), days_later=number - (date.max - _EPOCH).days)
+
     @classmethod
     def spanning(cls, windows: Iterable[DateWindow]) -> DateWindow:
-        """The shortest window that covers all of ``windows``."""
+        """The shortest window that covers all of ``windows``, which must agree in ``days_later``."""
         dated = [window for window in windows if window.end]
         if not dated:
             return cls(None, None)
         end, whole_last_day = max((window.end, window.whole_last_day) for window in dated)
-        return cls(min(window.start for window in dated), end, whole_last_day)
+        return cls(min(window.start for window in dated), end, whole_last_day, dated[0].days_later)
 
     def year_earlier(self) -> DateWindow:
         """The same dates of the year before, with 28 February standing in for the 29th."""
@@ -76,23 +87,30 @@ class DateWindow:
         days = (self.start + timedelta(offset) for offset in range((self.end - self.start).days + 1))
         return [day for day in days if day.day == 1]
 
+    def _date(self, day: date | None) -> Column:
+        return F.date_add(constant_date(day), self.days_later) if self.days_later else constant_date(day)
+
+    def _instant(self, day: date | None, time_of_day: str) -> Column:
+        instant = F.lit(day and f"{day.isoformat()}T{time_of_day}Z").cast("timestamp")
+        return instant + timedelta(self.days_later) if self.days_later else instant
+
     @property
     def start_date(self) -> Column:
-        return constant_date(self.start)
+        return self._date(self.start)
 
     @property
     def end_date(self) -> Column:
-        return constant_date(self.end)
+        return self._date(self.end)
 
     @property
     def opens_at(self) -> Column:
         """The first instant inside the window."""
-        return _instant(self.start, "00:00:00")
+        return self._instant(self.start, "00:00:00")
 
     @property
     def closes_at(self) -> Column:
         """The last instant inside the window."""
-        return _instant(self.end, "23:59:59.999999" if self.whole_last_day else "00:00:00")
+        return self._instant(self.end, "23:59:59.999999" if self.whole_last_day else "00:00:00")
 
     def contains(self, time: str = "tranx_date") -> Column:
         return F.col(time).between(self.opens_at, self.closes_at)
@@ -117,11 +135,12 @@ class LastDays:
 
     def resolve(self, transactions: DataFrame) -> DateWindow:
         """Fix the dates with one pass over the time column, so that later scans can filter on constants."""
-        return DateWindow.ending(newest_day(transactions), self.days)
+        return DateWindow.ending_on_day(newest_day(transactions), self.days)
 
 
-def newest_day(rows: DataFrame, time: str = "tranx_date") -> date | None:
-    return rows.agg(F.max(time).cast("date")).first()[0]
+def newest_day(rows: DataFrame, time: str = "tranx_date") -> int | None:
+    """The number of days from 1970 to the newest row; None if no row is dated."""
+    return rows.agg(F.unix_date(F.max(time).cast("date"))).first()[0]
 
 
 def parse_date(text: str | None, name: str) -> date:

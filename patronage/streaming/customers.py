@@ -6,8 +6,6 @@ yields the new totals of the customers it touched, so upserting it a second time
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,7 +41,7 @@ class LiveMetrics(StreamingJob):
         totals = self.totals.read()
         today = newest_day(totals, "last_at")
         lifetimes = identified(totals).withColumn("previous_at", F.lit(None).cast("timestamp"))
-        return totals_to_metrics(lifetimes, DateWindow(today and date.min, today)).drop("start_date", "end_date")
+        return totals_to_metrics(lifetimes, DateWindow.ending_on_day(today, 0)).drop("start_date", "end_date")
 
 
 class LiveSegments(StreamingJob):

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,11 +45,11 @@ class RollingSegmentation(StreamingJob):
             self._publish(batch_id)
 
     def _window(self) -> DateWindow:
-        end = self.state.note().get("end_date")
-        return DateWindow.ending(end and date.fromisoformat(end), self.days)
+        return DateWindow.ending_on_day(self.state.note().get("end_day"), self.days)
 
     def _absorb(self, batch: DataFrame, batch_id: int) -> None:
-        end = max(filter(None, (self._window().end, newest_day(batch))), default=None)
+        ends = (self.state.note().get("end_day"), newest_day(batch))
+        end = max((day for day in ends if day is not None), default=None)
         totals = row_totals(batch)
         if self.state.exists():
             state = self.state.read()
@@ -58,9 +57,9 @@ class RollingSegmentation(StreamingJob):
         # A window ends at 00:00, so that instant is kept apart from the rest of its day.
         time, day = F.col("last_at"), F.to_date("last_at")
         part_of_day = F.unix_date(day) * 2 + (time > day).cast("int")
-        time_slice = F.when(time >= DateWindow.ending(end, self.days).opens_at, part_of_day).alias("slice")
+        time_slice = F.when(time >= DateWindow.ending_on_day(end, self.days).opens_at, part_of_day).alias("slice")
         merged = merge_totals(totals, [*self.keys, time_slice]).drop("slice")
-        self.state.replace(merged, {"batch_id": batch_id, "end_date": end and end.isoformat()})
+        self.state.replace(merged, {"batch_id": batch_id, "end_day": end})
 
     def _publish(self, batch_id: int) -> None:
         window = self._window()
