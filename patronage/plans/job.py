@@ -13,6 +13,7 @@ from datetime import UTC, datetime
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from patronage.concurrency import map_concurrently
 from patronage.errors import InvalidParameters, JobFailed
@@ -20,7 +21,7 @@ from patronage.operators.windows import DateWindow
 from patronage.plans.outputs import Outputs
 from patronage.plans.segmentation import Segmentation
 from patronage.sources.csv_tables import CsvHistory
-from patronage.sources.readers import Source
+from patronage.sources.readers import Source, local_table
 from patronage.sources.scratch import scratch_scope
 
 log = logging.getLogger(__name__)
@@ -58,7 +59,8 @@ class Job:
     def run(self, spark: SparkSession) -> list[str]:
         """Publish whichever of "customers" and "segments" this run has not published yet, and name them.
 
-        Each table appears whole or not at all, and is attempted even if the other fails.
+        Each table appears whole or not at all, and is attempted even if the other fails. A restart works from
+        what the first attempt published or read, so the two tables agree even if rows have arrived since.
 
         Raises:
             InvalidParameters: nothing was read or written.
@@ -80,25 +82,32 @@ class Job:
         records = {name: self._record_in(table) for name, table in tables.items()}
         window = self._window_of(filter(None, records.values()))
         missing = [name for name, record in records.items() if record is None]
+        for name, record in records.items():
+            if record and self.mode == "overwrite":
+                tables[name].move_replaced_runs()
         if not missing or any(record["replaced"] for record in records.values() if record):
             log.info("run %s is already published, or has been replaced by a later one", self.run_id)
             return []
 
         if "customers" in missing:
             source = self.source.read(spark)
+            source_files = source.inputFiles()
+            if records["segments"]:
+                source = self._as_first_read(source, tables["segments"].source_files_of(self.run_id))
             window = window or self.segmentation.resolve_window(source)
             customers = replace(self.segmentation, window=window).customers(source)
+            counts = self._explain_empty_window(source) if customers.isEmpty() else None
         else:
-            customers = self._published_customers(spark)
-        record = {"parameters": self._parameters(), "window": window.to_json()}
+            customers, source_files, counts = self._published_customers(spark), None, records["customers"].get("rows")
+        record = {"parameters": self._parameters(), "window": window.to_json(), "rows": counts}
 
         def publish(name: str) -> bool:
             try:
                 if name == "customers":
-                    rows, files = customers, self.customer_files
+                    rows, layout = customers, {"files": self.customer_files}
                 else:
-                    rows, files = self.segmentation.segments(customers), 1
-                tables[name].publish(rows, self.run_id, record, files=files, overwrite=self.mode == "overwrite")
+                    rows, layout = self.segmentation.segments(customers), {"files": 1, "source_files": source_files}
+                tables[name].publish(rows, self.run_id, record, overwrite=self.mode == "overwrite", **layout)
             except Exception:
                 log.exception("run %s could not publish its %s table", self.run_id, name)
                 return False
@@ -110,6 +119,24 @@ class Job:
             raise JobFailed(f"not published: {', '.join(failed)}; restart with run id {self.run_id}")
         return missing
 
+    def _as_first_read(self, source: DataFrame, first_files: list[str] | None) -> DataFrame:
+        """The source without the files that have arrived since the segment table was made from it."""
+        files = set(source.inputFiles())
+        if first_files is None or files == set(first_files):
+            return source
+        if gone := sorted(set(first_files) - files):
+            raise JobFailed(f"run {self.run_id} cannot be finished, as {gone[0]} is gone; start a new run")
+        arrived = local_table(source.sparkSession, zip(files - set(first_files)), "_source_file string")
+        return source.withColumn("_source_file", F.input_file_name()).join(arrived, "_source_file", "left_anti")
+
+    def _explain_empty_window(self, source: DataFrame) -> dict[str, int]:
+        """Count the rows, to tell a quiet period from unreadable times. Other runs are spared this second scan."""
+        read, dated = self.segmentation.transactions(source).agg(F.count("*"), F.count("tranx_date")).first()
+        counts = {"read": read, "undated": read - dated, "in_window": 0}
+        advice = "; if the times are not ISO 8601, ask for lenient times" if read > dated else ""
+        log.warning("run %s found no rows in its window: %s%s", self.run_id, counts, advice)
+        return counts
+
     def _published_customers(self, spark: SparkSession) -> DataFrame:
         """Summarizing these spares a second scan of the source, and agrees with them even if it has changed."""
         history = self.outputs.read_customers(spark, self.segmentation.columns, self.segmentation.options)

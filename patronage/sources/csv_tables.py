@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +28,7 @@ ROWS_PER_FILE = 2_000_000
 
 _RUN_PREFIX = "run_id="
 _RUN_RECORD = "_run.json"
+_RUN_SOURCES = "_source_files.json"
 _REPLACED = "_replaced"
 
 
@@ -39,7 +40,7 @@ def write_csv(rows: DataFrame, path: str, *, files: int | None = None, partition
     writer.mode("append").options(**CSV_DIALECT).csv(path, timestampFormat=TIME_FORMAT)
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | str, **options: str) -> DataFrame:
+def read_csv(spark: SparkSession, path: str | list[str], schema: StructType | str, **options: str) -> DataFrame:
     """Read what ``write_csv`` wrote. A header or value that does not fit the schema is an error."""
     use_utc(spark)
     # With the default null marker Spark also reads the quoted empty text as null. No field equals this one.
@@ -56,12 +57,17 @@ class CsvHistory:
 
     def record_of(self, run_id: str) -> dict[str, Any] | None:
         """What the run noted when it was published, and whether it has been ``replaced`` since; else None."""
+        name = f"{_RUN_PREFIX}{run_id}"
         for parent in (self.folder, self.folder / _REPLACED):
-            record = parent / f"{_RUN_PREFIX}{run_id}" / _RUN_RECORD
-            if record.exists():
-                return {**record.read_json(), "replaced": parent is not self.folder}
+            if (record := parent / name / _RUN_RECORD).exists():
+                return {**record.read_json(), "replaced": name not in self._current_runs()}
         return None
 
+    def source_files_of(self, run_id: str) -> list[str] | None:
+        """The files that a published run was made from, if it listed them."""
+        listing = self.folder / f"{_RUN_PREFIX}{run_id}" / _RUN_SOURCES
+        return listing.read_json() if listing.exists() else None
+
     def publish(
         self,
         rows: DataFrame,
@@ -70,22 +76,41 @@ class CsvHistory:
         *,
         files: int | None = None,
         overwrite: bool = False,
+        source_files: Sequence[str] | None = None,
     ) -> None:
-        """Add a run's rows. With ``overwrite``, earlier runs leave the table once the new one is written.
+        """Add a run's rows. With ``overwrite``, the one rename that adds them also takes all earlier runs out.
 
-        They are kept under ``_replaced``, where readers do not look, so that an overwrite can be undone.
+        It does so by naming them in the new run's record. They are then moved under ``_replaced``, out of sight of
+        readers that know nothing of records, and from where an overwrite can be undone.
         """
         with self.folder.publishing(f"{_RUN_PREFIX}{run_id}") as staging:
             write_csv(rows, staging.path, files=files)
-            (staging / _RUN_RECORD).write_json(record)
-            if overwrite:
-                for name in self.folder.names(_RUN_PREFIX):
-                    (self.folder / name).move_into(self.folder / _REPLACED, name)
+            replaces = self.folder.names(_RUN_PREFIX) if overwrite else []
+            (staging / _RUN_RECORD).write_json({**record, "replaces": replaces})
+            if source_files is not None:
+                (staging / _RUN_SOURCES).write_json(source_files)
+        if overwrite:
+            self.move_replaced_runs()
+
+    def move_replaced_runs(self) -> None:
+        """Finish an overwrite. Repeating this does no harm."""
+        for name in sorted(self._replaced_among(self.folder.names(_RUN_PREFIX))):
+            (self.folder / name).move_into(self.folder / _REPLACED, name)
+
+    def _replaced_among(self, names: Sequence[str]) -> set[str]:
+        records = (self.folder / name / _RUN_RECORD for name in names)
+        listed = {name for record in records if record.exists() for name in record.read_json().get("replaces", [])}
+        return listed.intersection(names)
+
+    def _current_runs(self) -> list[str]:
+        names = self.folder.names(_RUN_PREFIX)
+        return sorted(set(names) - self._replaced_among(names))
 
     def read(self, schema: str) -> DataFrame:
-        """The rows of all published runs, with the declared types and the ``run_id`` of each."""
+        """The rows of all current runs, with the declared types and the ``run_id`` of each."""
         schema = f"{schema}, run_id string"
-        if not self.folder.names(_RUN_PREFIX):
+        if not (runs := self._current_runs()):
             return local_table(self.folder.spark, [], schema)
         # Only the runs are read, so the folder may also hold other things, such as the job's second table.
-        return read_csv(self.folder.spark, (self.folder / f"{_RUN_PREFIX}*").path, schema, basePath=self.folder.path)
+        paths = [(self.folder / name).path for name in runs]
+        return read_csv(self.folder.spark, paths, schema, basePath=self.folder.path)

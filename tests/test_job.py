@@ -18,6 +18,7 @@ from patronage import ColumnMap, Options, Outputs, Segmentation
 from patronage.cli.common import EXIT_FAILED, EXIT_OK, EXIT_REJECTED
 from patronage.cli.main import main
 from patronage.sources.csv_tables import CsvHistory
+from patronage.sources.folders import Folder
 from patronage.sources.readers import AVRO_FORMAT
 from patronage.stores.segments import Baseline
 from tests.support import YEAR, assert_same_rows, column_by_key, failing, files_under, rows_of, write_parquet
@@ -96,6 +97,42 @@ def test_restart_of_a_replaced_run_does_not_displace_its_successor(site):
     assert site.runs() == ({"b": 6}, {"b": 6})
 
 
+@pytest.mark.parametrize(("moved", "visible"), [("run_id=b", "a"), ("run_id=a", "b")])
+def test_overwrite_shows_the_old_run_or_the_new_whichever_rename_fails(site, monkeypatch, moved, visible):
+    assert site.run("--run-id=a") == EXIT_OK
+    move = Folder.move_into
+
+    def move_or_fail(folder, parent, name):
+        if name == moved:
+            raise OSError("planned failure")
+        move(folder, parent, name)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(Folder, "move_into", move_or_fail)
+        assert site.run("--run-id=b", "--mode=overwrite") == EXIT_FAILED
+    assert site.runs() == ({visible: 6}, {visible: 6})
+    assert site.run("--run-id=b", "--mode=overwrite") == EXIT_OK
+    assert site.runs() == ({"b": 6}, {"b": 6})
+    assert not (site.customers_dir / "run_id=a").exists() and not (site.segments_dir / "run_id=a").exists()
+
+
+def test_unreadable_times_are_reported_and_can_be_read_leniently(site, spark, caplog):
+    source = write_parquet(site.folder / "epoch.parquet", "Who int, TIME bigint, paid int", [(1, 1_717_200_000, 5)] * 3)
+    assert site.run(f"--source={source}") == EXIT_REJECTED and "'who' (the source has 'Who')" in caplog.text
+    assert site.run(f"--source={source}", "--any-case", "--run-id=a") == EXIT_OK and "lenient times" in caplog.text
+    assert CsvHistory(spark, site.segments_dir).record_of("a")["rows"] == {"read": 3, "undated": 3, "in_window": 0}
+    assert site.run(f"--source={source}", "--any-case", "--lenient-times", "--run-id=b") == EXIT_OK
+    assert site.runs() == ({"b": 1}, {"b": 1})
+
+
+def test_last_days_may_end_after_the_year_9999(site, spark):
+    rows = [(1, "9999-12-31T23:30:00-05:00", 1), (2, "9999-12-30", 1), (3, "9999-12-29", 1)]
+    source = write_parquet(site.folder / "far.parquet", "who int, time string, paid int", rows)
+    assert site.run(f"--source={source}", "--days=2") == EXIT_OK
+    customers = site.outputs.read_customers(spark, COLUMNS).selectExpr("track_id", "recency", "string(end_date)")
+    assert list(map(tuple, customers.collect())) == [("2", 2, "+10000-01-01")]
+
+
 def test_restart_delivers_the_missing_table_once(site, caplog):
     with failing_segment_table():
         assert site.run("--run-id=a", "--days=60") == EXIT_FAILED
@@ -110,7 +147,7 @@ def test_restart_delivers_the_missing_table_once(site, caplog):
     assert site.runs() == ({"a": 2}, {"a": 2}) and files_under(site.customers_dir) == finished
 
 
-def test_restart_keeps_the_window_of_the_first_attempt(site, monkeypatch):
+def test_restart_keeps_the_window_and_the_rows_of_the_first_attempt(site, monkeypatch):
     publish = CsvHistory.publish
 
     def publish_only_segments(table, rows, *arguments, **options):
@@ -121,7 +158,7 @@ def test_restart_keeps_the_window_of_the_first_attempt(site, monkeypatch):
         assert site.run("--run-id=a", "--days=60") == EXIT_FAILED
     assert site.runs() == ({}, {"a": 2})
 
-    site.add_sales("newer", [(9, "2025-06-01", "1.00", 1, None, None)])
+    site.add_sales("new & late", [(who, day, "1.00", 1, None, None) for who, day in [(8, "2024-05-20"), (9, "2025-06-01")]])
     assert site.run("--run-id=a", "--days=60") == EXIT_OK
     assert site.runs() == ({"a": 2}, {"a": 2})
 
