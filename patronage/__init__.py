@@ -7,6 +7,7 @@ from patronage.plans.job import Job
 from patronage.plans.outputs import Outputs
 from patronage.plans.segmentation import Options, Segmentation
 from patronage.sources.readers import Source
+from patronage.sources.scratch import scratch_scope
 
 __all__ = [
     "ColumnMap",
@@ -19,4 +20,5 @@ __all__ = [
     "Outputs",
     "Segmentation",
     "Source",
+    "scratch_scope",
 ]

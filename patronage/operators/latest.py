@@ -8,8 +8,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from patronage.functions.text import column_named
-from patronage.operators.joins import fits_broadcast
-from patronage.sources.scratch import materialize
 
 
 def first_per_key(rows: DataFrame, key: str, order: Sequence[Column]) -> DataFrame:
@@ -26,28 +24,10 @@ def latest_per_key(rows: DataFrame, key: str, *versions: str) -> DataFrame:
     return first_per_key(rows, key, [column_named(name).desc() for name in versions])
 
 
-def repeated_keys(rows: DataFrame, key: str) -> DataFrame:
-    """The values of ``key`` that more than one row has."""
-    return rows.groupBy(column_named(key).alias("key")).count().where(F.col("count") > 1).select("key")
-
-
-def set_apart(rows: DataFrame, key: str, values: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split rows into those whose ``key`` is surely not among ``values`` (one column), and those where it may be.
-
-    If the values are few, the first part is nearly everything and skips the shuffle that the second needs.
-    If they are too many to broadcast, the second part is every row that has a key.
-    """
-    values = materialize(values.toDF("_value"))
-    if not fits_broadcast(values):
-        return rows.where(column_named(key).isNull()), rows.where(column_named(key).isNotNull())
-    listed = column_named(key) == F.col("_value")
-    return rows.join(F.broadcast(values), listed, "left_anti"), rows.join(F.broadcast(values), listed, "left_semi")
-
-
 def latest_versions(rows: DataFrame, key: str, version: str) -> DataFrame:
-    """``latest_per_key`` for a source in which few keys repeat. Rows without a key all stay."""
-    single, repeated = set_apart(rows, key, repeated_keys(rows, key))
-    return single.union(latest_per_key(repeated, key, version))
+    """``latest_per_key``, except that rows without a key all stay. Only the columns used later are shuffled."""
+    keyed = column_named(key).isNotNull()
+    return latest_per_key(rows.where(keyed), key, version).union(rows.where(~keyed))
 
 
 def count_copies(rows: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import date
 
@@ -11,6 +12,7 @@ from pyspark.sql.types import StructType
 
 from patronage.concurrency import map_concurrently
 from patronage.operators.joins import broadcast_if_small, join_on
+from patronage.operators.key_ranges import in_key_ranges
 from patronage.sources.parquet import write_parquet
 from patronage.sources.readers import local_table
 from patronage.sources.versions import VERSION, Manifest, Note, Versions
@@ -21,9 +23,16 @@ _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 class TableSet(Versions):
     """Named tables that belong together and are replaced together."""
 
-    def replace(self, tables: Mapping[str, DataFrame], note: Note | None = None) -> None:
+    def replace(
+        self, tables: Mapping[str, DataFrame], note: Note | None = None, partition_by: Mapping[str, str] | None = None
+    ) -> None:
+        """``partition_by`` may name a column for any of the tables."""
+
+        def write(name: str) -> None:
+            write_parquet(tables[name], (staging / name).path, partition_by=(partition_by or {}).get(name))
+
         with self.publishing(self.current(), note) as (staging, manifest):
-            map_concurrently(self.spark, lambda name: write_parquet(tables[name], (staging / name).path), tables)
+            map_concurrently(self.spark, write, tables)
             manifest.schema = {name: rows.schema.jsonValue() for name, rows in tables.items()}
 
     def read(self, name: str) -> DataFrame:
@@ -35,8 +44,8 @@ class TableSet(Versions):
 class Table(Versions):
     """A table that is rewritten as a whole."""
 
-    def read(self) -> DataFrame:
-        return self._rows_of(self.published())
+    def read(self, version: Manifest | None = None) -> DataFrame:
+        return self._rows_of(version or self.published())
 
     def replace(self, rows: DataFrame, note: Note | None = None) -> None:
         self._write(self.current(), rows, note)
@@ -68,37 +77,72 @@ class Table(Versions):
 
 
 class PartitionedTable(Table):
-    """A table partitioned by a date, of which each version rewrites only some partitions."""
+    """A table partitioned by a date, of which each version rewrites only some partitions, or only some files.
+
+    Its manifest lists ``<version>/<partition>``, or the single files that are left of such a folder.
+    """
 
     def __init__(self, spark: SparkSession, path: str, partition_by: str):
         super().__init__(spark, path)
         self.partition_by = partition_by
 
     def partitions(self) -> list[date | None]:
-        values = (folder.rpartition("=")[2] for folder in self.current().folders)
-        return [None if value == _NULL_PARTITION else date.fromisoformat(value) for value in values]
+        return list(dict.fromkeys(map(date_of_partition, self.current().folders)))
+
+    def read_with_files(self) -> DataFrame:
+        """The rows, each with the name that ``replace_files`` knows its ``file`` by."""
+        return self.read().withColumn("file", F.substring_index(F.col("_metadata.file_path"), "/", -3))
+
+    def scattered_files(self, dates: Iterable[date | None], versions: int) -> list[str]:
+        """Of each of these partitions that lies in more than ``versions`` versions, all files but the oldest one's."""
+        pieces = defaultdict(list)
+        for entry in self.current().folders:
+            pieces[date_of_partition(entry)].append(entry.partition("/"))
+        crowded = (pieces[day] for day in dates if len({version for version, _, _ in pieces[day]}) > versions)
+        later = ("".join(piece) for some in crowded for piece in some if piece[0] != some[0][0])
+        return [file for entry in later for file in self._files_of(entry)]
+
+    def replace_files(self, rows: DataFrame, files: Iterable[str], note: Note | None = None) -> None:
+        """Add the rows and take out the files, all at once. No other file is touched."""
+        base, files, kept = self.current(), set(files), []
+        touched = files | {file.rpartition("/")[0] for file in files}
+        for entry in base.folders:
+            kept += [file for file in self._files_of(entry) if file not in files] if entry in touched else [entry]
+        self._write(base, rows, note, kept, adding=True)
+
+    def _files_of(self, entry: str) -> list[str]:
+        return [entry] if entry.count("/") > 1 else [f"{entry}/{name}" for name in (self.folder / entry).names("part-")]
 
     def replace_partitions(self, rows: DataFrame, dates: Iterable[date | None], note: Note | None = None) -> None:
         """Make ``rows`` the content of the partitions for ``dates``, all at once. One without rows is emptied."""
         base = self.current()
         replaced = {f"{self.partition_by}={day or _NULL_PARTITION}" for day in dates}
-        self._write(base, rows, note, [folder for folder in base.folders if folder.partition("/")[2] not in replaced])
+        self._write(base, rows, note, [folder for folder in base.folders if folder.split("/")[1] not in replaced])
 
-    def _write(self, base: Manifest, rows: DataFrame, note: Note | None, kept: Sequence[str] = ()) -> None:
+    def _write(
+        self, base: Manifest, rows: DataFrame, note: Note | None, kept: Sequence[str] = (), adding: bool = False
+    ) -> None:
         with self.publishing(base, note) as (staging, manifest):
             write_parquet(rows, staging.path, partition_by=self.partition_by)
             written = staging.names(f"{self.partition_by}=")
-            if doubled := set(written) & {folder.partition("/")[2] for folder in kept}:
+            if not adding and (doubled := set(written) & {folder.split("/")[1] for folder in kept}):
                 raise ValueError(f"rows for partitions that are not being replaced: {sorted(doubled)}")
             manifest.folders = [*kept, *(f"{manifest.name}/{name}" for name in written)]
             manifest.schema = rows.schema.jsonValue()
 
 
+def date_of_partition(entry: str) -> date | None:
+    """The date of a ``PartitionedTable``'s folder or file."""
+    value = entry.split("/")[1].partition("=")[2]
+    return None if value == _NULL_PARTITION else date.fromisoformat(value)
+
+
 class KeyedTable(Table):
     """A table for frequent small upserts, each of which replaces all rows of the keys it brings.
 
     An upsert writes only its own rows, and readers let newer rows hide older ones. After ``MAX_UPSERTS`` the
-    table is rewritten in one piece. Null is a key like any other.
+    table is rewritten in one piece. Files are sorted by key, so that a look-up reads only the pages around the keys
+    it asks for. Null is a key like any other.
     """
 
     MAX_UPSERTS = 24
@@ -109,15 +153,17 @@ class KeyedTable(Table):
 
     def upsert(self, rows: DataFrame, note: Note | None = None) -> None:
         if len((base := self.current()).folders) > self.MAX_UPSERTS:
-            self._write(base, self._rows_of(base).sortWithinPartitions(*self.keys), None)
+            self._write(base, self._rows_of(base).repartitionByRange(*self.keys).sortWithinPartitions(*self.keys), None)
             base = self.current()
-        self._write(base, rows, note, kept=base.folders)
+        self._write(base, rows.sortWithinPartitions(*self.keys), note, kept=base.folders)
 
     def rows_for(self, wanted: DataFrame, where: Column | None = None) -> DataFrame:
-        """The stored rows of the keys in materialized ``wanted``. A condition on keys may narrow the scan."""
+        """The stored rows of the keys in materialized ``wanted``. The scan is narrowed to the ranges of
+        the first key that occur there, or by a condition on keys if one is given.
+        """
         manifest = self.published()
         stored = self._scan(manifest, manifest.folders)
-        stored = stored if where is None else stored.where(where)
+        stored = stored.where(in_key_ranges(wanted, self.keys[0]) if where is None else where)
         keys = broadcast_if_small(wanted.select(*self.keys))
         return self._newest(join_on(stored, keys, self.keys, "left_semi", null_safe=True))
 

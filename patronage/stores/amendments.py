@@ -6,8 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronage.operators.ids import identified
-from patronage.operators.latest import latest_per_key, repeated_keys, set_apart
-from patronage.sources.scratch import materialize, scratch_scope
+from patronage.operators.latest import latest_per_key
 from patronage.sources.tables import TableSet
 
 UPSERT, VOID = "upsert", "void"
@@ -28,15 +27,21 @@ def amend(lines: DataFrame, changes: DataFrame) -> DataFrame:
     """Apply ``latest_changes`` to ``lines``, which has one row per line_id, and mark the lines ``amended``.
 
     A void removes the line. An upsert sets the amended columns, nulls included, and adds the line if it is
-    missing. Applying the same changes again changes nothing.
+    missing. The line as it was stays beside it, marked ``superseded``. Applying the same changes to the other lines
+    again changes nothing.
     """
-    amended = F.isnotnull("change")
-    values = {name: F.when(amended, F.col("change")[name]).otherwise(F.col(name)) for name in AMENDED_COLUMNS}
+    amended, superseded = F.isnotnull("change"), F.col("superseded")
+    stays, was_there = ~amended | (F.col("change.change_kind") == UPSERT), amended & F.isnotnull("was_there")
+    versions = F.explode(F.array(F.when(stays, False), F.when(was_there, True)))
+    is_new = amended & ~superseded
+    values = {name: F.when(is_new, F.col("change")[name]).otherwise(F.col(name)) for name in AMENDED_COLUMNS}
     return (
-        lines.join(changes, "line_id", "full")
-        .where(~amended | (F.col("change.change_kind") == UPSERT))
+        lines.withColumn("was_there", F.lit(True))
+        .join(changes, "line_id", "full")
+        .withColumn("superseded", versions)
+        .where(superseded.isNotNull())
         .withColumns({**values, "amended": amended})
-        .drop("change")
+        .drop("change", "was_there")
     )
 
 
@@ -47,27 +52,20 @@ class CorrectedLines:
         self.tables = TableSet(spark, path)
 
     def restate(self, purchases: DataFrame, amendments: DataFrame) -> None:
-        """Amend the latest loaded version of each line, and replace the three tables together."""
-        with scratch_scope():
-            changes = materialize(latest_changes(amendments))
-            changed = changes.select("line_id")
-            untouched, contested = set_apart(purchases, "line_id", repeated_keys(purchases, "line_id").union(changed))
-            current = latest_per_key(contested, "line_id", "loaded_at")
-            self.tables.replace(
-                {
-                    "lines": untouched.withColumn("amended", F.lit(False)).unionByName(amend(current, changes)),
-                    "superseded": current.select("line_id", *AMENDED_COLUMNS).join(changed, "line_id"),
-                    "set_aside": amendments.where(~_is_known_kind()).distinct(),
-                }
-            )
+        """Amend the latest loaded version of each line, and replace the tables together.
+
+        The purchases are read and shuffled once: finding the latest versions leaves them ready for the join.
+        """
+        versions = amend(latest_per_key(purchases, "line_id", "loaded_at"), latest_changes(amendments))
+        set_aside = amendments.where(~_is_known_kind()).distinct()
+        self.tables.replace({"lines": versions, "set_aside": set_aside}, partition_by={"lines": "superseded"})
 
     def lines(self) -> DataFrame:
-        return self.tables.read("lines")
+        return self.tables.read("lines").where("NOT superseded").drop("superseded")
 
     def lines_before(self) -> DataFrame:
         """The id and the amendable columns of every line as it was before the amendments."""
-        untouched = self.lines().where(~F.col("amended")).select("line_id", *AMENDED_COLUMNS)
-        return untouched.unionByName(self.tables.read("superseded"))
+        return self.tables.read("lines").where("superseded OR NOT amended").select("line_id", *AMENDED_COLUMNS)
 
     def set_aside(self) -> DataFrame:
         """The amendments of unknown kind, each once."""

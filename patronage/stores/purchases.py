@@ -11,9 +11,8 @@ from pyspark.sql import functions as F
 from patronage.functions.constants import constant_date
 from patronage.functions.money import MONEY
 from patronage.operators.joins import broadcast_if_small
-from patronage.operators.latest import repeated_keys, set_apart
 from patronage.sources.scratch import materialize, scratch_scope
-from patronage.sources.tables import PartitionedTable
+from patronage.sources.tables import PartitionedTable, date_of_partition
 from patronage.sources.versions import Note
 
 log = logging.getLogger(__name__)
@@ -27,12 +26,17 @@ class PurchaseStore:
 
     # The checksums of this many deliveries are kept, so that a replay costs one narrow scan instead of a comparison.
     REMEMBERED_DELIVERIES = 1000
+    # Once this many deliveries have added files to a month, the next one merges them.
+    DELIVERIES_PER_MERGE = 48
 
     def __init__(self, spark: SparkSession, path: str):
         self.table = PartitionedTable(spark, path, "tranx_month")
 
     def upsert(self, delivery: DataFrame) -> list[date | None]:
-        """Apply a delivery in one step, and return the months that it changed. No other month is rewritten."""
+        """Apply a delivery in one step, and return the months that it changed.
+
+        New lines go to new files. Only stored files that hold a line which the delivery revises are rewritten.
+        """
         content = F.sum(F.xxhash64("line_id", "loaded_at").cast("decimal(28,0)")).cast("string")
         checksum, lowest, highest = delivery.agg(content, F.min("line_id"), F.max("line_id")).first()
         applied = self.table.note().get("deliveries", [])
@@ -43,8 +47,8 @@ class PurchaseStore:
         note = {"deliveries": [*applied, checksum][-self.REMEMBERED_DELIVERIES :]}
         with scratch_scope():
             offered = _offered_lines(delivery)
-            if self.table.exists():
-                months = self._merge(offered, F.col("line_id").between(lowest, highest), note)
+            if self.table.partitions():
+                months = self._merge(materialize(offered), F.col("line_id").between(lowest, highest), note)
             else:
                 self.table.replace(_gathered_by_month(offered), note)
                 months = self.table.partitions()
@@ -53,12 +57,17 @@ class PurchaseStore:
 
     def _merge(self, offered: DataFrame, in_id_range: Column, note: Note) -> list[date | None]:
         """The range lets the comparison skip the store's files whose line ids all lie outside the delivery's."""
-        stored = self.table.read()
+        stored = self.table.read_with_files()
         changes = materialize(_changes(stored.where(in_id_range), offered))
-        months = [month for (month,) in changes.select(F.explode("months")).distinct().collect()]
-        if months:
-            rewritten = _staying(stored.where(_month_in(months)), changes).unionByName(_arriving(offered, changes))
-            self.table.replace_partitions(rewritten.select(*stored.columns), months, note)
+        touched = changes.select(F.explode("months"), "file").distinct().collect()
+        if months := list({month for month, _ in touched}):
+            files = {file for _, file in touched if file}
+            files.update(self.table.scattered_files(months, self.DELIVERIES_PER_MERGE))
+            lines = _arriving(offered, changes)
+            if files:
+                in_files = _month_in(list(set(map(date_of_partition, files)))) & F.col("file").isin(files)
+                lines = lines.unionByName(_staying(stored.where(in_files).drop("file"), changes))
+            self.table.replace_files(lines.select(*stored.drop("file").columns), files, note)
         return months
 
     def lines(self) -> DataFrame:
@@ -87,21 +96,21 @@ def _month_in(months: list[date | None]) -> Column:
 
 def _offered_lines(delivery: DataFrame) -> DataFrame:
     """A delivery's own latest version of each line. Copies are combined before any shuffle."""
-    single, repeated = set_apart(delivery, "line_id", repeated_keys(delivery, "line_id"))
     latest = F.max_by(F.struct(*delivery.drop("line_id").columns), "loaded_at").alias("latest")
     revised = (F.min("loaded_at") < F.max("loaded_at")).alias("revised")
-    resolved = repeated.groupBy("line_id").agg(latest, revised).select("line_id", "latest.*", "revised")
-    lines = single.withColumn("revised", F.lit(False)).unionByName(resolved)
+    lines = delivery.groupBy("line_id").agg(latest, revised).select("line_id", "latest.*", "revised")
     return lines.withColumn("tranx_month", F.trunc("tranx_date", "month"))
 
 
 def _changes(stored: DataFrame, offered: DataFrame) -> DataFrame:
-    """The ids of the offered lines that matter, with whether each ``wins`` and the ``months`` it touches.
+    """The ids of the offered lines that matter, with whether each ``wins``, and the ``months`` and ``file`` it touches.
 
     An older version does not win, but it matters if it is the first sign that the line was revised.
     Only four narrow columns of either side are compared.
     """
-    held = stored.selectExpr("line_id", "loaded_at AS held_at", "revised AS held_revised", "tranx_month AS held_month")
+    held = stored.selectExpr(
+        "line_id", "loaded_at AS held_at", "revised AS held_revised", "tranx_month AS held_month", "file"
+    )
     is_held, loaded_at, held_at = F.isnotnull("held_at"), F.col("loaded_at"), F.col("held_at")
     revised = F.col("revised") | (is_held & (F.col("held_revised") | (loaded_at != held_at)))
     months = (
@@ -115,6 +124,7 @@ def _changes(stored: DataFrame, offered: DataFrame) -> DataFrame:
         (~is_held | (loaded_at > held_at)).alias("wins"),
         revised.alias("revised"),
         months.alias("months"),
+        "file",
     )
     return compared.where(F.isnotnull("months"))
 
@@ -138,4 +148,4 @@ def _arriving(offered: DataFrame, changes: DataFrame) -> DataFrame:
 
 def _gathered_by_month(lines: DataFrame) -> DataFrame:
     """Gather each month into few files, while Spark splits a large month over as many tasks as it needs."""
-    return lines.hint("rebalance", "tranx_month")
+    return lines.hint("rebalance", "tranx_month").sortWithinPartitions("tranx_month", "line_id")

@@ -9,11 +9,11 @@ from types import SimpleNamespace
 import pytest
 from pyspark.errors import PySparkException
 
-from patronage import InvalidParameters
+from patronage import ColumnMap, InvalidParameters, LastDays, Segmentation, scratch_scope
 from patronage.sources import versions
 from patronage.sources.csv_tables import read_csv, write_csv
 from patronage.sources.folders import Folder
-from patronage.sources.scratch import materialize, scratch_folder, scratch_scope, shared_directory
+from patronage.sources.scratch import materialize, scratch_folder, shared_directory
 from patronage.sources.tables import KeyedTable, PartitionedTable, Table, TableSet
 from tests.support import assert_same_rows, failing, files_under, frame
 
@@ -73,6 +73,15 @@ def test_scratch_lies_in_the_shared_folder_and_is_freed_with_its_scope(spark):
     assert lasting.exists() and not passing.exists()
 
 
+def test_a_caller_can_free_the_tables_behind_a_segmentation(spark):
+    columns = ColumnMap({"who": "track_id", "time": "tranx_date", "paid": "amount"})
+    with scratch_scope():
+        source = frame(spark, "who int, time date, paid int", [(1, JANUARY, 5)])
+        files = [Folder(spark, file) for file in Segmentation(columns, LastDays(9)).customers(source).inputFiles()]
+        assert files and all(file.exists() for file in files)
+    assert not any(file.exists() for file in files)
+
+
 def test_a_cluster_must_name_a_shared_folder():
     def cluster(settings):
         return SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=str))
@@ -124,6 +133,17 @@ def test_upserts_replace_all_rows_of_their_keys_across_rewrites(spark, tmp_path,
     assert tuples(table.rows_for(frame(spark, "key string", [("c",), (None,), ("z",)]))) == [("c", 4), (None, 2)]
 
 
+def test_a_few_keys_far_apart_read_a_small_part_of_a_large_table(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    table = KeyedTable(session, tmp_path, ["id"])
+    table.upsert(session.range(2_000_000, numPartitions=2))
+    found = table.rows_for(session.range(1_999_000, 2_000_500).union(session.range(5, 1_000_000, 400_000)))
+    assert len(found.collect()) == 1003
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert "parquet" in scan.nodeName() and scan.metrics().apply("numOutputRows").value() < 120_000
+
+
 def test_a_writer_clears_away_only_old_versions_of_its_own(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(versions, "RETAINED_VERSIONS", 2)
     versions.Versions(spark, tmp_path).save_note({"writer": "an earlier run"})

@@ -8,12 +8,13 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from patronage import DateWindow, InvalidParameters
+from patronage.operators.latest import latest_per_key
 from patronage.operators.metrics import measure
 from patronage.operators.panel import Panel
 from patronage.queries import streams_sql, upkeep_sql
 from patronage.queries.sql_parts import CURRENT_LINES, SCREENED_ENTRIES
 from patronage.sources.retail import ALL_TILL_COLUMNS, SCHEMAS, read_table, read_transactions
-from patronage.stores.amendments import CorrectedLines
+from patronage.stores.amendments import CorrectedLines, amend, latest_changes
 from patronage.stores.purchases import PurchaseStore
 from patronage.stores.quarantine import ScreenedSource
 from patronage.stores.running_metrics import RunningMetrics
@@ -26,6 +27,7 @@ from tests.support import (
     failing,
     files_under,
     frame,
+    plan_of,
     sql_rows,
 )
 
@@ -53,6 +55,23 @@ def test_delivery_rewrites_only_the_months_it_changes(spark, tmp_path):
         assert store.upsert(replay) == [] and files_under(tmp_path) == before
 
 
+def test_only_files_with_a_revised_line_are_rewritten_until_a_month_has_many(spark, tmp_path, monkeypatch, as_if_large):
+    monkeypatch.setattr(PurchaseStore, "DELIVERIES_PER_MERGE", 2)
+    store, files = PurchaseStore(spark, tmp_path), []
+    for day, line_id in enumerate([1, 2, 2, 3, 4], start=1):
+        store.upsert(lines(spark, (line_id, "2024-01-05", str(day), f"2024-04-0{day}")))
+        files.append(set(store.lines().inputFiles()))
+    assert files[0] < files[1] and files[1] & files[2] == files[0] and files[2] < files[3]
+    assert files[3] & files[4] == files[0]
+    assert column_by_key(store.lines(), "gross_amount", "line_id") == {1: 1, 2: 3, 3: 4, 4: 5}
+
+
+def test_amending_reads_and_shuffles_each_input_once(spark, odd_dir, as_if_large):
+    current = latest_per_key(read_table(spark, odd_dir, "purchases"), "line_id", "loaded_at")
+    plan = plan_of(amend(current, latest_changes(read_table(spark, odd_dir, "purchase_amendments"))))
+    assert plan.count("FileScan") == plan.count("Exchange") == 2
+
+
 def test_store_does_not_depend_on_how_rows_are_split(spark, odd_dir, tmp_path):
     purchases, store = read_table(spark, odd_dir, "purchases"), PurchaseStore(spark, tmp_path)
     for part in (0, 1, 2):
