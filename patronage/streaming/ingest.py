@@ -12,21 +12,23 @@ from patronage.operators.mapping import ColumnMap
 from patronage.sources.parquet import write_parquet
 from patronage.sources.readers import Source
 from patronage.sources.scratch import materialize
-from patronage.streaming.base import StreamingJob
+from patronage.sources.tables import KeyedTable
+from patronage.streaming.base import StreamingJob, has_batch
 
 
 class TypedIngest(StreamingJob):
     """Append each entry once: typed if it is usable, else to a quarantine with its raw values and faults.
 
-    Entries that share a ``key`` must be copies. Both tables are plain Parquet with one folder per batch, and are
-    themselves the record of what has been seen, so a copy is caught however late it comes. Spark's streaming
-    de-duplication would keep every key in its state for ever, and send all copies of an entry to one task.
+    Entries that share a ``key`` must be copies. Both tables are plain Parquet with one folder per batch. A sorted
+    index of all keys catches a copy however late it comes, and a batch reads it only around its own keys. Spark's
+    streaming de-duplication would keep every key in its state for ever, and send all copies of an entry to one task.
     """
 
     def __init__(self, spark: SparkSession, path: str, columns: ColumnMap, key: str):
         super().__init__(spark, path)
         self.columns = columns
         self.key = key
+        self.index = KeyedTable(spark, (self.folder / "keys").path, [key])
 
     def settings(self) -> dict:
         return {"columns": dict(self.columns.targets), "key": self.key}
@@ -36,7 +38,14 @@ class TypedIngest(StreamingJob):
         return stream
 
     def handle_batch(self, batch: DataFrame, batch_id: int) -> None:
-        screened = screening.screen(self._unseen(batch, batch_id) if batch_id else batch, self.columns)
+        """The index comes last, so a batch that is offered again finds the same entries unseen."""
+        if has_batch(self.index, batch_id):
+            return
+        keys = materialize(batch.select(self.key).distinct())
+        if batch_id:
+            seen = materialize(self.index.rows_for(keys))
+            batch, keys = (look_up(rows, seen, [self.key], "left_anti") for rows in (batch, keys))
+        screened = screening.screen(batch, self.columns)
         parts = {"typed": screening.accepted(screened, self.key), "quarantine": screening.quarantined(screened)}
         name = f"batch_id={batch_id}"
 
@@ -45,15 +54,7 @@ class TypedIngest(StreamingJob):
                 write_parquet(parts[table].distinct(), staging.path)
 
         map_concurrently(self.spark, append, [table for table in parts if not (self.folder / table / name).exists()])
-
-    def _unseen(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """The entries that no earlier batch brought. Only stored keys within the batch's range of keys are read."""
-        keys = materialize(batch.select(self.key).distinct())
-        lowest, highest = keys.agg(F.min(self.key), F.max(self.key)).first()
-        earlier = (F.col("batch_id") < batch_id) & F.col(self.key).between(lowest, highest)
-        typed, quarantined = (self._read(table).where(earlier).select(self.key) for table in ("typed", "quarantine"))
-        seen = materialize(look_up(typed.union(quarantined), keys, [self.key], "left_semi"))
-        return look_up(batch, seen, [self.key], "left_anti")
+        self.index.upsert(keys, {"batch_id": batch_id})
 
     def typed(self) -> DataFrame:
         return self._read("typed").drop("batch_id")

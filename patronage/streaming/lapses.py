@@ -20,6 +20,9 @@ class LapseAlerts(StreamingJob):
     A spell ends where the next purchase is more than ``silence`` away. It is an alert once the clock, the
     newest purchase of any customer, has passed its ``lapsed_at``. Spark's own session windows would drop rows
     behind a watermark; stored spells let a row of any age extend or join them.
+
+    The clock is stored with the spells, in the same step. Moving it raises the alerts of all who have fallen silent,
+    so a batch reads and writes only the spells of its own customers.
     """
 
     def __init__(self, spark: SparkSession, path: str, silence: timedelta = timedelta(days=90)):
@@ -48,14 +51,9 @@ class LapseAlerts(StreamingJob):
         pieces = materialize(_join_pieces(batch, period.start))
         newest = pieces.agg(F.unix_micros(F.max("last_purchase_at"))).first()[0]
         clock = max((time for time in (newest, self.spells.note().get("clock")) if time is not None), default=None)
-        has_lapsed = F.col("lapsed_at") < F.timestamp_micros(F.lit(clock).cast("bigint"))
-
         if self.spells.exists():
-            fallen_silent = self.spells.read().where(~F.col("alerted") & has_lapsed)
-            affected = materialize(pieces.select("track_id").union(fallen_silent.select("track_id")))
-            pieces = pieces.union(self.spells.rows_for(affected).select(*pieces.columns))
-        spells = self._spells(pieces).withColumn("alerted", has_lapsed)
-        self.spells.upsert(spells, {"batch_id": batch_id, "clock": clock})
+            pieces = pieces.union(self.spells.rows_for(pieces).select(*pieces.columns))
+        self.spells.upsert(self._spells(pieces), {"batch_id": batch_id, "clock": clock})
 
     def _spells(self, pieces: DataFrame) -> DataFrame:
         """Join each customer's pieces, which may overlap, wherever no silence lies between them."""
@@ -72,7 +70,9 @@ class LapseAlerts(StreamingJob):
 
     def read(self) -> DataFrame:
         """The alerts as they stand. One with a ``returned_at`` is closed."""
-        return self.spells.read().where("alerted").drop("alerted")
+        version = self.spells.published()
+        clock = F.timestamp_micros(F.lit(version.note["clock"]).cast("bigint"))
+        return self.spells.read(version).where(F.col("lapsed_at") < clock)
 
 
 def _join_pieces(pieces: DataFrame, group: Column) -> DataFrame:

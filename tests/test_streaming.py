@@ -111,7 +111,7 @@ def test_rolling_segmentation(spark, odd_dir, tmp_path, ride, dimensions):
     assert segments.agg(F.sum("total_frequency")).first()[0] == sum(row["frequency"] for row in expected)
 
 
-def test_daily_revenue(spark, odd_dir, tmp_path, ride, baseline):
+def test_daily_revenue(spark, odd_dir, tmp_path, ride, baseline, either_size):
     def since_new_year(files):
         return as_sales(files.where(F.col("tranx_date") >= YEAR.opens_at))
 
@@ -119,7 +119,7 @@ def test_daily_revenue(spark, odd_dir, tmp_path, ride, baseline):
     assert_same_rows(job.read(), sql_rows(odd_dir, streams_sql.STREAM_SEGMENT_DAILY_REVENUE))
 
 
-def test_lapse_alerts(spark, odd_dir, tmp_path, ride):
+def test_lapse_alerts(spark, odd_dir, tmp_path, ride, either_size):
     alerts = ride.run("purchases", lambda: LapseAlerts(spark, tmp_path), as_sales).read()
     expected = sql_rows(odd_dir, streams_sql.STREAM_LAPSE_ALERTS)
     assert_same_rows(alerts.withColumnRenamed("track_id", "customer_id"), expected)
