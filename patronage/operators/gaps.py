@@ -20,23 +20,22 @@ def with_gaps(transactions: DataFrame, keys: Sequence[str] = ("track_id",), tie_
     Ordinary keys take one window. That would sort a hot key in a single task, so hot keys go their own way.
     """
     order = ["tranx_date", *tie_break]
-    hot = HotKeys.find(transactions, keys)
+    with_day = transactions.withColumn("_day", F.to_date("tranx_date"))
+    hot, hot_days = HotKeys.find_each(with_day, [keys, ["_day", *keys]])
     gap = _days_since_previous(Window.partitionBy(*keys).orderBy(*order))
     ordinary = transactions.where(~hot.is_hot()).withColumn("lag_diff", gap)
-    return ordinary.unionByName(_hot_gaps(transactions, hot, order)) if hot else ordinary
+    return ordinary.unionByName(_hot_gaps(with_day, hot, hot_days, order)) if hot else ordinary
 
 
-def _hot_gaps(transactions: DataFrame, hot: HotKeys, order: Sequence[str]) -> DataFrame:
+def _hot_gaps(with_day: DataFrame, hot: HotKeys, hot_days: HotKeys, order: Sequence[str]) -> DataFrame:
     """Each day of a hot key is a lane, or several if that day is hot by itself. A row that does not lead its lane
     follows another of the same day, so its gap is 0. Only the leaders meet to find the real gaps.
     """
     day, leads = F.col("_day"), F.col("_leads")
-    with_day = transactions.withColumn("_day", F.to_date("tranx_date"))
-    lane = HotKeys.find(with_day, ["_day", *hot.keys]).lane(*order)
     within_lane = Window.partitionBy("_day", "_lane", *hot.keys).orderBy(*order)
     dealt = (
         with_day.where(hot.is_hot())
-        .withColumn("_lane", lane)
+        .withColumn("_lane", hot_days.lane(*order))
         .withColumn("_leads", (F.row_number().over(within_lane) == 1) & day.isNotNull())
     )
 

@@ -39,8 +39,7 @@ def quantiles_by_group(
     )
     rank = F.col("before") + F.sum("copies").over(Window.partitionBy(*band).orderBy("value"))
     return (
-        candidates.repartition(*groups)
-        .withColumn("rank", rank)
+        candidates.withColumn("rank", rank)
         .groupBy(*groups)
         .agg(*(_quantiles_of(series, levels).alias(name) for series, name in enumerate(columns)))
     )

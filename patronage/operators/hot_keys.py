@@ -33,14 +33,21 @@ class HotKeys:
     @classmethod
     def find(cls, rows: DataFrame, keys: Sequence[str]) -> HotKeys:
         """One pass over the key columns. A hot key fills more than a lane, so there are fewer of them than lanes."""
-        counts = rows.select(*keys).sample(SAMPLED_SHARE, seed=0).groupBy(F.xxhash64(*keys).alias("hash")).count()
-        all_lanes = LANES_PER_TASK * shuffle_width(rows.sparkSession)
+        return cls.find_each(rows, [keys])[0]
+
+    @classmethod
+    def find_each(cls, rows: DataFrame, key_lists: Sequence[Sequence[str]]) -> list[HotKeys]:
+        """``find`` for several keys in the same pass."""
+        sample = rows.select(*dict.fromkeys(chain(*key_lists))).sample(SAMPLED_SHARE, seed=0)
+        each_key = F.posexplode(F.array(*(F.xxhash64(*keys) for keys in key_lists))).alias("number", "hash")
+        counts = sample.select(each_key).groupBy("number", "hash").count()
+        all_lanes = LANES_PER_TASK * shuffle_width(rows.sparkSession) * len(key_lists)
         lane_size = F.greatest(counts.agg(F.sum("count")).scalar() / all_lanes, F.lit(SMALLEST_LANE))
-        sized = counts.select("hash", F.ceil(F.log2(F.col("count") / lane_size)).alias("doublings"))
-        hashes = defaultdict(list)
-        for key_hash, doublings in sized.where(F.col("doublings") > 0).collect():
-            hashes[2**doublings].append(key_hash)
-        return cls(keys, dict(hashes))
+        sized = counts.select("number", "hash", F.ceil(F.log2(F.col("count") / lane_size)).alias("doublings"))
+        hashes = [defaultdict(list) for _ in key_lists]
+        for number, key_hash, doublings in sized.where(F.col("doublings") > 0).collect():
+            hashes[number][2**doublings].append(key_hash)
+        return [cls(keys, dict(found)) for keys, found in zip(key_lists, hashes, strict=True)]
 
     def __bool__(self) -> bool:
         return bool(self.hashes)

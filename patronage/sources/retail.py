@@ -89,10 +89,9 @@ def read_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     orders = read_table(spark, data_dir, "orders").select(
         F.col("o_orderkey").alias("l_orderkey"), "o_custkey", "o_orderdate"
     )
-    branded = look_up(lines, parts, ["l_partkey"])
-    return ORDER_LINE_COLUMNS.apply(
-        look_up(branded, orders, ["l_orderkey"], "inner", key_source=lines), integer_ids=True
-    )
+    # Orders come first, so that a filter on their dates spares most lines the second join.
+    dated = look_up(lines, orders, ["l_orderkey"], "inner")
+    return ORDER_LINE_COLUMNS.apply(look_up(dated, parts, ["l_partkey"], key_source=lines), integer_ids=True)
 
 
 def read_customer_markets(spark: SparkSession, data_dir: str) -> DataFrame:
