@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronage.functions.text import lower_ascii, trim_ascii
@@ -12,7 +12,7 @@ from patronage.operators.followup import with_follow_up
 from patronage.operators.latest import first_per_key
 from patronage.operators.ranking import with_running_totals
 from patronage.operators.windows import DateWindow
-from patronage.sources.csv_tables import write_csv
+from patronage.sources.csv_tables import read_csv, write_csv
 from patronage.sources.folders import Folder
 
 FADING_SUB_SEGMENTS = ("At Risk", "Cant Lose Them", "Hibernating")
@@ -58,6 +58,21 @@ def export(audience: DataFrame, path: str, campaign: str) -> None:
         write_csv(audience.where(held_out).drop("holdout", "email"), (staging / "control").path)
 
 
+def read_export(spark: SparkSession, path: str, campaign: str) -> DataFrame:
+    """Each exported ``customer_id`` with its ``sub_segments`` and ``holdout``, whatever has changed since."""
+    layouts = {
+        "mail": "customer_id bigint, email string, monetary_value double, sub_segments string",
+        "control": "customer_id bigint, sub_segments string, monetary_value double",
+    }
+    mail, control = (
+        read_csv(spark, (Folder(spark, path) / campaign / group).path, schema).select(
+            "customer_id", "sub_segments", F.lit(group == "control").alias("holdout")
+        )
+        for group, schema in layouts.items()
+    )
+    return mail.union(control)
+
+
 def uplift(audience: DataFrame, sales: DataFrame, window: DateWindow, days: int = 90) -> DataFrame:
     """Per sub-segment: the share of the mailed and of the control group who bought within ``days`` of the window.
 

@@ -1,4 +1,4 @@
-"""The ``report`` command: run a ready-made query over a folder of the retail tables."""
+"""The ``report`` and ``winback`` commands: run a ready-made query over a folder of the retail tables."""
 
 from __future__ import annotations
 
@@ -32,6 +32,16 @@ def add_commands(commands: common.Commands) -> None:
     parser.add_argument("--data", required=True, metavar="PATH", help="folder that holds <table>.parquet")
     parser.add_argument("--out", metavar="PATH", help="publish the result as <PATH>/<NAME> (default: show a preview)")
     parser.add_argument("--csv", action="store_true", help="publish CSV instead of Parquet")
+    parser.add_argument("--folder", metavar="PATH", help="for winback_uplift: the folder of the 'winback' command")
+
+    parser = common.add_command(commands, "winback", winback, common.date_arguments)
+    parser.add_argument("--data", required=True, metavar="PATH", help="folder that holds <table>.parquet")
+    parser.add_argument("--folder", required=True, metavar="PATH", help="gets winback-<end date>/mail and /control")
+
+
+def winback(arguments: Namespace, spark: SparkSession) -> None:
+    """Export a mailing list of fading customers, and a control group without addresses, to a folder that lasts."""
+    reports.winback_audience_export(spark, arguments.data, common.window_from(arguments), arguments.folder)
 
 
 def report(arguments: Namespace, spark: SparkSession) -> None:
@@ -41,6 +51,12 @@ def report(arguments: Namespace, spark: SparkSession) -> None:
         if "window" not in inspect.signature(query).parameters:
             raise InvalidParameters(f"{arguments.name} takes no dates")
         parameters["window"] = common.window_from(arguments)
+    if query is reports.winback_audience_export:
+        raise InvalidParameters("its rows hold the control group's addresses; use the 'winback' command")
+    if (query is reports.winback_uplift) != bool(arguments.folder):
+        raise InvalidParameters("--folder names the export that winback_uplift measures, and only that")
+    if arguments.folder:
+        parameters["folder"] = arguments.folder
     out = arguments.out and Folder(spark, arguments.out)
     if out and (out / arguments.name).exists():
         raise InvalidParameters(f"{(out / arguments.name).path} already exists")

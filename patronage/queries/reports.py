@@ -141,19 +141,22 @@ def _campaign(window: DateWindow) -> str:
     return f"winback-{window.end}"
 
 
-def _winback_audience(spark: SparkSession, data_dir: str, window: DateWindow) -> DataFrame:
+def winback_audience_export(
+    spark: SparkSession, data_dir: str, window: DateWindow = REPORTING_YEAR, folder: str | None = None
+) -> DataFrame:
+    """Export the consenting customers of fading sub-segments, with a tenth of each kept back as a control."""
     members = read_table(spark, data_dir, "loyalty_members")
     candidates = audience.reachable(scored_customers(spark, data_dir, window), members)
-    return audience.with_holdout(candidates, _campaign(window))
-
-
-def winback_audience_export(spark: SparkSession, data_dir: str, window: DateWindow = REPORTING_YEAR) -> DataFrame:
-    """Export the consenting customers of fading sub-segments, with a tenth of each kept back as a control."""
-    drawn = materialize(_winback_audience(spark, data_dir, window))
-    audience.export(drawn, scratch_folder(spark, "audience").path, _campaign(window))
+    drawn = materialize(audience.with_holdout(candidates, _campaign(window)))
+    audience.export(drawn, folder or scratch_folder(spark, "rehearsal").path, _campaign(window))
     return drawn
 
 
-def winback_uplift(spark: SparkSession, data_dir: str, window: DateWindow = REPORTING_YEAR) -> DataFrame:
-    """How many of the win-back audience bought in the next 90 days: the mailed against the control group."""
-    return audience.uplift(_winback_audience(spark, data_dir, window), read_sales(spark, data_dir), window)
+def winback_uplift(
+    spark: SparkSession, data_dir: str, window: DateWindow = REPORTING_YEAR, folder: str | None = None
+) -> DataFrame:
+    """How many of an exported win-back audience bought in the next 90 days: the mailed against the control group."""
+    if not folder:
+        folder = scratch_folder(spark, "rehearsal").path
+        winback_audience_export(spark, data_dir, window, folder)
+    return audience.uplift(audience.read_export(spark, folder, _campaign(window)), read_sales(spark, data_dir), window)

@@ -14,8 +14,9 @@ from patronage.sources import retail
 from patronage.stores.amendments import CorrectedLines
 from patronage.stores.quarantine import ScreenedSource
 from patronage.stores.running_metrics import RunningMetrics
-from patronage.stores.segments import SnapshotHistory
-from tests.support import YEAR, assert_same_rows, files_under, sql_rows
+from patronage.stores.segments import Baseline, SnapshotHistory
+from patronage.streaming.customers import LiveMetrics
+from tests.support import YEAR, assert_same_rows, files_under, sql_rows, write_parquet
 
 DATES = (f"--start-date={YEAR.start}", f"--end-date={YEAR.end}")
 PURCHASE_MAP = f"--columns={retail.PURCHASE_COLUMNS.to_json()}"
@@ -112,3 +113,25 @@ def test_help_describes_every_query(capsys):
         main(["report", "--help"])
     printed = capsys.readouterr().out
     assert all(query.__doc__ and f"{name}\n" in printed for name, query in QUERIES.items())
+
+
+def test_winback_export_lasts_and_its_uplift_ignores_later_changes(spark, odd_dir, empty_dir, tmp_path):
+    export, out = f"--folder={tmp_path}/campaigns", f"--out={tmp_path}/reports"
+    assert main(["winback", f"--data={odd_dir}", export, *DATES], spark) == EXIT_OK
+    mailed = spark.read.csv(f"{tmp_path}/campaigns/winback-{YEAR.end}/mail", header=True, multiLine=True).count()
+    # In the second data folder all members and purchases are gone.
+    assert main(["report", "winback_uplift", f"--data={empty_dir}", export, out, *DATES], spark) == EXIT_OK
+    assert spark.read.parquet(f"{tmp_path}/reports/winback_uplift").groupBy().sum("mailed").first()[0] == mailed > 0
+    for name in ("winback_uplift", "winback_audience_export"):
+        assert main(["report", name, f"--data={odd_dir}", out], spark) == EXIT_REJECTED
+
+
+def test_stores_and_streams_take_epoch_times_and_names_in_any_case(spark, tmp_path):
+    schema = "Who int, Sold bigint, Paid int"
+    write_parquet(tmp_path / "in" / "sales.parquet", schema, [(1, 1_717_200_000, 5)])
+    columns = '--columns={"who": "track_id", "sold": "tranx_date", "paid": "amount"}'
+    shared = [f"--source={tmp_path}/in", "--format=parquet", columns, "--any-case", "--lenient-times"]
+    assert main(["store", "baseline", f"--folder={tmp_path}/baseline", *shared, *DATES], spark) == EXIT_OK
+    assert Baseline(spark, tmp_path / "baseline").cutpoints()["monetary_value"] == [5.0] * 4
+    assert main(["stream", "metrics", f"--folder={tmp_path}/live", f"--schema={schema}", *shared], spark) == EXIT_OK
+    assert LiveMetrics(spark, tmp_path / "live").read().count() == 1
