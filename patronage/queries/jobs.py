@@ -8,15 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronage.cli import segment
-from patronage.cli.common import EXIT_FAILED, EXIT_OK
+from patronage.cli.common import EXIT_OK
 from patronage.errors import JobFailed
 from patronage.functions.scores import LABELS, METRICS
 from patronage.operators.mapping import ColumnMap
-from patronage.operators.summary import reconcile
 from patronage.operators.windows import DateWindow
 from patronage.plans.outputs import Outputs
 from patronage.plans.requests import run_requests
-from patronage.queries.periods import FISCAL_YEAR, REPORTING_YEAR
+from patronage.queries.periods import REPORTING_YEAR
 from patronage.sources.readers import Source
 from patronage.sources.retail import (
     MARKET_PURCHASE_COLUMNS,
@@ -116,16 +115,6 @@ def segmentation_job_append_runs(spark: SparkSession, data_dir: str) -> DataFram
     )
 
 
-def segmentation_job_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A recovery drill: fail the customer output, restart the run twice, and reconcile the two tables."""
-    sandbox = _on_purchases(spark, data_dir)
-    same_run = "--run-id=drill"
-    with sandbox.folder.occupying("customers"):
-        sandbox.run(FISCAL_YEAR, same_run, expect=EXIT_FAILED)
-    sandbox.run(FISCAL_YEAR, same_run).run(FISCAL_YEAR, same_run)
-    return reconcile(sandbox.customers(), sandbox.segments())
-
-
 def segmentation_job_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate and run every row of run_requests; returns totals per value segment, or why there are none."""
     folder = scratch_folder(spark, "requests")

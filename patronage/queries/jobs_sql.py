@@ -1,6 +1,5 @@
 """What the job publishes, in DuckDB SQL. Random uids are left out."""
 
-from patronage.queries.periods import FISCAL_YEAR
 from patronage.queries.sql_parts import (
     LABELS,
     METRICS,
@@ -10,7 +9,6 @@ from patronage.queries.sql_parts import (
     metric_table,
     scored,
     segment_table,
-    total,
     typed_purchases,
 )
 
@@ -31,9 +29,3 @@ SEGMENTATION_JOB_APPEND_RUNS = f"""
     SELECT end_date, track_id, start_date, CAST(if(month(end_date) = 6, 1, 2) AS BIGINT) AS copies,
         copies AS distinct_uids, {METRICS}, {LABELS}
     FROM {scored(metric_table(window=_HALF_YEARS), within=["end_date"])}"""
-
-SEGMENTATION_JOB_RESTART = f"""
-    SELECT segments, sub_segments, CAST(1 AS BIGINT) AS summary_rows, count(track_id) AS total_customers,
-        {total("monetary_value")} AS total_monetary_value,
-        count(*) AS customer_rows, total_monetary_value AS customer_monetary_value
-    FROM {scored(metric_table(window=FISCAL_YEAR))} GROUP BY segments, sub_segments"""

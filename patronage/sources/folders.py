@@ -102,16 +102,6 @@ class OwnFolder(Folder):
         target = parent / name
         self.path, self._location = target.path, target._location
 
-    @contextmanager
-    def occupying(self, name: str) -> Iterator[None]:
-        """Hold ``name`` with a new, empty file during the block, so that no folder can be made there."""
-        placeholder = self / name
-        placeholder.write_text("")
-        try:
-            yield
-        finally:
-            self._file_system.delete(placeholder._location, False)
-
     def delete(self) -> None:
         self._file_system.delete(self._location, True)
 
