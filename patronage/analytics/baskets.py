@@ -19,12 +19,17 @@ def measure_baskets(transactions: DataFrame, window: DateWindow, receipt: str =
     receipt_count = F.sum(F.when(F.col(receipt).isNull(), F.col("row_count")).otherwise(1))
     metrics = totals_to_metrics(merge_totals(per_receipt, ["track_id"], receipt_count.alias("receipts")), window)
 
-    value = cents(F.col("monetary_value"))
-    means = {"avg_basket_value": _per(value, "frequency"), "avg_receipt_value": _per(value, "receipts")}
+    value, units = F.col("monetary_value"), F.col("total_orders")
+    means = {
+        "avg_basket_value": _per(value, cents(value), "frequency"),
+        "avg_receipt_value": _per(value, cents(value), "receipts"),
+    }
     if "total_orders" in metrics.columns:
-        means["avg_receipt_units"] = _per(F.col("total_orders").try_cast("decimal(22,6)") * 100, "receipts")
+        means["avg_receipt_units"] = _per(units, units.try_cast("decimal(22,6)") * 100, "receipts")
     return metrics.withColumns(means)
 
 
-def _per(hundredths: Column, count: str) -> Column:
-    return rounded_quotient(hundredths, F.nullif(F.col(count), F.lit(0)))
+def _per(total: Column, hundredths: Column, count: str) -> Column:
+    """A total too large to be counted in ``hundredths`` has no fraction left to round."""
+    divisor = F.nullif(F.col(count), F.lit(0))
+    return F.coalesce(rounded_quotient(hundredths, divisor), total / divisor)

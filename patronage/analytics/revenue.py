@@ -20,9 +20,12 @@ VALUE_CLASSES = {"A": 80, "B": 95, "C": 100}
 
 
 def concentration(metrics: DataFrame) -> DataFrame:
-    """Rank the identified customers with a positive monetary value, with cumulative share and ABC class."""
+    """Rank the identified customers with a positive monetary value, with cumulative share and ABC class.
+
+    Classes are decided in whole cents. A value too large for that fails the run, as it would distort every share.
+    """
     paying = identified(metrics).where(F.col("monetary_value") > 0).select("track_id", "monetary_value")
-    own = cents(F.col("monetary_value"))
+    own = F.coalesce(cents(F.col("monetary_value")), F.raise_error("a monetary value is too large to count in cents"))
     order = [F.desc("monetary_value"), F.asc("track_id")]
     ranked = with_running_totals(paying, order, {"customers": F.lit(1), "cents": own})
     so_far, total = F.col("running_cents"), F.col("total_cents")

@@ -7,3 +7,7 @@ class InvalidParameters(ValueError):
 
 class JobFailed(RuntimeError):
     """A run ended without delivering all of its outputs."""
+
+
+class NotConverged(JobFailed):
+    """A model was still changing when its passes ran out, so nothing was stored."""

@@ -7,7 +7,6 @@ pass over the rows moves the centres of every k. A handful of passes then does t
 
 from __future__ import annotations
 
-import logging
 import math
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
@@ -16,10 +15,9 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from patronage.errors import NotConverged
 from patronage.functions.constants import for_each
 
-log = logging.getLogger(__name__)
-
 Point = tuple[float, ...]
 
 # In standard deviations. With three coordinates the histogram has at most 25^3 cells, whatever the data.
@@ -27,7 +25,7 @@ CELL_WIDTH = 1 / 3
 CELLS_EACH_SIDE = 12
 TOLERANCE = 0.005
 
-MAX_PASSES = 100
+MAX_PASSES = 1000
 RESTARTS = 16
 
 
@@ -73,7 +71,7 @@ def distinct_points(points: DataFrame, coordinates: Sequence[str], enough: int)
 def fit(points: DataFrame, coordinates: Sequence[str], counts: Sequence[int]) -> dict[int, list[Cluster]]:
     """Non-empty clusters for each number in ``counts``, none of which may exceed the number of different points.
 
-    The points are read several times, so pass them materialized.
+    The points are read several times, so pass them materialized. Centres that do not settle are an error.
     """
     if not counts:
         return {}
@@ -88,10 +86,8 @@ def fit(points: DataFrame, coordinates: Sequence[str], counts: Sequence[int]) ->
             if not _is_settled(fitted[k], k)
         }
         if not moving:
-            break
-    else:
-        log.warning("the centres for k in %s were still moving after %d passes", sorted(moving), MAX_PASSES)
-    return fitted
+            return fitted
+    raise NotConverged(f"the centres for k in {sorted(moving)} were still moving after {MAX_PASSES} passes")
 
 
 def _clusters(

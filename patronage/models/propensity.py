@@ -13,7 +13,7 @@ from datetime import timedelta
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronage.functions.money import MONEY
@@ -22,6 +22,7 @@ from patronage.models.clusters import on_log_scale
 from patronage.operators.cutpoints import find_cutpoints
 from patronage.operators.followup import with_follow_up
 from patronage.operators.panel import Panel
+from patronage.operators.ranking import with_running_totals
 from patronage.operators.scoring import score_against
 from patronage.operators.windows import DateWindow
 from patronage.sources.scratch import materialize
@@ -173,20 +174,17 @@ def predict_spend(backtest: Backtest, path: str) -> DataFrame:
 
 
 def areas_under_roc(rows: DataFrame, outcome: Column, rankings: dict[str, Column]) -> dict[str, float | None]:
-    """The area under the ROC curve of each ranking; ties count half, and it is None with only one outcome.
-
-    Rankings are read to four places, so a probability makes a histogram of at most 10,001 rows.
-    """
-    steps = (F.rint(ranking * 10_000).alias(name) for name, ranking in rankings.items())
+    """The exact area under the ROC curve of each ranking; ties count half, and it is None with only one outcome."""
+    values = (ranking.cast("double").alias(name) for name, ranking in rankings.items())
     histogram = (
-        rows.select(outcome.alias("outcome"), *steps)
-        .unpivot("outcome", list(rankings), "ranking", "step")
-        .groupBy("ranking", "step")
+        rows.select(outcome.alias("outcome"), *values)
+        .unpivot("outcome", list(rankings), "ranking", "value")
+        .groupBy("ranking", "value")
         .agg(F.count_if("outcome").cast("double").alias("hits"), F.count_if(~F.col("outcome")).alias("misses"))
     )
-    outranked = F.sum("misses").over(Window.partitionBy("ranking").orderBy("step")) - F.col("misses") / 2
     areas = (
-        histogram.withColumn("pairs", F.col("hits") * outranked)
+        with_running_totals(histogram, [F.col("value")], {"misses": F.col("misses")}, ["ranking"])
+        .withColumn("pairs", F.col("hits") * (F.col("running_misses") - F.col("misses") / 2))
         .groupBy("ranking")
         .agg(F.try_divide(F.sum("pairs"), F.sum("hits") * F.sum("misses")))
     )

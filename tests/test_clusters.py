@@ -4,7 +4,9 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from patronage.errors import NotConverged
 from patronage.functions.scores import METRICS, SCORES
+from patronage.models import kmeans
 from patronage.models.clusters import COORDINATES, ClusterModel, compare_cluster_counts
 from patronage.queries import learning
 from patronage.queries.sql_parts import SCORED_YEAR
@@ -77,3 +79,9 @@ def test_few_different_customers_get_a_cluster_each(spark, values):
     found = column_by_key(ClusterModel.fit(metrics).assign(metrics), "cluster_id", "track_id")
     assert found == {f"{value}-{copy}": number for number, value in enumerate(values, 1) for copy in range(3)}
     assert {row["k"] for row in rows_of(compare_cluster_counts(metrics))} == set(range(2, len(values)))
+
+
+def test_centres_that_do_not_settle_are_an_error(spark, monkeypatch):
+    monkeypatch.setattr(kmeans, "MAX_PASSES", 1)
+    with pytest.raises(NotConverged):
+        kmeans.fit(spark.range(2000).selectExpr("sin(id) * 3 AS x", "cos(id * 7) * 3 AS y"), ["x", "y"], [5])
