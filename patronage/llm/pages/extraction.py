@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patronage.errors import InvalidParameters
+from patronage.llm.common.arrays import run_offsets
 from patronage.llm.common.batches import column_function
 from patronage.llm.common.frames import bounded_sample
 from patronage.llm.pages.dom import BOILERPLATE_HINTS
@@ -83,8 +85,7 @@ class MainTextModel:
         def main_texts(html: pa.Array) -> pa.Array:
             sources = [page and page.decode(errors="replace") for page in html.cast(pa.large_binary()).to_pylist()]
             slices = np.cumsum([len(page or "") for page in sources]) // _CHARS_AT_ONCE
-            starts = np.flatnonzero(np.diff(slices, prepend=-1))
-            found = (page for start, end in zip(starts, [*starts[1:], None]) for page in self.blocks(sources[start:end]))
+            found = (page for start, end in pairwise(run_offsets(slices)) for page in self.blocks(sources[start:end]))
             return pa.array(["\n".join(text for text, chance in page if chance >= 0.5) for page in found], pa.string())
 
         text = column_function(pages.sparkSession, main_texts, "string")

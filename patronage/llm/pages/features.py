@@ -14,7 +14,7 @@ _LINK_SHARES = (0.01, 0.35, 0.7)
 _PAGE_SHARES = (0.5, 0.99)
 _PROSE_SHARES = (0.001, 0.1, 0.35, 0.6, 0.9)
 # The number of values of each feature, in the order of ``PageTrees._describe``.
-_SIZES = (len(_TAGS), *[2] * len(Hint), 4, 2 * 5, 2 * 4, 2 * 3, 2 * 6, 5, 4, 2, 3)
+_SIZES = (len(_TAGS), *[2] * len(Hint), 4, 2 * 5, 2 * 4, 2 * 3, 2 * 6, 5, 4, 2, 2, 3)
 FEATURE_COUNT = sum(_SIZES)
 
 
@@ -70,6 +70,10 @@ class PageTrees:
         holds_headline = (headlines > 0) | self.within(headline)
         to_headline = np.select([holds_headline, seen > seen[root], headlines[root] > 0], [1, 2, 3])
 
+        whole_article = landmark & (headlines > 0) & (paragraphs > 0)
+        whole_articles = self.total(whole_article)
+        beside_whole_article = (whole_articles[root] > 0) & (whole_articles == 0) & ~self.within(whole_article)
+
         in_text_flow = np.bincount(parent, self.has_tag("p", "h1") & (prose > 0), len(parent))
         return [
             self.tags,
@@ -81,6 +85,7 @@ class PageTrees:
             2 * prose_share + self.is_text,
             to_landmark,
             to_headline,
+            beside_whole_article,
             (headlines[parent] > 0) & (to_headline == 2),
             np.minimum(in_text_flow, 2).astype(np.int64),
         ]

@@ -34,12 +34,16 @@ class _Site:
     def page(self) -> str:
         column = self._maybe(0.2, self._menu) + self._article() + self._some(0.4, self._links, self._advert)
         column += self._maybe(0.45, self._comments)
+        if self._named == 1 and self._chance(0.15):
+            # Where the article is marked, prose beside it is something else, even without a name.
+            column += f"<div>{self._several(1, 6, self._paragraph)}</div>"
         column = self._part(Hint.MAIN, column) if self._chance(0.5) else column
         middle = [column, self._maybe(0.6, self._sidebar)][:: self._random.choice([1, -1])]
         if self._chance(0.1):
-            middle = ["<table><tr>", *(f"<td>{cell}</td>" for cell in middle), "</tr></table>"]
+            above, below = (self._maybe(0.6, lambda: f"<tr><td>{self._line(1, 25)}</tr>") for _ in range(2))
+            middle = ["<table>", above, "<tr>", *(f"<td>{cell}</td>" for cell in middle), "</tr>", below, "</table>"]
         elif self._chance(0.4):
-            middle = [f'<div class="{self._random.choice(["row", "wrap", "content-sidebar-wrap"])}">', *middle, "</div>"]
+            middle = [f'<div class="{self._random.choice(["row", "wrap", "content-sidebar"])}">', *middle, "</div>"]
 
         body = self._some(0.6, self._notice, self._header, self._menu, self._advert) + "".join(middle)
         body += self._some(0.3, self._form, self._advert, self._notice) + self._maybe(0.9, self._footer)
@@ -89,6 +93,8 @@ class _Site:
         top = self._part(Hint.HEADER, headline + byline) if self._chance(0.2) else headline + byline
         prose = self._part(Hint.MAIN, self._prose()) if self._chance(0.3) else self._prose()
         ending = self._some(0.12, self._inset, self._comments, lambda: self._footer(marked=True))
+        if self._chance(0.15):
+            return f'<div {LABEL_ATTRIBUTE}="1">{top}{self._part(Hint.ARTICLE, prose)}{ending}</div>'
         return self._part(Hint.ARTICLE, top + prose + ending, main=True)
 
     def _prose(self) -> str:
@@ -103,6 +109,8 @@ class _Site:
         return self._random.choice([0, 0, 1, 2, 3, 5, 8, 14])
 
     def _paragraph(self) -> str:
+        if self._chance(0.02):
+            return f"<p>{self._link(8)}</p>"
         if self._chance(0.2):
             return f"<p>{self._words(3, 80)} {self._link(5)}{self._words(1, 40)}</p>"
         return f"<p>{self._words(1, 160)}</p>"

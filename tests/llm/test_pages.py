@@ -37,6 +37,8 @@ PAGES = {
         <div>{LINKS}</div><footer>Filed under coast</footer><div class=comments><p>{COMMENT}</div></article>""",
     "teasers": f"""<div role=main>{STORY}</div><div class=sidebar><article><h2><a href=/x>More</a></h2><p>{FIRST}
         </article></div>""",
+    "headline apart": f"""<nav>{LINKS}</nav><main>{STORY.replace("</h1>", "</h1><div class=entry-content>")}</main>""",
+    "prose beside the article": f"<nav>{LINKS}</nav><article>{STORY}</article><div>{f'<p>{COMMENT}' * 4}</div>",
     "bare": STORY,
 }
 
@@ -77,7 +79,8 @@ def test_blocks_of_broken_markup(page, blocks):
 
 
 TAGS = "p div li td tr table b a svg script h1 h2 br article form select".split()
-PIECES = [*(f"<{t}>" for t in TAGS), *(f"</{t}>" for t in TAGS), "<p hidden>", "<a/>", "x", "&", "<", "<!--", "<![", "\0"]
+PIECES = [*(f"<{t}>" for t in TAGS), *(f"</{t}>" for t in TAGS)]
+PIECES += ["<p hidden>", "<a/>", "x", "&", "<", "<!--", "<![", "\0"]
 
 
 @settings(deadline=None, max_examples=300)
