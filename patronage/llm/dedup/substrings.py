@@ -3,6 +3,8 @@
 Each window has two independent 64-bit hashes. One picks the bucket that Spark counts it in, and only the other is
 shuffled and compared. Buckets hold about a million windows whatever the size of the corpus, so the chance that a
 window is taken for a different one stays near 1e-13.
+
+The documents are read three times, and a retried task must find them in the same order, so pass a stored table.
 """
 
 from __future__ import annotations

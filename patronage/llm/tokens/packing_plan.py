@@ -13,8 +13,6 @@ from typing import NamedTuple
 
 import numpy as np
 
-from patronage.llm.common.arrays import offsets_of
-
 _TOLERANCE = 1e-9
 
 
@@ -132,7 +130,8 @@ class _Run(NamedTuple):
     room: int
 
     def split(self, sequences: int) -> tuple[_Run, _Run]:
-        return _Run(self.first, sequences, self.room), _Run(self.first + sequences, self.sequences - sequences, self.room)
+        rest = _Run(self.first + sequences, self.sequences - sequences, self.room)
+        return _Run(self.first, sequences, self.room), rest
 
 
 class _Packer:

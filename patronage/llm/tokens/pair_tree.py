@@ -96,8 +96,8 @@ class Merges:
             following[slots] = following[absorbed]
             preceding[following[slots]] = slots
             for changed in (preceding[slots], slots, absorbed):
-                leaves = changed - ring_starts
-                nodes, smallest = width + leaves, self._ranks_of(rings[changed], rings[following[changed]]) * width + leaves
+                leaves, ranks = changed - ring_starts, self._ranks_of(rings[changed], rings[following[changed]])
+                nodes, smallest = width + leaves, ranks * width + leaves
                 trees[tree_starts + nodes] = smallest
                 for _ in range(width.bit_length() - 1):
                     smallest = np.minimum(smallest, trees[tree_starts + (nodes ^ 1)])

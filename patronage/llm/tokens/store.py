@@ -139,7 +139,7 @@ def _encode_shard(batches: Batches, table: FrequencyTable, block_tokens: int) ->
     for documents in _fill_blocks(batches, block_tokens):
         shards, doc_ids, planes = zip(*documents)
         ids, lengths = _ids_of(planes), [plane.shape[1] for plane in planes]
-        checksum = _checksum(shards[0], offset, doc_ids, lengths, ids)
+        checksum = _crc32(shards[0], offset, doc_ids, lengths, ids)
         block = (shards[0], offset, doc_ids[0], doc_ids[-1], doc_ids, lengths, checksum, *table.encode(ids))
         yield [[value] for value in block]
         offset += len(ids)
@@ -162,12 +162,12 @@ def _fill_blocks(batches: Batches, block_tokens: int) -> Iterator[list[tuple]]:
 def _decode_block(block: dict, table: FrequencyTable, shard_start: int, packed: bool) -> Columns:
     offsets = offsets_of(block["lengths"])
     ids = table.decode(block["checkpoint"], block["stream"], offsets[-1])
-    if _checksum(block["shard"], block["offset"], block["doc_ids"], block["lengths"], ids) != block["checksum"]:
+    if _crc32(block["shard"], block["offset"], block["doc_ids"], block["lengths"], ids) != block["checksum"]:
         raise CorruptBlock(f"wrong checksum in the block that starts with document {block['first_doc_id']}")
     return block["doc_ids"], shard_start + block["offset"] + offsets[:-1], to_id_column(ids, offsets, packed)
 
 
-def _checksum(shard: int, offset: int, doc_ids: list[int], lengths: list[int], ids: np.ndarray) -> int:
+def _crc32(shard: int, offset: int, doc_ids: list[int], lengths: list[int], ids: np.ndarray) -> int:
     return zlib.crc32(ids.astype("<i4", copy=False), zlib.crc32(np.array([shard, offset, *doc_ids, *lengths], "<i8")))
 
 

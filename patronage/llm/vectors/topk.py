@@ -127,7 +127,8 @@ def _summarize(placed: DataFrame, cells: int, k: int) -> _Summaries:
 
     closest = np.full((cells, k + 1), np.inf)
     distances = placed.where("NOT is_query").select("cell", "distance", "vec_id")
-    for cell, distance, _, rank in top_per_group(distances, ["cell"], [F.asc("distance"), F.asc("vec_id")], k + 1).collect():
+    ranked = top_per_group(distances, ["cell"], [F.asc("distance"), F.asc("vec_id")], k + 1)
+    for cell, distance, _, rank in ranked.collect():
         closest[cell, rank - 1] = distance
     return _Summaries(sizes[0], radii[0], sizes[1], radii[1], closest)
 

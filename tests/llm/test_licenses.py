@@ -12,7 +12,8 @@ from patronage.llm.filters.licenses import STRETCH_WORDS, scan_licenses
 from tests.llm.support import ODD_TEXTS, documents, prose, with_clashing_columns
 from tests.support import by_key, column_by_key, data_dir, write_parquet
 
-PHRASES = {"cc-by": [b"cc", b"by"], "gpl": [b"general", b"public", b"license"], "reserved": [b"all", b"rights", b"reserved"]}
+WORDINGS = {"cc-by": b"cc by", "gpl": b"general public license", "reserved": b"all rights reserved"}
+PHRASES = {label: wording.split() for label, wording in WORDINGS.items()}
 
 
 def plain_findings(text: str | None) -> list:
@@ -24,7 +25,8 @@ def plain_findings(text: str | None) -> list:
 
 def test_query_finds_every_place_of_a_phrase(spark, tmp_path):
     sample = column_by_key(queries.read_table(spark, data_dir("sf0.001"), "documents"), "text", "doc_id")
-    texts = [*sample.values(), *ODD_TEXTS, "CC", "BY", "cc by", "cc cc_BY-cc by by", "ALL rights", "reserved", "cc byé"]
+    texts = [*sample.values(), *ODD_TEXTS, "CC", "BY", "cc by", "cc cc_BY-cc by by", "ALL rights", "reserved"]
+    texts += ["cc byé"]
     texts += [prose(Random(0), STRETCH_WORDS + shift) + " All Rights\nReserved" for shift in (-3, -2, -1, 0)]
     texts += ["general public license, " * 3000, prose(Random(1), 50_000) + " CC BY-NC 4.0"]
     write_parquet(tmp_path / "documents.parquet", "doc_id bigint, text string", enumerate(texts))

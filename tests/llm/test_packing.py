@@ -62,11 +62,12 @@ def test_sequences_hold_every_token_of_odd_rows(spark):
     random = Random(1)
     rows = [(n, random.choices(range(99), k=size)) for n, size in enumerate([0, 1, 15, 16, 17, 32, 200, *[7] * 20])]
     rows += [(None, [5, 6]), (90, None), rows[2]]
-    pieces = with_clashing_columns(cut_pieces(frame(spark, ENCODED, rows), 16), "offset", "row", "running_rank", "place")
-    placed = place_pieces(pieces, 16)
+    pieces = cut_pieces(frame(spark, ENCODED, rows), 16)
+    placed = place_pieces(with_clashing_columns(pieces, "offset", "row", "running_rank", "place"), 16)
     found = rows_of(placed)
     expected = [(n, at // 16, at, ids[at : at + 16]) for n, ids in rows if ids for at in range(0, len(ids), 16)]
-    assert sorted(((r["doc_id"], r["piece"], r["start"], r["ids"]) for r in found), key=repr) == sorted(expected, key=repr)
+    cut = [(row["doc_id"], row["piece"], row["start"], row["ids"]) for row in found]
+    assert sorted(cut, key=repr) == sorted(expected, key=repr)
     assert {row["row"] for row in found} == {"extra"}
 
     sequences = column_by_key(assemble_sequences(placed), "ids", "sequence_id")

@@ -17,7 +17,7 @@ from patronage.llm.tokens.rans import ID_LIMIT, CorruptBlock, FrequencyTable
 from patronage.llm.tokens.store import MANIFEST, read_token_store, write_token_store
 from patronage.llm.tokens.tokenizer import ENCODED
 from tests.llm.support import crc32_of, library_ids, library_tokenizer, with_clashing_columns
-from tests.support import column_by_key, data_dir, frame
+from tests.support import data_dir, frame
 
 
 @settings(deadline=None)
@@ -103,7 +103,7 @@ def test_failed_write_leaves_nothing_and_no_store_is_replaced(spark, stored, tmp
 
 
 def test_query_on_the_sample(spark):
-    texts = dict(sorted(column_by_key(queries.read_table(spark, data_dir("sf0.001"), "documents"), "text", "doc_id").items()))
+    texts = dict(sorted(row[:2] for row in queries.read_table(spark, data_dir("sf0.001"), "documents").collect()))
     encoded = [[*ids, 0] for ids in library_ids(library_tokenizer(queries.BYTE_TOKENIZER), texts.values())]
     expected = zip(texts, accumulate(map(len, encoded), initial=0), map(len, encoded), map(crc32_of, encoded))
     assert sorted(map(tuple, queries.token_store_round_trip(spark, data_dir("sf0.001")).collect())) == list(expected)

@@ -108,7 +108,8 @@ def test_a_crowded_cell_is_split_and_counts_every_link_once(spark, monkeypatch,
 
 def test_groups_of_odd_rows(spark):
     chain = [(n, [np.cos(0.15 * n), np.sin(0.15 * n)], 1) for n in (1, 2, 3)]
-    lonely = [(vector, 1) for vector in [*UNUSABLE, [0.0, 0.0], []] * 2] + [([1.0, 0.0], label) for label in (None, None, 2)]
+    lonely = [(vector, 1) for vector in [*UNUSABLE, [0.0, 0.0], []] * 2]
+    lonely += [([1.0, 0.0], label) for label in (None, None, 2)]
     rows = [(0, [3e38], 1), *chain, chain[2], (None, [1.0, 0.0], 1), *((n, *row) for n, row in enumerate(lonely, 10))]
     source = with_clashing_columns(frame(spark, EMBEDDINGS, rows), "digest", "node", "kept")
     linked = [(0, 1, 0, True), (1, 2, 0, False), (2, 3, 0, False), (3, 2, 0, False), (3, 2, 0, False)]
