@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from patronage.functions.constants import constant_array
 from patronage.functions.money import exact_mean, exact_total, round_to_cents
 from patronage.functions.scores import UNSCORED
 from patronage.models.repeat_buying import RepeatBuyingModel, daily_spend, purchase_histories
@@ -14,7 +17,16 @@ from patronage.operators.ids import with_text_id
 from patronage.operators.windows import DateWindow
 from patronage.sources.scratch import materialize
 
+SHARED_ACCOUNTS = "Shared Accounts"
+# No one person averages more rows than this over every calendar day of a window. A walk-in account does.
+SHARED_ROWS_PER_DAY = 2.0
+
 _DAYS_PER_QUARTER = 365.25 / 4
+# The model is checked against the window's last days, in classes of how many such periods a customer had been silent.
+_CHECKED_DAYS = 91
+_SILENT_PERIODS = 5
+# Each class starts with this many purchase days that came as predicted, so that a small one corrects little.
+_PRIOR_DAYS = 10.0
 
 
 @dataclass(frozen=True)
@@ -31,9 +43,12 @@ class Outlook:
     discount_rate: float = 0.10
     margin: float = 1.0
 
-    def horizon_weights(self) -> dict[float, float]:
-        """Weights that turn the purchases up to the end of each quarter into their discounted number."""
-        discounts = [(1 + self.discount_rate) ** -((quarter + 0.5) / 4) for quarter in range(self.quarters)]
+    def horizon_weights(self, seasons: Sequence[float] = (1.0,) * 4) -> dict[float, float]:
+        """Weights that turn the purchases up to the end of each quarter into their discounted number.
+
+        ``seasons`` says how busy each of the next four quarters is against an average one.
+        """
+        discounts = [seasons[n % 4] * (1 + self.discount_rate) ** -((n + 0.5) / 4) for n in range(self.quarters)]
         steps = zip(discounts, [*discounts[1:], 0.0], strict=True)
         return {quarter * _DAYS_PER_QUARTER: this - after for quarter, (this, after) in enumerate(steps, start=1)}
 
@@ -42,57 +57,114 @@ def lifetime_values(sales: DataFrame, window: DateWindow, outlook: Outlook = Out
     """For each customer who bought in the window, what they are expected to bring after it.
 
     The repeat-buying model gives ``p_alive``, and the ``discounted_days`` with a purchase if they are active.
-    ``spend_per_day`` is the customer's own mean, drawn towards everyone's the fewer purchase days it rests on.
-    What an active customer would bring is split by ``p_alive`` into ``lifetime_value`` and ``value_at_risk``.
+    ``spend_per_day`` is the customer's own mean, drawn towards everyone's the fewer purchase days it rests on. The
+    product of the three is the ``lifetime_value``. ``value_at_risk`` is what they would bring on top of it if, being
+    active now, they did not leave within the horizon; it vanishes for a customer who is surely gone.
+
+    A ``shared_account`` has no part in the fit and nothing at risk. Do not budget with figures whose model has not
+    ``converged``.
     """
-    amount = F.col("amount").cast("double")
+    amount, days = F.col("amount").cast("double"), materialize(daily_spend(sales, window))
     histories = materialize(
         purchase_histories(
-            daily_spend(sales, window),
+            days,
             window,
-            F.count(amount).alias("priced_days"),
-            F.avg(amount).alias("own_spend"),
+            _is_shared(window).alias("shared_account"),
+            F.sum(amount).alias("spent"),
             F.count(F.log(amount)).alias("log_count"),
             F.avg(F.log(amount)).alias("log_mean"),
             F.var_samp(F.log(amount)).alias("log_variance"),
         )
     )
-    model = RepeatBuyingModel.fit(histories)
+    persons = histories.where("NOT shared_account")
+    model, horizons = RepeatBuyingModel.fit(persons), outlook.horizon_weights(_seasons(days, window))
     estimates = with_text_id(histories).select(
         "track_id",
-        model.p_alive().alias("p_alive"),
-        model.days_if_active(outlook.horizon_weights()).alias("discounted_days"),
-        _credible_spend(histories).alias("spend_per_day"),
+        (model.p_alive() * _correction_for_silence(model, days, window)).alias("p_alive"),
+        model.days_if_active(horizons).alias("discounted_days"),
+        model.days_if_staying(horizons).alias("days_if_staying"),
+        _credible_spend(persons).alias("spend_per_day"),
+        "shared_account",
+        F.lit(model.converged).alias("converged"),
     )
-    if_active, p_alive = F.col("discounted_days") * F.col("spend_per_day") * outlook.margin, F.col("p_alive")
-    parts = {"lifetime_value": p_alive, "value_at_risk": 1 - p_alive}
-    return estimates.withColumns({name: round_to_cents(if_active * part) for name, part in parts.items()})
+    per_day = F.col("p_alive") * F.col("spend_per_day") * outlook.margin
+    lost_days = F.expr("IF(shared_account, 0, greatest(days_if_staying - discounted_days, 0))")
+    parts = {"lifetime_value": per_day * F.col("discounted_days"), "value_at_risk": per_day * lost_days}
+    return estimates.withColumns({name: round_to_cents(part) for name, part in parts.items()}).drop("days_if_staying")
+
+
+def _is_shared(window: DateWindow) -> Column:
+    """Aggregate over a customer's days. In a short window one large basket would be enough, so a year is the least."""
+    calendar_days = F.greatest(F.datediff(window.end_date, window.start_date), F.lit(365))
+    return F.sum("row_count") > calendar_days * SHARED_ROWS_PER_DAY
+
+
+def _seasons(days: DataFrame, window: DateWindow) -> list[float]:
+    """For each of the next four quarters, its past purchase days over those of the year around it. Takes two years."""
+    quarters_ago = F.floor(F.datediff(window.end_date, "day") / _DAYS_PER_QUARTER).alias("quarters_ago")
+    counts = dict(days.groupBy(quarters_ago).count().where("quarters_ago < 8").collect())
+    if len(counts) < 8 or (window.end - window.start).days < 2 * 364:
+        return [1.0] * 4
+    years = {n: (counts[n - 2] + counts[n + 2]) / 2 + counts[n - 1] + counts[n] + counts[n + 1] for n in (3, 2, 5, 4)}
+    shares = [counts[n] / year for n, year in years.items()]
+    return [4 * share / sum(shares) for share in shares]
+
+
+def _correction_for_silence(model: RepeatBuyingModel, days: DataFrame, window: DateWindow) -> Column:
+    """The share of their predicted purchases that customers as silent as this one really made.
+
+    The model never lets a one-time buyer leave, and so expects far too much of the long silent. Shares are taken
+    relative to that of recent repeat buyers, which cancels the season of the days that they are measured on.
+    """
+    if not window.end or (window.end - window.start).days < 2 * _CHECKED_DAYS:
+        return F.lit(1.0)
+    periods = f"least((observed_age - last_age) DIV {_CHECKED_DAYS}, {_SILENT_PERIODS - 1})"
+    silence_class = F.expr(f"int(2 * {periods} + int(repeat_days = 0))")
+
+    earlier = replace(window, end=window.end - timedelta(_CHECKED_DAYS))
+    is_earlier = F.col("day") <= earlier.end_date
+    known = purchase_histories(days.where(is_earlier), earlier, _is_shared(earlier).alias("shared"))
+    followed = days.where(~is_earlier).groupBy("track_id").count()
+    outcomes = model.predict(known.where("NOT shared"), _CHECKED_DAYS).join(followed, "track_id", "left")
+    totals = outcomes.groupBy(silence_class).agg(F.sum("count"), F.sum("expected_days")).collect()
+
+    by_class = {number: (made or 0, expected) for number, made, expected in totals}
+    classes = [by_class.get(number, (0, 0.0)) for number in range(2 * _SILENT_PERIODS)]
+    season = (classes[0][0] + _PRIOR_DAYS) / (classes[0][1] + _PRIOR_DAYS)
+    shares = ((made + _PRIOR_DAYS) / (season * expected + _PRIOR_DAYS) for made, expected in classes)
+    return F.get(constant_array([round(min(share, 1.0), 9) for share in shares], "double"), silence_class)
 
 
 def _credible_spend(histories: DataFrame) -> Column:
     """Buhlmann's credibility estimate: everyone's mean counts as (variance within / between customers) days.
 
-    That ratio is measured on the log scale, where a few mistyped amounts cannot dominate it.
+    It is made on the log scale, where a mistyped amount cannot dominate, and then scaled to what was really spent.
+    A shared account resembles no one else, and keeps its own mean.
     """
     typical, within, among_means, noise_share = histories.agg(
-        F.avg("own_spend"), F.avg("log_variance"), F.var_pop("log_mean"), F.avg(F.try_divide(F.lit(1), "log_count"))
+        F.avg("log_mean"), F.avg("log_variance"), F.var_pop("log_mean"), F.avg(F.try_divide(F.lit(1), "log_count"))
     ).first()
     between = among_means - within * noise_share if within else 0.0
     prior_days = within / between if between > 0 else 1.0
-    own_total = F.coalesce(F.col("own_spend") * F.col("priced_days"), F.lit(0.0))
-    return F.greatest((own_total + prior_days * (typical or 0.0)) / (F.col("priced_days") + prior_days), F.lit(0.0))
+    own_total = F.coalesce(F.col("log_mean") * F.col("log_count"), F.lit(0.0))
+    usual = F.exp((own_total + prior_days * (typical or 0.0)) / (F.col("log_count") + prior_days))
+    days = F.col("repeat_days") + 1
+    (scale,) = histories.agg(F.try_divide(F.sum("spent"), F.sum(usual * days))).first()
+    spend = F.when(F.col("shared_account"), F.col("spent") / days).otherwise(usual * (scale or 0.0))
+    return F.greatest(spend, F.lit(0.0))
 
 
 def value_by_sub_segment(values: DataFrame, customers: DataFrame, win_back_rate: float = 0.05) -> DataFrame:
     """Total the lifetime values per sub-segment of ``customers``, with ``Unscored`` for everyone else.
 
     ``retention_budget`` is the spend at which a campaign that recovers ``win_back_rate`` of the value at risk
-    breaks even.
+    breaks even. No campaign reaches shared accounts, so they have a row of their own.
     """
     value = F.col("lifetime_value")
     totals = (
         values.join(customers.select("track_id", "sub_segments"), "track_id", "left")
         .fillna({"sub_segments": UNSCORED})
+        .withColumn("sub_segments", F.when(F.col("shared_account"), SHARED_ACCOUNTS).otherwise(F.col("sub_segments")))
         .groupBy("sub_segments")
         .agg(
             F.count("*").alias("customers"),
@@ -100,6 +172,7 @@ def value_by_sub_segment(values: DataFrame, customers: DataFrame, win_back_rate:
             exact_mean(value).alias("avg_lifetime_value"),
             exact_total(value).alias("total_lifetime_value"),
             exact_total(F.col("value_at_risk")).alias("value_at_risk"),
+            F.bool_and("converged").alias("converged"),
         )
     )
     # This window sees one row per sub-segment.

@@ -38,9 +38,10 @@ _STEP_LENGTHS = (2.0, 1.0, 0.5, 0.1, 0.01, 0.001)
 
 
 def daily_spend(transactions: DataFrame, window: DateWindow) -> DataFrame:
-    """The ``amount`` of each identified customer on each ``day`` of the window on which they have a row."""
+    """The ``amount`` and ``row_count`` of each identified customer on each ``day`` of the window that has any."""
     inside = identified(transactions).where(window.contains())
-    return inside.groupBy("track_id", F.to_date("tranx_date").alias("day")).agg(F.sum("amount").alias("amount"))
+    totals = (F.sum("amount").alias("amount"), F.count("*").alias("row_count"))
+    return inside.groupBy("track_id", F.to_date("tranx_date").alias("day")).agg(*totals)
 
 
 def purchase_histories(days: DataFrame, window: DateWindow, *extra: Column) -> DataFrame:
@@ -88,6 +89,11 @@ class RepeatBuyingModel:
         log_odds = _log_odds_gone(*(F.lit(getattr(self, name)) for name in PARAMETERS))
         return F.coalesce(1 / (1 + F.exp(log_odds)), F.lit(1.0))
 
+    def days_if_staying(self, horizons: Mapping[float, float]) -> Column:
+        """Like ``days_if_active``, for a customer who never leaves."""
+        rate = (self.r + F.col("repeat_days")) / (self.alpha + F.col("observed_age"))
+        return rate * sum(days * weight for days, weight in horizons.items())
+
     def days_if_active(self, horizons: Mapping[float, float]) -> Column:
         """An active customer's expected purchase days within each horizon (in days), summed with their weights.
 

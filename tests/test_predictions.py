@@ -8,14 +8,15 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from patronage.models import propensity
-from patronage.models.lifetime_value import Outlook
+from patronage.models import propensity, repeat_buying
+from patronage.models.lifetime_value import SHARED_ACCOUNTS, Outlook, lifetime_values, value_by_sub_segment
 from patronage.models.repeat_buying import HISTORY_COLUMNS, PARAMETERS, RepeatBuyingModel
 from patronage.queries import learning
+from patronage.queries.periods import BOTH_YEARS, scored_customers
 from patronage.queries.sql_parts import PURCHASES, SCORED_YEAR
 from patronage.sources.retail import read_sales, read_transactions
 from tests import odd_tables, shoppers
-from tests.support import YEAR, frame, rows_of, sql_rows
+from tests.support import YEAR, data_dir, frame, rows_of, sql_rows
 
 OUTCOMES = f"""
     SELECT track_id, monetary_value, final_rfm_score, count(line_id) = 0 AS churned,
@@ -33,6 +34,9 @@ DISCOUNTED_FUTURE = f"""
         sum(gross_amount * 1.1 ** (-date_diff('day', DATE '2024-12-31', tranx_date) / 365.25)) AS value
     FROM {PURCHASES} LEFT JOIN {SCORED_YEAR} USING (track_id)
     WHERE tranx_date > DATE '2024-12-31' AND tranx_date <= DATE '2027-12-31' GROUP BY ALL"""
+KNOWN_CUSTOMERS_FUTURE = DISCOUNTED_FUTURE.removesuffix("GROUP BY ALL") + (
+    f"AND customer_id IN (SELECT customer_id FROM ({HISTORIES})) GROUP BY ALL"
+)
 
 
 def table(rows, key):
@@ -73,7 +77,7 @@ def test_churn_model_ranks_better_than_the_scores(spark, shop_dir, outcomes, tmp
         "score_ranking_auc": area_by_pairs(-outcomes["final_rfm_score"], found["churned"]),
     }
     assert areas["model_auc"] > max(areas["score_ranking_auc"], 0.8)
-    assert propensity.read_quality(spark, tmp_path) == pytest.approx(areas, abs=1e-4)
+    assert propensity.read_quality(spark, tmp_path) == pytest.approx(areas, abs=1e-12)
 
 
 def test_spend_model_beats_the_best_constant(spark, shop_dir, outcomes, tmp_path):
@@ -170,7 +174,30 @@ def test_lifetime_values_of_odd_customers_are_finite(spark, odd_dir):
     assert np.isfinite(found.to_numpy(float)).all() and (found >= 0).all(axis=None)
     if_active = found["discounted_days"] * found["spend_per_day"]
     assert found["lifetime_value"].values == pytest.approx(if_active * found["p_alive"], abs=0.01)
-    assert found["value_at_risk"].values == pytest.approx(if_active * (1 - found["p_alive"]), abs=0.01)
+
+
+def test_values_of_the_sample_hold_up_over_a_held_out_quarter(spark):
+    folder = data_dir("sf0.1")
+    values = lifetime_values(read_sales(spark, folder), BOTH_YEARS, Outlook(quarters=1))
+    found = table(value_by_sub_segment(values, scored_customers(spark, folder, YEAR)), "sub_segments")
+    actual = table(sql_rows(folder, KNOWN_CUSTOMERS_FUTURE), "sub_segments")["value"]
+    assert found["total_lifetime_value"].sum() == pytest.approx(actual.sum(), rel=0.2)
+    assert found.loc["Unscored", "total_lifetime_value"] == pytest.approx(actual["Unscored"], rel=0.6)
+    assert tuple(found.loc[SHARED_ACCOUNTS, ["customers", "retention_budget"]]) == (1, 0)
+    assert found.loc["Unscored", "retention_budget"] < 0.02 * found["retention_budget"].sum()
+
+    gone, everyone = (values.where(some).agg(F.sum("value_at_risk")).first()[0] for some in ("p_alive < 0.01", "true"))
+    assert gone < 0.001 * everyone
+
+
+def test_values_say_if_their_model_did_not_converge(spark, clean_dir, monkeypatch):
+    monkeypatch.setattr(repeat_buying, "MAX_PASSES", 1)
+    assert {row["converged"] for row in rows_of(learning.customer_lifetime_value(spark, clean_dir))} == {False}
+
+
+def test_area_tells_apart_scores_that_differ_little(spark):
+    rows = frame(spark, "score double, hit boolean", [(0.5 + step * 1e-9, step >= 2) for step in (0, 1, 2, 3)])
+    assert propensity.areas_under_roc(rows, F.col("hit"), {"close": F.col("score")}) == {"close": 1.0}
 
 
 def test_each_quarter_is_discounted_from_its_middle():
