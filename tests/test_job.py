@@ -158,7 +158,8 @@ def test_restart_keeps_the_window_and_the_rows_of_the_first_attempt(site, monkey
         assert site.run("--run-id=a", "--days=60") == EXIT_FAILED
     assert site.runs() == ({}, {"a": 2})
 
-    site.add_sales("new & late", [(who, day, "1.00", 1, None, None) for who, day in [(8, "2024-05-20"), (9, "2025-06-01")]])
+    site.add_sales("newer", [(9, "2025-06-01", "1.00", 1, None, None)])
+    site.add_sales("late & inside", [(8, "2024-05-20", "1.00", 1, None, None)])
     assert site.run("--run-id=a", "--days=60") == EXIT_OK
     assert site.runs() == ({"a": 2}, {"a": 2})
 
