@@ -47,6 +47,7 @@ def look_up(
     null_safe: bool = False,
     small: bool | None = None,
     key_source: DataFrame | None = None,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Join ``rows``, whose keys may be skewed, to a ``lookup`` with few rows per key.
 
@@ -56,11 +57,13 @@ def look_up(
     Args:
         small: what ``fits_broadcast`` said about the lookup, if it has been asked already.
         key_source: a cheaper frame with the same keys as ``rows``, to find the hot ones in.
+        hot: the hot keys of ``rows``, if they have been found already.
     """
     if fits_broadcast(lookup) if small is None else small:
         return join_on(rows, F.broadcast(lookup), keys, how, null_safe=null_safe)
 
-    hot = HotKeys.find(rows if key_source is None else key_source, keys)
+    if hot is None:
+        hot = HotKeys.find(rows if key_source is None else key_source, keys)
     if not hot:
         return join_on(rows, lookup, keys, how, null_safe=null_safe)
     salted = rows.withColumn("_salt", hot.lane(*rows.columns))

@@ -39,6 +39,10 @@ class Folder:
     def is_directory(self) -> bool:
         return self._file_system.isDirectory(self._location)
 
+    def size(self) -> int:
+        """The bytes of all files at or under this path."""
+        return self._file_system.getContentSummary(self._location).getLength()
+
     def names(self, prefix: str = "") -> list[str]:
         """The sorted names of the entries that start with ``prefix``; none if the folder is missing."""
         if not self.is_directory():

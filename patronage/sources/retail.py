@@ -7,10 +7,15 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patronage.operators.joins import look_up
+from patronage.operators.hot_keys import HotKeys
+from patronage.operators.joins import fits_broadcast, look_up
 from patronage.operators.mapping import ColumnMap
+from patronage.sources.folders import Folder
 from patronage.sources.readers import Source
 
+# A table whose files are larger than this is not scanned to see whether a few of its columns could be broadcast.
+_WORTH_MEASURING_BYTES = 1024**3
+
 # The group's own tables. Times are UTC. The order warehouse and the event log are read with their files' schemas.
 SCHEMAS = {
     "purchases": """
@@ -89,9 +94,15 @@ def read_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     orders = read_table(spark, data_dir, "orders").select(
         F.col("o_orderkey").alias("l_orderkey"), "o_custkey", "o_orderdate"
     )
+    few_orders, few_parts = (
+        Folder(spark, table_source(data_dir, name).path).size() <= _WORTH_MEASURING_BYTES and fits_broadcast(rows)
+        for name, rows in (("orders", orders), ("part", parts))
+    )
+    by_order, by_part = ["l_orderkey"], ["l_partkey"]
+    hot_orders, hot_parts = (None, None) if few_orders and few_parts else HotKeys.find_each(lines, [by_order, by_part])
     # Orders come first, so that a filter on their dates spares most lines the second join.
-    dated = look_up(lines, orders, ["l_orderkey"], "inner")
-    return ORDER_LINE_COLUMNS.apply(look_up(dated, parts, ["l_partkey"], key_source=lines), integer_ids=True)
+    dated = look_up(lines, orders, by_order, "inner", small=few_orders, hot=hot_orders)
+    return ORDER_LINE_COLUMNS.apply(look_up(dated, parts, by_part, small=few_parts, hot=hot_parts), integer_ids=True)
 
 
 def read_customer_markets(spark: SparkSession, data_dir: str) -> DataFrame:
