@@ -17,6 +17,7 @@ from patronage.operators.quantiles import exact_quantiles
 from patronage.operators.scoring import score_each
 from patronage.operators.totals import MERGERS, has_exact_money, metrics_of, row_totals
 from patronage.operators.windows import DateWindow
+from patronage.session import setting
 from patronage.sources.scratch import materialize
 
 
@@ -33,7 +34,9 @@ class Panel:
         span = DateWindow.spanning(windows)
         totals = row_totals(transactions.where(F.col("tranx_date") <= span.closes_at if latency else span.contains()))
         structs = (_metrics_within(totals, window, latency).alias(name) for window, name in self._names.items())
-        self._table = materialize(with_text_id(totals.groupBy("track_id").agg(*structs)))
+        # The JVM only interprets a method of over 8000 bytes, which many windows make. Spark then uses smaller ones.
+        with setting(transactions.sparkSession, "spark.sql.codegen.hugeMethodLimit", "8000"):
+            self._table = materialize(with_text_id(totals.groupBy("track_id").agg(*structs)))
 
     @cached_property
     def cutpoints(self) -> dict[DateWindow, Cutpoints]:

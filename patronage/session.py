@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -26,6 +27,18 @@ def use_utc(spark: SparkSession) -> None:
     spark.conf.set(TIME_ZONE, "UTC")
 
 
+@contextmanager
+def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Change a setting during the block. Other threads see it too, so it must be one that changes no result."""
+    before = spark.conf.get(key)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        if before != value:
+            spark.conf.set(key, before)
+
+
 def shuffle_width(spark: SparkSession) -> int:
     """The number of tasks after a shuffle, which is how widely a hot key is worth spreading."""
     configured = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
