@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from patronage.session import setting
 from patronage.sources.scratch import materialize
 
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -39,10 +40,5 @@ def bounded_sample(rows: DataFrame, key: str, size: int, total: int | None = Non
 
 def materialize_and_release(rows: DataFrame) -> DataFrame:
     """Materialize the rows and have Spark drop the shuffle files behind them now, not at some garbage collection."""
-    settings = rows.sparkSession.conf
-    before = settings.get(SHUFFLE_CLEANUP)
-    settings.set(SHUFFLE_CLEANUP, "true")
-    try:
+    with setting(rows.sparkSession, SHUFFLE_CLEANUP, "true"):
         return materialize(rows)
-    finally:
-        settings.set(SHUFFLE_CLEANUP, before)
