@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 from patronage.errors import InvalidParameters
 from patronage.functions.text import column_named
 from patronage.llm.common.arrays import (
-    from_binaries,
     from_varints,
     offsets_of,
     owners_of,
@@ -33,16 +32,11 @@ from patronage.llm.common.arrays import (
 from patronage.llm.common.batches import Batches, Columns, column_function, map_groups, map_partitions
 from patronage.llm.common.frames import id_and_text, identified_texts, materialize_and_release, unused_name
 from patronage.llm.common.words import RollingHash, Words
+from patronage.llm.dedup.parcels import Routing, piled_up, places_of, split_kinds
 
 WINDOW_WORDS = 13
 TEXT_BYTES_PER_BUCKET = 4 * 1024 * 1024
-# A bucket is reduced to its earliest windows whenever this much has piled up, which only a hot window can cause.
-PENDING_BYTES = 16 * 1024 * 1024
 
-# A row holds the windows that one batch has for one bucket, at some 11 bytes each. A row for each window would take
-# more than twice that. Windows that are known to be repeats travel without hashes, to their document's bucket.
-_PARCEL = "bucket int, hashes binary, id_steps binary, positions binary"
-_SCRAMBLER = 0x9E3779B97F4A7C15
 _CUT = "text string, n_words bigint, n_removed bigint, removed array<struct<start: bigint, end: bigint>>"
 
 
@@ -85,10 +79,11 @@ def _with_cut(documents: DataFrame, width: int) -> tuple[DataFrame, Column]:
 def _repeated_windows(texts: DataFrame, width: int) -> DataFrame:
     """For each document that has windows of an earlier one: where each of them first starts, as varints."""
     (size,) = texts.agg(F.sum(F.octet_length("text"))).first()
-    buckets = (size or 0) // TEXT_BYTES_PER_BUCKET + 1
-    parcels = map_partitions(texts, lambda batches: _parcels(batches, width, buckets), _PARCEL)
-    repeats = map_groups(parcels, ["bucket"], lambda batches: _repeats_in_bucket(batches, buckets), _PARCEL)
-    return materialize_and_release(map_groups(repeats, ["bucket"], _by_document, "doc_id bigint, positions binary"))
+    routing = Routing.to((size or 0) // TEXT_BYTES_PER_BUCKET + 1)
+    sent = routing.deliver(map_partitions(texts, lambda batches: _parcels(batches, width, routing), routing.schema))
+    repeats = map_groups(sent, ["bucket"], lambda batches: _repeats_in_bucket(batches, routing), routing.schema)
+    by_document = map_groups(routing.deliver(repeats), ["bucket"], _by_document, "doc_id bigint, positions binary")
+    return materialize_and_release(by_document)
 
 
 class _Windows:
@@ -102,7 +97,7 @@ class _Windows:
         self.hashes, self.routes = (RollingHash(tokens).windows(width)[self.first_words] for tokens in words.hashes())
 
 
-def _parcels(batches: Batches, width: int, buckets: int) -> Iterator[Columns]:
+def _parcels(batches: Batches, width: int, routing: Routing) -> Iterator[Columns]:
     """Only the first of a batch's equal windows is sent to be counted, so a common passage makes no bucket large."""
     for batch in batches:
         doc_ids, texts = batch.sort_by("doc_id").columns
@@ -110,34 +105,16 @@ def _parcels(batches: Batches, width: int, buckets: int) -> Iterator[Columns]:
         holders, codes = doc_ids.to_numpy()[windows.owners], _codes_of(windows.hashes)
         firsts = np.flatnonzero(np.diff(np.maximum.accumulate(codes), prepend=-1))
         repeats = np.flatnonzero(holders > holders[firsts][codes])
-        yield _pack(buckets, windows.routes[firsts], holders[firsts], windows.positions[firsts], windows.hashes[firsts])
-        yield _pack(buckets, holders[repeats], holders[repeats], windows.positions[repeats])
-
-
-def _pack(
-    buckets: int, routes: np.ndarray, holders: np.ndarray, positions: np.ndarray, hashes: np.ndarray | None = None
-) -> Columns:
-    """A parcel for each bucket that the windows' ``routes`` lead to. Scrambling spreads ids that follow a pattern."""
-    targets = ((routes.view(np.uint64) * _SCRAMBLER >> 32) % buckets).astype(np.min_scalar_type(buckets))
-    order = np.argsort(targets, kind="stable")
-    offsets = run_offsets(targets[order])
-    heads, steps = order[offsets[:-1]], np.diff(holders[order], prepend=0)
-    steps[offsets[:-1]] = holders[heads]
-    return (
-        targets[heads],
-        pa.nulls(len(heads)) if hashes is None else to_binaries(hashes[order], 8 * offsets),
-        to_varints(steps.view(np.uint64), offsets),
-        to_varints(positions[order].view(np.uint64), offsets),
-    )
+        yield routing.pack(windows.routes[firsts], holders[firsts], windows.positions[firsts], windows.hashes[firsts])
+        yield routing.pack(holders[repeats], holders[repeats], windows.positions[repeats])
 
 
-def _repeats_in_bucket(batches: Batches, buckets: int) -> Iterator[Columns]:
+def _repeats_in_bucket(batches: Batches, routing: Routing) -> Iterator[Columns]:
     """The windows whose hash a smaller ``doc_id`` has too. Memory is bounded by the bucket's distinct hashes."""
     earliest = np.zeros((3, 0), np.int64)
-    for parcels in _piled_up(batches):
-        counted = parcels.filter(parcels["hashes"].is_valid())
-        hashes = from_binaries(counted["hashes"])[0].view(np.int64)
-        windows = np.hstack([earliest, np.vstack([*_places_of(counted), hashes])])
+    for parcels in piled_up(batches):
+        counted, hashes, known = split_kinds(parcels)
+        windows = np.hstack([earliest, np.vstack([*places_of(counted), hashes])])
 
         codes = _codes_of(windows[2])
         first_holder = np.full(len(codes), np.iinfo(np.int64).max)
@@ -145,38 +122,18 @@ def _repeats_in_bucket(batches: Batches, buckets: int) -> Iterator[Columns]:
         repeated = windows[0] > first_holder[codes]
         earliest = windows.compress(~repeated, axis=1)
 
-        known = np.vstack(_places_of(parcels.filter(parcels["hashes"].is_null())))
-        holders, positions = np.hstack([known, windows[:2].compress(repeated, axis=1)])
-        yield _pack(buckets, holders, holders, positions)
+        holders, positions = np.hstack([np.vstack(places_of(known)), windows[:2].compress(repeated, axis=1)])
+        yield routing.pack(holders, holders, positions)
 
 
 def _by_document(batches: Batches) -> Iterator[Columns]:
     """A bucket's documents are its even share of the text, which bounds the number of their windows."""
-    holders, positions = np.hstack([_places_of(parcels) for parcels in batches])
+    holders, positions = np.hstack([places_of(parcels) for parcels in batches])
     order = np.argsort(holders, kind="stable")
     offsets = run_offsets(holders[order])
     yield holders[order[offsets[:-1]]], to_varints(positions[order].view(np.uint64), offsets)
 
 
-def _piled_up(batches: Batches) -> Batches:
-    pile, size = [], 0
-    for batch in batches:
-        pile.append(batch)
-        if (size := size + batch.nbytes) >= PENDING_BYTES:
-            yield pa.concat_batches(pile)
-            pile, size = [], 0
-    if pile:
-        yield pa.concat_batches(pile)
-
-
-def _places_of(parcels: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    """The ``doc_id`` and the position of every window in the parcels."""
-    steps, offsets = from_varints(parcels["id_steps"])
-    sums = offsets_of(steps.view(np.int64))
-    holders = sums[1:] - np.repeat(sums[offsets[:-1]], np.diff(offsets))
-    return holders, from_varints(parcels["positions"])[0].view(np.int64)
-
-
 def _codes_of(hashes: np.ndarray) -> np.ndarray:
     """Number the distinct hashes in the order of their first appearance."""
     return pa.array(hashes).dictionary_encode().indices.to_numpy()

@@ -3,12 +3,14 @@
 from itertools import groupby
 from random import Random
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
 from patronage.llm import queries, queries_sql
 from patronage.llm.common.arrays import from_varints
 from patronage.llm.dedup import substrings
+from patronage.llm.dedup.parcels import Routing
 from tests.llm.support import ODD_TEXTS, documents, prose, with_clashing_columns
 from tests.support import assert_same_rows, by_key, data_dir, sql_rows
 
@@ -24,9 +26,14 @@ def covered_words(texts: dict[int, str | None], width: int) -> dict[int, list[tu
     return result
 
 
-@pytest.mark.parametrize(("width", "partitions"), [(13, 1), (13, 7), (4, 4), (1, 2)])
-def test_removals_equal_those_of_a_plain_search(spark, monkeypatch, width, partitions):
+@pytest.mark.parametrize(
+    ("width", "partitions", "hubs"),
+    [(13, 1, False), (13, 7, False), (4, 4, False), (1, 2, False), (13, 7, True), (1, 2, True)],
+)
+def test_removals_equal_those_of_a_plain_search(spark, monkeypatch, width, partitions, hubs):
     monkeypatch.setattr(substrings, "TEXT_BYTES_PER_BUCKET", 100_000 // partitions**2)
+    if hubs:
+        monkeypatch.setattr("patronage.llm.dedup.parcels.DIRECT_BUCKETS", 1)
     random = Random(width)
     passages = [prose(random, length) for length in (12, 13, 14, 26, 60)] + ["la " * 40]
     parts = ([prose(random, random.randrange(4), 9), random.choice(passages)] for _ in range(240))
@@ -57,18 +64,27 @@ def test_documents_keep_their_columns_and_the_layout_of_what_stays(spark):
 
 
 def test_a_hot_window_is_counted_once_per_batch_and_reduced_as_it_arrives(monkeypatch):
-    monkeypatch.setattr(substrings, "PENDING_BYTES", 1)
+    monkeypatch.setattr("patronage.llm.dedup.parcels.PENDING_BYTES", 1)
     batches = [pa.record_batch({"doc_id": range(first, first + 50), "text": ["a b"] * 50}) for first in (100, 0, 50)]
     schema = pa.schema({"bucket": pa.int32(), "hashes": pa.binary(), "id_steps": pa.binary(), "positions": pa.binary()})
-    parcels = [pa.record_batch(list(columns), schema) for columns in substrings._parcels(iter(batches), 2, buckets=1)]
+    parcels = [pa.record_batch(list(columns), schema) for columns in substrings._parcels(iter(batches), 2, Routing(1))]
     assert sum(len(hashes or b"") for parcel in parcels for hashes in parcel["hashes"].to_pylist()) == 3 * 8
 
-    repeats = (pa.record_batch(list(columns), schema) for columns in substrings._repeats_in_bucket(iter(parcels), 1))
+    counted = substrings._repeats_in_bucket(iter(parcels), Routing(1))
+    repeats = (pa.record_batch(list(columns), schema) for columns in counted)
     found = list(substrings._by_document(repeats))
     assert sorted(doc_id for doc_ids, _ in found for doc_id in doc_ids) == list(range(1, 150))
     assert not any(from_varints(positions)[0].any() for _, positions in found)
 
 
+def test_parcels_stay_full_for_a_hundred_terabytes():
+    routing = Routing.to(10**14 // substrings.TEXT_BYTES_PER_BUCKET)
+    routes, hashes = np.random.default_rng(0).integers(2**63, size=(2, 500_000))
+    holders, positions = np.divmod(np.arange(500_000), 500)
+    parcels = pa.record_batch(list(routing.pack(routes, 10**10 + holders, positions, hashes)), list("abcde"))
+    assert len(parcels) < len(hashes) / 90 and parcels.nbytes < 14 * len(hashes)
+
+
 @pytest.mark.parametrize("texts", [[], [None], ["", " "]])
 def test_no_words_at_all(spark, texts):
     found = substrings.repeat_removals(documents(spark, texts)).collect()
