@@ -17,21 +17,27 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patronage.errors import InvalidParameters
+from patronage.llm.common.arrays import run_offsets
 from patronage.llm.common.batches import Batches, Columns, map_batches, map_groups
 from patronage.llm.common.frames import bounded_sample
 from patronage.llm.vectors.dense import fit_centres, is_finite, squared_distances, to_matrix
 from patronage.operators.ranking import top_per_group
+from patronage.session import shuffle_width
 from patronage.sources.readers import local_table
 from patronage.sources.scratch import materialize
 
 MAX_PIVOTS = 512
 PIVOT_SAMPLE = 8192
-# A task meets about this many queries with this many candidates.
+# The smallest tile meets about this many queries with this many candidates.
 TILE_QUERIES = 2048
 TILE_CANDIDATES = 4096
+# Tiles grow with the work, until their candidates have this many components in all.
+TILE_COMPONENTS = 1 << 22
 
 _FOUND = "query_id bigint, vec_id bigint, score bigint"
 _QUERIES_AT_ONCE = 256
+_CANDIDATES_AT_ONCE = 1024
+_NO_SCORE = -(2**62)
 # Distances on the unit sphere are computed in floating point, and every bound is widened by far more than that errs.
 _MARGIN = 1e-6
 
@@ -60,7 +66,7 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int, *, max_pivots: int
         found = local_table(rows.sparkSession, [], _FOUND)
     else:
         _, counts, widths, squares = zip(*sorted(sides))
-        if (highest_score := math.sqrt(math.prod(squares))) >= 2**62:
+        if (highest_score := math.sqrt(math.prod(squares))) >= -_NO_SCORE:
             raise ValueError("the inner products of these vectors do not fit in 64 bits")
         sphere = _Sphere(max(widths), math.sqrt(squares[0]) or 1)
         sample = bounded_sample(rows.where("NOT is_query"), "vec_id", PIVOT_SAMPLE, counts[0]).toArrow()
@@ -68,11 +74,17 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int, *, max_pivots: int
         pivots = fit_centres(points, min(math.isqrt(counts[0]), max_pivots))
 
         placed = materialize(_in_cells(rows, sphere, pivots))
-        tiles = _in_tiles(placed, _routes(_summarize(placed, len(pivots), k), pivots))
+        growth = _tile_growth(math.prod(counts), sphere.width, shuffle_width(rows.sparkSession))
+        routes = _routes(_summarize(placed, len(pivots), k), pivots, growth)
+        narrow = F.col("vector").cast("array<smallint>" if max(squares) < 2**30 else "array<bigint>")
         # Doubles multiply fast, and hold integers exactly up to 2**53.
         number = np.float64 if highest_score < 2**52 else np.int64
-        keys = ["group", "query_lane", "candidate_lane"]
-        found = map_groups(tiles, keys, lambda batches: _solve_tile(batches, sphere.width, number, k), _FOUND)
+        found = map_groups(
+            _in_tiles(placed.withColumn("vector", narrow), routes),
+            ["group", "query_lane", "candidate_lane"],
+            lambda batches: _solve_tile(batches, sphere, pivots, number, k),
+            _FOUND,
+        )
     ranked = top_per_group(found, ["query_id"], [F.col("score").desc(), F.col("vec_id")], k)
     return ranked.select("query_id", "rank", "vec_id", "score")
 
@@ -133,7 +145,13 @@ def _summarize(placed: DataFrame, cells: int, k: int) -> _Summaries:
     return _Summaries(sizes[0], radii[0], sizes[1], radii[1], closest)
 
 
-def _routes(cells: _Summaries, pivots: np.ndarray) -> list[tuple]:
+def _tile_growth(pairs: int, width: int, tasks: int) -> int:
+    """Tiles with sides so many times longer need as many times fewer copies. Every task still gets a few of them."""
+    busy = math.isqrt(pairs // (4 * tasks * TILE_QUERIES * TILE_CANDIDATES))
+    return max(min(busy, TILE_COMPONENTS // (max(width, 16) * TILE_CANDIDATES)), 1)
+
+
+def _routes(cells: _Summaries, pivots: np.ndarray, growth: int) -> list[tuple]:
     """Which rows each group of query cells needs: their side and cell, and their least distance from its pivot.
 
     Every query of a cell has enough candidates within its ``reach``. A candidate is at least the distance between the
@@ -146,23 +164,23 @@ def _routes(cells: _Summaries, pivots: np.ndarray) -> list[tuple]:
     least_distance = between - (cells.query_radius + reach)[:, None] - _MARGIN
 
     routes = []
-    for group, members in enumerate(_groups_of_cells(cells.queries, between)):
+    for group, members in enumerate(_groups_of_cells(cells.queries, between, growth * TILE_QUERIES)):
         least = least_distance[members].min(axis=0)
         needed = np.flatnonzero((cells.candidates > 0) & (cells.candidate_radius >= least)).tolist()
-        query_lanes = math.ceil(cells.queries[members].sum() / TILE_QUERIES)
-        candidate_lanes = math.ceil(cells.candidates[needed].sum() / TILE_CANDIDATES)
+        query_lanes = math.ceil(cells.queries[members].sum() / (growth * TILE_QUERIES))
+        candidate_lanes = math.ceil(cells.candidates[needed].sum() / (growth * TILE_CANDIDATES))
         routes += [(True, cell, 0.0, group, query_lanes, candidate_lanes) for cell in members]
         routes += [(False, cell, least[cell], group, query_lanes, candidate_lanes) for cell in needed]
     return routes
 
 
-def _groups_of_cells(queries: np.ndarray, between: np.ndarray) -> Iterator[list[int]]:
+def _groups_of_cells(queries: np.ndarray, between: np.ndarray, room: int) -> Iterator[list[int]]:
     """The most outlying cell that is left takes in its nearest cells while they fit in a tile."""
     left = np.flatnonzero(queries)
     while len(left):
         outlier = left[between[np.ix_(left, left)].sum(axis=1).argmax()]
         left = left[np.argsort(between[outlier, left], kind="stable")]
-        fitting = max(np.searchsorted(np.cumsum(queries[left]), TILE_QUERIES, side="right"), 1)
+        fitting = max(np.searchsorted(np.cumsum(queries[left]), room, side="right"), 1)
         yield left[:fitting].tolist()
         left = left[fitting:]
 
@@ -181,24 +199,61 @@ def _in_tiles(placed: DataFrame, routes: list[tuple]) -> DataFrame:
         .where("distance >= least_distance")
         .withColumn("query_lane", lanes("query_lanes", F.col("is_query")))
         .withColumn("candidate_lane", lanes("candidate_lanes", ~F.col("is_query")))
-        .select("group", "query_lane", "candidate_lane", "is_query", "vec_id", "vector")
+        .select("group", "query_lane", "candidate_lane", "is_query", "cell", "vec_id", "vector")
     )
 
 
-def _solve_tile(batches: Batches, width: int, number: type, k: int) -> Iterator[Columns]:
-    tile = pa.concat_batches(list(batches)).sort_by("vec_id")
-    is_query, ids = tile["is_query"].to_numpy(zero_copy_only=False), tile["vec_id"].to_numpy()
-    vectors = to_matrix(tile["vector"], width, number)
-    candidate_ids, candidates = ids[~is_query], vectors[~is_query]
-    taken = number(np.iinfo(np.int64).min)
-
-    asking = np.flatnonzero(is_query)
-    for start in range(0, len(asking), _QUERIES_AT_ONCE):
-        queries = asking[start : start + _QUERIES_AT_ONCE]
-        scores, rows = vectors[queries] @ candidates.T, np.arange(len(queries))
-        scores[ids[queries, None] == candidate_ids] = taken
-        for _ in range(min(k, len(candidates))):
-            best = scores.argmax(axis=1)
-            found = scores[rows, best] > taken
-            yield ids[queries[found]], candidate_ids[best[found]], scores[rows, best][found].astype(np.int64)
-            scores[rows, best] = taken
+def _solve_tile(batches: Batches, sphere: _Sphere, pivots: np.ndarray, number: type, k: int) -> Iterator[Columns]:
+    """Neighbouring queries visit the blocks from the most promising on, and skip those that cannot beat their best."""
+    tile = pa.concat_batches(list(batches)).sort_by([("is_query", "ascending"), ("cell", "ascending")])
+    candidates, queries = tile[: tile["is_query"].false_count], tile[tile["is_query"].false_count :]
+    if not (blocks := [_Block(some, sphere, pivots, number) for some in _slices(candidates, _CANDIDATES_AT_ONCE)]):
+        return
+    for some in _slices(queries, _QUERIES_AT_ONCE):
+        ids, vectors = some["vec_id"].to_numpy(), to_matrix(some["vector"], sphere.width, number)
+        points = sphere.lift(some["vector"], np.ones(len(some), bool))
+        to_pivots = np.sqrt(np.maximum(squared_distances(points, pivots), 0))
+        nearest = np.array([block.least_distances(to_pivots) for block in blocks])
+        ceilings = (1 - nearest**2 / 2 + _MARGIN) * np.linalg.norm(vectors, axis=1) * sphere.longest_candidate
+
+        scores, found = np.full((len(ids), k), _NO_SCORE, number), np.zeros((len(ids), k), np.int64)
+        for at in np.argsort(nearest.sum(axis=1)):
+            asking = np.flatnonzero(ceilings[at] >= scores[:, -1])
+            rows, new_scores, new_ids = blocks[at].best(ids[asking], vectors[asking], scores[asking, -1], k)
+            rows = asking[rows]
+            both = np.hstack([scores[rows], new_scores]), np.hstack([found[rows], new_ids])
+            order = np.lexsort((both[1], -both[0]))[:, :k]
+            scores[rows], found[rows] = (np.take_along_axis(values, order, axis=1) for values in both)
+        filled = scores > _NO_SCORE
+        yield np.repeat(ids, filled.sum(axis=1)), found[filled], scores[filled].astype(np.int64)
+
+
+class _Block:
+    """Candidates from a few cells in the order of their ids, with their radius around each of those cells' pivots."""
+
+    def __init__(self, by_cell: pa.RecordBatch, sphere: _Sphere, pivots: np.ndarray, number: type):
+        cells, points = by_cell["cell"].to_numpy(), sphere.lift(by_cell["vector"], np.zeros(len(by_cell), bool))
+        starts = run_offsets(cells)[:-1]
+        self._cells = cells[starts]
+        self._radii = np.maximum.reduceat(np.linalg.norm(points - pivots[cells], axis=1), starts)
+        by_id = by_cell.sort_by("vec_id")
+        self._ids, self._vectors = by_id["vec_id"].to_numpy(), to_matrix(by_id["vector"], sphere.width, number)
+
+    def least_distances(self, to_pivots: np.ndarray) -> np.ndarray:
+        return np.maximum((to_pivots[:, self._cells] - self._radii).min(axis=1), 0)
+
+    def best(self, ids: np.ndarray, vectors: np.ndarray, floors: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
+        """The queries that reach their ``floors`` here, with the scores and the ids of their ``k`` best candidates."""
+        scores = vectors @ self._vectors.T
+        scores[ids[:, None] == self._ids] = _NO_SCORE
+        reached = np.flatnonzero(scores.max(axis=1) >= floors)
+        scores, rows, best, places = scores[reached], np.arange(len(reached)), [], []
+        for _ in range(min(k, len(self._ids))):
+            places.append(scores.argmax(axis=1))
+            best.append(scores[rows, places[-1]])
+            scores[rows, places[-1]] = _NO_SCORE
+        return reached, np.column_stack(best), self._ids[np.column_stack(places)]
+
+
+def _slices(rows: pa.RecordBatch, size: int) -> Batches:
+    return (rows[start : start + size] for start in range(0, len(rows), size))
