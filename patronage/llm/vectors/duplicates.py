@@ -13,6 +13,7 @@ from patronage.errors import InvalidParameters
 from patronage.llm.common.batches import Columns, map_batches, map_small_groups
 from patronage.llm.common.components import DisjointSets, connected_components
 from patronage.llm.common.frames import bounded_sample
+from patronage.llm.vectors.cores import Cores
 from patronage.llm.vectors.dense import is_finite, to_matrix
 from patronage.llm.vectors.multi_index import MultiIndex
 from patronage.operators.joins import look_up
@@ -43,7 +44,7 @@ def embedding_duplicates(
     Each row gets its ``vec_id``, its ``n_links``, the smallest id that it reaches as ``component_id``, and ``kept`` if
     that is its own. Every link is verified in double precision, and about ``target_recall`` of the true ones at least
     are found. The index is fitted on ``sample_size`` vectors and holds all of them. Exact copies always link, and are
-    indexed once.
+    indexed once. In the core of a large group of near copies, links follow from each vector's cosine with the centre.
 
     A row links with nothing if its label is null, or its vector is null, zero or has a null or non-finite component.
     Shorter vectors are padded with zeros. Repeated rows are copies of each other, rows without an id are left out, and
@@ -87,35 +88,52 @@ def _find_links(originals: DataFrame, threshold: float, target_recall: float, sa
     if not count:
         return local_table(originals.sparkSession, [], _FOUND)
     sample = bounded_sample(originals.select("node", "embedding"), "node", sample_size, count).toArrow()
-    codewords = max(min(math.isqrt(count // VECTORS_PER_CELL), len(sample) // _SAMPLED_PER_CODEWORD), 2)
-    index = MultiIndex.fit(_units(sample["embedding"].combine_chunks(), width), codewords, threshold, target_recall)
+    points = _units(sample["embedding"].combine_chunks(), width)
+    cores = Cores.fit(points, threshold)
+    points = cores.collapse(points)
+    codewords = max(min(math.isqrt(count // VECTORS_PER_CELL), len(points) // _SAMPLED_PER_CODEWORD), 2)
+    index = MultiIndex.fit(points, codewords, threshold, target_recall)
+
+    def locate(*columns: pa.Array) -> Columns:
+        units = _units(columns[-1], width)
+        return *columns, cores.of(units), index.visits(units)
 
     vectors = originals.select("label", "node", "copies", "embedding")
-    indexed = map_batches(
-        vectors,
-        lambda *columns: (*columns, index.visits(_units(columns[-1], width))),
-        f"label string, node bigint, copies bigint, embedding {dict(vectors.dtypes)['embedding']}, cells array<bigint>",
-    )
+    given = ", ".join(f"{name} {kind}" for name, kind in vectors.dtypes)
+    indexed = materialize(map_batches(vectors, locate, f"{given}, core int, cells array<bigint>"))
     side = int(np.clip(count // shuffle_width(originals.sparkSession), *TILE_SIDES))
-    return map_small_groups(
-        _in_tiles(materialize(indexed), side),
+    compared = map_small_groups(
+        _in_tiles(indexed, side),
         ["label", "cell", "resident_lane", "visitor_lane"],
         lambda *columns: _verify(*columns, width, threshold),
         _FOUND,
     )
+    return compared.union(_core_links(indexed)) if len(cores.centres) else compared
+
+
+def _core_links(indexed: DataFrame) -> DataFrame:
+    """A vector in a core is linked with all the others there that have its label."""
+    members = indexed.where("core > 0").select("label", "core", "node", "copies")
+    totals = members.groupBy("label", "core").agg(F.min("node").alias("partner"), F.sum("copies").alias("total"))
+    return look_up(members, materialize(totals), ["label", "core"]).selectExpr("node", "partner", "total - copies")
 
 
 def _in_tiles(indexed: DataFrame, side: int) -> DataFrame:
     """A cell's residents and visitors, each dealt over as many lanes as keep a tile small.
 
     A pair meets once: the vector that comes first by cell and id visits the other. So a vector skips the cells before
-    its own, and visits its own as well as residing there.
+    its own, and visits its own as well as residing there. The largest core of a crowded cell has lanes of its own,
+    numbered below zero, which never meet each other.
     """
+    in_core = F.col("core").eqNullSafe(F.col("largest_core"))
 
-    def lanes(count: str, is_own_side: Column) -> Column:
-        total = F.greatest(F.ceil(F.col(count) / side), F.lit(1))
-        own_lane = F.array(F.pmod(F.xxhash64("node"), total))
-        return F.explode(F.when(is_own_side, own_lane).otherwise(F.sequence(F.lit(0), total - 1)))
+    def lanes(role: str, is_own_side: Column) -> Column:
+        core_lanes = F.ceil(F.zeroifnull(f"core_{role}") / side)
+        other_lanes = F.greatest(F.ceil((F.col(role) - F.zeroifnull(f"core_{role}")) / side), F.lit(1))
+        draw = F.pmod(F.xxhash64("node"), F.greatest(F.when(in_core, core_lanes).otherwise(other_lanes), F.lit(1)))
+        own_lane = F.array(F.when(in_core, -1 - draw).otherwise(draw))
+        to_meet = F.sequence(F.when(in_core, 0).otherwise(-core_lanes), other_lanes - 1)
+        return F.explode(F.when(is_own_side, own_lane).otherwise(to_meet))
 
     stops = F.posexplode(F.array_prepend("cells", F.col("cells")[0])).alias("stop", "cell")
     visits = (
@@ -124,14 +142,29 @@ def _in_tiles(indexed: DataFrame, side: int) -> DataFrame:
         .withColumns({"resides": F.col("stop") == 0, "at_home": F.col("stop") <= 1})
         .drop("cells", "stop")
     )
-    sizes = visits.groupBy("label", "cell").agg(
-        F.count_if("resides").alias("residents"), F.count_if(~F.col("resides")).alias("visitors")
-    )
+    carried = ["node", "copies", "core", "resides", "at_home", "embedding"]
     return (
-        look_up(visits, materialize(sizes.where(F.col("visitors") > side)), ["label", "cell"])
+        look_up(visits, materialize(_crowded_cells(visits, side)), ["label", "cell"])
         .withColumn("resident_lane", lanes("residents", F.col("resides")))
         .withColumn("visitor_lane", lanes("visitors", ~F.col("resides")))
-        .select("label", "cell", "resident_lane", "visitor_lane", "node", "copies", "resides", "at_home", "embedding")
+        .select("label", "cell", "resident_lane", "visitor_lane", *carried)
+    )
+
+
+def _crowded_cells(visits: DataFrame, side: int) -> DataFrame:
+    """The cells that need several tiles, with their residents and visitors in all and in their largest core."""
+    per_core = visits.groupBy("label", "cell", "core").agg(
+        F.count_if("resides").alias("residents"), F.count_if(~F.col("resides")).alias("visitors")
+    )
+    largest = F.max(F.when(F.col("core") > 0, F.struct("visitors", "residents", "core")))
+    return (
+        per_core.groupBy("label", "cell")
+        .agg(
+            *(F.sum(role).alias(role) for role in ("residents", "visitors")),
+            *(largest[role].alias(f"core_{role}") for role in ("residents", "visitors")),
+            largest["core"].alias("largest_core"),
+        )
+        .where(F.col("visitors") > side)
     )
 
 
@@ -139,19 +172,21 @@ def _verify(
     offsets: np.ndarray,
     nodes: pa.Array,
     copies: pa.Array,
+    cores: pa.Array,
     resides: pa.Array,
     at_home: pa.Array,
     embeddings: pa.Array,
     width: int,
     threshold: float,
 ) -> Columns:
-    """Links are counted and united where they are found, and never become rows."""
-    nodes, copies, resides, at_home = map(np.asarray, (nodes, copies, resides, at_home))
+    """Links are counted and united where they are found, and never become rows. Those in a core are left out."""
+    nodes, copies, cores, resides, at_home = map(np.asarray, (nodes, copies, cores, resides, at_home))
     units, links, sets = _units(embeddings, width), np.zeros(len(nodes), np.int64), DisjointSets(len(nodes))
     for tile in np.split(np.arange(len(nodes)), offsets[1:-1]):
         residents, visitors = tile[resides[tile]], tile[~resides[tile]]
         linked = units[visitors] @ units[residents].T >= threshold
         linked &= ~at_home[visitors, None] | (nodes[visitors, None] < nodes[residents])
+        linked &= (cores[visitors, None] != cores[residents]) | (cores[residents] == 0)
         if linked.any():
             links[visitors], links[residents] = linked @ copies[residents], copies[visitors] @ linked
             left, right = np.nonzero(linked)

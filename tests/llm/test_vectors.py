@@ -1,10 +1,14 @@
 """Top-k search and near-duplicate groups against a comparison of all pairs."""
 
+from dataclasses import replace
+
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from patronage.llm import queries, queries_sql
 from patronage.llm.vectors import duplicates, topk
+from patronage.llm.vectors.dense import fit_centres, squared_distances
 from patronage.llm.vectors.multi_index import MultiIndex
 from tests.llm.support import smallest_reachable, with_clashing_columns
 from tests.support import assert_same_rows, by_key, data_dir, frame, sql_rows
@@ -51,6 +55,39 @@ def test_top_k_is_exact_in_many_tiles(spark, monkeypatch, kind):
         assert len(sent) < 0.4 * len(vectors) * len({group for group, _ in sent})
 
 
+def test_tiles_grow_with_the_work_and_need_fewer_copies(spark, monkeypatch):
+    monkeypatch.setattr(topk, "TILE_QUERIES", 10)
+    monkeypatch.setattr(topk, "TILE_CANDIDATES", 10)
+    copies, in_tiles = [], topk._in_tiles
+    monkeypatch.setattr(topk, "_in_tiles", lambda *given: copies.append(in_tiles(*given)) or copies[0])
+    vectors = dict(enumerate(np.random.default_rng(0).integers(-99, 99, size=(400, 16)).tolist()))
+    rows = frame(spark, VECTORS, vectors.items())
+    assert sorted(map(tuple, topk.top_k(rows, rows, 3).collect())) == plain_top_k(vectors, vectors, 3)
+    assert copies[0].count() < 25 * len(vectors)
+    assert topk._tile_growth(10**20, 64, 1000) * topk.TILE_CANDIDATES * 64 <= topk.TILE_COMPONENTS
+
+
+@pytest.mark.parametrize(("scale", "spread", "share"), [(500, 0.03, 0.3), (3, 1, 1)])
+@pytest.mark.parametrize("number", [np.float64, np.int64])
+def test_a_tile_skips_far_cells_and_breaks_ties_across_blocks(monkeypatch, scale, spread, share, number):
+    asked, best = [], topk._Block.best
+    monkeypatch.setattr(topk._Block, "best", lambda *given: asked.append(len(given[1])) or best(*given))
+    monkeypatch.setattr(topk, "_CANDIDATES_AT_ONCE", 20)
+    monkeypatch.setattr(topk, "_QUERIES_AT_ONCE", 5)
+    points = (scale * units(clustered(4, 600, 6, 12, spread))).astype(np.int64)
+    points[0] = 0
+    ids, is_query = np.r_[:600, :600:7], np.arange(686) >= 600
+    sphere, vectors = topk._Sphere(6, np.linalg.norm(points, axis=1).max()), pa.array(points[ids].tolist())
+    pivots = fit_centres(lifted := sphere.lift(vectors, is_query), 40)
+    cells = squared_distances(lifted, pivots).argmin(axis=1)
+    tile = pa.record_batch({"is_query": is_query, "cell": cells, "vec_id": ids, "vector": vectors})
+
+    found = [row for columns in topk._solve_tile(iter([tile]), sphere, pivots, number, 5) for row in zip(*columns)]
+    expected = plain_top_k(dict(enumerate(points.tolist())), range(0, 600, 7), 5)
+    assert sorted(found) == sorted((query, n, score) for query, _, n, score in expected)
+    assert 20 * sum(asked) <= share * 600 * is_query.sum()
+
+
 def test_top_k_of_odd_rows(spark):
     usable = {0: [0.0, 0.0], 1: [0.5, -0.001], 2: [-3.0], 3: [], 4: [0.5, -0.001, 40.0], -9: [0.5, 0.25]}
     rows = [*usable.items(), (1, usable[1]), (None, [9.0]), *enumerate(UNUSABLE, 10)]
@@ -106,6 +143,36 @@ def test_a_crowded_cell_is_split_and_counts_every_link_once(spark, monkeypatch,
     assert [list(row.values()) for row in found_groups(spark, points, labels)] == expected
 
 
+def near_copies(spread: float) -> tuple[np.ndarray, np.ndarray, list[list]]:
+    """One group under two labels, with exact copies in it, and its result by a comparison of all pairs."""
+    points, labels = clustered(5, 1500, 16, 1, spread), np.arange(1500) % 2
+    points[::10] = points[1]
+    linked = plain_links(points, labels)
+    smallest = smallest_reachable(range(1500), zip(*np.nonzero(np.triu(linked))))
+    return points, labels, [[n, linked[n].sum(), smallest[n], smallest[n] == n] for n in range(1500)]
+
+
+def test_a_tight_group_links_without_comparing_its_pairs(spark, monkeypatch):
+    monkeypatch.setattr(duplicates, "TILE_SIDES", (40, 40))
+    copies, in_tiles = [], duplicates._in_tiles
+    monkeypatch.setattr(duplicates, "_in_tiles", lambda *given: copies.append(in_tiles(*given)) or copies[0])
+    points, labels, expected = near_copies(0.01)
+    assert [list(row.values()) for row in found_groups(spark, points, labels)] == expected
+    assert copies[0].count() <= 2 * len(points)
+
+
+def test_links_in_a_core_and_across_its_rim_count_once(spark, monkeypatch, as_if_large):
+    points, labels, expected = near_copies(0.1)
+    links = sum(row["n_links"] for row in found_groups(spark, points, labels))
+    assert 0.99 <= links / sum(row[1] for row in expected) <= 1
+
+    # An index that visits every cell misses nothing, which leaves only cores and lanes to go wrong.
+    fit = MultiIndex.fit
+    monkeypatch.setattr(MultiIndex, "fit", lambda *given: replace(fit(*given), margin=9))
+    monkeypatch.setattr(duplicates, "TILE_SIDES", (40, 40))
+    assert [list(row.values()) for row in found_groups(spark, points, labels)] == expected
+
+
 def test_groups_of_odd_rows(spark):
     chain = [(n, [np.cos(0.15 * n), np.sin(0.15 * n)], 1) for n in (1, 2, 3)]
     lonely = [(vector, 1) for vector in [*UNUSABLE, [0.0, 0.0], []] * 2]
