@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Mapping, Sequence
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -141,7 +142,7 @@ class KeyedTable(Table):
     """A table for frequent small upserts, each of which replaces all rows of the keys it brings.
 
     An upsert writes only its own rows, and readers let newer rows hide older ones. After ``MAX_UPSERTS`` the
-    table is rewritten in one piece. Files are sorted by key, so that a look-up reads only the pages around the keys
+    recent pieces are merged into one. Files are sorted by key, so that a look-up reads only the pages around the keys
     it asks for. Null is a key like any other.
     """
 
@@ -153,10 +154,17 @@ class KeyedTable(Table):
 
     def upsert(self, rows: DataFrame, note: Note | None = None) -> None:
         if len((base := self.current()).folders) > self.MAX_UPSERTS:
-            self._write(base, self._rows_of(base).repartitionByRange(*self.keys).sortWithinPartitions(*self.keys), None)
+            self._merge_recent(base)
             base = self.current()
         self._write(base, rows.sortWithinPartitions(*self.keys), note, kept=base.folders)
 
+    def _merge_recent(self, base: Manifest) -> None:
+        """A piece stays as it is while it outweighs all later ones, so small upserts never rewrite a large table."""
+        sizes = [(self.folder / name).size() for name in base.folders]
+        first = next((n for n, size in enumerate(sizes[:-1]) if size <= sum(sizes[n + 1 :])), len(sizes) - 2)
+        merged = self._rows_of(replace(base, folders=base.folders[first:])).repartitionByRange(*self.keys)
+        self._write(base, merged.sortWithinPartitions(*self.keys), None, kept=base.folders[:first])
+
     def rows_for(self, wanted: DataFrame, where: Column | None = None) -> DataFrame:
         """The stored rows of the keys in materialized ``wanted``. The scan is narrowed to the ranges of
         the first key that occur there, or by a condition on keys if one is given.

@@ -133,6 +133,23 @@ def test_upserts_replace_all_rows_of_their_keys_across_rewrites(spark, tmp_path,
     assert tuples(table.rows_for(frame(spark, "key string", [("c",), (None,), ("z",)]))) == [("c", 4), (None, 2)]
 
 
+def test_a_large_table_is_rewritten_only_once_its_upserts_outweigh_it(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(KeyedTable, "MAX_UPSERTS", 2)
+    table = KeyedTable(spark, tmp_path, ["id"])
+
+    def upsert(step: int, *bounds: int) -> list[str]:
+        table.upsert(spark.range(*bounds, numPartitions=1).selectExpr("id", f"{step} AS step"))
+        return table.current().folders
+
+    (first,) = upsert(0, 50_000)
+    for step in range(1, 6):
+        pieces = upsert(step, step, step + 2)
+        assert pieces[0] == first and len(pieces) <= 3
+    assert tuples(table.read().where("step > 0")) == [(1, 1), (2, 2), (3, 3), (4, 4), (5, 5), (6, 5)]
+    upsert(6, 10, 200_000)
+    assert first not in upsert(7, 1) and table.read().count() == 200_000
+
+
 def test_a_few_keys_far_apart_read_a_small_part_of_a_large_table(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.enabled", False)
