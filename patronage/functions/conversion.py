@@ -37,10 +37,15 @@ def to_float(value: Column, source_type: T.DataType) -> Column:
 
 
 def to_decimal(value: Column, source_type: T.DataType) -> Column:
-    """An exact number: decimals stay as they are, and anything else is read to six places."""
+    """An exact number: decimals stay as they are, and anything else is read to six places.
+
+    What ``to_float`` cannot read gives null. A well-formed amount of 1e20 or more fits no exact total, and is an error.
+    """
     if isinstance(source_type, T.DecimalType):
         return value
-    return _numeric(value, source_type).try_cast("decimal(22,6)")
+    advice = F.format_string("the amount %s is too large for exact money", value.cast("string"))
+    too_large = F.when(F.abs(to_float(value, source_type)) >= 1, F.raise_error(advice))
+    return F.coalesce(_numeric(value, source_type).try_cast("decimal(26,6)"), too_large)
 
 
 def to_time(value: Column, source_type: T.DataType, *, lenient: bool = False) -> Column:

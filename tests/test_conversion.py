@@ -67,6 +67,13 @@ def test_exact_money_keeps_every_digit(spark):
     assert converted(spark, "paid", ["16777217.01", "n/a"], exact_money=True) == [Decimal("16777217.01"), None]
 
 
+def test_exact_money_loses_no_huge_amount_in_silence(spark):
+    amounts = converted(spark, "paid", ["12345678901234567890.12", "1e999", "NaN"], exact_money=True)
+    assert amounts == [Decimal("12345678901234567890.12"), None, None]
+    with pytest.raises(Exception, match="-1e20 is too large for exact money"):
+        converted(spark, "paid", ["-1e20"], exact_money=True)
+
+
 def test_other_kinds_of_time(spark):
     assert converted(spark, "time", [date(2024, 1, 5)], "date") == [at("2024-01-05")]
     assert converted(spark, "time", [86400], "bigint") == [None]
