@@ -9,13 +9,14 @@ The documents are read three times, and a retried task must find them in the sam
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh32_intdigest
 
 from patronage.errors import InvalidParameters
 from patronage.functions.text import column_named
@@ -37,6 +38,8 @@ from patronage.llm.dedup.parcels import Routing, piled_up, places_of, split_kind
 WINDOW_WORDS = 13
 TEXT_BYTES_PER_BUCKET = 4 * 1024 * 1024
 
+# Ids are dealt over this many slots, which bounds the list of those where different texts share an id.
+_ID_SLOTS = 65_521
 _CUT = "text string, n_words bigint, n_removed bigint, removed array<struct<start: bigint, end: bigint>>"
 
 
@@ -47,8 +50,8 @@ def repeat_removals(documents: DataFrame, window_words: int = WINDOW_WORDS) -> D
     ``removed`` intervals of word numbers, each from ``start`` to just before ``end``. Words are split at ASCII white
     space and compared unchanged. Windows are judged on the input, and repeats within one document stay.
 
-    A null text stays null and has no words. A text shorter than a window is untouched. Rows that share an id are
-    taken for copies and are cut alike, rows without an id are left out, and other columns are ignored.
+    A null text stays null and has no words. A text shorter than a window is untouched. Rows that share an id are each
+    cut by their own text, and none is earlier than another. Rows without an id are left out, and other columns ignored.
     """
     rows, cut = _with_cut(id_and_text(documents), window_words)
     return rows.select("doc_id", cut.alias("cut")).select("doc_id", "cut.*")
@@ -69,18 +72,29 @@ def remove_repeats(documents: DataFrame, window_words: int = WINDOW_WORDS) -> Da
 def _with_cut(documents: DataFrame, width: int) -> tuple[DataFrame, Column]:
     if width < 1:
         raise InvalidParameters("a window must have at least one word")
-    positions = unused_name(documents, "positions")
-    repeats = _repeated_windows(identified_texts(documents), width).toDF("doc_id", positions)
-    cut = column_function(documents.sparkSession, lambda texts, starts: _cut(texts, starts, width), _CUT)
+    texts, positions = identified_texts(documents), unused_name(documents, "positions")
+    size, mixed_slots = _measure(texts)
+    routing = Routing.to(size // TEXT_BYTES_PER_BUCKET + 1)
+    repeats = _repeated_windows(texts, width, routing, mixed_slots).toDF("doc_id", positions)
+    cut = column_function(documents.sparkSession, lambda batch, starts: _cut(batch, starts, width), _CUT)
     rows = documents.where(F.isnotnull("doc_id")).join(repeats, "doc_id", "left")
     return rows, cut(F.col("text").cast("string"), positions)
 
 
-def _repeated_windows(texts: DataFrame, width: int) -> DataFrame:
+def _measure(texts: DataFrame) -> tuple[int, list[int]]:
+    """The bytes of all texts, and the slots of the ids that stand for more than one text."""
+    digest = F.xxhash64("text")
+    per_id = texts.groupBy("doc_id").agg(
+        F.sum(F.octet_length("text")).alias("size"), (F.min(digest) != F.max(digest)).alias("mixed")
+    )
+    mixed_slots = F.collect_set(F.when(F.col("mixed"), F.pmod("doc_id", _ID_SLOTS)))
+    return per_id.agg(F.zeroifnull(F.sum("size")), mixed_slots).first()
+
+
+def _repeated_windows(texts: DataFrame, width: int, routing: Routing, mixed_slots: Sequence[int]) -> DataFrame:
     """For each document that has windows of an earlier one: where each of them first starts, as varints."""
-    (size,) = texts.agg(F.sum(F.octet_length("text"))).first()
-    routing = Routing.to((size or 0) // TEXT_BYTES_PER_BUCKET + 1)
-    sent = routing.deliver(map_partitions(texts, lambda batches: _parcels(batches, width, routing), routing.schema))
+    packed = map_partitions(texts, lambda batches: _parcels(batches, width, routing, mixed_slots), routing.schema)
+    sent = routing.deliver(packed)
     repeats = map_groups(sent, ["bucket"], lambda batches: _repeats_in_bucket(batches, routing), routing.schema)
     by_document = map_groups(routing.deliver(repeats), ["bucket"], _by_document, "doc_id bigint, positions binary")
     return materialize_and_release(by_document)
@@ -97,7 +111,7 @@ class _Windows:
         self.hashes, self.routes = (RollingHash(tokens).windows(width)[self.first_words] for tokens in words.hashes())
 
 
-def _parcels(batches: Batches, width: int, routing: Routing) -> Iterator[Columns]:
+def _parcels(batches: Batches, width: int, routing: Routing, mixed_slots: Sequence[int] = ()) -> Iterator[Columns]:
     """Only the first of a batch's equal windows is sent to be counted, so a common passage makes no bucket large."""
     for batch in batches:
         doc_ids, texts = batch.sort_by("doc_id").columns
@@ -105,8 +119,17 @@ def _parcels(batches: Batches, width: int, routing: Routing) -> Iterator[Columns
         holders, codes = doc_ids.to_numpy()[windows.owners], _codes_of(windows.hashes)
         firsts = np.flatnonzero(np.diff(np.maximum.accumulate(codes), prepend=-1))
         repeats = np.flatnonzero(holders > holders[firsts][codes])
-        yield routing.pack(windows.routes[firsts], holders[firsts], windows.positions[firsts], windows.hashes[firsts])
-        yield routing.pack(holders[repeats], holders[repeats], windows.positions[repeats])
+        marks = _marks(texts, np.flatnonzero(np.isin(doc_ids.to_numpy() % _ID_SLOTS, mixed_slots)))
+        positions = windows.positions | marks[windows.owners] << 32
+        yield routing.pack(windows.routes[firsts], holders[firsts], positions[firsts], windows.hashes[firsts])
+        yield routing.pack(holders[repeats], holders[repeats], positions[repeats])
+
+
+def _marks(texts: pa.Array, chosen: np.ndarray) -> np.ndarray:
+    """A hash for each chosen text, else 0. In the high half of a position it tells which text of an id is meant."""
+    marks = np.zeros(len(texts), np.int64)
+    marks[chosen] = [xxh32_intdigest(text.as_buffer() or b"") >> 1 | 1 for text in texts.take(chosen)]
+    return marks
 
 
 def _repeats_in_bucket(batches: Batches, routing: Routing) -> Iterator[Columns]:
@@ -171,8 +194,9 @@ def _removal_intervals(texts: pa.Array, repeats: pa.Array, width: int) -> tuple[
     """The text, first word and end of each maximal run of words under a listed window, or one equal to it."""
     windows = _Windows(Words(texts), width)
     positions, offsets = from_varints(repeats)
-    positions, owners = positions.view(np.int64), owners_of(np.diff(offsets))
-    listed = (offsets_of(windows.counts)[owners] + positions)[positions < windows.counts[owners]]
+    (marks, positions), owners = np.divmod(positions.view(np.int64), 1 << 32), owners_of(np.diff(offsets))
+    is_meant = marks == _marks(texts, np.unique(owners[marks > 0]))[owners]
+    listed = (offsets_of(windows.counts)[owners] + positions)[is_meant & (positions < windows.counts[owners])]
     within_text = windows.hashes + windows.owners.view(np.uint64)
     repeated = np.flatnonzero(pc.is_in(pa.array(within_text), pa.array(within_text[listed])))
 

@@ -63,6 +63,13 @@ def test_documents_keep_their_columns_and_the_layout_of_what_stays(spark):
     ]
 
 
+def test_different_texts_under_one_id_are_each_cut_by_their_own_words(spark):
+    left = {"a b c x y z": "x y z", "p q r s t u": "p q r s t u", "p q r a b c": "p q r", "": "", None: None}
+    rows = [(-9, "a b c"), *((-2, text) for text in left)]
+    found = substrings.repeat_removals(documents(spark, rows), 3).where("doc_id = -2").collect()
+    assert sorted((row.text for row in found), key=repr) == sorted(left.values(), key=repr)
+
+
 def test_a_hot_window_is_counted_once_per_batch_and_reduced_as_it_arrives(monkeypatch):
     monkeypatch.setattr("patronage.llm.dedup.parcels.PENDING_BYTES", 1)
     batches = [pa.record_batch({"doc_id": range(first, first + 50), "text": ["a b"] * 50}) for first in (100, 0, 50)]
