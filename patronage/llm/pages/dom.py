@@ -69,13 +69,18 @@ HINT_WORDS = {
     Hint.FOOTER: "footer contentinfo foot ftr bottom copyright legal colophon",
     Hint.SIDEBAR: "aside sidebar complementary side rail widget widgets secondary",
     Hint.NOTICE: "cookie cookies consent gdpr notice alert dialog modal popup overlay paywall disclaimer",
-    Hint.ADVERT: "ad ads advert adverts advertisement advertising adsense banner promo sponsor sponsored",
+    Hint.ADVERT: "ad ads advert adverts advertisement advertising adsense adsby banner promo sponsor sponsored",
     Hint.FORM: "form newsletter subscribe signup login search",
     Hint.COMMENTS: "comment comments reply replies responses discussion disqus",
     Hint.EXTRAS: "related recommended popular trending teaser share sharing social tags byline meta",
 }
 _HINT_OF_WORD = {word: hint.value for hint, words in HINT_WORDS.items() for word in words.split()}
 _NAME_PARTS = re.compile("[A-Z]?[a-z]+|[A-Z]+")
+# The hint words that are unmistakable even where they are run together with others, as in "commentlist".
+_RUN_TOGETHER = re.compile("comment(?!ar|at|able)|cookie|sidebar|footer|advert|adsby|breadcrumb|newsletter|navbar")
+# Words of names that describe a layout, a topic or a style, as "has-sidebar", "tag-social" and "border-top" do.
+_DESCRIBING = frozenset("has with no tag category margin padding border align rounded float".split())
+_ADVERT = Hint.ADVERT.value
 
 
 @dataclass
@@ -150,9 +155,9 @@ class _TreeBuilder:
         hidden, hints = hidden or tag in _NEVER_TEXT, _HINT_OF_WORD.get(tag, 0)
         for name, *quoted in _ATTRIBUTE.findall(attributes):
             name, value = name.lower(), "".join(quoted)
-            if name in ("class", "id", "role", "itemprop"):
+            if name in ("class", "role", "itemprop") or self._names_a_part(tag, name, value):
                 hints |= _hints_of(value)
-            elif name == "hidden" or (name == "style" and _HIDING_STYLE.search(value)):
+            elif _hides(name, value):
                 hidden = True
             elif name == "href":
                 in_link = True
@@ -164,6 +169,12 @@ class _TreeBuilder:
         self._open.append(_Open(tag, block, hidden, in_link, 0 if is_block else inline_hints | hints, main))
         self._open_tags[tag if is_block else (tag, block)] += 1
 
+    def _names_a_part(self, tag: str, name: str, value: str) -> bool:
+        """An id in a heading is an anchor made from its words, and a long spoken label is about the content."""
+        if name == "id":
+            return (tag if tag in BLOCKS else self._nodes.tag[self._open[-1].block]) not in HEADINGS
+        return name == "aria-label" and tag in BLOCKS and tag not in ("article", "main") and len(value.split()) <= 2
+
     def _add_empty(self, tag: str) -> None:
         """One line break is white space. Two in a row, like a rule, end the block of text."""
         if self._open[-1].hidden:
@@ -185,7 +196,9 @@ class _TreeBuilder:
             self.end(heading)
 
     def add_text(self, text: str) -> None:
-        if (inside := self._open[-1]).hidden:
+        """An advert within a line is left out here, as the model can only keep or drop a block as a whole."""
+        inside = self._open[-1]
+        if inside.hidden or (inside.inline_hints & _ADVERT and self._nodes.tag[inside.block] not in HEADINGS):
             return
         if "&" in text:
             text = unescape(_OVERLONG_NUMBER.sub(r"&#\1", text))
@@ -219,13 +232,18 @@ class _TreeBuilder:
                 self.end(nearest)
 
 
+def _hides(name: str, value: str) -> bool:
+    if name == "style":
+        return bool(_HIDING_STYLE.search(value))
+    return name == "hidden" or (name, value) == ("aria-hidden", "true")
+
+
 @lru_cache(maxsize=4096)
 def _hints_of(names: str) -> int:
-    """Names such as "has-sidebar" describe a layout, and those such as "tag-social" a topic, not the element."""
     hints = 0
     for name in names.split():
         parts = [part.lower() for part in _NAME_PARTS.findall(name)]
-        if not {"has", "with", "no", "tag", "category"}.intersection(parts):
-            for part in parts:
-                hints |= _HINT_OF_WORD.get(part, 0)
+        if _DESCRIBING.isdisjoint(parts):
+            for word in (*parts, *_RUN_TOGETHER.findall(name.lower())):
+                hints |= _HINT_OF_WORD.get(word, 0)
     return hints

@@ -52,6 +52,8 @@ class PageTrees:
         named_content = (self.hints & (Hint.ARTICLE | Hint.MAIN) > 0) & ~named_boilerplate
         paragraphs = self.total(self.has_tag("p"))
         wraps_article = (self.total(self.has_tag("h1", "main")) > 0) & (2 * chars > chars[root]) & (paragraphs > 0)
+        # An article with its headline is one whatever else its classes say, such as "comments-open".
+        wraps_article |= self.has_tag("article", "main") & (self.total(self.has_tag("h1")) > 0) & (paragraphs > 0)
         set_aside = self.within(named_boilerplate & ~wraps_article)
         prose = self.total((self.chars - self.link_chars) * ~set_aside)
         prose_share = np.digitize(prose / np.maximum(prose[root], 1), _PROSE_SHARES)

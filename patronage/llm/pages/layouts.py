@@ -34,7 +34,7 @@ class _Site:
     def page(self) -> str:
         column = self._maybe(0.2, self._menu) + self._article() + self._some(0.4, self._links, self._advert)
         column += self._maybe(0.45, self._comments)
-        if self._named == 1 and self._chance(0.15):
+        if self._named == 1 and "<span" not in column and self._chance(0.15):
             # Where the article is marked, prose beside it is something else, even without a name.
             column += f"<div>{self._several(1, 6, self._paragraph)}</div>"
         column = self._part(Hint.MAIN, column) if self._chance(0.5) else column
@@ -83,6 +83,9 @@ class _Site:
             tag, names = _ELEMENTS[hint], ""
         elif hint not in (Hint.ARTICLE, Hint.MAIN) and names != "box" and self._chance(0.15):
             names += self._random.choice(["-content", "-post", "-text"])
+        if main and tag == "article" and "<h1>" in inner and self._chance(0.15):
+            stray = self._random.choice([Hint.COMMENTS, Hint.SIDEBAR, Hint.ADVERT, Hint.NOTICE, Hint.EXTRAS])
+            names = f"{self._random.choice(HINT_WORDS[stray].split())}-enabled"
         label = "" if main is None else f' {LABEL_ATTRIBUTE}="{int(main)}"'
         return f'<{tag} class="{names}"{label}>{inner}</{tag}>'
 
@@ -95,6 +98,9 @@ class _Site:
         ending = self._some(0.12, self._inset, self._comments, lambda: self._footer(marked=True))
         if self._chance(0.15):
             return f'<div {LABEL_ATTRIBUTE}="1">{top}{self._part(Hint.ARTICLE, prose)}{ending}</div>'
+        if self._named == 1 and self._chance(0.12):
+            # No block of its own: the article's paragraphs are siblings of the named parts around it.
+            return f'<span {LABEL_ATTRIBUTE}="1">{top}{prose}</span>{ending}'
         return self._part(Hint.ARTICLE, top + prose + ending, main=True)
 
     def _prose(self) -> str:
