@@ -11,7 +11,7 @@ from patronage.cli import common
 from patronage.llm.dedup import simhash, substrings
 from patronage.llm.filters.licenses import scan_licenses
 from patronage.llm.filters.toxicity import ToxicityModel
-from patronage.llm.pages.extraction import MainTextModel
+from patronage.llm.pages.extraction import SAMPLE_PAGES, MainTextModel
 from patronage.llm.tokens.bpe import BytePairCodec
 from patronage.llm.tokens.packing import assemble_sequences, cut_pieces, place_pieces
 from patronage.llm.tokens.store import write_token_store
@@ -21,8 +21,9 @@ from patronage.session import build_session
 
 
 def extract(rows: DataFrame, arguments: Namespace) -> DataFrame:
-    """Replace each page's html by its main text."""
-    return MainTextModel.fit_to_crawl(rows).extract(rows)
+    """Replace each page's html by its main text, learning from a table of known main texts if there is one."""
+    labels = rows.sparkSession.read.parquet(arguments.labels) if arguments.labels else None
+    return MainTextModel.fit_to_crawl(rows, labels, sample_pages=arguments.sample_pages).extract(rows)
 
 
 def toxicity(rows: DataFrame, arguments: Namespace) -> DataFrame:
@@ -74,7 +75,7 @@ def store(rows: DataFrame, arguments: Namespace) -> None:
 
 # Each operator's options: a type for one that must be given, or else the default.
 _OPTIONS = {
-    extract: {},
+    extract: {"--labels": "", "--sample-pages": SAMPLE_PAGES},
     toxicity: {"--labels": str},
     licenses: {},
     near_dedup: {"--bits": simhash.MAX_DISTANCE},
@@ -98,7 +99,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
             if isinstance(value, type):
                 command.add_argument(name, type=value, required=True)
             else:
-                command.add_argument(name, type=type(value), default=value, help="default: %(default)s")
+                command.add_argument(name, type=type(value), default=value, help="default: %(default)r")
     arguments = parser.parse_args(argv)
     if spark:
         return common.execute(arguments, spark)

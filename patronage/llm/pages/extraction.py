@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from difflib import SequenceMatcher
 from itertools import pairwise
 
 import numpy as np
@@ -28,6 +29,8 @@ FRAME, CONTENT, BOILERPLATE = range(3)
 
 LAYOUT_PAGES = 600
 SAMPLE_PAGES = 60
+# Longer pages are extracted whole like any other, but not trained on, so that a sample is bounded in bytes too.
+SAMPLE_PAGE_BYTES = 500_000
 
 _PENALTY = 0.3
 # A page of nothing but short tags has a node for every few characters, so pages are described a few at a time.
@@ -39,18 +42,22 @@ class MainTextModel:
     model: TreeModel
 
     @classmethod
-    def fit(cls, labelled: Sequence[str], unlabelled: Sequence[str | None] = ()) -> MainTextModel:
+    def fit(
+        cls, labelled: Sequence[str], unlabelled: Sequence[str | None] = (), transcribed: Sequence[tuple[str, str]] = ()
+    ) -> MainTextModel:
         """Learn from pages that mark their main text with ``dom.LABEL_ATTRIBUTE``.
 
-        Those of the ``unlabelled`` pages join in whose own markup leaves no doubt: they have one ``<article>``, with
-        the headline and with nothing in it that might be boilerplate.
+        ``transcribed`` pages come unmarked, each with its main text beside it, a block to a line. Those of the
+        ``unlabelled`` pages join in whose own markup leaves no doubt: they have one ``<article>``, with the headline
+        and with nothing in it that might be boilerplate.
         """
-        if not labelled:
+        if not (labelled or transcribed):
             raise InvalidParameters("training needs at least one labelled page")
-        trees = PageTrees([*labelled, *unlabelled])
+        trees = PageTrees([*(html for html, _ in transcribed), *labelled, *unlabelled])
         in_article, is_plain = _plain_articles(trees)
-        by_hand = trees.page < len(labelled)
-        states = _states(trees, np.where(by_hand, trees.nodes.labelled_main, in_article & trees.is_text))
+        by_hand = trees.page < len(transcribed) + len(labelled)
+        marked = _listed_blocks(trees, [text for _, text in transcribed]) | trees.nodes.labelled_main
+        states = _states(trees, np.where(by_hand, marked, in_article & trees.is_text))
 
         used = by_hand | is_plain
         parents = trees.forest.parents[used]
@@ -59,10 +66,22 @@ class MainTextModel:
         return cls(blank.fitted(forest, trees.features[used], trees.kinds[used], states[used], _PENALTY))
 
     @classmethod
-    def fit_to_crawl(cls, pages: DataFrame, *, sample_pages: int = SAMPLE_PAGES) -> MainTextModel:
-        """Learn from the built-in layouts and at most ``sample_pages`` of the pages, for when none is labelled."""
-        sample = bounded_sample(pages.select("page_id", F.col("html").cast("string")), "page_id", sample_pages)
-        return cls.fit(layout_pages(LAYOUT_PAGES), [html for _, html in sample.collect()])
+    def fit_to_crawl(
+        cls, pages: DataFrame, labels: DataFrame | None = None, *, sample_pages: int = SAMPLE_PAGES
+    ) -> MainTextModel:
+        """Learn from the built-in layouts and at most ``sample_pages`` of the pages.
+
+        With ``labels``, which give the main ``text`` for some ``page_id``, the sample is of those pages. A null text is
+        no label, and an empty one says that the page has no article.
+        """
+        usable = _short_values(pages, "html")
+        if labels is None:
+            sample = bounded_sample(usable, "page_id", sample_pages, pages.count())
+            return cls.fit(layout_pages(LAYOUT_PAGES), [html for _, html in sample.collect()])
+        known = _short_values(labels, "text").join(pages.select("page_id"), "page_id", "semi")
+        sample = usable.join(F.broadcast(bounded_sample(known, "page_id", sample_pages)), "page_id")
+        transcribed = sample.orderBy("page_id", "html", "text").limit(sample_pages).select("html", "text").collect()
+        return cls.fit(layout_pages(LAYOUT_PAGES), transcribed=transcribed)
 
     def blocks(self, pages: list[str | None]) -> list[list[tuple[str, float]]]:
         """Each page's blocks of text in page order, with the probability that they are main text."""
@@ -92,6 +111,22 @@ class MainTextModel:
         return pages.withColumn("text", text(F.col("html").cast("string"))).drop("html")
 
 
+def _short_values(rows: DataFrame, name: str) -> DataFrame:
+    return rows.select("page_id", F.col(name).cast("string")).where(F.octet_length(name) <= SAMPLE_PAGE_BYTES)
+
+
+def _listed_blocks(trees: PageTrees, main_texts: Sequence[str]) -> np.ndarray:
+    """The blocks of the first pages that their main texts list. Aligning them tells a headline from its copies."""
+    listed = np.zeros(len(trees.page), bool)
+    for page, main_text in enumerate(main_texts):
+        nodes = np.flatnonzero((trees.page == page) & trees.is_text)
+        lines = [" ".join(words) for line in main_text.split("\n") if (words := line.split())]
+        aligned = SequenceMatcher(None, [trees.nodes.text[node] for node in nodes], lines)
+        for start, _, size in aligned.get_matching_blocks():
+            listed[nodes[start : start + size]] = True
+    return listed
+
+
 def _plain_articles(trees: PageTrees) -> tuple[np.ndarray, np.ndarray]:
     """For each node: whether it is in an ``<article>``, and whether that is all that its page needs as a label."""
     root, is_article = trees.forest.roots[trees.page], trees.has_tag("article")

@@ -9,13 +9,13 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from patronage.llm import queries
+from patronage.llm import cli, queries
 from patronage.llm.pages.dom import parse_pages
-from patronage.llm.pages.extraction import LAYOUT_PAGES, MainTextModel
+from patronage.llm.pages.extraction import LAYOUT_PAGES, SAMPLE_PAGE_BYTES, MainTextModel
 from patronage.llm.pages.layouts import layout_pages
 from patronage.llm.pages.tree_model import Forest, TreeModel
 from tests.llm.support import with_clashing_columns
-from tests.support import by_key, data_dir, frame
+from tests.support import by_key, column_by_key, data_dir, frame, write_parquet
 
 FIRST = "The harbour wall was rebuilt over two winters, with stone from the quarry that had supplied the old one."
 SECOND = "Boats came back in spring, and the fish market opened again on the first Saturday of May."
@@ -39,6 +39,8 @@ PAGES = {
         </article></div>""",
     "headline apart": f"""<nav>{LINKS}</nav><main>{STORY.replace("</h1>", "</h1><div class=entry-content>")}</main>""",
     "prose beside the article": f"<nav>{LINKS}</nav><article>{STORY}</article><div>{f'<p>{COMMENT}' * 4}</div>",
+    "stray class": f"<nav>{LINKS}</nav><article class='post comments-open'>{STORY}</article><aside>{COMMENT}</aside>",
+    "flat": f"<nav>{LINKS}</nav>{STORY}<div class=ad>Buy boots</div><footer>Imprint</footer>",
     "bare": STORY,
 }
 
@@ -95,6 +97,45 @@ def test_handwritten_pages(model, layout):
     assert main == ["Harbour reopens", FIRST, "Yes.", SECOND]
 
 
+@pytest.mark.parametrize(
+    ("inset", "kept"),
+    [
+        ("<h2 id=legal-challenges>Legal challenges</h2>", ["Legal challenges"]),
+        ("<h2><span id=Advertising>Advertising</span></h2>", ["Advertising"]),
+        ("<p class='margin-top-2 border-bottom'>Yes.</p>", ["Yes."]),
+        ("<p class=commentary>Yes.</p>", ["Yes."]),
+        ("<p>Before <span class=ad>Buy <b>boots</b></span> after.</p>", ["Before after."]),
+        ("<div aria-hidden=true>Loading</div>", []),
+        ("<div aria-label=Advertisement>Buy boots today, and get a second pair for nothing.</div>", []),
+        (f"<div class=commentlist><p>{COMMENT}<p>{COMMENT}</div>", []),
+    ],
+)
+def test_names_inside_an_article(model, inset, kept):
+    page = f"<nav>{LINKS}</nav><article>{STORY.replace('<p>Yes.</p>', inset)}</article>"
+    main = [text for text, chance in model.blocks([page])[0] if chance >= 0.5]
+    assert main == ["Harbour reopens", FIRST, *kept, SECOND]
+
+
+def test_known_main_texts_teach_a_site_its_own_layout(spark, model, tmp_path):
+    def page(number: int) -> str:
+        trail = f"<nav><a href=/>Story {number}</a></nav>"
+        return f"{trail}<article><h1>Story {number}</h1><p>{FIRST}<blockquote>Give to us.</blockquote><p>{SECOND}"
+
+    texts = {number: f"Story {number}\n{FIRST}\n{SECOND}" for number in range(80)}
+    assert dict(model.blocks([page(0)])[0])["Give to us."] >= 0.5
+    source = write_parquet(tmp_path / "pages", "page_id bigint, html string", [(n, page(n)) for n in texts])
+    known = [*list(texts.items())[:60], (60, None), (999, "No such page.")]
+    labels = write_parquet(tmp_path / "labels", "page_id bigint, text string", known)
+    cli.main(["extract", f"--source={source}", f"--labels={labels}", f"--out={tmp_path}/out"], spark)
+    assert column_by_key(spark.read.parquet(f"{tmp_path}/out"), "text", "page_id") == texts
+
+
+def test_huge_pages_are_not_collected_for_training(spark, monkeypatch):
+    monkeypatch.setattr(MainTextModel, "fit", lambda labelled, unlabelled: unlabelled)
+    pages = frame(spark, "page_id bigint, html string", [(1, STORY), (2, "<p>" * SAMPLE_PAGE_BYTES), (3, None)])
+    assert MainTextModel.fit_to_crawl(pages) == [STORY]
+
+
 def test_held_out_layouts(model):
     pages = layout_pages(300, seed=1)
     nodes = parse_pages(pages)
