@@ -8,8 +8,9 @@ quotation to a neighbouring diagonal.
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Sequence
-from difflib import SequenceMatcher
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -26,12 +27,19 @@ from patronage.sources.readers import local_table
 from patronage.sources.scratch import materialize
 
 GRAM_WORDS = 3
-# A hit carries this many words from its start, so that spans are verified without shuffling or rereading any text.
-CONTEXT_WORDS = 10
+# A hit carries the words that a quotation on its diagonal could cover, up to this many on either side. So spans are
+# verified without shuffling or rereading any text.
+CONTEXT_WORDS = 40
 # Texts pass through the join in rows of this many words, however long they are.
 STRETCH_WORDS = 512
 
 
+class _Span(NamedTuple):
+    first_word: int
+    last_word: int
+    similarity: float
+
+
 class _Pattern:
     """A template's words, and what follows from its tolerance."""
 
@@ -48,23 +56,46 @@ class _Pattern:
         self.slack = math.floor(len(self.words) / template.min_similarity + 1e-9) - len(self.words)
         missing = len(self.words) - math.ceil(len(self.words) * template.min_similarity - 1e-9)
         self.min_votes = max(len(self.grams) - self.width * missing - (self.width - 1) * self.slack, 1)
-
-    def verify(self, hits: list[dict]) -> dict | None:
-        """Align the words that the hits carry with the template's. Any words between them count as different."""
-        known = {hit["position"] + step: word for hit in hits for step, word in enumerate(hit["context"])}
-        start = min(known)
-        span = [known.get(position) for position in range(start, max(known) + 1)]
-        *runs, _ = SequenceMatcher(None, span, self.words, autojunk=False).get_matching_blocks()
-
-        best = None
-        for number, first in enumerate(runs):
-            matched = 0
-            for last in runs[number:]:
-                matched += last.size
-                similarity = matched / max(len(self.words), last.a + last.size - first.a)
-                if similarity >= self.template.min_similarity and (not best or similarity > best["similarity"]):
-                    words = {"first_word": start + first.a, "last_word": start + last.a + last.size - 1}
-                    best = {**words, "label": self.template.label, "similarity": similarity}
+        # Diagonals are neighbours if their contexts can overlap. A word-for-word match keeps to one diagonal.
+        self.neighbourhood = len(self.words) + 2 * self.slack if self.slack else 0
+        # Sets of places in the template, as bits: those of each word, and those that a quotation can begin with.
+        self._places: dict[str, int] = defaultdict(int)
+        for place, word in enumerate(self.words):
+            self._places[word] |= 1 << place
+        self._openings = (2 << missing) - 1
+
+    def verify(self, contexts: list[dict]) -> list[_Span]:
+        """The most similar span of each quotation in a band. A span that starts in its first half is its rival."""
+        places = {
+            position: self._places[word]
+            for context in contexts
+            for position, word in enumerate(context["words"].split(" "), context["start"])
+            if word in self._places
+        }
+        spans: list[_Span] = []
+        for passed, start in enumerate(sorted(places)):
+            is_rival = bool(spans) and 2 * start <= spans[-1].first_word + spans[-1].last_word
+            needed = spans[-1].similarity if is_rival else self.template.min_similarity
+            if not places[start] & self._openings or (len(places) - passed) / len(self.words) < needed:
+                continue
+            if (span := self._best_span(places, start)).similarity >= needed:
+                if is_rival:
+                    spans.pop()
+                spans.append(span)
+        return spans
+
+    def _best_span(self, places: dict[int, int], start: int) -> _Span:
+        """Grow the longest common subsequence word by word, for all places at once (Crochemore et al., 2001)."""
+        size, best = len(self.words), _Span(start, start, 0.0)
+        unmatched = all_places = (1 << size) - 1
+        for length, position in enumerate(range(start, start + size + self.slack), 1):
+            fitting = unmatched & places.get(position, 0)
+            unmatched = ((unmatched + fitting) | (unmatched - fitting)) & all_places
+            matched = size - unmatched.bit_count()
+            if length - matched > self.slack:
+                break
+            if (similarity := matched / max(size, length)) > best.similarity:
+                best = _Span(start, position, similarity)
         return best
 
 
@@ -72,10 +103,14 @@ def scan_licenses(documents: DataFrame, templates: Sequence[Template] = TEMPLATE
     """A row per ``doc_id`` with its ``n_words`` and its ``matches``, in the order of the text.
 
     A match has its ``first_word`` and ``last_word`` (from 0), the ``template``'s number, its ``label``, and the
-    ``similarity``: the words in common, as a share of the template or the span, whichever is longer. Words are runs of
-    letters, digits and non-ASCII characters, with A-Z in lower case. Matches may overlap, and every place of a
-    word-for-word template is one. A null or empty text has no words and no matches. Repeated rows count once, rows
-    without an id are left out, and other columns are ignored.
+    ``similarity``: their longest common subsequence of words, as a share of the template or the span, whichever is
+    longer. Words are runs of letters, digits and non-ASCII characters, with A-Z in lower case. Matches may overlap,
+    and every place of a word-for-word template is one. Any other quotation that shares a k-gram with its template
+    gives its most similar span, and of equals the one that starts last; a word more than ``CONTEXT_WORDS`` from every
+    shared k-gram counts as different.
+
+    A text of any length is scanned whole. A null or empty text has no words and no matches. Repeated rows count once,
+    rows without an id are left out, other columns are ignored, and no rows give no rows.
     """
     patterns = [_Pattern(template) for template in templates]
     if not patterns:
@@ -98,10 +133,18 @@ def _hits(texts: DataFrame, patterns: list[_Pattern]) -> DataFrame:
         lambda doc_ids, batch: _stretches(doc_ids, batch, widths),
         "doc_id bigint, n_words bigint, start bigint, words array<string>, grams array<bigint>",
     )
-    positions = [(gram, n, place) for n, pattern in enumerate(patterns) for place, gram in enumerate(pattern.grams)]
-    index = local_table(texts.sparkSession, positions, "gram bigint, template int, place int")
+    positions = [
+        (gram, number, place, place + pattern.slack, len(pattern.words) - place + pattern.slack)
+        for number, pattern in enumerate(patterns)
+        for place, gram in enumerate(pattern.grams)
+    ]
+    index = local_table(texts.sparkSession, positions, "gram bigint, template int, place int, before int, onward int")
 
     step = F.expr(f"int(slot DIV {len(widths)})")
+    position, reach = F.col("start") + step, F.lit(CONTEXT_WORDS)
+    before = F.least("before", position, reach)
+    nearby = F.slice("words", F.least("start", reach) + step - before + 1, before + F.least("onward", reach))
+    context = F.struct((position - before).alias("start"), F.array_join(nearby, " ").alias("words"))
     opens_text = (F.col("start") == 0) & (F.coalesce("slot", F.lit(0)) == 0)
     return (
         stretches.select("*", F.posexplode_outer("grams").alias("slot", "gram"))
@@ -112,15 +155,14 @@ def _hits(texts: DataFrame, patterns: list[_Pattern]) -> DataFrame:
             "n_words",
             opens_text.alias("opens_text"),
             "template",
-            (F.col("start") + step).alias("position"),
-            (F.col("start") + step - F.col("place")).alias("diagonal"),
-            F.when(F.isnotnull("template"), F.slice("words", step + 1, CONTEXT_WORDS)).alias("context"),
+            (position - F.col("place")).alias("diagonal"),
+            F.when(F.isnotnull("template"), context).alias("context"),
         )
     )
 
 
 def _stretches(doc_ids: pa.Array, texts: pa.Array, widths: list[int]) -> Columns:
-    """Each word of a stretch has a hash for every width, which is 0 where the text ends too soon."""
+    """A stretch's words with their context, and each word's hash for every width: 0 where the text ends too soon."""
     words = Words(texts, LETTERS_AND_DIGITS, lower=True)
     rolling = RollingHash(words.hashes()[0])
     grams = np.stack([rolling.windows(width) for width in widths], axis=1)
@@ -131,12 +173,13 @@ def _stretches(doc_ids: pa.Array, texts: pa.Array, widths: list[int]) -> Columns
     per_text = np.maximum(-(-words.counts // STRETCH_WORDS), 1)
     owners, starts = owners_of(per_text), ranges(0, per_text) * STRETCH_WORDS
     first_words = words.offsets[owners] + starts
-    reach = np.minimum(words.counts[owners] - starts, STRETCH_WORDS + CONTEXT_WORDS)
+    lead = np.minimum(starts, CONTEXT_WORDS)
+    sizes = lead + np.minimum(words.counts[owners] - starts, STRETCH_WORDS + CONTEXT_WORDS)
     return (
         doc_ids.take(owners),
         words.counts[owners],
         starts,
-        to_lists(words.strings.view(pa.string()).take(ranges(first_words, reach)), offsets_of(reach)),
+        to_lists(words.strings.view(pa.string()).take(ranges(first_words - lead, sizes)), offsets_of(sizes)),
         to_lists(grams.view(np.int64).ravel(), np.append(first_words, len(grams)) * len(widths)),
     )
 
@@ -147,27 +190,29 @@ def _bands(hits: DataFrame, patterns: list[_Pattern]) -> DataFrame:
     def of_template(values: list[int]) -> Column:
         return F.lit(values)[F.col("template")]
 
-    diagonals = (
-        hits.repartition("doc_id", "template")
-        .groupBy("doc_id", "template", "diagonal")
-        .agg(F.count("*").alias("votes"), F.collect_list(F.struct("position", "context")).alias("hits"))
+    diagonals = hits.groupBy("doc_id", "template", "diagonal").agg(
+        F.count("*").alias("votes"), F.collect_set("context").alias("contexts")
     )
     in_order = Window.partitionBy("doc_id", "template").orderBy("diagonal")
-    far_from_last = F.col("diagonal") - F.lag("diagonal").over(in_order) > of_template([p.slack for p in patterns])
+    gap = F.col("diagonal") - F.lag("diagonal").over(in_order)
     return (
-        diagonals.withColumn("opens_band", far_from_last)
+        diagonals.withColumn("opens_band", gap > of_template([pattern.neighbourhood for pattern in patterns]))
         .withColumn("band", F.count_if("opens_band").over(in_order))
         .groupBy("doc_id", "template", "band")
-        .agg(F.sum("votes").alias("votes"), F.flatten(F.collect_list("hits")).alias("hits"))
+        .agg(F.sum("votes").alias("votes"), F.flatten(F.collect_list("contexts")).alias("contexts"))
         .where(F.col("votes") >= of_template([pattern.min_votes for pattern in patterns]))
-        .select("doc_id", "template", "hits")
+        .select("doc_id", "template", "contexts")
     )
 
 
 def _verified(bands: DataFrame, patterns: list[_Pattern]) -> DataFrame:
-    def verify(doc_ids: pa.Array, templates: pa.Array, hits: pa.Array) -> Columns:
-        found = ((number, patterns[number].verify(band.as_py())) for number, band in zip(templates.to_pylist(), hits))
-        return doc_ids, [match and {**match, "template": number} for number, match in found]
+    def verify(doc_ids: pa.Array, templates: pa.Array, contexts: pa.Array) -> Columns:
+        rows, matches = [], []
+        for row, number in enumerate(templates.to_pylist()):
+            for span in patterns[number].verify(contexts[row].as_py()):
+                rows.append(row)
+                matches.append({**span._asdict(), "template": number, "label": patterns[number].template.label})
+        return doc_ids.take(np.array(rows, np.int64)), matches
 
     match = "struct<first_word: bigint, last_word: bigint, template: int, label: string, similarity: double>"
     return map_batches(bands, verify, f"doc_id bigint, match {match}")

@@ -68,6 +68,56 @@ def test_neighbouring_diagonals_merge_into_one_verified_span(spark):
     ]
 
 
+def best_similarity(words: list[str], template: list[str]) -> float:
+    """Over all spans, by the plain table of longest common subsequences."""
+    best = 0.0
+    for start in range(len(words)):
+        row = [0] * (len(template) + 1)
+        for length, word in enumerate(words[start:], 1):
+            above, row = row, [0]
+            for place, wanted in enumerate(template):
+                row.append(above[place] + 1 if word == wanted else max(row[-1], above[place + 1]))
+            best = max(best, row[-1] / max(len(template), length))
+    return best
+
+
+def misquoted(random: Random, template: list[str]) -> list[str]:
+    words = list(template)
+    for _ in range(random.randrange(9)):
+        place = random.randrange(len(words))
+        words[place : place + random.randrange(2)] = random.choice([[], ["other"], [random.choice(template)]])
+    return [*random.choices(template, k=3), *words, *random.choices(template, k=3)]
+
+
+def test_similarity_is_the_best_of_all_spans(spark):
+    random = Random(0)
+    template = prose(random, 30, vocabulary=25).split()
+    quotations = [misquoted(random, template) for _ in range(200)]
+    texts = [" ".join(["filler"] * random.randrange(STRETCH_WORDS - 40, STRETCH_WORDS) + words) for words in quotations]
+    scanned = scan_licenses(documents(spark, texts), [Template("own", " ".join(template))])
+    for doc_id, matches in column_by_key(scanned, "matches", "doc_id").items():
+        best = best_similarity(quotations[doc_id], template)
+        assert [match["similarity"] for match in matches] == [best] * (best >= 0.8)
+
+
+def test_repeated_fragments_hide_no_quotation(spark):
+    words = [f"t{n}" for n in range(20)]
+    fragments, quotation = words[:5] * 2000, [*words[:5], "changed", *words[6:]]
+    rows = documents(spark, [" ".join(fragments), " ".join([*fragments, *quotation, *fragments, *quotation])])
+    found = column_by_key(scan_licenses(rows, [Template("own", " ".join(words))]), "matches", "doc_id")
+    assert found[0] == []
+    assert [(match["first_word"], match["similarity"]) for match in found[1]] == [(10_000, 0.95), (20_020, 0.95)]
+
+
+def test_a_whole_license_as_a_template(spark):
+    words = prose(Random(0), 1000, vocabulary=300).split()
+    quotation = ["changed" if place % 10 == 2 else word for place, word in enumerate(words)]
+    rows = documents(spark, [" ".join(["before", *quotation, "after"]), " ".join(words[:700])])
+    found = column_by_key(scan_licenses(rows, [Template("own", " ".join(words))]), "matches", "doc_id")
+    assert [(match["first_word"], match["last_word"], match["similarity"]) for match in found[0]] == [(1, 1000, 0.9)]
+    assert found[1] == []
+
+
 def test_every_template_finds_its_own_text(spark):
     found = column_by_key(scan_licenses(documents(spark, [f"/* {t.text} */" for t in TEMPLATES])), "matches", "doc_id")
     for number in range(len(TEMPLATES)):
