@@ -2,6 +2,9 @@
 
 Each stage takes (spark, docs, sf_dir) and works on all that the stage before it kept. Its result is written as Parquet
 under ``spark.checkpoint.dir`` and read again, so a lost executor never repeats an earlier stage.
+
+Every stage reads texts whole, however long, and gives no rows for no rows. It decides by ``doc_id`` and ``text`` alone:
+the filtering stages hand on all other columns, whatever their names and values, and packing leaves them out.
 """
 
 from __future__ import annotations
@@ -17,23 +20,39 @@ from patronage.sources.scratch import materialize
 
 
 def without_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are more likely toxic than not, by a model of the folder's labels."""
-    return ToxicityModel.fit(docs, training_labels(spark, sf_dir)).drop_toxic(docs)
+    """Drop the documents that are at least as likely toxic as not.
+
+    The model is of the folder's documents and their labels, so ``docs`` needs no labelled row of its own. Null and
+    empty texts score like any text without telling words. Repeated rows and rows without an id are judged like others.
+    """
+    model = ToxicityModel.fit(read_table(spark, sf_dir, "documents"), training_labels(spark, sf_dir))
+    return model.drop_toxic(docs)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates. Rows without an id go."""
+    """Keep the document with the smallest id of each group of near duplicates.
+
+    Null and blank texts form one group. Of repeated rows one stays, and rows without an id go.
+    """
     return drop_near_duplicates(docs)
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the passages that an earlier document has too, and drop the documents that were nothing else."""
+    """Cut the passages that a document with a smaller id has too, and drop the documents that were nothing else.
+
+    ``n_chars`` is counted anew. Null and empty texts stay as they are, repeated rows do not cut each other, and rows
+    without an id go.
+    """
     cut = remove_repeats(docs)
     return cut.withColumn("n_chars", F.length("text").cast("bigint")) if "n_chars" in docs.columns else cut
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each piece of every document its place in a training sequence."""
+    """Give each piece of every document its place in a training sequence.
+
+    A null or empty text is just the end token. Repeated rows and rows without an id each get their places, and pieces
+    of equal length are placed in the order of their ids.
+    """
     return packing_layout(docs)
 
 

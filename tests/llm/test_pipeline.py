@@ -1,14 +1,21 @@
 """Each stage catches what was planted for it and leaves the other documents alone. The insults are made up."""
 
+from collections import Counter
 from random import Random
 
+import pytest
+
 import corpus_pipeline
-from patronage.llm.queries import WORD_TOKENIZER, read_table
+from patronage.llm.queries import SEQUENCE_TOKENS, WORD_TOKENIZER, read_table
 from patronage.sources.scratch import materialize
-from tests.llm.support import library_ids, library_tokenizer, prose
-from tests.support import column_by_key, write_parquet
+from tests.llm.support import library_ids, library_tokenizer, prose, with_clashing_columns
+from tests.support import column_by_key, frame, write_parquet
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
+LONG, TWICE, TIED, NAMELESS = (prose(Random(seed), words) for seed, words in enumerate([60_000, 40, 40, 40], 1))
+ODD_ROWS = [(1, None), (2, ""), (3, LONG), (4, TWICE), (4, TWICE), (5, TIED), (6, TIED), (7, "blorf snarg")]
+ODD_ROWS += [(None, NAMELESS)]
+WORKING_NAMES = "score found fingerprint component_id copy positions cut row ids piece length offset".split()
 
 
 def write_corpus(folder, texts: dict[int, str | None], labels: dict[int, int]) -> str:
@@ -42,5 +49,49 @@ def test_planted_cases(spark, tmp_path):
     assert dict(packed.collect()) == {n: len(ids) + 1 for n, ids in zip(cut, encoded)}
 
 
+@pytest.fixture(scope="module")
+def labelled_folder(tmp_path_factory):
+    """Labelled documents that have nothing but some ids in common with ``ODD_ROWS``."""
+    random = Random(0)
+    texts = {n: prose(random, 120) + " blorf snarg" * (n % 6 == 0) for n in range(200)}
+    return write_corpus(tmp_path_factory.mktemp("labelled"), texts, {n: int(n % 6 == 0) for n in texts})
+
+
+@pytest.fixture(scope="module")
+def odd_docs(spark):
+    docs = frame(spark, DOCUMENTS, [(*row, None, None, None) for row in ODD_ROWS])
+    return with_clashing_columns(docs, *WORKING_NAMES)
+
+
+@pytest.mark.parametrize(
+    ("stage", "kept_ids"),
+    [
+        (corpus_pipeline.without_toxic_documents, [1, 2, 3, 4, 4, 5, 6, None]),
+        (corpus_pipeline.without_near_duplicates, [1, 3, 4, 5, 7]),
+        (corpus_pipeline.without_repeated_passages, [1, 2, 3, 4, 4, 5, 7]),
+    ],
+)
+def test_odd_rows_in_a_filtering_stage(spark, labelled_folder, odd_docs, stage, kept_ids):
+    kept = stage(spark, odd_docs, labelled_folder)
+    assert kept.dtypes == odd_docs.dtypes
+    rows = kept.collect()
+    assert Counter(row.doc_id for row in rows) == Counter(kept_ids)
+    assert all(row.text == dict(ODD_ROWS)[row.doc_id] and set(row[5:]) == {"extra"} for row in rows)
+
+
+def test_odd_rows_in_packing(spark, labelled_folder, odd_docs):
+    tokens = Counter()
+    for doc_id, text in ODD_ROWS:
+        tokens[doc_id] += len(*library_ids(library_tokenizer(WORD_TOKENIZER), [text])) + 1
+    pieces = materialize(corpus_pipeline.packed_sequences(spark, odd_docs, labelled_folder))
+    assert dict(pieces.groupBy("doc_id").sum("length").collect()) == tokens
+
+    filled = Counter()
+    for piece in pieces.orderBy("sequence_id", "offset").collect():
+        assert piece.offset == filled[piece.sequence_id]
+        filled[piece.sequence_id] += piece.length
+    assert max(filled.values()) == SEQUENCE_TOKENS
+
+
 def test_no_documents(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(tmp_path, {}, {})).collect() == []
