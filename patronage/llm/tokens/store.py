@@ -1,8 +1,8 @@
 """Token ids on disk, entropy-coded in blocks that decode independently.
 
-A store is a folder. ``_manifest.json`` holds the frequency table and where each shard starts in the token stream.
-A shard is a range of ``doc_id`` in one Parquet file, which serves only as a splittable container: each row is a
-``BLOCK`` of whole documents.
+A store is a folder. ``_manifest.json`` holds the frequency table, the names of the files and where each shard starts
+in the token stream. A shard is a range of ``doc_id`` in one Parquet file, which serves only as a splittable container:
+each row is a ``BLOCK`` of whole documents.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ from patronage.session import shuffle_width
 from patronage.sources.folders import Folder
 from patronage.sources.scratch import materialize, scratch_scope
 
-FORMAT = "rans64-interleaved-1"
+FORMAT = "rans64-interleaved-2"
 MANIFEST = "_manifest.json"
 # ``offset`` counts the shard's tokens before the block. ``checksum`` is a CRC-32 of all that decoding gives.
 BLOCK = """
@@ -69,8 +69,9 @@ def write_token_store(encoded: DataFrame, path: str, *, block_tokens: int = BLOC
         # The payload does not compress any further, and a block is too large to wait for a hundred before a flush.
         options = {"compression": "none", "parquet.enable.dictionary": False, "parquet.page.size.row.check.min": 1}
         blocks.write.options(**options).parquet(store.path, mode="append")
-        manifest = {"format": FORMAT, "shard_starts": _shard_starts(store), "frequencies": frequencies.tolist()}
-        (store / MANIFEST).write_json(manifest)
+        written = spark.read.schema(BLOCK).parquet(store.path)
+        layout = {"files": sorted(_file_names(written)), "shard_starts": _shard_starts(written)}
+        (store / MANIFEST).write_json({"format": FORMAT, **layout, "frequencies": frequencies.tolist()})
 
 
 def read_token_store(
@@ -79,11 +80,14 @@ def read_token_store(
     """``doc_id``, ``ids`` and ``start``, the number of tokens before it, for every stored document.
 
     ``doc_ids`` narrows that to a first and a last id, and only their blocks are decoded. ``packed`` gives the ids as
-    bytes. A damaged block fails the job with ``CorruptBlock``.
+    bytes. A damaged block fails the job with ``CorruptBlock``, and a lost or stray file raises that at once.
     """
     manifest = (Folder(spark, path) / MANIFEST).read_json()
     if manifest["format"] != FORMAT:
         raise InvalidParameters(f"{path} has the unknown format {manifest['format']!r}")
+    blocks = spark.read.schema(BLOCK).parquet(path)
+    if astray := _file_names(blocks) ^ set(manifest["files"]):
+        raise CorruptBlock(f"{len(astray)} files of {path} are missing or do not belong there, such as {min(astray)}")
     shared = spark.sparkContext.broadcast((np.array(manifest["frequencies"]), manifest["shard_starts"]))
 
     def decode(batches: Batches) -> Iterator[Columns]:
@@ -93,7 +97,7 @@ def read_token_store(
             for block in batch.to_pylist():
                 yield _decode_block(block, table, shard_starts[block["shard"]], packed)
 
-    blocks, schema = spark.read.schema(BLOCK).parquet(path), f"doc_id bigint, start bigint, ids {ids_type(packed)}"
+    schema = f"doc_id bigint, start bigint, ids {ids_type(packed)}"
     if doc_ids is None:
         return map_partitions(blocks, decode, schema)
     touched = blocks.where((F.col("last_doc_id") >= doc_ids[0]) & (F.col("first_doc_id") <= doc_ids[1]))
@@ -171,8 +175,12 @@ def _crc32(shard: int, offset: int, doc_ids: list[int], lengths: list[int], ids:
     return zlib.crc32(ids.astype("<i4", copy=False), zlib.crc32(np.array([shard, offset, *doc_ids, *lengths], "<i8")))
 
 
-def _shard_starts(store: Folder) -> list[int]:
+def _file_names(blocks: DataFrame) -> set[str]:
+    return {file.rpartition("/")[2] for file in blocks.inputFiles()}
+
+
+def _shard_starts(blocks: DataFrame) -> list[int]:
     """The number of tokens before each shard, and in all, from the block headers as they were written."""
     block_end = F.aggregate("lengths", F.col("offset"), lambda total, length: total + length)
-    sizes = dict(store.spark.read.schema(BLOCK).parquet(store.path).groupBy("shard").agg(F.max(block_end)).collect())
+    sizes = dict(blocks.groupBy("shard").agg(F.max(block_end)).collect())
     return offsets_of([sizes.get(shard, 0) for shard in range(max(sizes, default=-1) + 1)]).tolist()

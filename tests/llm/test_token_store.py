@@ -1,5 +1,6 @@
 """What is written is read back exactly, at close to its entropy, and damage never goes unnoticed."""
 
+import shutil
 from itertools import accumulate
 from random import Random
 
@@ -14,7 +15,7 @@ from pyspark.errors import PythonException
 from patronage.errors import InvalidParameters
 from patronage.llm import queries
 from patronage.llm.tokens.rans import ID_LIMIT, CorruptBlock, FrequencyTable
-from patronage.llm.tokens.store import MANIFEST, read_token_store, write_token_store
+from patronage.llm.tokens.store import read_token_store, write_token_store
 from patronage.llm.tokens.tokenizer import ENCODED
 from tests.llm.support import crc32_of, library_ids, library_tokenizer, with_clashing_columns
 from tests.support import data_dir, frame
@@ -74,20 +75,34 @@ def test_files_hold_the_documents_in_order(stored):
     assert sum(blocks, []) == [doc_id for doc_id, _, _ in expected]
 
 
+def copy_without_first_file(path, target):
+    first = min(path.glob("*.parquet"))
+    shutil.copytree(path, target, ignore=shutil.ignore_patterns(".*", first.name), dirs_exist_ok=True)
+    return first
+
+
 @pytest.mark.parametrize("column", ["stream", "checkpoint", "doc_ids"])
 def test_damage_fails_the_read(spark, stored, tmp_path, column):
-    path, _ = stored
-    table = pq.read_table(sorted(path.glob("*.parquet"))[0])
+    first = copy_without_first_file(stored[0], tmp_path)
+    table = pq.read_table(first)
     blocks = table.to_pylist()
     # One bit is flipped on purpose, in a copy of the store.
     value = blocks[0][column]
     blocks[0][column] = type(value)([value[0] ^ 1, *value[1:]])
-    pq.write_table(pa.Table.from_pylist(blocks, table.schema), tmp_path / "damaged.parquet")
-    (tmp_path / MANIFEST).write_text((path / MANIFEST).read_text())
+    pq.write_table(pa.Table.from_pylist(blocks, table.schema), tmp_path / first.name)
     with pytest.raises(PythonException, match="CorruptBlock"):
         read_token_store(spark, str(tmp_path)).collect()
 
 
+@pytest.mark.parametrize("prefixes", [[], ["", "copy-of-"]])
+def test_lost_or_doubled_file_fails_the_read(spark, stored, tmp_path, prefixes):
+    first = copy_without_first_file(stored[0], tmp_path)
+    for prefix in prefixes:
+        shutil.copy(first, tmp_path / f"{prefix}{first.name}")
+    with pytest.raises(CorruptBlock, match=first.name):
+        read_token_store(spark, str(tmp_path))
+
+
 @pytest.mark.parametrize("rows", [[], [(1, []), (2, None)]])
 def test_store_without_tokens(spark, tmp_path, rows):
     write_token_store(frame(spark, ENCODED, rows), f"{tmp_path}/store")
