@@ -27,6 +27,8 @@ from patronage.sources.scratch import scratch_scope
 log = logging.getLogger(__name__)
 
 SAVE_MODES = ("append", "overwrite")
+# The figures of the segment table that are exact, and so do not depend on the order in which rows were added up.
+_EXACT_TOTALS = ("total_customers", "total_recency", "total_frequency", "total_monetary_value", "total_latency")
 
 
 def new_run_id() -> str:
@@ -60,7 +62,8 @@ class Job:
         """Publish whichever of "customers" and "segments" this run has not published yet, and name them.
 
         Each table appears whole or not at all, and is attempted even if the other fails. A restart works from
-        what the first attempt published or read, so the two tables agree even if rows have arrived since.
+        what the first attempt published or read, so the two tables agree even if rows have arrived since. If those
+        files have changed, it fails rather than publish customers that contradict the segment table.
 
         Raises:
             InvalidParameters: nothing was read or written.
@@ -96,6 +99,8 @@ class Job:
                 source = self._as_first_read(source, tables["segments"].source_files_of(self.run_id))
             window = window or self.segmentation.resolve_window(source)
             customers = replace(self.segmentation, window=window).customers(source)
+            if records["segments"]:
+                self._check_against_published_segments(customers)
             counts = self._explain_empty_window(source) if customers.isEmpty() else None
         else:
             customers, source_files, counts = self._published_customers(spark), None, records["customers"].get("rows")
@@ -129,6 +134,16 @@ class Job:
         arrived = local_table(source.sparkSession, zip(files - set(first_files)), "_source_file string")
         return source.withColumn("_source_file", F.input_file_name()).join(arrived, "_source_file", "left_anti")
 
+    def _check_against_published_segments(self, customers: DataFrame) -> None:
+        """File names say nothing of a file that was rewritten in place, or of a source that has no files."""
+        columns, options = self.segmentation.columns, self.segmentation.options
+        compared = ["segments", "sub_segments", *options.peer_group, *columns.dimensions, *_EXACT_TOTALS]
+        history = self.outputs.read_segments(customers.sparkSession, columns, options)
+        published = history.where(history.run_id == self.run_id).select(compared)
+        both = published.union(self.segmentation.segments(customers).select(compared))
+        if not both.groupBy(compared).count().where("count <> 2").isEmpty():
+            raise JobFailed(f"run {self.run_id} cannot be finished, as its source has changed; start a new run")
+
     def _explain_empty_window(self, source: DataFrame) -> dict[str, int]:
         """Count the rows, to tell a quiet period from unreadable times. Other runs are spared this second scan."""
         read, dated = self.segmentation.transactions(source).agg(F.count("*"), F.count("tranx_date")).first()

@@ -147,14 +147,32 @@ def test_restart_delivers_the_missing_table_once(site, caplog):
     assert site.runs() == ({"a": 2}, {"a": 2}) and files_under(site.customers_dir) == finished
 
 
-def test_restart_keeps_the_window_and_the_rows_of_the_first_attempt(site, monkeypatch):
+@contextmanager
+def failing_customer_table():
     publish = CsvHistory.publish
 
     def publish_only_segments(table, rows, *arguments, **options):
         publish(table, failing(rows) if "uid" in rows.columns else rows, *arguments, **options)
 
-    with monkeypatch.context() as patch:
+    with pytest.MonkeyPatch.context() as patch:
         patch.setattr(CsvHistory, "publish", publish_only_segments)
+        yield
+
+
+@pytest.mark.parametrize("options", [[], ["--exact-money", f"--columns={COLUMNS.plus(tier='product').to_json()}"]])
+def test_restart_refuses_a_file_that_was_rewritten_in_place(site, caplog, options):
+    with failing_customer_table():
+        assert site.run("--run-id=a", *options) == EXIT_FAILED
+    site.add_sales("first", [(0, "2024-01-01", "0.51", 1, "north", None), *SALES[1:]])
+    assert site.run("--run-id=a", *options) == EXIT_FAILED
+    assert "its source has changed" in caplog.text and not (site.customers_dir / "run_id=a").exists()
+
+    site.add_sales("first", SALES)
+    assert site.run("--run-id=a", *options) == EXIT_OK
+
+
+def test_restart_keeps_the_window_and_the_rows_of_the_first_attempt(site):
+    with failing_customer_table():
         assert site.run("--run-id=a", "--days=60") == EXIT_FAILED
     assert site.runs() == ({}, {"a": 2})
 
