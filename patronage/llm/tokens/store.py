@@ -35,6 +35,14 @@ BLOCK = """
 
 BLOCK_TOKENS = 1 << 20
 SHARD_TOKENS = 1 << 28
+# The payload does not compress any further, and a block is too large to wait for a hundred before a flush. Writers and
+# readers hold a whole row group in memory, and a file splits between tasks only where one ends.
+_CONTAINER_OPTIONS = {
+    "compression": "none",
+    "parquet.enable.dictionary": False,
+    "parquet.page.size.row.check.min": 1,
+    "parquet.block.size": 8 * 1024 * 1024,
+}
 
 
 def write_token_store(encoded: DataFrame, path: str, *, block_tokens: int = BLOCK_TOKENS) -> None:
@@ -66,9 +74,7 @@ def write_token_store(encoded: DataFrame, path: str, *, block_tokens: int = BLOC
             lambda batches: _encode_shard(batches, FrequencyTable(shared.value), block_tokens),
             BLOCK,
         )
-        # The payload does not compress any further, and a block is too large to wait for a hundred before a flush.
-        options = {"compression": "none", "parquet.enable.dictionary": False, "parquet.page.size.row.check.min": 1}
-        blocks.write.options(**options).parquet(store.path, mode="append")
+        blocks.write.options(**_CONTAINER_OPTIONS).parquet(store.path, mode="append")
         written = spark.read.schema(BLOCK).parquet(store.path)
         layout = {"files": sorted(_file_names(written)), "shard_starts": _shard_starts(written)}
         (store / MANIFEST).write_json({"format": FORMAT, **layout, "frequencies": frequencies.tolist()})
