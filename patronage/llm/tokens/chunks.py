@@ -23,8 +23,9 @@ _MAY_END_IN_SPACE = np.array([byte in b"\xc2\x9a\x80\x81\xa0" for byte in range(
 def cut_chunks(texts: pa.Array) -> tuple[pa.BinaryArray, np.ndarray]:
     """The chunks of all texts, and each text's offsets among them.
 
-    A chunk ends where white space follows any other character, and where a stop follows an ASCII letter. Patterns
-    that split text into runs of letters, digits, signs and white space always split there too.
+    A chunk ends where white space follows any other character, where a stop follows an ASCII letter, and where such
+    a letter follows a lone line break. Patterns that split text into runs of letters, digits, signs and white space
+    always split there too.
     """
     data, bounds = from_binaries(texts)
     raw = data.tobytes()
@@ -34,6 +35,8 @@ def cut_chunks(texts: pa.Array) -> tuple[pa.BinaryArray, np.ndarray]:
     spaces = np.flatnonzero(np.frombuffer(raw.translate(_WHITE_SPACE), bool))
     last, last_but_one = data.take(spaces - 1, mode="clip"), data.take(spaces - 2, mode="clip")
     cuts[spaces[(last > ord(" ")) & ((last < 128) | ~_MAY_END_IN_SPACE[last_but_one])]] = True
+    breaks = spaces[cuts[spaces] & (data[spaces] == ord("\n"))]
+    cuts[breaks[_LETTERS[data.take(breaks + 1, mode="clip")]] + 1] = True
     stops = np.flatnonzero(np.frombuffer(raw.translate(_STOPS), bool))
     cuts[stops[_LETTERS[data[stops - 1]]]] = True
 

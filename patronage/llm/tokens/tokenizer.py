@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import json
 import os
+import re
+import string
 from collections.abc import Callable, Iterator
 from functools import lru_cache
-from itertools import batched, chain
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -15,7 +17,7 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from patronage.errors import InvalidParameters
-from patronage.llm.common.arrays import from_lists, offsets_of, to_lists
+from patronage.llm.common.arrays import from_lists
 from patronage.llm.common.batches import Columns, map_batches
 from patronage.llm.common.frames import id_and_text
 from patronage.llm.tokens.chunks import ChunkEncoder, cut_chunks
@@ -25,7 +27,8 @@ ENCODED = "doc_id bigint, ids array<int>"
 
 # The split pattern of word-level vocabularies, which drops all white space.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
-_TEXTS_PER_CALL = 256
+# The Latin, Greek and Cyrillic letters, none of which is composed with another when a text is normalized.
+_ALPHABETS = [letter for letter in map(chr, range(0x500)) if letter.isalpha()]
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -61,17 +64,38 @@ def library_encoder(definition: str) -> Callable[[pa.Array], pa.ListArray]:
     tokenizer.no_truncation()
     tokenizer.no_padding()
 
-    def encode(texts: list[str]) -> pa.ListArray:
-        ids, lengths = [], []
-        for some in batched(texts, _TEXTS_PER_CALL):
-            lists = [encoding.ids for encoding in tokenizer.encode_batch_fast(some, add_special_tokens=False)]
-            ids += chain.from_iterable(lists)
-            lengths += map(len, lists)
-        return to_lists(np.array(ids, np.int32), offsets_of(lengths))
-
-    if _keeps_chunks_apart(json.loads(definition)):
-        return ChunkEncoder(encode)
-    return lambda texts: encode(texts.fill_null("").to_pylist())
+    def ids_of_text(text: str) -> list[int]:
+        return tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+    id_lists = pa.list_(pa.int32())
+    if not _keeps_chunks_apart(json.loads(definition)):
+        return lambda texts: pa.array(map(ids_of_text, texts.fill_null("").to_pylist()), id_lists)
+    ids_of_chunk = _with_word_shortcut(tokenizer, ids_of_text)
+    return ChunkEncoder(lambda chunks: pa.array(map(ids_of_chunk, chunks), id_lists))
+
+
+def _with_word_shortcut(tokenizer: Tokenizer, ids_of_text: Callable[[str], list[int]]) -> Callable[[str], list[int]]:
+    """Hand a chunk that is one word straight to the tokenizer's model, as the steps before it take most of the time.
+
+    Those steps only respell such a word letter by letter, so they are asked once what they make of each.
+    """
+
+    def words_of(text: str) -> list[str]:
+        normal = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+        return [word for word, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normal)]
+
+    added = tokenizer.get_added_tokens_decoder().values()
+    if any(set(token.content).isdisjoint(string.punctuation) for token in added):
+        return ids_of_text
+    alone = {letter: "".join(words_of(letter)) for letter in _ALPHABETS}
+    letters = {letter: form for letter, form in alone.items() if words_of(f"a{letter * 2}") == [f"a{form * 2}"]}
+    spellings = str.maketrans(letters | {" ": words_of(" a")[0].removesuffix("a")})
+    is_word, tokens_of = re.compile(f" ?[{''.join(letters)}]+").fullmatch, tokenizer.model.tokenize
+
+    def ids_of_chunk(chunk: str) -> list[int]:
+        return [token.id for token in tokens_of(chunk.translate(spellings))] if is_word(chunk) else ids_of_text(chunk)
+
+    return ids_of_chunk
 
 
 def _keeps_chunks_apart(definition: dict) -> bool:
