Shuffle purchases once in product_repurchase_cycle

Symptom: product_repurchase_cycle wrote and read 72 MB of shuffle for a 48 MB purchases table.
Evidence: 2.5 million rows were shuffled to make days distinct (28 MB) and again for the gap window (31 MB), and every task then sent histogram bins for most products (9 MB).
Fix: purchase_days can cluster by one of its keys, so a single range shuffle on product and customer serves both steps and keeps a product's bins together; a hot customer and product pair is reduced to its days first, and nothing is broadcast.
Effect: at 1 GB of input CPU 343 -> 364 s, shuffle 0.69 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.88 GB, longest task 10 -> 5 s, peak JVM execution memory of a task 210 -> 201 MB; at 6 GB of input CPU 1281 -> 813 s, shuffle 4.05 -> 1.56 GB, spill 0.00 -> 0.00 GB, read 1.32 -> 5.28 GB, longest task 19 -> 7 s, peak JVM execution memory of a task 377 -> 268 MB; with hot keys, at 1 GB of input CPU 313 -> 368 s, shuffle 0.63 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.88 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 206 -> 201 MB.

@@ -37,11 +37,12 @@ def overdue(transactions: DataFrame, window: DateWindow, *, factor: int = 2, min
 def repurchase_cycles(transactions: DataFrame) -> DataFrame:
     """Per product: its buyers, and the mean, median and 90th percentile of the days until they buy it again.
 
-    The exact percentiles are read off a histogram of gap lengths, which the calendar bounds.
+    The exact percentiles are read off a histogram of gap lengths, which the calendar bounds. The days come
+    clustered by product, so that most bins are counted in one task and shuffled as one row.
     """
     gap = F.col("gap")
     histogram = (
-        purchase_days(transactions, ["track_id", "product"])
+        purchase_days(transactions, ["track_id", "product"], cluster_by="product")
         .groupBy("product", "gap")
         .agg(
             F.count_if(F.col("visit") == 1).alias("buyers"),

@@ -8,6 +8,10 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from patronage.operators.hot_keys import HotKeys
+from patronage.session import shuffle_width
+
+# Ranges are cut from a sample and still hold repeated days, so they are made smaller than a shuffle partition.
+_RANGES_PER_PARTITION = 2
 
 
 def _days_since_previous(in_order: WindowSpec, time: str = "tranx_date") -> Column:
@@ -45,13 +49,37 @@ def _hot_gaps(with_day: DataFrame, hot: HotKeys, hot_days: HotKeys, order: Seque
     return dealt.withColumn("lag_diff", gap).drop("_day", "_lane", "_leads")
 
 
-def purchase_days(transactions: DataFrame, keys: Sequence[str] = ("track_id",)) -> DataFrame:
+def purchase_days(
+    transactions: DataFrame, keys: Sequence[str] = ("track_id",), *, cluster_by: str | None = None
+) -> DataFrame:
     """One row per key and calendar ``day`` with a purchase, numbered as ``visit``, with the ``gap`` before it.
 
-    Rows that lack a key or a date are left out. Days are made distinct before they are sorted, so no key
+    Rows that lack a key or a date are left out. Days are made distinct before they are numbered, so no key
     has more rows than the calendar has days.
+
+    That takes a shuffle of its own, which pays only if a key often has several rows on a day. With ``cluster_by``,
+    one of the keys, rows are shuffled once and come out clustered by that column, at the price of more scans.
     """
     complete = transactions.where(" AND ".join(f"{name} IS NOT NULL" for name in (*keys, "tranx_date")))
     in_order = Window.partitionBy(*keys).orderBy("day")
-    days = complete.select(*keys, F.to_date("tranx_date").alias("day")).distinct()
+    dated = complete.select(*keys, F.to_date("tranx_date").alias("day"))
+    days = _clustered_days(dated, keys, cluster_by) if cluster_by else dated.distinct()
     return days.withColumns({"visit": F.row_number().over(in_order), "gap": _days_since_previous(in_order, "day")})
+
+
+def _clustered_days(dated: DataFrame, keys: Sequence[str], cluster_by: str) -> DataFrame:
+    """The distinct rows, laid out so that a window over each key's days needs no further shuffle or sort.
+
+    Ranges split a common value of ``cluster_by`` over tasks by the other keys. They cannot split a hot key, so its
+    days are made distinct beforehand. Other repeats are dropped in the sorted rows, which takes no hash table.
+    """
+    if hot := HotKeys.find(dated, keys):
+        dated = dated.where(~hot.is_hot()).unionByName(dated.where(hot.is_hot()).distinct())
+    ranges = _RANGES_PER_PARTITION * shuffle_width(dated.sparkSession)
+    same_day = Window.partitionBy(*keys, "day").orderBy("day")
+    return (
+        dated.repartitionByRange(ranges, cluster_by, *(name for name in keys if name != cluster_by))
+        .withColumn("_copy", F.row_number().over(same_day))
+        .where(F.col("_copy") == 1)
+        .drop("_copy")
+    )

@@ -28,6 +28,7 @@ SIZE_DEPENDENT = (
     "purchase_store_load",
     "amendment_restatement",
     "point_in_time_metrics",
+    "product_repurchase_cycle",
     "revenue_concentration",
     "segment_category_affinity",
 )

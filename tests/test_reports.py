@@ -5,7 +5,7 @@ from datetime import date
 import pytest
 
 from patronage import InvalidParameters
-from patronage.analytics import history, revenue, sensitivity, targets
+from patronage.analytics import cadence, history, revenue, sensitivity, targets
 from patronage.models.segment_mix import count_moves, forecast_mix
 from patronage.operators.lookback import prior_metrics
 from tests.support import SALE_SCHEMA, TRANSACTION_SCHEMA, YEAR, at, by_key, column_by_key, frame
@@ -64,6 +64,34 @@ def test_look_back_reaches_exactly_365_days(spark, either_size):
     assert found == {at(times[0]): (None, 0, 0), at(times[1]): (365, 1, 1), at(times[2]): (0, 2, 2)}
 
 
+def test_repurchase_cycles_count_each_complete_day_once(spark, either_size):
+    # Made up for the test: copies, a second sale on a day, missing values and products that nearly match.
+    rows = [
+        *[(1, "tea", "2024-01-01 08:00:00")] * 30,
+        (1, "tea", "2024-01-01 23:59:59"),
+        (1, "tea", "2024-01-02 00:00:00"),
+        (1, "tea", "2024-01-12"),
+        *[(2, "tea", "2024-03-05"), (2, "tea", "2024-03-01"), (3, "tea", "2024-01-05")] * 2,
+        (3, "tea", None),
+        (None, "tea", "2024-01-01"),
+        (None, "tea", "2024-01-09"),
+        (1, None, "2024-01-01"),
+        (1, "undated", None),
+        (1, "Tea", "2024-01-03"),
+        (1, "tea ", "2024-01-04"),
+        (1, "", "1969-12-31 23:59:59"),
+        (1, "", "1970-01-02"),
+    ]
+    sales = frame(spark, "track_id bigint, product string, tranx_date timestamp", rows)
+    assert sorted(map(tuple, cadence.repurchase_cycles(sales).collect())) == [
+        ("", 1, 1, 1, 2.0, 2, 2),
+        ("Tea", 1, 0, 0, None, None, None),
+        ("tea", 3, 2, 3, 5.0, 4, 10),
+        ("tea ", 1, 0, 0, None, None, None),
+    ]
+    assert not cadence.repurchase_cycles(sales.where("track_id IS NULL")).collect()
+
+
 def test_value_classes_change_exactly_at_their_share(spark):
     values = [("a", 80.0), ("b", 15.0), ("10", 2.5), ("9", 2.5), ("refunds", -1.0), (None, 1000.0)]
     ranked = revenue.concentration(frame(spark, "track_id string, monetary_value double", values))

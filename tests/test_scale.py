@@ -8,8 +8,9 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
+from patronage.analytics.cadence import repurchase_cycles
 from patronage.operators import joins
-from patronage.operators.gaps import with_gaps
+from patronage.operators.gaps import purchase_days, with_gaps
 from patronage.operators.hot_keys import HotKeys
 from patronage.operators.joins import fits_broadcast, join_on, look_up
 from patronage.operators.latest import latest_per_key
@@ -43,6 +44,15 @@ def skewed_sales(spark, hot="0L", seconds="id * 250"):
     )
 
 
+def product_sales(spark):
+    """Sales to many customers, half of them of one product."""
+    return spark.range(ROWS, numPartitions=TASKS).selectExpr(
+        "id % 5003 AS track_id",
+        "if(id % 2 = 0, 'hot', string(id % 101)) AS product",
+        f"timestamp_seconds({NEW_YEAR} + id * 250) AS tranx_date",
+    )
+
+
 def largest_task_share(rows, column):
     """The share of the rows in the fullest task of the step that computes ``column``."""
     sizes = rows.groupBy(F.spark_partition_id()).agg(F.count("*"), F.count(column)).collect()
@@ -73,6 +83,12 @@ def test_spells_need_no_shuffle_after_the_snapshots(spark, odd_dir):
     assert "Exchange" not in plan_of(segment_spells(spark, odd_dir))
 
 
+def test_repurchase_cycles_shuffle_and_sort_the_sales_once(spark):
+    plan = plan_of(repurchase_cycles(product_sales(spark)))
+    assert len(re.findall(r"Exchange .*track_id", plan)) == len(re.findall(r"Sort .*track_id", plan)) == 1
+    assert "rangepartitioning(product" in plan and "Broadcast" not in plan
+
+
 def test_copies_are_dropped_before_the_shuffle(spark):
     plan = plan_of(latest_per_key(skewed_sales(spark), "track_id", "tranx_date"))
     assert re.search(r"Exchange.*WindowGroupLimit[^\n]*Partial", plan, re.DOTALL)
@@ -91,6 +107,18 @@ def test_gaps_of_a_hot_customer_are_spread(spark, many_tasks, hot, seconds):
     assert largest_task_share(with_gaps(skewed_sales(spark, hot, seconds)), "lag_diff") < 0.1
 
 
+def test_purchase_days_of_a_hot_product_are_spread(spark, many_tasks):
+    days = purchase_days(product_sales(spark), ["track_id", "product"], cluster_by="product")
+    assert largest_task_share(days, "gap") < 0.1
+
+
+def test_a_hot_customer_and_product_is_reduced_to_its_days_before_the_sort(spark, many_tasks):
+    sales, keys = skewed_sales(spark).withColumn("product", F.lit("hot")), ["track_id", "product"]
+    days = purchase_days(sales, keys, cluster_by="product")
+    assert re.search(r"rangepartitioning.*Exchange hashpartitioning[^\n]*day.*HashAggregate", plan_of(days), re.DOTALL)
+    assert_same_rows(days, purchase_days(sales, keys))
+
+
 def test_look_backs_of_a_hot_customer_are_spread(spark, many_tasks, monkeypatch):
     monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 10**7)
     assert largest_task_share(prior_metrics(skewed_sales(spark)), "prior_recency") < 0.1
